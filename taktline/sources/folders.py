@@ -1,0 +1,37 @@
+"""The few folder operations that Spark's readers and writers lack, on any file system that Spark reaches."""
+
+from pyspark.sql import SparkSession
+
+
+def join(folder: str, *names: str) -> str:
+    """A path below a folder, which may be a URI."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def _resolve(spark: SparkSession, path: str):
+    context = spark.sparkContext
+    hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it doesn't exist."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    if not file_system.exists(hadoop_path):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
+
+
+def make_temporary(spark: SparkSession, folder: str) -> None:
+    """Create a new folder that goes away with the application. An existing one is refused."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    if file_system.exists(hadoop_path):
+        raise FileExistsError(folder)
+    file_system.mkdirs(hadoop_path)
+    file_system.deleteOnExit(hadoop_path)
