@@ -1,12 +1,11 @@
 """Tests and reshaping that apply to a single reading."""
 
 from collections.abc import Callable, Iterable, Mapping
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from taktline.functions.columns import any_of, named
 from taktline.functions.numeric import real
 from taktline.rules import SpecLimits
 from taktline.schema import DOWN, RUNNING, SENSORS
@@ -32,28 +31,27 @@ def has_defect_count() -> Column:
     return (F.col("units_produced") > 0) & F.col("defective_units").between(0, F.col("units_produced"))
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """At least one of the conditions holds; false if there are none."""
-    return reduce(or_, conditions, F.lit(False))
-
-
 def outside(value: Column, low: Column, high: Column) -> Column:
     """The value lies strictly outside a band."""
     return (value < low) | (value > high)
 
 
-def breaches_spec(sensor: str, limits: SpecLimits) -> Column:
-    """The sensor has a number outside its spec limits.
+def spec_band(sensor: str, limits: SpecLimits) -> tuple[Column, Column]:
+    """A sensor's lower and upper spec limit as columns; null where it has none."""
+    low, high = limits.get(sensor, (None, None))
+    return real(F.lit(low).cast("double")), real(F.lit(high).cast("double"))
 
-    The comparisons are on the bare column, so that a Parquet scan can use them to skip data.
-    """
-    low, high = (real(F.lit(float(limit))) for limit in limits[sensor])
-    return outside(F.col(sensor), low, high) & ~F.isnan(sensor)
+
+def breaches_spec(sensor: str, limits: SpecLimits) -> Column:
+    """The sensor has a number outside its spec limits."""
+    return outside(F.col(sensor), *spec_band(sensor, limits)) & ~F.isnan(sensor)
 
 
 def breaches_any_spec(limits: SpecLimits) -> Column:
-    """Some sensor lies outside its spec limits."""
-    return any_of(breaches_spec(sensor, limits) for sensor in SENSORS if sensor in limits)
+    """Some sensor has a number outside its spec limits."""
+    beyond = {sensor: outside(F.col(sensor), *spec_band(sensor, limits)) for sensor in SENSORS if sensor in limits}
+    # The first half follows from the second, but only the first is simple enough to push into a Parquet scan.
+    return any_of(beyond.values()) & any_of(found & ~F.isnan(sensor) for sensor, found in beyond.items())
 
 
 def sensor_values(sensors: Iterable[str] = SENSORS) -> list[Column]:
@@ -61,11 +59,6 @@ def sensor_values(sensors: Iterable[str] = SENSORS) -> list[Column]:
     return [real(sensor).alias(sensor) for sensor in sensors]
 
 
-def named(columns: Mapping[str, Column]) -> list[Column]:
-    """The columns of a mapping, each under its key."""
-    return [column.alias(name) for name, column in columns.items()]
-
-
 def per_sensor(fields: Callable[[str], Mapping[str, Column]], sensors: Iterable[str] = SENSORS) -> Column:
     """An array with one struct per sensor: its name and ``fields(sensor)``. ``F.inline`` makes it rows.
 

@@ -1,7 +1,7 @@
 """Keep stored results current as the readings change, recomputing only what the changes touch.
 
-A result table's version number is that of the readings from which it was made. Updating means catching up from
-that version to the newest, so it doesn't matter when a job stopped or how many batches it missed.
+A result table's version number is that of the readings from which it was made. Updating means catching up
+from that version to the newest, so it doesn't matter when a job stopped or how many batches it missed.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,32 +13,30 @@ from taktline.functions.numeric import or_zero
 from taktline.jobs.warehouse import Warehouse
 from taktline.operators import alerts, downtime, oee
 from taktline.plans.lookup import Lookup
+from taktline.plans.scratch import staged
 from taktline.rules import SPEC_LIMITS, SpecLimits
 from taktline.schema import ALERTS, DOWNTIME_EVENTS, DOWNTIME_SUMMARY, OEE_DAILY
 from taktline.sources.stored import Scope, StoredTable
 
-_MACHINE = ("machine_id",)
-_MACHINE_DAY = ("machine_id", "day")
-
 
 def oee_table(warehouse: Warehouse) -> StoredTable:
     """The stored daily OEE."""
-    return warehouse.table("oee_daily", OEE_DAILY, _MACHINE_DAY)
+    return warehouse.table("oee_daily", OEE_DAILY, ["machine_id", "day"])
 
 
 def stoppages_table(warehouse: Warehouse) -> StoredTable:
     """The stored stoppages."""
-    return warehouse.table("downtime_events", {"stop_id": "bigint", **DOWNTIME_EVENTS}, ["stop_id"])
+    return warehouse.table("downtime_events", DOWNTIME_EVENTS, ["machine_id"])
 
 
 def downtime_summary_table(warehouse: Warehouse) -> StoredTable:
     """The stored downtime summary."""
-    return warehouse.table("downtime_summary", DOWNTIME_SUMMARY, _MACHINE)
+    return warehouse.table("downtime_summary", DOWNTIME_SUMMARY, ["machine_id"])
 
 
 def alerts_table(warehouse: Warehouse) -> StoredTable:
-    """The stored alert log. An alert is identified by its reading, type and sensor."""
-    return warehouse.table("alerts", {"id": "bigint", **ALERTS}, ["id", "type", "sensor"])
+    """The stored alert log, with the ``id`` of each alert's reading."""
+    return warehouse.table("alerts", {"id": "bigint", **ALERTS}, ["machine_id"])
 
 
 def touched_groups(source: StoredTable, since: int, group: Sequence[str]) -> DataFrame:
@@ -55,51 +53,58 @@ def _within(groups: Lookup) -> Scope:
     return lambda rows: groups.join(rows.where(F.col("day").isin(days)), "semi")
 
 
-def catch_up(
-    result: StoredTable, source: StoredTable, group: Sequence[str], compute: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Bring ``result`` up to ``compute(source)``, for a computation that treats each ``group`` separately."""
+def catch_up(result: StoredTable, source: StoredTable, compute: Callable[[DataFrame], DataFrame]) -> None:
+    """Bring ``result`` up to ``compute(source)``, which must treat each of the result's keys separately."""
     done, newest = result.version(), source.version()
     if done == newest:
         return
     if done is None or source.replaced_since(done):
         result.replace(compute(source.read()), newest)
         return
-    scope = _within(Lookup(touched_groups(source, done, group), *group))
-    result.reconcile(compute(source.read(scope=scope)), scope, newest)
+    touched = Lookup(touched_groups(source, done, result.keys), *result.keys)
+    result.replace_groups(touched.rows, compute(source.read(scope=_within(touched))), newest)
 
 
 def update_oee(warehouse: Warehouse) -> None:
     """Recompute the machine-days that changed, and drop those left without readings."""
-    catch_up(oee_table(warehouse), warehouse.readings, _MACHINE_DAY, oee.oee_daily)
+    catch_up(oee_table(warehouse), warehouse.readings, oee.oee_daily)
 
 
 def update_downtime(warehouse: Warehouse) -> None:
-    """Recompute the stoppages of the machines that changed, then the summary of those whose stoppages did."""
-    catch_up(stoppages_table(warehouse), warehouse.readings, _MACHINE, downtime.stoppages)
-    catch_up(downtime_summary_table(warehouse), stoppages_table(warehouse), _MACHINE, downtime.downtime_summary)
+    """Recompute the stoppages of the machines that changed, and then their summary."""
+
+    def events(readings: DataFrame) -> DataFrame:
+        return downtime.downtime_events(staged(readings.select("machine_id", "ts", "id", "status")))
+
+    catch_up(stoppages_table(warehouse), warehouse.readings, events)
+    catch_up(downtime_summary_table(warehouse), stoppages_table(warehouse), downtime.downtime_summary)
 
 
 def update_alerts(warehouse: Warehouse, limits: SpecLimits = SPEC_LIMITS) -> None:
-    """Recompute control limits and alerts of the machines that changed; moved limits affect old readings too."""
-    catch_up(alerts_table(warehouse), warehouse.readings, _MACHINE, lambda rows: alerts.alert_log(rows, limits))
+    """Recompute the control limits and all alerts of the machines that changed.
+
+    Limits that move can raise or withdraw alerts on readings that nobody touched.
+    """
+    catch_up(alerts_table(warehouse), warehouse.readings, lambda rows: alerts.alert_log(rows, limits))
 
 
 def revised_oee(warehouse: Warehouse, since: int) -> DataFrame:
     """The stored daily OEE, with ``revised`` 1 where readings have changed since that version of them."""
-    revised = touched_groups(warehouse.readings, since, _MACHINE_DAY).withColumn("revised", F.lit(1))
-    marked = oee_table(warehouse).read().join(revised, list(_MACHINE_DAY), "left")
-    return marked.withColumn("revised", or_zero("revised"))
+    table = oee_table(warehouse)
+    revised = touched_groups(warehouse.readings, since, table.keys).withColumn("revised", F.lit(1))
+    return table.read().join(revised, list(table.keys), "left").withColumn("revised", or_zero("revised"))
 
 
 def alert_changes(warehouse: Warehouse, since: int) -> DataFrame:
-    """The alerts ``RAISED`` or ``WITHDRAWN`` since that version. Those that merely moved aren't listed."""
-    table = alerts_table(warehouse)
-    keys = list(table.keys)
-    then, now = table.changed_since(since)
+    """The alerts ``RAISED`` or ``WITHDRAWN`` since that version.
+
+    An alert is identified by its reading, type and sensor; one whose value or limits moved isn't listed.
+    """
+    identity = ["id", "type", "sensor"]
+    then, now = alerts_table(warehouse).changed_since(since)
 
     def only_in(these: DataFrame, others: DataFrame, change: str) -> DataFrame:
-        rows = these.join(others.select(*keys), keys, "anti")
-        return rows.select(*keys, F.lit(change).alias("change"), "machine_id", "ts", "value")
+        rows = these.join(others.select(*identity), identity, "anti")
+        return rows.select(*identity, F.lit(change).alias("change"), "machine_id", "ts", "value")
 
     return only_in(now, then, "RAISED").unionByName(only_in(then, now, "WITHDRAWN"))

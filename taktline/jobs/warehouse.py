@@ -6,13 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from taktline.plans.scratch import new_folder
-from taktline.schema import READINGS, Schema
+from taktline.schema import FILE_LEDGER, READINGS, REJECTED_LINES, Schema
 from taktline.sources import folders
 from taktline.sources.stored import StoredTable
 
 # A stored reading also says which CSV line it came from, or which correction last replaced it.
 STORED_READINGS: Schema = {**READINGS, "file_id": "bigint", "line_no": "bigint", "change_id": "bigint"}
-REJECTED_LINES: Schema = {"file_id": "bigint", "line_no": "bigint", "reason": "string", "line": "string"}
 
 
 @dataclass(frozen=True)
@@ -32,13 +31,13 @@ class Warehouse:
         """A path inside the warehouse."""
         return folders.join(self.root, *names)
 
-    def table(self, name: str, schema: Schema, keys: Sequence[str], **options) -> StoredTable:
+    def table(self, name: str, schema: Schema, keys: Sequence[str] = (), **options) -> StoredTable:
         """The stored table of that name."""
         return StoredTable(self.spark, self.path("tables", name), schema, keys, **options)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table that is only ever written whole, and return what is now stored."""
-        table = self.table(name, dict(rows.dtypes), keys=[])
+        table = self.table(name, dict(rows.dtypes))
         table.replace(rows)
         return table.read()
 
@@ -57,8 +56,18 @@ class Warehouse:
         """The quarantine for CSV lines that couldn't be loaded."""
         return self.table("rejected_lines", REJECTED_LINES, ["file_id", "line_no"])
 
+    @property
+    def file_ledger(self) -> StoredTable:
+        """One row for each file that has been appended, or passed over as a repeat, since the last load."""
+        return self.table("file_ledger", FILE_LEDGER, ["file_id"])
+
     def current_readings(self) -> DataFrame:
         """The readings as they are now. Later writes don't change the returned DataFrame."""
         if self.readings.version() is None:
             raise FileNotFoundError(f"No readings have been loaded into {self.root}")
         return self.readings.read().select(*READINGS)
+
+    def superseded(self) -> list[str]:
+        """The folders of old versions of all tables. The library never removes them itself."""
+        names = folders.children(self.spark, self.path("tables"))
+        return [folder for name in names for folder in self.table(name, schema={}).superseded()]

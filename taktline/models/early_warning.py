@@ -1,15 +1,17 @@
 """Score each running minute: is the machine drifting, and is it about to go down?
 
-Both models learn from the earlier days and score the last two. A reading's features come from itself and the
-readings just before it, so a score never depends on the future.
+Both models learn from the earlier days and score the last two. A reading is compared with its machine's level
+in the hours before, in units of the nominal spread, so a machine that has worn or settled on a new level isn't
+taken to be drifting for ever. Features use only the reading and earlier ones.
 """
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from taktline.functions.clock import MINUTE, day_of, period_no, span
-from taktline.functions.numeric import clamp, flag, or_zero
-from taktline.functions.readings import is_down, named
+from taktline.functions.clock import HOUR, MINUTE, day_of, period_no, span
+from taktline.functions.columns import named
+from taktline.functions.numeric import clamp, flag, or_zero, real
+from taktline.functions.readings import has_defect_count, is_down, is_running
 from taktline.models.logistic import fit_logistic
 from taktline.operators.sensors import nominal_levels, sigmas_from_nominal
 from taktline.operators.spc import running_values
@@ -21,29 +23,35 @@ from taktline.schema import SENSORS
 HELD_OUT_DAYS = 2
 
 _READING = ("id", "machine_id", "ts")
+_USUAL_HOURS = 7
 _RECENT_READINGS = 5
-_MAX_SIGMAS = 8.0
+
+# A value this many deviations away is a spike or a broken probe, and counts as missing.
+_IMPLAUSIBLE_SIGMAS = 10.0
+
+# A machine without history is taken to go down in one of this many hours.
+_PRIOR_HOURS = 8
 
 
 def drift_scores(readings: DataFrame, labels: DataFrame, profiles: DataFrame) -> DataFrame:
     """The chance that each held-out reading lies in a drift, learnt from the technicians' reports."""
-    running = running_values(readings)
+    departures = _departures(readings, profiles)
     reports = labels.select("machine_id", F.col("start_ts").alias("ts"), "end_ts")
     # A report has no id, so it sorts before the readings of its first instant.
-    timeline = running.unionByName(reports, allowMissingColumns=True)
+    timeline = departures.unionByName(reports, allowMissingColumns=True)
+    reported_until = {"_until": running_max(F.col("end_ts"))}
     labelled = (
-        with_running(timeline, ["machine_id"], ["ts", "id"], {"_until": running_max(F.col("end_ts"))})
+        with_running(timeline, ["machine_id"], ["ts", "id"], reported_until, like=running_values(readings))
         .where(F.col("id").isNotNull())
-        .select(*running.columns, flag(F.col("ts") <= F.col("_until")).alias("label"))
+        .select(*departures.columns, flag(F.col("ts") <= F.col("_until")).alias("label"))
     )
-    return _train_and_score(readings, labelled, profiles, "score", look_ahead_sec=0)
+    return _train_and_score(labelled, _first_held_out(readings), "score", look_ahead_sec=0)
 
 
 def stoppage_risk(readings: DataFrame, profiles: DataFrame, horizon_min: int = 15) -> DataFrame:
     """The chance that a DOWN reading follows each held-out reading within ``horizon_min`` minutes."""
     horizon = horizon_min * MINUTE
-    running = running_values(readings)
-    period = period_no("ts", horizon)
+    departures, period = _departures(readings, profiles), period_no("ts", horizon)
     # The horizon reaches only the rest of a reading's own clock period and the start of the next one.
     downs = (
         readings.where(is_down())
@@ -57,54 +65,87 @@ def stoppage_risk(readings: DataFrame, profiles: DataFrame, horizon_min: int = 1
     goes_down = (F.col("_last_in_own") > F.col("ts")) | (F.col("_first_in_next") <= F.col("ts") + span(horizon))
     labelled = (
         Lookup(downs, "machine_id", "_period")
-        .join(running.withColumn("_period", period), "left")
-        .select(*running.columns, flag(goes_down).alias("label"))
+        .join(departures.withColumn("_period", period), "left")
+        .select(*departures.columns, flag(goes_down).alias("label"))
     )
-    return _train_and_score(readings, labelled, profiles, "risk", look_ahead_sec=horizon)
+    return _train_and_score(labelled, _first_held_out(readings), "risk", look_ahead_sec=horizon)
 
 
-def _train_and_score(
-    readings: DataFrame, labelled: DataFrame, profiles: DataFrame, name: str, look_ahead_sec: int
-) -> DataFrame:
-    """Train on rows whose label is settled before the held-out days begin, and score the rows of those days."""
-    first_held_out = readings.agg(F.date_sub(day_of(F.max("ts")), HELD_OUT_DAYS - 1)).first()[0]
-    cutoff = F.lit(first_held_out).cast("timestamp_ntz")
-    features = _features()
-    examples = staged(_with_signals(readings, labelled, profiles).select(*_READING, "label", *named(features)))
-    training = examples.where(F.col("ts") < cutoff - span(look_ahead_sec))
-    model = fit_logistic(training, list(features), F.col("label"), F.lit(1), tolerance=0.05)
-    return examples.where(F.col("ts") >= cutoff).select(*_READING, "label", model.probability().alias(name))
+def _first_held_out(readings: DataFrame) -> Column:
+    day = readings.agg(F.date_sub(day_of(F.max("ts")), HELD_OUT_DAYS - 1)).first()[0]
+    return F.lit(day).cast("timestamp_ntz")
+
 
+def _history(readings: DataFrame, profiles: DataFrame) -> DataFrame:
+    """What is known of a machine when each of its running hours begins.
 
-def _with_signals(readings: DataFrame, labelled: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add how far the worst sensor is from nominal ``now`` and ``lately``, and the seconds ``lately`` spans."""
-    sigmas = {s: clamp(sigmas_from_nominal(s, F.col(s)), -_MAX_SIGMAS, _MAX_SIGMAS) for s in SENSORS}
-    scored = (
-        Lookup(nominal_levels(profiles), "machine_id")
-        .join(labelled, "left")
-        .select(*_READING, "label", *named(sigmas))
+    That is each sensor's usual level and spread, and the share of earlier hours in which it went down. The
+    profile supplies the level at first, and the spread whenever it has one.
+    """
+    values = {sensor: F.when(is_running(), real(sensor)) for sensor in SENSORS}
+    hours = (
+        readings.groupBy("machine_id", period_no("ts", HOUR).alias("hour_no"))
+        .agg(
+            F.max(is_running()).alias("ran"),
+            F.max(is_down()).alias("went_down"),
+            *(F.avg(value).alias(f"{sensor}_level") for sensor, value in values.items()),
+            *(F.stddev_pop(value).alias(f"{sensor}_spread") for sensor, value in values.items()),
+        )
+        .where("ran")
+        .join(nominal_levels(profiles), "machine_id", "left")
     )
-    reach = _RECENT_READINGS - 1
+    along = Window.partitionBy("machine_id").orderBy("hour_no")
+    recent, ever = along.rowsBetween(-_USUAL_HOURS, -1), along.rowsBetween(Window.unboundedPreceding, -1)
+    known = {"down_share": (F.count_if("went_down").over(ever) + 1) / (F.count("*").over(ever) + _PRIOR_HOURS)}
+    for sensor in SENSORS:
+        level, spread = (F.percentile(f"{sensor}_{part}", 0.5).over(recent) for part in ("level", "spread"))
+        known[f"{sensor}_mean"] = F.coalesce(level, f"{sensor}_mean")
+        known[f"{sensor}_std"] = F.coalesce(f"{sensor}_std", spread)
+    return hours.select("machine_id", "hour_no", *named(known))
+
+
+def _departures(readings: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The RUNNING readings with each sensor as deviations from its usual level, and their share of defects."""
+    running = readings.where(is_running()).withColumn("hour_no", period_no("ts", HOUR))
+    sigmas = {sensor: sigmas_from_nominal(sensor, real(sensor)) for sensor in SENSORS}
+    figures = {
+        **{sensor: F.when(F.abs(away) < _IMPLAUSIBLE_SIGMAS, away) for sensor, away in sigmas.items()},
+        "defect_share": F.when(has_defect_count(), F.col("defective_units") / F.col("units_produced")),
+        "down_share": F.col("down_share"),
+    }
+    known = Lookup(_history(readings, profiles), "machine_id", "hour_no").join(running)
+    return known.select(*_READING, *(figure.cast("float").alias(name) for name, figure in figures.items()))
+
+
+def _train_and_score(labelled: DataFrame, cutoff: Column, name: str, look_ahead_sec: int) -> DataFrame:
+    """Train on rows whose label is settled before the cutoff, and score the rows from the cutoff on."""
+    signals = with_trailing(staged(labelled), ["machine_id"], ["ts", "id"], _RECENT_READINGS - 1, _signals)
+    features = _features()
+    examples = staged(signals.select(*_READING, "label", *named(features)))
+    training = examples.where(F.col("ts") < cutoff - span(look_ahead_sec))
+    model = fit_logistic(training, list(features), F.col("label"), F.lit(1), tolerance=1e-3)
+    return examples.where(F.col("ts") >= cutoff).select(*_READING, "label", model.probability().alias(name))
 
-    def signals(along: WindowSpec) -> dict[str, Column]:
-        recent = along.rowsBetween(-reach, 0)
-        return {
-            "now": or_zero(F.greatest(*map(F.abs, SENSORS))),
-            "lately": or_zero(F.greatest(*(F.abs(F.avg(sensor).over(recent)) for sensor in SENSORS))),
-            "spanned_sec": (F.col("ts") - F.lag("ts", reach).over(along)).cast("bigint"),
-        }
 
-    return with_trailing(scored, ["machine_id"], ["ts", "id"], reach, signals, like=running_values(readings))
+def _signals(along: WindowSpec) -> dict[str, Column]:
+    """The worst sensor's departure ``now``, on average ``lately`` and at its ``peak``, and recent defects."""
+    recent = along.rowsBetween(1 - _RECENT_READINGS, 0)
+    now = or_zero(F.greatest(*map(F.abs, SENSORS)))
+    return {
+        "now": now,
+        "lately": or_zero(F.greatest(*(F.abs(F.avg(sensor).over(recent)) for sensor in SENSORS))),
+        "peak": F.max(now).over(recent),
+        "defects": or_zero(F.avg(clamp(F.col("defect_share"), 0.0, 0.2)).over(recent)),
+    }
 
 
 def _features() -> dict[str, Column]:
-    """The departures, in pieces so that the response can bend, and whether several stations share the id."""
-    now, lately = F.col("now"), F.col("lately")
-    shared = F.col("spanned_sec") < (_RECENT_READINGS - 2) * MINUTE
+    """Each departure counts only within the range where it means something: noise below, no worse above."""
     return {
-        "now_up_to_4": F.least(now, F.lit(4.0)),
-        "now_over_4": F.greatest(now - 4, F.lit(0.0)),
-        "lately_up_to_3": F.least(lately, F.lit(3.0)),
-        "lately_over_3": F.greatest(lately - 3, F.lit(0.0)),
-        "shared_id": flag(shared).cast("double"),
+        "drift_begun": clamp(F.col("lately"), 1.0, 2.5) - 1,
+        "drift_advanced": clamp(F.col("lately"), 3.0, 6.0) - 3,
+        "away_now": clamp(F.col("now"), 2.0, 6.0) - 2,
+        "away_at_peak": clamp(F.col("peak"), 3.0, 6.0) - 3,
+        "defects_in_ten": F.col("defects") * 10,
+        "log_down_share": F.log("down_share"),
     }

@@ -5,42 +5,45 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taktline.functions.numeric import BASIS_POINTS, basis_points
+from taktline.functions.numeric import BASIS_POINTS, basis_points, or_zero
 from taktline.plans.scratch import checkpointed
 
-# The blends on trial: the weight of the latest day, and how many days' worth of trust the plant's median gets.
-_BLENDS = list(product((0.0, 0.15, 0.3), (0.0, 0.25, 0.5)))
+# The blends on trial: the weight of the latest day's pace, and the days' worth of trust in the plant's availability.
+_BLENDS = list(product((0.5, 0.0, 1.0), (3.0, 1.0, 8.0)))
 _MEDIAN_DAYS = 7
 
 
 def oee_forecast(daily: DataFrame) -> DataFrame:
     """A forecast for the last day of ``daily`` from the days before it, beside the plain mean and the outcome.
 
-    The forecast blends a machine's usual OEE, its latest day and, where its history is short, the plant's
-    median. The blend is the one that would have forecast the earlier days best.
+    OEE is forecast in two parts. Pace, performance times quality, belongs to the machine and changes for good
+    when it is set up anew, so the latest day counts extra. Availability is mostly chance, so the machine's
+    median is drawn towards the plant's. The blend is the one that would have forecast the earlier days best.
     """
-    daily = checkpointed(daily.select("machine_id", "day", "oee"))
+    pace = (F.col("performance") * F.col("quality")).alias("pace")
+    daily = checkpointed(daily.select("machine_id", "day", "oee", "availability", pace))
     target = F.lit(daily.agg(F.max("day")).first()[0]).cast("date")
     known = daily.where((F.col("day") < target) & F.col("oee").isNotNull())
-    plant = F.lit(known.agg(F.percentile_approx("oee", 0.5)).first()[0]).cast("double")
+    plant = F.lit(known.agg(F.percentile_approx("availability", 0.5)).first()[0]).cast("double")
 
     so_far = Window.partitionBy("machine_id").orderBy("day")
+    recent = so_far.rowsBetween(1 - _MEDIAN_DAYS, 0)
     history = known.select(
         "machine_id",
-        "oee",
+        "pace",
         F.count("*").over(so_far).alias("history_days"),
         (F.avg(basis_points("oee")).over(so_far) / BASIS_POINTS).alias("baseline_oee"),
-        F.percentile("oee", 0.5).over(so_far.rowsBetween(1 - _MEDIAN_DAYS, 0)).alias("median"),
+        *(F.percentile(part, 0.5).over(recent).alias(f"usual_{part}") for part in ("pace", "availability")),
         F.lead("oee").over(so_far).alias("next_oee"),
     )
 
     def forecast(latest_weight: float, plant_days: float) -> Column:
-        usual = (F.col("baseline_oee") + F.col("median")) / 2
-        own = usual + latest_weight * (F.col("oee") - usual)
-        return own + (plant - own) * plant_days / (plant_days + F.col("history_days"))
+        days = F.col("history_days")
+        availability = (days * F.col("usual_availability") + plant_days * plant) / (days + plant_days)
+        return availability * (latest_weight * F.col("pace") + (1 - latest_weight) * F.col("usual_pace"))
 
-    errors = history.agg(*(F.avg(F.abs(forecast(*blend) - F.col("next_oee"))) for blend in _BLENDS)).first()
-    _, blend = min(zip((round(error or 0.0, 9) for error in errors), _BLENDS))
+    candidates = [*(forecast(*blend) for blend in _BLENDS), F.col("baseline_oee")]
+    errors = history.agg(*(F.round(or_zero(F.avg(F.abs(c - F.col("next_oee")))), 9) for c in candidates)).first()
     outcomes = daily.where(F.col("day") == target).select("machine_id", F.col("oee").alias("actual_oee"))
     return (
         history.where(F.col("next_oee").isNull())
@@ -51,6 +54,6 @@ def oee_forecast(daily: DataFrame) -> DataFrame:
             "history_days",
             "baseline_oee",
             "actual_oee",
-            forecast(*blend).alias("forecast_oee"),
+            candidates[errors.index(min(errors))].alias("forecast_oee"),
         )
     )

@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taktline.functions.readings import named
+from taktline.functions.columns import named
 from taktline.operators.spc import limit_aggregates, running_values
 from taktline.plans.lookup import Lookup
 from taktline.plans.scratch import checkpointed

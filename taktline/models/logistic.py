@@ -39,12 +39,12 @@ def _sigmoid(log_odds: Column) -> Column:
 
 
 def fit_logistic(
-    examples: DataFrame, features: Sequence[str], positives: Column, trials: Column, tolerance: float = 1e-6
+    examples: DataFrame, features: Sequence[str], positives: Column, trials: Column, tolerance: float = 1e-14
 ) -> LogisticModel:
     """Maximise the log-likelihood minus half the sum of all squared coefficients.
 
-    ``examples`` is scanned once per step, so it should be stored. Fitting ends with the first step that moves
-    no coefficient by more than ``tolerance``; the error left after it is about the square of that.
+    ``examples`` is scanned once per step, so it should be stored. Fitting ends after the first step that
+    promises to raise the log-likelihood by no more than ``tolerance`` per trial.
     """
     examples = examples.select(*features, positives.alias("_positives"), trials.alias("_trials"))
     rows, n, k = examples.agg(F.count("*"), F.sum("_trials"), F.sum("_positives")).first()
@@ -76,7 +76,8 @@ def fit_logistic(
         hessian = np.zeros((len(terms), len(terms)))
         hessian[upper] = hessian.T[upper] = curvature
         best, best_objective = tried, objective
-        step = np.linalg.solve(hessian + np.eye(len(terms)), np.array(gradient) - best)
-        if np.abs(step).max() <= tolerance:
+        slope = np.array(gradient) - best
+        step = np.linalg.solve(hessian + np.eye(len(terms)), slope)
+        if slope @ step / 2 <= tolerance * n:
             return LogisticModel(tuple(features), tuple(map(float, best + step)), rows, n)
     raise RuntimeError(f"The logistic model didn't converge in {_MAX_STEPS} steps")

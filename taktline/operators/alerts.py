@@ -4,13 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taktline.functions.clock import MINUTE, period_no, seconds_between, span
-from taktline.functions.readings import (
-    breaches_any_spec,
-    breaches_spec,
-    has_defect_count,
-    is_running,
-    named,
-)
+from taktline.functions.columns import named
+from taktline.functions.readings import breaches_any_spec, breaches_spec, has_defect_count, is_running
 from taktline.operators.spc import with_control_limits
 from taktline.plans.intervals import count_events_between
 from taktline.rules import SPEC_LIMITS, SpecLimits

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taktline.functions.clock import DAY, HOUR, MINUTE, period_no, period_start
+from taktline.functions.columns import any_of
 from taktline.functions.numeric import or_zero, real
-from taktline.functions.readings import any_of, per_sensor
+from taktline.functions.readings import per_sensor
 from taktline.operators.spc import running_values
 from taktline.plans.lookup import Lookup
 from taktline.plans.running import running_max, with_running

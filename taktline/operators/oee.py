@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taktline.functions.clock import day_of
+from taktline.functions.columns import named
 from taktline.functions.numeric import (
     BASIS_POINTS,
     basis_points,
@@ -13,7 +14,7 @@ from taktline.functions.numeric import (
     real,
     rounded,
 )
-from taktline.functions.readings import is_down, is_planned, is_running, named
+from taktline.functions.readings import is_down, is_planned, is_running
 from taktline.rules import OEE_TARGET_PCT, SHIFT_CHANGE_HOUR, SHIFT_END_HOUR, SHIFT_START_HOUR
 from taktline.schema import OEE_FACTORS, OEE_RATIOS
 

@@ -7,7 +7,7 @@ from taktline.functions.numeric import flag, real
 from taktline.functions.readings import breaches_any_spec, is_running
 from taktline.plans.running import running_count, with_running
 from taktline.rules import SHIFT_END_HOUR, SHIFT_START_HOUR, SPEC_LIMITS, SpecLimits
-from taktline.schema import READING_FIELDS, READINGS, REQUIRED_FIELDS, csv_heading
+from taktline.schema import READINGS, READING_FIELDS, REQUIRED_FIELDS, csv_heading
 
 
 def conform(rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taktline.functions.columns import named
 from taktline.functions.numeric import (
     BASIS_POINTS,
     basis_points,
@@ -18,7 +19,6 @@ from taktline.functions.numeric import (
     or_zero,
     plain_number,
 )
-from taktline.functions.readings import named
 from taktline.operators import downtime, oee, spc
 from taktline.operators.dimensions import first_machine
 from taktline.plans.lookup import Lookup

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from taktline.functions.clock import HOUR, day_of, period_no, period_start
 from taktline.functions.numeric import clamp, or_zero, real, steady_sigma, varies
-from taktline.functions.readings import is_running, outside, per_sensor, sensor_values
+from taktline.functions.readings import is_running, outside, per_sensor, sensor_values, spec_band
 from taktline.operators.spc import running_values
 from taktline.rules import SPEC_LIMITS, SpecLimits
 from taktline.schema import SENSORS
@@ -41,12 +41,6 @@ def sensor_trend_hourly(readings: DataFrame, moving_hours: int = 8) -> DataFrame
     )
 
 
-def spec_band(sensor: str, limits: SpecLimits) -> tuple[Column, Column]:
-    """A sensor's lower and upper spec limit as columns; null where it has none."""
-    low, high = limits.get(sensor, (None, None))
-    return real(F.lit(low).cast("double")), real(F.lit(high).cast("double"))
-
-
 def process_capability(readings: DataFrame, limits: SpecLimits = SPEC_LIMITS) -> DataFrame:
     """How well each machine's sensors fit their spec limits: Cp, Cpk and breaches per million values."""
 
@@ -132,4 +126,4 @@ def nominal_levels(profiles: DataFrame) -> DataFrame:
 
 def sigmas_from_nominal(sensor: str, value: Column) -> Column:
     """How many nominal deviations a value lies above the sensor's level in :func:`nominal_levels`."""
-    return (value - F.col(f"{sensor}_mean")) / F.col(f"{sensor}_std")
+    return F.try_divide(value - F.col(f"{sensor}_mean"), f"{sensor}_std")

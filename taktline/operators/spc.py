@@ -10,16 +10,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from taktline.functions.clock import HOUR, period_no, period_start, span
+from taktline.functions.columns import any_of, computed_once, named
 from taktline.functions.numeric import clamp, flag, real, rounded, steady_mean, steady_sigma
-from taktline.functions.readings import (
-    any_of,
-    has_defect_count,
-    is_running,
-    named,
-    outside,
-    per_sensor,
-    sensor_values,
-)
+from taktline.functions.readings import has_defect_count, is_running, outside, per_sensor, sensor_values
 from taktline.plans.lookup import Lookup
 from taktline.plans.running import merge_moments, running_count, running_moments, with_running, with_trailing
 from taktline.rules import CHART_STEP, CONTROL_SIGMAS
@@ -185,7 +178,7 @@ def trailing_limits(
     return (
         with_running(timeline, ["machine_id", "_block"], ["_at", "_role", "id"], totals)
         .where(role == judged)
-        .withColumn("_baseline", merge_moments(F.col("_staying"), F.col("_joined")))
+        .withColumn("_baseline", computed_once(merge_moments(F.col("_staying"), F.col("_joined"))))
         .where((baseline["n"] >= min_points) & (baseline["low"] < baseline["high"]))
         .select(
             "id",

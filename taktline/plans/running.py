@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from taktline.functions.readings import named
+from taktline.functions.columns import named
 from taktline.plans.slices import SLICE, Slices, join_across_cuts
 
 Aggregate = Callable[[Column], Column]

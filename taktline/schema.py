@@ -55,6 +55,18 @@ INPUT_TABLES: Mapping[str, Schema] = {
     },
 }
 
+REJECTED_LINES: Schema = {
+    "file_id": "bigint",
+    "line_no": "bigint",
+    **dict.fromkeys(("reason", "line", "file_name"), "string"),
+}
+FILE_LEDGER: Schema = {
+    "file_id": "bigint",
+    "state": "string",
+    **dict.fromkeys(("rows_loaded", "rows_rejected", "first_id", "units"), "bigint"),
+    "digest": "string",
+}
+
 OEE_DAILY: Schema = {
     "machine_id": "string",
     "day": "date",

@@ -28,6 +28,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def make_temporary(spark: SparkSession, folder: str) -> None:
     """Create a new folder that goes away with the application. An existing one is refused."""
     file_system, hadoop_path = _resolve(spark, folder)

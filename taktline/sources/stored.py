@@ -1,8 +1,9 @@
 """Parquet tables that jobs can replace, extend and correct without ever exposing half a write.
 
-Every write goes to a new folder, ``version=<number>-<kind>``, and counts once Spark has marked that folder as
-complete. A write costs only the rows that changed; reading lays them over the last full version. Nothing that
-a reader could be using is overwritten or removed. A table has one writer at a time.
+Every write goes to a new folder, ``version=<number>-<kind>``, and counts once Spark has marked that folder
+as complete. A correction doesn't rewrite the table: its folder holds the edits made since the last full
+version, and reading lays them over it. Nothing that a reader could be using is overwritten or removed.
+A table has one writer at a time.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,8 +17,10 @@ from taktline.schema import Schema, ddl
 from taktline.sources import folders
 from taktline.sources.tables import small_table
 
-_FULL, _APPEND, _UPSERT = "full", "append", "upsert"
-_DELETED = "_deleted"
+_FULL, _APPEND, _EDITS = "full", "append", "edits"
+
+# An edit also says whether it only removes its key, and which version made it.
+_EDIT_MARKS: Schema = {"_removed": "boolean", "_made_in": "bigint"}
 
 Scope = Callable[[DataFrame], DataFrame]
 
@@ -31,150 +34,174 @@ class _Version:
     number: int
     kind: str
 
-    @property
-    def folder(self) -> str:
-        return f"version={self.number:012d}-{self.kind}"
-
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table at ``path`` with at most one row per value of its non-null ``keys``.
+    """A table at ``path`` whose rows are replaced by their non-null ``keys``.
 
-    ``daily_by`` names a time column. The table then gains a ``day`` column, is partitioned by it and sorted by
-    machine and time. ``initial`` adopts existing data in place as version 0. Once ``max_upserts`` corrections
-    have piled up, the next one writes a full version, which bounds the cost of reading.
+    ``daily_by`` names a time column. The table then gains a ``day`` column, is partitioned by it and sorted
+    by machine and time. ``initial`` adopts existing data in place as version 0. Edits are folded into a new
+    full version once there have been ``compact_after`` of them and they have cost as much to write as one.
 
-    The writing methods take the number of the ``version`` to write and do nothing if the table has reached it.
-    A job that numbers versions by its own steps can therefore repeat a step safely.
+    The writing methods take the number of the ``version`` to write and do nothing if the table has reached
+    it. A job that numbers versions by its own steps can therefore repeat a step safely.
     """
 
     spark: SparkSession
     path: str
     schema: Schema
-    keys: Sequence[str]
+    keys: Sequence[str] = ()
     daily_by: str | None = None
     initial: DataFrame | None = None
-    max_upserts: int = 32
+    compact_after: int = 16
 
     def version(self) -> int | None:
         """The number of the newest complete version; ``None`` before the first."""
-        versions = self._live()
-        return versions[-1].number if versions else (None if self.initial is None else 0)
+        newest = next((v.number for v in reversed(self._listed()) if self._is_complete(v)), None)
+        return 0 if newest is None and self.initial is not None else newest
 
     def read(self, version: int | None = None, scope: Scope = _everything) -> DataFrame:
-        """The rows as of a version, by default the newest. ``scope`` narrows them before the costly steps."""
+        """The rows as of a version, by default the newest. ``scope`` narrows them before edits are applied."""
         live = self._live(version)
-        return self._overlay(live, None if any(v.kind == _FULL for v in live) else self.initial, scope)
+        stored = [v for v in live if v.kind != _EDITS]
+        if self.initial is None or any(v.kind == _FULL for v in live):
+            rows = self._scan(stored)
+        else:
+            rows = self._fit(self.initial)
+            rows = rows.unionByName(self._scan(stored)) if stored else rows
+        edits = self._edits(live)
+        return scope(rows).select(*self._columns()) if edits is None else self._edited(rows, edits, scope)
 
     def replaced_since(self, version: int) -> bool:
         """Whether the whole table has been written again after a version."""
         return any(v.kind == _FULL and v.number > version for v in self._live())
 
     def changed_since(self, version: int) -> tuple[DataFrame, DataFrame]:
-        """The rows written or removed after a version: as they were then, and as they are now."""
+        """The rows of the keys written or removed after a version: as they were then, and as they are now."""
         if self.replaced_since(version):
             then, now = self.read(version), self.read()
             return then.exceptAll(now), now.exceptAll(then)
         newer = [v for v in self._live() if v.number > version]
-        edited_keys = self._scan([v for v in newer if v.kind == _UPSERT]).select(*self.keys)
-        then = self.read(version, lambda rows: rows.join(edited_keys, list(self.keys), "semi"))
-        return then, self._overlay(newer)
+        added, edits = self._scan([v for v in newer if v.kind == _APPEND]), self._edits(newer)
+        if edits is None:
+            return self._scan([]), added
+        edits = edits.where(F.col("_made_in") > version)
+        then = self.read(version, lambda rows: rows.join(edits.select(*self.keys), list(self.keys), "semi"))
+        return then, self._edited(added, edits)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make the rows the whole contents of the table."""
-        self._write(self._fit(rows), _FULL, version)
+        if (number := self._next(version)) is not None:
+            self._write(self._fit(rows), _Version(number, _FULL))
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows with keys that the table has never held."""
-        self._write(self._fit(rows), _APPEND, version)
+        if (number := self._next(version)) is not None:
+            self._write(self._fit(rows), _Version(number, _APPEND))
 
     def upsert(self, rows: DataFrame, version: int | None = None, delete_if: Column | None = None) -> None:
-        """Insert or replace rows by key. Rows that meet ``delete_if`` remove their key instead."""
-        deleted = F.lit(False) if delete_if is None else F.coalesce(delete_if, F.lit(False))
-        edits = self._fit(rows, deleted.alias(_DELETED))
-        if sum(v.kind == _UPSERT for v in self._live()) < self.max_upserts:
-            self._write(edits, _UPSERT, version)
+        """Insert or replace one row per key. A row that meets ``delete_if`` removes its key instead."""
+        if (number := self._next(version)) is None:
             return
-        untouched = self.read().join(edits, list(self.keys), "anti")
-        self.replace(untouched.unionByName(edits.where(~F.col(_DELETED)).drop(_DELETED)), version)
-
-    def reconcile(self, wanted: DataFrame, scope: Scope, version: int | None = None) -> None:
-        """Make the rows within ``scope`` equal to ``wanted``, writing only the differences."""
-
-        def packed(rows: DataFrame, name: str) -> DataFrame:
-            return self._fit(rows).select(*self.keys, F.struct(*self.schema).alias(name))
-
-        pairs = packed(wanted, "new").join(packed(self.read(scope=scope), "old"), list(self.keys), "full")
-        differences = pairs.where(~F.col("new").eqNullSafe(F.col("old"))).select(
-            F.coalesce("new", "old").alias("row"), F.col("new").isNull().alias("gone")
-        )
-        self.upsert(differences.select("row.*", "gone"), version, delete_if=F.col("gone"))
+        edits = self._as_edits(rows, number, F.lit(False) if delete_if is None else delete_if)
+        if (earlier := self._edits(self._live())) is not None:
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_made_in")))
+            edits = edits.unionByName(earlier).withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        self._write_edits(edits, number)
+
+    def replace_groups(self, groups: DataFrame, rows: DataFrame, version: int | None = None) -> None:
+        """Replace all rows of the keys in ``groups`` by the given rows, which may be many or none per key."""
+        if (number := self._next(version)) is None:
+            return
+        edits = self._as_edits(rows, number, F.lit(False)).unionByName(self._as_edits(groups, number, F.lit(True)))
+        if (earlier := self._edits(self._live())) is not None:
+            edits = edits.unionByName(earlier.join(groups, list(self.keys), "anti"))
+        self._write_edits(edits.hint("rebalance"), number)
 
     def superseded(self) -> list[str]:
-        """Folders that the newest version no longer needs, for the site's retention job to remove."""
+        """Folders from before the last full version, for the site's retention job to remove."""
         live = self._live()
-        return [folders.join(self.path, v.folder) for v in self._listed() if live and v < live[0]]
+        return [self._folder(v) for v in self._listed() if live and v < live[0]]
 
     def _columns(self) -> dict[str, str]:
         return {**self.schema, **({"day": "date"} if self.daily_by else {})}
 
-    def _fit(self, rows: DataFrame, *extra: Column) -> DataFrame:
-        columns = [
-            (F.col(name) if name in rows.columns else F.lit(None)).cast(kind).alias(name)
-            for name, kind in self.schema.items()
-        ]
-        return rows.select(*columns, *extra, *([day_of(self.daily_by).alias("day")] if self.daily_by else []))
+    def _fit(self, rows: DataFrame, marks: Schema | None = None) -> DataFrame:
+        """The rows with exactly the table's columns and types; absent columns are null."""
+        if self.daily_by in rows.columns:
+            rows = rows.withColumn("day", day_of(self.daily_by))
+        given, wanted = set(rows.columns), {**self._columns(), **(marks or {})}
+        return rows.selectExpr(
+            *(f"CAST({f'`{n}`' if n in given else 'NULL'} AS {kind}) AS `{n}`" for n, kind in wanted.items())
+        )
+
+    def _as_edits(self, rows: DataFrame, number: int, removed: Column) -> DataFrame:
+        marks = {"_removed": F.coalesce(removed, F.lit(False)), "_made_in": F.lit(number)}
+        return self._fit(rows.withColumns(marks), _EDIT_MARKS)
+
+    def _folder(self, version: _Version) -> str:
+        return folders.join(self.path, f"version={version.number:012d}-{version.kind}")
 
     def _listed(self) -> list[_Version]:
         names = [name for name in folders.children(self.spark, self.path) if name.startswith("version=")]
         parts = (name.removeprefix("version=").split("-") for name in names)
         return sorted(_Version(int(number), kind) for number, kind in parts)
 
+    def _is_complete(self, version: _Version) -> bool:
+        return folders.exists(self.spark, folders.join(self._folder(version), "_SUCCESS"))
+
     def _live(self, up_to: int | None = None) -> list[_Version]:
         """The complete versions from the last full one on, oldest first."""
         live = []
         for version in reversed(self._listed()):
-            marker = folders.join(self.path, version.folder, "_SUCCESS")
-            if (up_to is None or version.number <= up_to) and folders.exists(self.spark, marker):
+            if (up_to is None or version.number <= up_to) and self._is_complete(version):
                 live.append(version)
                 if version.kind == _FULL:
                     break
         return live[::-1]
 
+    def _next(self, wanted: int | None) -> int | None:
+        """The number of the version to write, or ``None`` if the table has reached the wanted one."""
+        reached = self.version()
+        following = 0 if reached is None else reached + 1
+        if wanted is None:
+            return following
+        return wanted if wanted >= following else None
+
     def _scan(self, versions: Sequence[_Version]) -> DataFrame:
-        columns = {**self._columns(), _DELETED: "boolean", "version": "string"}
         if not versions:
-            return small_table(self.spark, columns)
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", self.path)
-        return reader.parquet(*(folders.join(self.path, v.folder) for v in versions))
-
-    def _overlay(
-        self, versions: Sequence[_Version], below: DataFrame | None = None, scope: Scope = _everything
-    ) -> DataFrame:
-        columns = list(self._columns())
-        rows = self._scan([v for v in versions if v.kind != _UPSERT]).select(columns)
-        rows = scope(rows if below is None else rows.unionByName(self._fit(below)))
-        upserts = [v for v in versions if v.kind == _UPSERT]
-        if upserts:
-            edits = self._scan(upserts)
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
-            edited = edits.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col(_DELETED))
-            untouched = rows.join(edits.select(*self.keys), list(self.keys), "anti")
-            rows = untouched.unionByName(scope(edited.select(columns)))
-        return rows.select(columns)
-
-    def _write(self, rows: DataFrame, kind: str, number: int | None) -> None:
-        reached = self.version()
-        if number is None:
-            number = 0 if reached is None else reached + 1
-        elif reached is not None and number <= reached:
-            return
-        partitions = []
-        if self.daily_by:
-            partitions = ["day"]
-            layout = ["day", "machine_id", self.daily_by, *self.keys]
+            return small_table(self.spark, self._columns())
+        reader = self.spark.read.schema(ddl(self._columns())).option("basePath", self.path)
+        return reader.parquet(*map(self._folder, versions)).drop("version")
+
+    def _edits(self, versions: Sequence[_Version]) -> DataFrame | None:
+        newest = max((v for v in versions if v.kind == _EDITS), default=None)
+        if newest is None:
+            return None
+        return self.spark.read.schema(ddl({**self._columns(), **_EDIT_MARKS})).parquet(self._folder(newest))
+
+    def _edited(self, rows: DataFrame, edits: DataFrame, scope: Scope = _everything) -> DataFrame:
+        untouched = scope(rows).join(edits.select(*self.keys), list(self.keys), "anti")
+        written = scope(edits.where(~F.col("_removed")).drop(*_EDIT_MARKS))
+        return untouched.unionByName(written).select(*self._columns())
+
+    def _write_edits(self, edits: DataFrame, number: int) -> None:
+        live = self._live()
+
+        def size(*kinds: str) -> int:
+            return sum(folders.size(self.spark, self._folder(v)) for v in live if v.kind in kinds)
+
+        if sum(v.kind == _EDITS for v in live) < self.compact_after or size(_EDITS) < size(_FULL, _APPEND):
+            self._write(edits, _Version(number, _EDITS))
+        else:
+            self._write(self._edited(self.read(), edits), _Version(number, _FULL))
+
+    def _write(self, rows: DataFrame, version: _Version) -> None:
+        partitions = ["day"] if self.daily_by and version.kind != _EDITS else []
+        if partitions:
+            layout = list(dict.fromkeys(["day", "machine_id", self.daily_by, *self.keys]))
             rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
         # Overwriting only ever clears what a stopped attempt at this same version left behind.
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
-            folders.join(self.path, _Version(number, kind).folder), mode="overwrite", partitionBy=partitions
+            self._folder(version), mode="overwrite", partitionBy=partitions
         )

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from taktline.jobs.warehouse import REJECTED_LINES, Warehouse
+from taktline.jobs.warehouse import Warehouse
 from taktline.operators.alerts import spec_alerts
 from taktline.plans.scratch import checkpointed, side_by_side
 from taktline.rules import SPEC_LIMITS, SpecLimits
-from taktline.schema import ALERTS, READING_FIELDS
+from taktline.schema import ALERTS, READING_FIELDS, REJECTED_LINES
 from taktline.sources import raw_csv
 from taktline.sources.stored import StoredTable
 from taktline.streaming.live import LiveTable

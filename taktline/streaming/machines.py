@@ -28,7 +28,7 @@ _SHOWN: Schema = {
 }
 
 _TIMELINE: Schema = {name: READINGS[name] for name in ("id", "ts", "machine_id", "status", "planned")}
-_STRETCHES: Schema = {"first_id": "bigint", "down": "boolean", **DOWNTIME_EVENTS}
+_STRETCHES: Schema = {"day": "date", "first_id": "bigint", "down": "boolean", **DOWNTIME_EVENTS}
 _STOPPAGES: Schema = {"stop_id": "bigint", **DOWNTIME_EVENTS, "is_open": "int"}
 
 
@@ -76,12 +76,12 @@ def live_stoppages(warehouse: Warehouse, readings: DataFrame) -> LiveTable:
     state. A batch re-reads only the machine-days that it touches; other days enter as their stretches.
     """
     timeline = warehouse.table("live_timeline", _TIMELINE, ["id"], daily_by="ts")
-    stretches = warehouse.table("live_stretches", _STRETCHES, ["first_id"], daily_by="start_time")
-    stoppages = warehouse.table("live_stoppages", _STOPPAGES, ["stop_id"])
+    stretches = warehouse.table("live_stretches", _STRETCHES, ["machine_id", "day"])
+    stoppages = warehouse.table("live_stoppages", _STOPPAGES, ["machine_id"])
 
     def repair(batch: DataFrame, number: int) -> None:
         timeline.append(batch, number)
-        catch_up(stretches, timeline, ["machine_id", "day"], downtime.daily_stretches)
-        catch_up(stoppages, stretches, ["machine_id"], downtime.stoppages_from_stretches)
+        catch_up(stretches, timeline, downtime.daily_stretches)
+        catch_up(stoppages, stretches, downtime.stoppages_from_stretches)
 
     return LiveTable(stoppages, readings.select(*_TIMELINE), repair)

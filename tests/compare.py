@@ -55,9 +55,10 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir, sql: str) -> None:
-    """The result has the columns, types and rows that the SQL gives over the folder's tables."""
+def assert_matches_sql(result: DataFrame, data_dir, sql: str) -> int:
+    """The result has the columns, types and rows that the SQL gives over a folder. Returns how many rows."""
     actual, expected = result.toArrow(), run_sql(data_dir, sql)
     columns = [[(field.name, field.type) for field in table.schema] for table in (actual, expected)]
     assert columns[0] == columns[1], f"got columns {columns[0]}, expected {columns[1]}"
     assert_same_rows(actual, expected)
+    return len(actual)
