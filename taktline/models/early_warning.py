@@ -14,10 +14,10 @@ from taktline.functions.numeric import clamp, flag, or_zero, real
 from taktline.functions.readings import has_defect_count, is_down, is_running
 from taktline.models.logistic import fit_logistic
 from taktline.operators.sensors import nominal_levels, sigmas_from_nominal
-from taktline.operators.spc import running_values
+from taktline.operators.spc import running_slices
 from taktline.plans.lookup import Lookup
 from taktline.plans.running import running_max, with_running, with_trailing
-from taktline.plans.scratch import staged
+from taktline.plans.scratch import checkpointed, staged
 from taktline.schema import SENSORS
 
 HELD_OUT_DAYS = 2
@@ -25,6 +25,7 @@ HELD_OUT_DAYS = 2
 _READING = ("id", "machine_id", "ts")
 _USUAL_HOURS = 7
 _RECENT_READINGS = 5
+_GRID = 0.25
 
 # A value this many deviations away is a spike or a broken probe, and counts as missing.
 _IMPLAUSIBLE_SIGMAS = 10.0
@@ -41,7 +42,7 @@ def drift_scores(readings: DataFrame, labels: DataFrame, profiles: DataFrame) ->
     timeline = departures.unionByName(reports, allowMissingColumns=True)
     reported_until = {"_until": running_max(F.col("end_ts"))}
     labelled = (
-        with_running(timeline, ["machine_id"], ["ts", "id"], reported_until, like=running_values(readings))
+        with_running(timeline, ["machine_id"], ["ts", "id"], reported_until, running_slices(readings))
         .where(F.col("id").isNotNull())
         .select(*departures.columns, flag(F.col("ts") <= F.col("_until")).alias("label"))
     )
@@ -123,7 +124,11 @@ def _train_and_score(labelled: DataFrame, cutoff: Column, name: str, look_ahead_
     features = _features()
     examples = staged(signals.select(*_READING, "label", *named(features)))
     training = examples.where(F.col("ts") < cutoff - span(look_ahead_sec))
-    model = fit_logistic(training, list(features), F.col("label"), F.lit(1), tolerance=1e-3)
+    # All features are bounded, so on a grid the training set has a bounded size however many rows it stands for.
+    cells = training.groupBy(*((F.rint(F.col(f) / _GRID) * _GRID).alias(f) for f in features)).agg(
+        F.sum("label").alias("positives"), F.count("*").alias("trials")
+    )
+    model = fit_logistic(checkpointed(cells), list(features), F.col("positives"), F.col("trials"), tolerance=1e-4)
     return examples.where(F.col("ts") >= cutoff).select(*_READING, "label", model.probability().alias(name))
 
 

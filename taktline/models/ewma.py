@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from taktline.functions.numeric import or_zero
 from taktline.functions.readings import per_sensor
 from taktline.operators.sensors import nominal_levels
-from taktline.operators.spc import running_values
+from taktline.operators.spc import running_slices, running_values
 from taktline.plans.lookup import Lookup
-from taktline.plans.slices import SLICE, Slices, join_across_cuts
+from taktline.plans.slices import SLICE, join_across_cuts
 from taktline.rules import CONTROL_SIGMAS
 from taktline.schema import SENSORS
 
@@ -36,8 +36,7 @@ def ewma_signals(
 
     The level starts at the nominal mean, gives each new value the ``weight`` and is never reset.
     """
-    running = running_values(readings)
-    slices = Slices.of(running, ["machine_id", "ts", "id"])
+    running, slices = running_values(readings), running_slices(readings)
     offsets = {offset: F.col(sensor) - F.col(f"{sensor}_mean") for sensor, offset in zip(SENSORS, _OFFSETS)}
     rows = slices.label(Lookup(nominal_levels(profiles), "machine_id").join(running).withColumns(offsets))
     started = join_across_cuts(rows.repartition(SLICE, "machine_id"), _starts(rows, weight), ["machine_id"])

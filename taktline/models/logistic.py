@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 _MAX_STEPS = 200
 
+# With rare positives the first steps overshoot, so together the features' coefficients move at most this far.
+_MAX_STRIDE = 2.0
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -80,4 +83,5 @@ def fit_logistic(
         step = np.linalg.solve(hessian + np.eye(len(terms)), slope)
         if slope @ step / 2 <= tolerance * n:
             return LogisticModel(tuple(features), tuple(map(float, best + step)), rows, n)
+        step = step / max(1.0, np.abs(step[1:]).sum() / _MAX_STRIDE)
     raise RuntimeError(f"The logistic model didn't converge in {_MAX_STEPS} steps")

@@ -8,6 +8,7 @@ from taktline.functions.readings import is_down, is_running
 from taktline.plans.running import running_product, running_sum, with_running
 from taktline.plans.runs import collapse_runs
 from taktline.plans.scratch import checkpointed
+from taktline.plans.slices import Slices
 
 
 def uptime_survival(readings: DataFrame) -> DataFrame:
@@ -28,7 +29,9 @@ def uptime_survival(readings: DataFrame) -> DataFrame:
             F.count("*").alias("spells"), F.count_if(~F.col("is_last")).alias("failures")
         )
     )
-    exposed = with_running(lengths, [], ["running_min"], {"at_risk": running_sum(F.col("spells")).backward()})
+    slices = Slices.of(lengths, ["running_min"])
+    at_risk = running_sum(F.col("spells")).backward()
+    exposed = with_running(lengths, [], ["running_min"], {"at_risk": at_risk}, slices)
     survival = running_product(1 - F.col("failures") / F.col("at_risk"))
-    curve = with_running(exposed, [], ["running_min"], {"survival": survival}, like=lengths)
+    curve = with_running(exposed, [], ["running_min"], {"survival": survival}, slices)
     return curve.where(F.col("failures") > 0).select("running_min", "at_risk", "failures", "survival")

@@ -7,12 +7,12 @@ from taktline.functions.clock import DAY, HOUR, MINUTE, period_no, period_start
 from taktline.functions.columns import any_of
 from taktline.functions.numeric import or_zero, real
 from taktline.functions.readings import per_sensor
-from taktline.operators.spc import running_values
+from taktline.operators.spc import running_slices, running_values
 from taktline.plans.lookup import Lookup
 from taktline.plans.running import running_max, with_running
 from taktline.plans.runs import collapse_runs
 from taktline.plans.scratch import checkpointed
-from taktline.plans.slices import Slices
+from taktline.plans.slices import SLICE
 from taktline.rules import SHIFT_END_HOUR, SHIFT_START_HOUR
 from taktline.schema import READING_FIELDS, RUNNING, SENSORS, STATUSES, UNIT_COUNTS
 
@@ -112,19 +112,32 @@ def reading_gaps(
 
 
 def stuck_sensors(readings: DataFrame, min_readings: int = 15) -> DataFrame:
-    """Stretches in which a running machine's sensor sent one value at least ``min_readings`` times in a row."""
-    running = running_values(readings)
-    values = running.select(
-        "machine_id", "ts", "id", F.inline(per_sensor(lambda sensor: {"value": F.col(sensor)}))
-    ).where(F.col("value").isNotNull())
-    flat = collapse_runs(
-        values,
-        ["machine_id", "sensor"],
-        "value",
-        {"readings": F.lit(1)},
-        keep=F.col("readings") >= min_readings,
-        slices=Slices.of(running, ["machine_id", "ts", "id"]),
+    """Stretches in which a running machine's sensor sent one value at least ``min_readings`` times in a row.
+
+    Nearly every value differs from both of its neighbours and so can't be part of one. A single window over all
+    five sensors sets those aside, and only the rest become a row per sensor.
+    """
+    slices = running_slices(readings)
+    along = Window.partitionBy(SLICE, "machine_id").orderBy("ts", "id")
+
+    def suspect(sensor: str) -> dict[str, Column]:
+        value = F.col(sensor)
+        after, before, before_that = (
+            F.expr(f"{step}({sensor}, {n}) IGNORE NULLS").over(along) for step, n in (("lead", 1), ("lag", 1), ("lag", 2))
+        )
+        may_repeat = F.coalesce((value == before) | (value == after), F.lit(True))
+        # NaN stands in for the first value set aside, which keeps two equal stretches around it apart.
+        follows_suspect = F.coalesce(before == before_that, F.lit(True))
+        return {"value": F.when(may_repeat, value).when(follows_suspect, float("nan"))}
+
+    values = (
+        slices.label(running_values(readings))
+        .withColumn("sensors", per_sensor(suspect))
+        .select(SLICE, "machine_id", "ts", "id", F.inline("sensors"))
+        .where(F.col("value").isNotNull())
     )
+    frozen = (F.col("readings") >= min_readings) & ~F.isnan("value")
+    flat = collapse_runs(values, ["machine_id", "sensor"], "value", {"readings": F.lit(1)}, frozen, slices=slices)
     return flat.select("machine_id", "sensor", "first_id", "start_time", "end_time", "value", "readings")
 
 

@@ -13,6 +13,7 @@ from taktline.functions.readings import is_down, is_planned, is_running
 from taktline.plans.running import running_count, running_sum, with_running
 from taktline.plans.runs import collapse_runs
 from taktline.plans.scratch import checkpointed
+from taktline.plans.slices import Slices
 from taktline.schema import DOWNTIME_EVENTS
 
 
@@ -111,7 +112,8 @@ def status_runs(readings: DataFrame) -> DataFrame:
     runs = checkpointed(collapse_runs(timeline, ["machine_id"], "status", {"duration_min": F.lit(1)}))
     order, minutes = ["start_time", "first_id"], running_sum(F.col("duration_min"))
     counted = with_running(runs, ["machine_id"], order, {"run_no": running_count(), "_all": minutes})
-    counted = with_running(counted, ["machine_id", "status"], order, {"_alike": minutes}, like=runs)
+    by_status = Slices.of(runs, ["machine_id", "status", *order])
+    counted = with_running(counted, ["machine_id", "status"], order, {"_alike": minutes}, by_status)
     grp = (F.col("_all") - F.col("_alike")).alias("grp")
     return counted.select("machine_id", "run_no", "status", grp, "start_time", "end_time", "duration_min")
 

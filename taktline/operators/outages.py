@@ -8,6 +8,7 @@ from taktline.functions.numeric import or_zero
 from taktline.plans.lookup import Lookup
 from taktline.plans.running import running_max, running_sum, with_running
 from taktline.plans.scratch import checkpointed
+from taktline.plans.slices import Slices
 
 
 def _with_line(stoppages: DataFrame, machines: DataFrame, how: str) -> DataFrame:
@@ -35,13 +36,14 @@ def line_outages(stoppages: DataFrame, machines: DataFrame) -> DataFrame:
             F.count_distinct("machine_id").alias("changing"),
         )
     )
-    counted = with_running(instants, ["line_id"], ["ts"], {"open": running_sum(F.col("step"))})
+    slices = Slices.of(instants, ["line_id", "ts"])
+    counted = with_running(instants, ["line_id"], ["ts"], {"open": running_sum(F.col("step"))}, slices)
     open_before = F.col("open") - F.col("step")
     began = running_max(F.when(open_before == 0, F.col("ts")))
     # One machine's stoppages never overlap, so each that passes through an instant is a further machine.
     machines_down = F.col("changing") + open_before - F.col("older_ending")
     outage_at = Lookup(
-        with_running(counted, ["line_id"], ["ts"], {"began": began}, like=instants).select(
+        with_running(counted, ["line_id"], ["ts"], {"began": began}, slices).select(
             "line_id", F.col("ts").alias("start_time"), "began", machines_down.alias("machines_down")
         ),
         "line_id",

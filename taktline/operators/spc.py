@@ -15,6 +15,7 @@ from taktline.functions.numeric import clamp, flag, real, rounded, steady_mean,
 from taktline.functions.readings import has_defect_count, is_running, outside, per_sensor, sensor_values
 from taktline.plans.lookup import Lookup
 from taktline.plans.running import merge_moments, running_count, running_moments, with_running, with_trailing
+from taktline.plans.slices import Slices
 from taktline.rules import CHART_STEP, CONTROL_SIGMAS
 from taktline.schema import SENSORS
 
@@ -41,6 +42,11 @@ def running_values(readings: DataFrame, sensors: Sequence[str] = SENSORS) -> Dat
     return readings.where(is_running()).select("id", "machine_id", "ts", *sensor_values(sensors))
 
 
+def running_slices(readings: DataFrame) -> Slices:
+    """Slices for anything that follows each machine's RUNNING readings in time order."""
+    return Slices.of(readings.where(is_running()), ["machine_id", "ts", "id"])
+
+
 def control_limits(readings: DataFrame, sensor: str = "temperature", sigmas: float = CONTROL_SIGMAS) -> DataFrame:
     """One sensor's control limits per machine, with the time of its last value. Also works on a stream."""
     return (
@@ -81,10 +87,8 @@ def violation_count(points: DataFrame) -> DataFrame:
 
 def chart_series(readings: DataFrame, sensor: str = "temperature", step: int = CHART_STEP) -> DataFrame:
     """Each machine's control chart thinned to every ``step``-th point. Limits are taken before thinning."""
-    points = running_values(readings, [sensor])
-    numbered = with_running(
-        with_control_limits(readings, sensor), ["machine_id"], ["ts", "id"], {"_n": running_count()}, points
-    )
+    points = with_control_limits(readings, sensor)
+    numbered = with_running(points, ["machine_id"], ["ts", "id"], {"_n": running_count()}, running_slices(readings))
     return (
         numbered.withColumn("position", F.col("_n") - 1)
         .where(F.col("position") % step == 0)
@@ -137,7 +141,7 @@ def run_rules(readings: DataFrame, sensor: str = "temperature") -> DataFrame:
         return met
 
     return (
-        with_trailing(scored, ["machine_id"], ["ts", "id"], reach, rules, like=points)
+        with_trailing(scored, ["machine_id"], ["ts", "id"], reach, rules, running_slices(readings))
         .where(any_of(F.col(rule) == 1 for rule in _RUN_RULES))
         .drop("_z")
     )
@@ -168,7 +172,7 @@ def trailing_limits(
         .select("id", "machine_id", sensor, F.inline(F.array(*entries)))
         .withColumn("_block", period_no("_at", length))
     )
-    role, value = F.col("_role"), F.col(sensor)
+    role, value, order = F.col("_role"), F.col(sensor), ["_at", "_role", "id"]
     totals = {
         "_joined": running_moments(F.when(role == joins, value)),
         "_staying": running_moments(F.when(role == leaves, value)).backward(),
@@ -176,7 +180,7 @@ def trailing_limits(
     baseline = F.col("_baseline")
     band = sigmas * F.sqrt(baseline["variance"])
     return (
-        with_running(timeline, ["machine_id", "_block"], ["_at", "_role", "id"], totals)
+        with_running(timeline, ["machine_id", "_block"], order, totals, Slices.of(timeline, ["machine_id", *order]))
         .where(role == judged)
         .withColumn("_baseline", computed_once(merge_moments(F.col("_staying"), F.col("_joined"))))
         .where((baseline["n"] >= min_points) & (baseline["low"] < baseline["high"]))

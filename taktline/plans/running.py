@@ -103,15 +103,15 @@ def with_running(
     keys: Sequence[str],
     order: Sequence[str],
     totals: Mapping[str, Running],
-    like: DataFrame | None = None,
+    slices: Slices | None = None,
 ) -> DataFrame:
     """Add running aggregates along ``order`` within each series named by ``keys``.
 
     The result equals that of a window partitioned by ``keys``, but the rows are shuffled by slice, and each
     slice starts from the summary of those before it. ``df`` is read several times: pass a scan or a stored
-    result, or name in ``like`` a cheaper table with a similar spread of keys to choose the slices from.
+    result, or ``slices`` chosen from a cheaper table whose rows are spread alike along the same order.
     """
-    slices = Slices.of(df if like is None else like, [*keys, *order])
+    slices = slices or Slices.of(df, [*keys, *order])
     rows = slices.label(df)
     local = rows.withColumns({name: _within_slice(total, keys, order) for name, total in totals.items()})
     if not slices.cuts:
@@ -144,15 +144,15 @@ def with_trailing(
     order: Sequence[str],
     reach: int,
     columns: Callable[[WindowSpec], Mapping[str, Column]],
-    like: DataFrame | None = None,
+    slices: Slices | None = None,
 ) -> DataFrame:
     """Add window columns that look at most ``reach`` rows back along a series with a unique ``order``.
 
     Each slice is lent the ``reach`` rows before it, so its window sees what one over the whole series would.
-    ``like`` is as in :func:`with_running`.
+    ``slices`` is as in :func:`with_running`.
     """
     sort_key = [*keys, *order]
-    slices = Slices.of(df if like is None else like, sort_key)
+    slices = slices or Slices.of(df, sort_key)
     rows = slices.label(df).withColumn("_lent", F.lit(False))
     if slices.cuts:
         from_end = F.row_number().over(Window.partitionBy(SLICE).orderBy(*map(F.desc, sort_key)))

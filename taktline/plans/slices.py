@@ -64,7 +64,12 @@ class Slices:
         return cls(tuple(sort_key), tuple(dict.fromkeys(picked)))
 
     def label(self, df: DataFrame) -> DataFrame:
-        """Add the column ``SLICE``: the number of cuts at or before the row, found by halving."""
+        """Add the column ``SLICE``: the number of cuts at or before the row, found by halving.
+
+        Rows that were labelled earlier, for instance before an ``explode``, keep their label.
+        """
+        if SLICE in df.columns:
+            return df
         labelled = df.withColumn(SLICE, F.lit(0))
         if not self.cuts:
             return labelled

@@ -72,7 +72,7 @@ def test_running_aggregates_equal_a_plain_window(readings, whole_series):
 
 def test_slices_from_an_unrelated_table_change_no_result(strained, readings):
     other = frame(strained, [reading(random_id, i) for i, random_id in enumerate(["A", "M1", "M2", "Z"] * 50)])
-    sliced = with_running(readings, [], SORT_KEY, {"n": running_count()}, like=other)
+    sliced = with_running(readings, [], SORT_KEY, {"n": running_count()}, Slices.of(other, SORT_KEY))
     assert_same_rows(sliced.select("id", "n"), readings.select("id", F.row_number().over(Window.orderBy(SORT_KEY))))
 
 
