@@ -11,7 +11,7 @@ from taktline.queries.catalog import QUERIES
 from taktline.rules import SPEC_LIMITS, SpecLimits
 from taktline.session import build_session
 from taktline.sources import folders, raw_csv
-from taktline.sources.tables import read_spec_limits, read_table, stream_table
+from taktline.sources.tables import FILES_PER_BATCH, read_spec_limits, read_table, stream_table
 from taktline.streaming import ingest, machines, metrics
 from taktline.streaming.live import LiveTable
 
@@ -161,7 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     live = add("live", data=True)
     live.add_argument("name", choices=_LIVE_TABLES)
     live.add_argument("--every", help='keep running with a batch this often, such as "1 minute"')
-    live.add_argument("--files-per-batch", type=int, help="take at most this many new files at a time")
+    live.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="most files to take at once")
     return parser
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taktline.functions.clock import MINUTE, period_no
+from taktline.functions.clock import MINUTE, period_no, period_start
 from taktline.functions.numeric import clamp, varies
 from taktline.functions.readings import per_sensor
 from taktline.operators.spc import running_values
@@ -27,7 +27,7 @@ def drift_episodes(
     min_minutes: int = 8,
     max_pause_min: int = 60,
 ) -> DataFrame:
-    """One row per machine, sensor and drift, with its start, end, direction and size.
+    """One row per machine, sensor and drift, with its first and last minute, direction and size.
 
     Normal is the median of the hourly medians within ``context_hours`` running hours. That follows wear and
     lasting changes of level but not a drift, which passes. Noise is the machine's median hourly deviation.
@@ -41,7 +41,7 @@ def drift_episodes(
     minutes = (
         running_values(readings)
         .groupBy("machine_id", period_no("ts", MINUTE).alias("minute_no"))
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), *(F.avg(s).alias(s) for s in SENSORS))
+        .agg(*(F.avg(s).alias(s) for s in SENSORS))
         .withColumn("hour_no", F.floor(F.col("minute_no") / 60))
         .repartition("machine_id")
     )
@@ -59,8 +59,8 @@ def drift_episodes(
         .where(F.col("sigmas") * F.col("side") > edge_sigmas)
         .groupBy(*keys, "episode")
         .agg(
-            F.min("first_ts").alias("start_time"),
-            F.max("last_ts").alias("end_time"),
+            period_start(F.min("minute_no"), MINUTE).alias("start_time"),
+            period_start(F.max("minute_no"), MINUTE).alias("end_time"),
             F.count("*").alias("minutes"),
             F.when(F.col("side") > 0, "UP").otherwise("DOWN").alias("direction"),
             F.avg("normal").alias("normal_level"),
@@ -108,4 +108,4 @@ def _departures(minutes: DataFrame) -> DataFrame:
         }
 
     marked = minutes.withColumns({"row_no": F.row_number().over(along), "sensors": per_sensor(figures)})
-    return marked.select("machine_id", "minute_no", "row_no", "first_ts", "last_ts", F.inline("sensors"))
+    return marked.select("machine_id", "minute_no", "row_no", F.inline("sensors"))

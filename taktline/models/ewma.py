@@ -8,7 +8,6 @@ slice its exact starting level, and the slices are then smoothed in parallel.
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,10 +35,12 @@ def ewma_signals(
 
     The level starts at the nominal mean, gives each new value the ``weight`` and is never reset.
     """
-    running, slices = running_values(readings), running_slices(readings)
+    slices = running_slices(readings)
+    rows = Lookup(nominal_levels(profiles), "machine_id").join(running_values(readings))
     offsets = {offset: F.col(sensor) - F.col(f"{sensor}_mean") for sensor, offset in zip(SENSORS, _OFFSETS)}
-    rows = slices.label(Lookup(nominal_levels(profiles), "machine_id").join(running).withColumns(offsets))
-    started = join_across_cuts(rows.repartition(SLICE, "machine_id"), _starts(rows, weight), ["machine_id"])
+    starts = _starts(slices.near_cuts(rows, ["machine_id"]).withColumns(offsets), weight)
+    sliced = slices.label(rows).repartition(SLICE, "machine_id").withColumns(offsets)
+    started = join_across_cuts(sliced, starts, ["machine_id"])
     smoothed = _smooth(started.sortWithinPartitions(SLICE, "machine_id", "ts", "id"), weight)
 
     def chart(sensor: str) -> dict[str, Column]:
@@ -63,16 +64,12 @@ def _starts(rows: DataFrame, weight: float) -> DataFrame:
     later = Window.partitionBy(SLICE, "machine_id").orderBy(F.desc("ts"), F.desc("id"))
     later = later.rowsBetween(Window.unboundedPreceding, -1)
     faded = {name: weight * F.col(name) * F.pow(1 - weight, F.count(name).over(later)) for name in _OFFSETS}
-    effects = (
-        rows.withColumns(faded)
-        .groupBy(SLICE, "machine_id")
-        .agg(
-            *(
-                F.struct(F.pow(1 - weight, F.count(name)).alias("kept"), or_zero(F.sum(name)).alias("added")).alias(name)
-                for name in _OFFSETS
-            )
-        )
-    )
+
+    def effect(offset: str) -> Column:
+        kept = F.pow(1 - weight, F.count(offset))
+        return F.struct(kept.alias("kept"), or_zero(F.sum(offset)).alias("added")).alias(offset)
+
+    effects = rows.withColumns(faded).groupBy(SLICE, "machine_id").agg(*map(effect, _OFFSETS))
     earlier = Window.partitionBy("machine_id").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
 
     def start(offset: str) -> Column:
@@ -104,7 +101,7 @@ def _smooth(rows: DataFrame, weight: float) -> DataFrame:
             if tuple(key.iloc[0]) == last_key:
                 start[series == 1] = last_levels
             kept = (1 - weight) ** values.notna().groupby(series).cumsum().to_numpy()
-            means: pd.DataFrame = values.groupby(series).ewm(alpha=weight, ignore_na=True).mean()
+            means = values.groupby(series).ewm(alpha=weight, ignore_na=True).mean()
             levels = kept * start + (1 - kept) * np.nan_to_num(means.to_numpy())
             last_key, last_levels = tuple(key.iloc[-1]), levels[-1]
             for name, level in zip(offsets, levels.T):

@@ -122,9 +122,8 @@ def stuck_sensors(readings: DataFrame, min_readings: int = 15) -> DataFrame:
 
     def suspect(sensor: str) -> dict[str, Column]:
         value = F.col(sensor)
-        after, before, before_that = (
-            F.expr(f"{step}({sensor}, {n}) IGNORE NULLS").over(along) for step, n in (("lead", 1), ("lag", 1), ("lag", 2))
-        )
+        after = F.expr(f"lead({sensor}) IGNORE NULLS").over(along)
+        before, before_that = (F.expr(f"lag({sensor}, {back}) IGNORE NULLS").over(along) for back in (1, 2))
         may_repeat = F.coalesce((value == before) | (value == after), F.lit(True))
         # NaN stands in for the first value set aside, which keeps two equal stretches around it apart.
         follows_suspect = F.coalesce(before == before_that, F.lit(True))

@@ -112,12 +112,11 @@ def with_running(
     result, or ``slices`` chosen from a cheaper table whose rows are spread alike along the same order.
     """
     slices = slices or Slices.of(df, [*keys, *order])
-    rows = slices.label(df)
-    local = rows.withColumns({name: _within_slice(total, keys, order) for name, total in totals.items()})
+    local = slices.label(df).withColumns({name: _within_slice(total, keys, order) for name, total in totals.items()})
     if not slices.cuts:
         return local.drop(SLICE)
 
-    summaries = rows.groupBy(SLICE, *keys).agg(
+    summaries = slices.near_cuts(df, keys).groupBy(SLICE, *keys).agg(
         *(total.summarise(lambda aggregate: aggregate).alias(name) for name, total in totals.items())
     )
     before = {name: _before_slice(total, F.col(name), keys) for name, total in totals.items()}
@@ -156,7 +155,7 @@ def with_trailing(
     rows = slices.label(df).withColumn("_lent", F.lit(False))
     if slices.cuts:
         from_end = F.row_number().over(Window.partitionBy(SLICE).orderBy(*map(F.desc, sort_key)))
-        tails = rows.withColumn("_from_end", from_end).where(F.col("_from_end") <= reach)
+        tails = slices.near_cuts(df, keys).withColumn("_from_end", from_end).where(F.col("_from_end") <= reach)
         # The tails are at most ``reach`` rows per slice, whatever the size of the table.
         along = Window.orderBy(*sort_key)
         lent = (

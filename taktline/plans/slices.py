@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 SLICE = "_slice"
 
@@ -73,15 +73,25 @@ class Slices:
         labelled = df.withColumn(SLICE, F.lit(0))
         if not self.cuts:
             return labelled
-        key_type = ArrayType(df.select(*self.sort_key).schema)
         labelled = labelled.withColumn("_key", F.struct(*self.sort_key))
         for level in reversed(range(len(self.cuts).bit_length())):
-            midpoints = ",".join(self.cuts[2**level - 1 :: 2 ** (level + 1)])
-            cut = F.get(F.from_json(F.lit(f"[{midpoints}]"), key_type, _JSON_OPTIONS), SLICE)
-            beyond = F.when(cut <= F.col("_key"), 1).otherwise(0)
+            midpoints = self._array(df, self.cuts[2**level - 1 :: 2 ** (level + 1)])
+            beyond = F.when(F.get(midpoints, SLICE) <= F.col("_key"), 1).otherwise(0)
             labelled = labelled.withColumn(SLICE, F.col(SLICE) * 2 + beyond)
         return labelled.drop("_key")
 
+    def near_cuts(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The labelled rows of the series that a cut may divide. No other series has anything to hand on."""
+        lead = self.sort_key[0]
+        if lead in keys:
+            cuts = df.sparkSession.tvf.inline(self._array(df, self.cuts)).select(F.col(lead).alias("_cut"))
+            df = df.join(F.broadcast(cuts), F.col(lead).eqNullSafe(F.col("_cut")), "semi")
+        return self.label(df)
+
+    def _array(self, df: DataFrame, cuts: Sequence[str]) -> Column:
+        key_type = StructType([df.schema[name] for name in self.sort_key])
+        return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(key_type), _JSON_OPTIONS)
+
 
 def join_across_cuts(rows: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give sliced rows what their series carries over from other slices; null where it carries nothing.

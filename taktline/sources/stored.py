@@ -1,13 +1,14 @@
 """Parquet tables that jobs can replace, extend and correct without ever exposing half a write.
 
-Every write goes to a new folder, ``version=<number>-<kind>``, and counts once Spark has marked that folder
+Every write goes to a new folder, ``version=<number>-<kind>-<attempt>``, and counts once Spark has marked that folder
 as complete. A correction doesn't rewrite the table: its folder holds the edits made since the last full
 version, and reading lays them over it. Nothing that a reader could be using is overwritten or removed.
 A table has one writer at a time.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from taktline.sources.tables import small_table
 
 _FULL, _APPEND, _EDITS = "full", "append", "edits"
 
-# An edit also says whether it only removes its key, and which version made it.
-_EDIT_MARKS: Schema = {"_removed": "boolean", "_made_in": "bigint"}
+# An edit hides the older rows of its key, adds a row, or does both. Just one edit per key hides.
+_EDIT_MARKS: Schema = {"_hides": "boolean", "_adds": "boolean", "_made_in": "bigint"}
 
 Scope = Callable[[DataFrame], DataFrame]
 
@@ -33,6 +34,7 @@ def _everything(rows: DataFrame) -> DataFrame:
 class _Version:
     number: int
     kind: str
+    attempt: str = field(default_factory=lambda: uuid.uuid4().hex[:8])
 
 
 @dataclass(frozen=True)
@@ -86,7 +88,7 @@ class StoredTable:
         if edits is None:
             return self._scan([]), added
         edits = edits.where(F.col("_made_in") > version)
-        then = self.read(version, lambda rows: rows.join(edits.select(*self.keys), list(self.keys), "semi"))
+        then = self.read(version, lambda rows: rows.join(edits.where("_hides"), list(self.keys), "semi"))
         return then, self._edited(added, edits)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
@@ -103,7 +105,8 @@ class StoredTable:
         """Insert or replace one row per key. A row that meets ``delete_if`` removes its key instead."""
         if (number := self._next(version)) is None:
             return
-        edits = self._as_edits(rows, number, F.lit(False) if delete_if is None else delete_if)
+        adds = True if delete_if is None else ~delete_if.eqNullSafe(True)
+        edits = self._as_edits(rows, number, hides=True, adds=adds)
         if (earlier := self._edits(self._live())) is not None:
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_made_in")))
             edits = edits.unionByName(earlier).withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
@@ -113,15 +116,16 @@ class StoredTable:
         """Replace all rows of the keys in ``groups`` by the given rows, which may be many or none per key."""
         if (number := self._next(version)) is None:
             return
-        edits = self._as_edits(rows, number, F.lit(False)).unionByName(self._as_edits(groups, number, F.lit(True)))
+        edits = self._as_edits(groups, number, hides=True, adds=False)
+        edits = edits.unionByName(self._as_edits(rows, number, hides=False, adds=True))
         if (earlier := self._edits(self._live())) is not None:
             edits = edits.unionByName(earlier.join(groups, list(self.keys), "anti"))
         self._write_edits(edits.hint("rebalance"), number)
 
     def superseded(self) -> list[str]:
-        """Folders from before the last full version, for the site's retention job to remove."""
+        """Folders of failed attempts and from before the last full version, for a retention job to remove."""
         live = self._live()
-        return [self._folder(v) for v in self._listed() if live and v < live[0]]
+        return [self._folder(v) for v in self._listed() if live and v.number <= live[-1].number and v not in live]
 
     def _columns(self) -> dict[str, str]:
         return {**self.schema, **({"day": "date"} if self.daily_by else {})}
@@ -135,17 +139,17 @@ class StoredTable:
             *(f"CAST({f'`{n}`' if n in given else 'NULL'} AS {kind}) AS `{n}`" for n, kind in wanted.items())
         )
 
-    def _as_edits(self, rows: DataFrame, number: int, removed: Column) -> DataFrame:
-        marks = {"_removed": F.coalesce(removed, F.lit(False)), "_made_in": F.lit(number)}
+    def _as_edits(self, rows: DataFrame, number: int, hides: bool, adds: Column | bool) -> DataFrame:
+        marks = {"_hides": F.lit(hides), "_adds": F.lit(adds), "_made_in": F.lit(number)}
         return self._fit(rows.withColumns(marks), _EDIT_MARKS)
 
     def _folder(self, version: _Version) -> str:
-        return folders.join(self.path, f"version={version.number:012d}-{version.kind}")
+        return folders.join(self.path, f"version={version.number:012d}-{version.kind}-{version.attempt}")
 
     def _listed(self) -> list[_Version]:
         names = [name for name in folders.children(self.spark, self.path) if name.startswith("version=")]
         parts = (name.removeprefix("version=").split("-") for name in names)
-        return sorted(_Version(int(number), kind) for number, kind in parts)
+        return sorted(_Version(int(number), kind, attempt) for number, kind, attempt in parts)
 
     def _is_complete(self, version: _Version) -> bool:
         return folders.exists(self.spark, folders.join(self._folder(version), "_SUCCESS"))
@@ -181,8 +185,8 @@ class StoredTable:
         return self.spark.read.schema(ddl({**self._columns(), **_EDIT_MARKS})).parquet(self._folder(newest))
 
     def _edited(self, rows: DataFrame, edits: DataFrame, scope: Scope = _everything) -> DataFrame:
-        untouched = scope(rows).join(edits.select(*self.keys), list(self.keys), "anti")
-        written = scope(edits.where(~F.col("_removed")).drop(*_EDIT_MARKS))
+        untouched = scope(rows).join(edits.where("_hides"), list(self.keys), "anti")
+        written = scope(edits.where("_adds").drop(*_EDIT_MARKS))
         return untouched.unionByName(written).select(*self._columns())
 
     def _write_edits(self, edits: DataFrame, number: int) -> None:
@@ -201,7 +205,6 @@ class StoredTable:
         if partitions:
             layout = list(dict.fromkeys(["day", "machine_id", self.daily_by, *self.keys]))
             rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
-        # Overwriting only ever clears what a stopped attempt at this same version left behind.
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
-            self._folder(version), mode="overwrite", partitionBy=partitions
+            self._folder(version), partitionBy=partitions
         )

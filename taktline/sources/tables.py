@@ -9,6 +9,9 @@ from taktline.rules import SpecLimits
 from taktline.schema import INPUT_TABLES, SENSORS, Schema, ddl
 from taktline.sources import folders
 
+# A stream works off a backlog in batches of this many files, so that a stop loses little.
+FILES_PER_BATCH = 10_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table with its declared schema."""
@@ -26,13 +29,9 @@ def read_spec_limits(spark: SparkSession, data_dir: str) -> SpecLimits:
     return {row.sensor: (row.limit_low, row.limit_high) for row in rows}
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Follow an input table as a stream; files added to its folder arrive as new batches."""
-    reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(ddl(INPUT_TABLES[name])).option("maxFilesPerTrigger", files_per_batch)
     # A stream source takes a single file only when it is named by a pattern.
     return reader.parquet(folders.join(data_dir, f"{{{name}.parquet}}"))
 

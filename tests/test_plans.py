@@ -66,7 +66,8 @@ def test_running_aggregates_equal_a_plain_window(readings, whole_series):
         "moments": running_moments(value),
     }
     sliced = with_running(readings, ["machine_id"], ["ts", "id"], totals)
-    plain = [F.count("*").over(whole_series), F.max(value).over(whole_series), F.min(value).over(rest), F.var_pop(value).over(whole_series)]
+    n, high, variance = (aggregate.over(whole_series) for aggregate in (F.count("*"), F.max(value), F.var_pop(value)))
+    plain = [n, high, F.min(value).over(rest), variance]
     assert_same_rows(sliced.select("id", "n", "high", "low", "moments.variance"), readings.select("id", *plain))
 
 
@@ -113,7 +114,9 @@ def test_exact_medians(readings, odd_dir):
     assert_same_rows(exact_medians(coarse, ["machine_id", "status"], "value"), expected)
 
 
-@pytest.mark.parametrize(("include_end", "expected"), [(True, [(3, at(0)), (1, at(5))]), (False, [(2, at(0)), (0, None)])])
+@pytest.mark.parametrize(
+    ("include_end", "expected"), [(True, [(3, at(0)), (1, at(5))]), (False, [(2, at(0)), (0, None)])]
+)
 def test_events_on_the_ends_of_an_interval(spark, include_end, expected):
     events = frame(spark, [reading("A", minute) for minute in (-1, 0, 0, 5, 6)] + [reading("B", 2)])
     spans = [{"machine_id": "A", "start_ts": at(start), "end_ts": at(5)} for start in (0, 1)]

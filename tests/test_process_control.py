@@ -13,7 +13,8 @@ from tests.rows import at, frame, reading, temperatures, timeline
 
 
 def test_limits_include_the_outlier_and_missing_values_keep_their_row(spark):
-    chart = spc.control_chart(spc.with_control_limits(frame(spark, temperatures("A", [60] * 10 + [93, None, math.nan]))))
+    rows = temperatures("A", [60] * 10 + [93, None, math.nan])
+    chart = spc.control_chart(spc.with_control_limits(frame(spark, rows)))
     lines = (63.0, 91.46, 34.54)
     expected = [(60.0, *lines, 0)] * 10 + [(93.0, *lines, 1)] + [(None, *lines, 0)] * 2
     assert_same_rows(chart.drop("machine_id", "ts"), expected)
@@ -45,7 +46,8 @@ def test_sensor_without_limits_raises_nothing(spark, limits):
 
 
 def test_one_reading_can_raise_six_alerts(spark):
-    log = alerts.alert_log(frame(spark, [*temperatures("A", [60] * 10), reading("A", 11, **dict.fromkeys(SENSORS, 93))]))
+    rows = [*temperatures("A", [60] * 10), reading("A", 11, **dict.fromkeys(SENSORS, 93))]
+    log = alerts.alert_log(frame(spark, rows))
     assert_same_rows(log.select("id", "severity"), [(11, "HIGH")] * 5 + [(11, "MEDIUM")])
     assert alerts.of_type(log, alerts.SPEC_BREACH).count() == 5
     with pytest.raises(ValueError, match="Unknown alert type"):

@@ -64,6 +64,7 @@ def test_failed_write_leaves_the_table_as_it_was(spark, table, rows):
     assert_same_rows(table.read(), [("a", 1)])
     table.replace(rows(c=3))
     assert_same_rows(table.read(), [("c", 3)])
+    assert len(table.superseded()) == 2
 
 
 def test_edits_are_folded_in_once_they_cost_as_much_as_the_table(table, rows):
@@ -73,7 +74,7 @@ def test_edits_are_folded_in_once_they_cost_as_much_as_the_table(table, rows):
     assert table.replaced_since(2) and not table.replaced_since(3)
     assert dict(table.read().collect()) == {"a": 4, "b": 0}
     assert [dict(side.collect()) for side in table.changed_since(1)] == [{"a": 1}, {"a": 4}]
-    assert [folder[-7:] for folder in table.superseded()] == ["1-edits", "2-edits"]
+    assert [folder.split("=")[-1].lstrip("0")[:7] for folder in table.superseded()] == ["1-edits", "2-edits"]
 
 
 def test_reading_one_day_opens_only_its_files(spark, tmp_path):
