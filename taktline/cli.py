@@ -1,6 +1,7 @@
 """The command line: every job and query, against a warehouse folder of your choice."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -175,5 +176,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if args.command in ("refresh", "load") and not (args.csv or args.data):
         parser.error("give --csv or --data")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("taktline").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(args.master)
     getattr(Command(spark, args), args.command)()

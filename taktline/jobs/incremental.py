@@ -59,10 +59,10 @@ def catch_up(result: StoredTable, source: StoredTable, compute: Callable[[DataFr
     if done == newest:
         return
     if done is None or source.replaced_since(done):
-        result.replace(compute(source.read()), newest)
+        result.replace(compute(source.read(newest)), newest)
         return
     touched = Lookup(touched_groups(source, done, result.keys), *result.keys)
-    result.replace_groups(touched.rows, compute(source.read(scope=_within(touched))), newest)
+    result.replace_groups(touched.rows, compute(source.read(newest, _within(touched))), newest)
 
 
 def update_oee(warehouse: Warehouse) -> None:
@@ -83,7 +83,8 @@ def update_downtime(warehouse: Warehouse) -> None:
 def update_alerts(warehouse: Warehouse, limits: SpecLimits = SPEC_LIMITS) -> None:
     """Recompute the control limits and all alerts of the machines that changed.
 
-    Limits that move can raise or withdraw alerts on readings that nobody touched.
+    Limits that move can raise or withdraw alerts on readings that nobody touched. New spec ``limits`` reach
+    the other machines with the next load.
     """
     catch_up(alerts_table(warehouse), warehouse.readings, lambda rows: alerts.alert_log(rows, limits))
 

@@ -150,14 +150,13 @@ def with_trailing(
     Each slice is lent the ``reach`` rows before it, so its window sees what one over the whole series would.
     ``slices`` is as in :func:`with_running`.
     """
-    sort_key = [*keys, *order]
-    slices = slices or Slices.of(df, sort_key)
+    slices = slices or Slices.of(df, [*keys, *order])
     rows = slices.label(df).withColumn("_lent", F.lit(False))
     if slices.cuts:
-        from_end = F.row_number().over(Window.partitionBy(SLICE).orderBy(*map(F.desc, sort_key)))
+        from_end = F.row_number().over(Window.partitionBy(SLICE, *keys).orderBy(*map(F.desc, order)))
         tails = slices.near_cuts(df, keys).withColumn("_from_end", from_end).where(F.col("_from_end") <= reach)
-        # The tails are at most ``reach`` rows per slice, whatever the size of the table.
-        along = Window.orderBy(*sort_key)
+        # A series has at most ``reach`` of these rows per slice, however long it is.
+        along = Window.partitionBy(*keys).orderBy(*order)
         lent = (
             tails.select(
                 SLICE,

@@ -6,6 +6,7 @@ version, and reading lays them over it. Nothing that a reader could be using is
 A table has one writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -18,6 +19,8 @@ from taktline.schema import Schema, ddl
 from taktline.sources import folders
 from taktline.sources.tables import small_table
 
+_log = logging.getLogger(__name__)
+
 _FULL, _APPEND, _EDITS = "full", "append", "edits"
 
 # An edit hides the older rows of its key, adds a row, or does both. Just one edit per key hides.
@@ -208,3 +211,4 @@ class StoredTable:
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
             self._folder(version), partitionBy=partitions
         )
+        _log.info("Wrote %s", self._folder(version))

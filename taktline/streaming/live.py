@@ -29,7 +29,7 @@ class LiveTable:
             self.updates.writeStream.outputMode("update")
             .option("checkpointLocation", folders.join(self.table.path, "_stream"))
             .trigger(**trigger)
-            .foreachBatch(self.apply)
+            .foreachBatch(self._take)
             .start()
         )
 
@@ -37,3 +37,9 @@ class LiveTable:
         """Process everything that has arrived and return the table."""
         self.start().awaitTermination()
         return self.table.read().select(*self.table.schema)
+
+    def _take(self, batch: DataFrame, number: int) -> None:
+        if self.table.version() == number:
+            # The table won't read a batch that it has, but Spark only advances its state for a batch that is read.
+            batch.write.format("noop").mode("append").save()
+        self.apply(batch, number)

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import count
 
 import pytest
 
@@ -10,14 +9,16 @@ from taktline.sources.stored import StoredTable
 
 
 @contextmanager
-def stopping_at(table_name: str, after: int = 0) -> Iterator[None]:
-    """The job inside must fail when it writes that table, once ``after`` writes to it have gone through."""
-    write, attempts = StoredTable._write, count()
+def stopping_at(table_name: str, once_written: bool = False) -> Iterator[None]:
+    """The job inside must fail just before it writes that table, or just after."""
+    write = StoredTable._write
 
     def failing_write(table, *args):
-        if table.path.endswith(f"/{table_name}") and next(attempts) >= after:
+        stops = table.path.endswith(f"/{table_name}")
+        if once_written or not stops:
+            write(table, *args)
+        if stops:
             raise RuntimeError("stopped for the test")
-        write(table, *args)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
         patch.setattr(StoredTable, "_write", failing_write)

@@ -50,7 +50,7 @@ def deliver(warehouse):
 
 
 @pytest.mark.parametrize("name", LIVE_TABLES)
-def test_shuffled_readings_with_a_stop_in_between(warehouse, deliver, name):
+def test_shuffled_readings_with_stops_before_and_after_a_write(warehouse, deliver, name):
     build, sql = LIVE_TABLES[name]
     plant = odd_plant()
     readings = plant["sensor_data"]
@@ -63,6 +63,8 @@ def test_shuffled_readings_with_a_stop_in_between(warehouse, deliver, name):
     assert_up_to_date(deliver(build, readings[2::3]))
     with stopping_at(name):
         deliver(build, readings[0::3])
+    with stopping_at(name, once_written=True):
+        deliver(build, [])
     assert_up_to_date(deliver(build, readings[1::3]))
 
 
