@@ -111,6 +111,10 @@ class Command:
         else:
             self._show(live.catch_up())
 
+    def compact(self) -> None:
+        """Fold appended files and corrections into one full version of the readings."""
+        self._warehouse.readings.compact()
+
     def superseded(self) -> None:
         """List the folders of old table versions, which can be removed once nobody reads them."""
         for folder in self._warehouse.superseded():
@@ -148,7 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     for command in loading:
         command.add_argument("--csv", help="raw CSV file or folder to load instead of sensor_files")
     loading[1].add_argument("--strict", action="store_true", help="refuse a whole file for one bad line")
-    for name in ("analyse", "dashboard", "update", "superseded"):
+    for name in ("analyse", "dashboard", "update", "compact", "superseded"):
         add(name)
     add("append", data=True).add_argument("--runs", type=int, default=1, help="split the backlog into runs")
     add("correct", data=True)

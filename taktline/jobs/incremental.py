@@ -26,7 +26,7 @@ def oee_table(warehouse: Warehouse) -> StoredTable:
 
 def stoppages_table(warehouse: Warehouse) -> StoredTable:
     """The stored stoppages."""
-    return warehouse.table("downtime_events", DOWNTIME_EVENTS, ["machine_id"])
+    return warehouse.table("downtime_events", DOWNTIME_EVENTS, ["machine_id"], grouped=True)
 
 
 def downtime_summary_table(warehouse: Warehouse) -> StoredTable:
@@ -36,13 +36,15 @@ def downtime_summary_table(warehouse: Warehouse) -> StoredTable:
 
 def alerts_table(warehouse: Warehouse) -> StoredTable:
     """The stored alert log, with the ``id`` of each alert's reading."""
-    return warehouse.table("alerts", {"id": "bigint", **ALERTS}, ["machine_id"])
+    return warehouse.table("alerts", {"id": "bigint", **ALERTS}, ["machine_id"], grouped=True)
 
 
 def touched_groups(source: StoredTable, since: int, group: Sequence[str]) -> DataFrame:
     """The groups that rows written after a version have left or entered."""
-    then, now = source.changed_since(since)
-    return then.select(*group).unionByName(now.select(*group)).distinct()
+    if set(group) <= set(source.keys) and not source.replaced_since(since):
+        return source.keys_changed_since(since).select(*group).distinct()
+    left, entered = source.gone_since(since), source.written_since(since)
+    return left.select(*group).unionByName(entered.select(*group)).distinct()
 
 
 def _within(groups: Lookup) -> Scope:
@@ -62,7 +64,10 @@ def catch_up(result: StoredTable, source: StoredTable, compute: Callable[[DataFr
         result.replace(compute(source.read(newest)), newest)
         return
     touched = Lookup(touched_groups(source, done, result.keys), *result.keys)
-    result.replace_groups(touched.rows, compute(source.read(newest, _within(touched))), newest)
+    # A source with the same keys has just written the touched groups whole.
+    same_keys = set(source.keys) == set(result.keys)
+    rows = source.written_since(done) if same_keys else source.read(newest, _within(touched))
+    result.replace_groups(touched, compute(rows), newest)
 
 
 def update_oee(warehouse: Warehouse) -> None:
@@ -101,8 +106,8 @@ def alert_changes(warehouse: Warehouse, since: int) -> DataFrame:
 
     An alert is identified by its reading, type and sensor; one whose value or limits moved isn't listed.
     """
-    identity = ["id", "type", "sensor"]
-    then, now = alerts_table(warehouse).changed_since(since)
+    table, identity = alerts_table(warehouse), ["id", "type", "sensor"]
+    then, now = table.gone_since(since), table.written_since(since)
 
     def only_in(these: DataFrame, others: DataFrame, change: str) -> DataFrame:
         rows = these.join(others.select(*identity), identity, "anti")

@@ -20,12 +20,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it doesn't exist."""
-    file_system, hadoop_path = _resolve(spark, folder)
-    if not file_system.exists(hadoop_path):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
+def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder under which a path matches the pattern; none if there is no such folder."""
+    file_system, glob = _resolve(spark, join(folder, pattern))
+    paths = (status.getPath().toString() for status in file_system.globStatus(glob) or [])
+    return sorted(path.split("/")[-1 - pattern.count("/")] for path in paths)
 
 
 def size(spark: SparkSession, folder: str) -> int:

@@ -1,9 +1,8 @@
 """Parquet tables that jobs can replace, extend and correct without ever exposing half a write.
 
 Every write goes to a new folder, ``version=<number>-<kind>-<attempt>``, and counts once Spark has marked that folder
-as complete. A correction doesn't rewrite the table: its folder holds the edits made since the last full
-version, and reading lays them over it. Nothing that a reader could be using is overwritten or removed.
-A table has one writer at a time.
+as complete. A correction doesn't rewrite the table: its folder holds the edits made since the last full version, and
+reading lays them over it. No folder is ever overwritten or removed. A table has one writer at a time.
 """
 
 import logging
@@ -15,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taktline.functions.clock import day_of
+from taktline.plans.lookup import Lookup
 from taktline.schema import Schema, ddl
 from taktline.sources import folders
 from taktline.sources.tables import small_table
@@ -33,6 +33,10 @@ def _everything(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _added_by(edits: DataFrame) -> DataFrame:
+    return edits.where("_adds").drop(*_EDIT_MARKS)
+
+
 @dataclass(frozen=True, order=True)
 class _Version:
     number: int
@@ -42,7 +46,7 @@ class _Version:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table at ``path`` whose rows are replaced by their non-null ``keys``.
+    """A table at ``path`` whose rows are replaced by their non-null ``keys``: one row each, unless ``grouped``.
 
     ``daily_by`` names a time column. The table then gains a ``day`` column, is partitioned by it and sorted
     by machine and time. ``initial`` adopts existing data in place as version 0. Edits are folded into a new
@@ -56,14 +60,14 @@ class StoredTable:
     path: str
     schema: Schema
     keys: Sequence[str] = ()
+    grouped: bool = False
     daily_by: str | None = None
     initial: DataFrame | None = None
     compact_after: int = 16
 
     def version(self) -> int | None:
         """The number of the newest complete version; ``None`` before the first."""
-        newest = next((v.number for v in reversed(self._listed()) if self._is_complete(v)), None)
-        return 0 if newest is None and self.initial is not None else newest
+        return max((v.number for v in self._live()), default=None if self.initial is None else 0)
 
     def read(self, version: int | None = None, scope: Scope = _everything) -> DataFrame:
         """The rows as of a version, by default the newest. ``scope`` narrows them before edits are applied."""
@@ -81,18 +85,29 @@ class StoredTable:
         """Whether the whole table has been written again after a version."""
         return any(v.kind == _FULL and v.number > version for v in self._live())
 
-    def changed_since(self, version: int) -> tuple[DataFrame, DataFrame]:
-        """The rows of the keys written or removed after a version: as they were then, and as they are now."""
+    def keys_changed_since(self, version: int) -> DataFrame:
+        """The keys written or removed after a version that is not older than the last full one."""
+        appends, edits = self._after(version)
+        keys = self._scan(appends).select(*self.keys)
+        return keys if edits is None else keys.unionByName(edits.where("_hides").select(*self.keys))
+
+    def gone_since(self, version: int) -> DataFrame:
+        """The rows of that version which have since been replaced or removed."""
         if self.replaced_since(version):
-            then, now = self.read(version), self.read()
-            return then.exceptAll(now), now.exceptAll(then)
-        newer = [v for v in self._live() if v.number > version]
-        added, edits = self._scan([v for v in newer if v.kind == _APPEND]), self._edits(newer)
+            return self.read(version).exceptAll(self.read())
+        _, edits = self._after(version)
+        if edits is None:
+            return self._scan([])
+        return self.read(version, lambda rows: self._join_edited_keys(rows, edits, "semi"))
+
+    def written_since(self, version: int) -> DataFrame:
+        """The current rows which were written after that version."""
+        if self.replaced_since(version):
+            return self.read().exceptAll(self.read(version))
+        appends, edits = self._after(version)
         if edits is None:
-            return self._scan([]), added
-        edits = edits.where(F.col("_made_in") > version)
-        then = self.read(version, lambda rows: rows.join(edits.where("_hides"), list(self.keys), "semi"))
-        return then, self._edited(added, edits)
+            return self._scan(appends)
+        return self._edited(self._scan(appends), edits) if appends else _added_by(edits)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make the rows the whole contents of the table."""
@@ -115,20 +130,27 @@ class StoredTable:
             edits = edits.unionByName(earlier).withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
         self._write_edits(edits, number)
 
-    def replace_groups(self, groups: DataFrame, rows: DataFrame, version: int | None = None) -> None:
-        """Replace all rows of the keys in ``groups`` by the given rows, which may be many or none per key."""
+    def replace_groups(self, groups: Lookup, rows: DataFrame, version: int | None = None) -> None:
+        """Replace all rows of the keys in ``groups`` by the given rows, which may be none for a key."""
         if (number := self._next(version)) is None:
             return
-        edits = self._as_edits(groups, number, hides=True, adds=False)
+        edits = self._as_edits(groups.rows, number, hides=True, adds=False)
         edits = edits.unionByName(self._as_edits(rows, number, hides=False, adds=True))
         if (earlier := self._edits(self._live())) is not None:
-            edits = edits.unionByName(earlier.join(groups, list(self.keys), "anti"))
+            edits = edits.unionByName(groups.join(earlier, "anti"))
         self._write_edits(edits.hint("rebalance"), number)
 
+    def compact(self) -> None:
+        """Write the newest version again as a full one, which is quicker to read. Its rows and number stay."""
+        live = self._live()
+        if live and live[-1].kind != _FULL:
+            self._write(self.read(), _Version(live[-1].number, _FULL))
+
     def superseded(self) -> list[str]:
         """Folders of failed attempts and from before the last full version, for a retention job to remove."""
         live = self._live()
-        return [self._folder(v) for v in self._listed() if live and v.number <= live[-1].number and v not in live]
+        unused = (v for v in self._listed("version=*") if v not in live)
+        return [self._folder(v) for v in unused if live and v.number <= live[-1].number]
 
     def _columns(self) -> dict[str, str]:
         return {**self.schema, **({"day": "date"} if self.daily_by else {})}
@@ -138,9 +160,8 @@ class StoredTable:
         if self.daily_by in rows.columns:
             rows = rows.withColumn("day", day_of(self.daily_by))
         given, wanted = set(rows.columns), {**self._columns(), **(marks or {})}
-        return rows.selectExpr(
-            *(f"CAST({f'`{n}`' if n in given else 'NULL'} AS {kind}) AS `{n}`" for n, kind in wanted.items())
-        )
+        values = {name: f"`{name}`" if name in given else "NULL" for name in wanted}
+        return rows.selectExpr(*(f"CAST({values[name]} AS {kind}) AS `{name}`" for name, kind in wanted.items()))
 
     def _as_edits(self, rows: DataFrame, number: int, hides: bool, adds: Column | bool) -> DataFrame:
         marks = {"_hides": F.lit(hides), "_adds": F.lit(adds), "_made_in": F.lit(number)}
@@ -149,23 +170,22 @@ class StoredTable:
     def _folder(self, version: _Version) -> str:
         return folders.join(self.path, f"version={version.number:012d}-{version.kind}-{version.attempt}")
 
-    def _listed(self) -> list[_Version]:
-        names = [name for name in folders.children(self.spark, self.path) if name.startswith("version=")]
-        parts = (name.removeprefix("version=").split("-") for name in names)
-        return sorted(_Version(int(number), kind, attempt) for number, kind, attempt in parts)
-
-    def _is_complete(self, version: _Version) -> bool:
-        return folders.exists(self.spark, folders.join(self._folder(version), "_SUCCESS"))
+    def _listed(self, pattern: str) -> list[_Version]:
+        names = (name.removeprefix("version=").split("-") for name in folders.children(self.spark, self.path, pattern))
+        return [_Version(int(number), kind, attempt) for number, kind, attempt in names]
 
     def _live(self, up_to: int | None = None) -> list[_Version]:
-        """The complete versions from the last full one on, oldest first."""
-        live = []
-        for version in reversed(self._listed()):
-            if (up_to is None or version.number <= up_to) and self._is_complete(version):
-                live.append(version)
-                if version.kind == _FULL:
-                    break
-        return live[::-1]
+        """The last complete full version and the complete ones after it, oldest first."""
+        complete = [v for v in self._listed("version=*/_SUCCESS") if up_to is None or v.number <= up_to]
+        full = max((v for v in complete if v.kind == _FULL), default=None)
+        return complete if full is None else [full, *(v for v in complete if v.number > full.number)]
+
+    def _after(self, version: int) -> tuple[list[_Version], DataFrame | None]:
+        """The appends and the edits made after a version."""
+        newer = [v for v in self._live() if v.number > version]
+        edits = self._edits(newer)
+        appends = [v for v in newer if v.kind == _APPEND]
+        return appends, None if edits is None else edits.where(F.col("_made_in") > version)
 
     def _next(self, wanted: int | None) -> int | None:
         """The number of the version to write, or ``None`` if the table has reached the wanted one."""
@@ -187,10 +207,13 @@ class StoredTable:
             return None
         return self.spark.read.schema(ddl({**self._columns(), **_EDIT_MARKS})).parquet(self._folder(newest))
 
+    def _join_edited_keys(self, rows: DataFrame, edits: DataFrame, how: str) -> DataFrame:
+        keys = edits.where("_hides").select(*self.keys)
+        return Lookup(keys, *self.keys).join(rows, how) if self.grouped else rows.join(keys, list(self.keys), how)
+
     def _edited(self, rows: DataFrame, edits: DataFrame, scope: Scope = _everything) -> DataFrame:
-        untouched = scope(rows).join(edits.where("_hides"), list(self.keys), "anti")
-        written = scope(edits.where("_adds").drop(*_EDIT_MARKS))
-        return untouched.unionByName(written).select(*self._columns())
+        untouched = self._join_edited_keys(scope(rows), edits, "anti")
+        return untouched.unionByName(scope(_added_by(edits))).select(*self._columns())
 
     def _write_edits(self, edits: DataFrame, number: int) -> None:
         live = self._live()

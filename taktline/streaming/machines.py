@@ -76,8 +76,8 @@ def live_stoppages(warehouse: Warehouse, readings: DataFrame) -> LiveTable:
     state. A batch re-reads only the machine-days that it touches; other days enter as their stretches.
     """
     timeline = warehouse.table("live_timeline", _TIMELINE, ["id"], daily_by="ts")
-    stretches = warehouse.table("live_stretches", _STRETCHES, ["machine_id", "day"])
-    stoppages = warehouse.table("live_stoppages", _STOPPAGES, ["machine_id"])
+    stretches = warehouse.table("live_stretches", _STRETCHES, ["machine_id", "day"], grouped=True)
+    stoppages = warehouse.table("live_stoppages", _STOPPAGES, ["machine_id"], grouped=True)
 
     def repair(batch: DataFrame, number: int) -> None:
         timeline.append(batch, number)

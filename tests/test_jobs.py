@@ -80,7 +80,7 @@ def test_batches_in_another_order_and_replayed_give_the_same_table(warehouse, ch
     settled = warehouse.readings.version()
     corrections.apply_changes(warehouse, changes)
     assert_matches_sql(warehouse.readings.read().select(*READINGS, "change_id"), odd_dir, MERGE_CHANGES_SQL)
-    assert [side.count() for side in warehouse.readings.changed_since(settled)] == [0, 0]
+    assert warehouse.readings.keys_changed_since(settled).count() == 0
     invalid = changes.subtract(changes.dropna(subset=["id", *REQUIRED_FIELDS]))
     assert_same_rows(corrections.rejected_changes(warehouse).read(), invalid)
 

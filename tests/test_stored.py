@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from taktline.jobs.warehouse import Warehouse
+from taktline.plans.lookup import Lookup
 from taktline.sources.stored import StoredTable
 from taktline.sources.tables import small_table
 from tests.compare import assert_same_rows
@@ -39,16 +40,18 @@ def test_edits_lie_over_full_and_appended_rows(table, rows):
     table.upsert(rows(d=None, c=30), delete_if=F.col("value") < 0)
     assert dict(table.read().collect()) == {"a": 10, "b": 2, "c": 30, "d": None}
     assert dict(table.read(version=2).collect()) == {"a": 10, "b": 2, "d": 4}
-    then, now = table.changed_since(2)
+    then, now = table.gone_since(2), table.written_since(2)
     assert (dict(then.collect()), dict(now.collect())) == ({"d": 4}, {"c": 30, "d": None})
-    assert_same_rows(table.changed_since(0)[1], [("a", 10), ("c", 30), ("d", None)])
+    assert_same_rows(table.written_since(0), [("a", 10), ("c", 30), ("d", None)])
 
 
 def test_groups_are_replaced_whole(spark, table, rows):
+    table = replace(table, grouped=True)
     table.replace(small_table(spark, SCHEMA, [("a", 1), ("a", 2), ("b", 3), ("c", 4)]))
-    table.replace_groups(rows(a=0, b=0).select("key"), small_table(spark, SCHEMA, [("b", 5), ("b", 5)]))
-    table.replace_groups(rows(a=0).select("key"), rows(a=6))
+    table.replace_groups(Lookup(rows(a=0, b=0).select("key"), "key"), small_table(spark, SCHEMA, [("b", 5), ("b", 5)]))
+    table.replace_groups(Lookup(rows(a=0).select("key"), "key"), rows(a=6))
     assert_same_rows(table.read(), [("a", 6), ("b", 5), ("b", 5), ("c", 4)])
+    assert_same_rows(table.keys_changed_since(1), [("a",)])
 
 
 def test_repeated_version_is_ignored(table, rows):
@@ -73,10 +76,20 @@ def test_edits_are_folded_in_once_they_cost_as_much_as_the_table(table, rows):
         table.upsert(rows(a=value))
     assert table.replaced_since(2) and not table.replaced_since(3)
     assert dict(table.read().collect()) == {"a": 4, "b": 0}
-    assert [dict(side.collect()) for side in table.changed_since(1)] == [{"a": 1}, {"a": 4}]
+    assert (dict(table.gone_since(1).collect()), dict(table.written_since(1).collect())) == ({"a": 1}, {"a": 4})
     assert [folder.split("=")[-1].lstrip("0")[:7] for folder in table.superseded()] == ["1-edits", "2-edits"]
 
 
+def test_compacting_keeps_the_rows_and_the_version(table, rows):
+    table.append(rows(a=1, b=2))
+    table.upsert(rows(a=3))
+    table.compact()
+    assert (table.version(), len(table.superseded()), table.replaced_since(1)) == (1, 2, False)
+    table.upsert(rows(b=4))
+    assert dict(table.read().collect()) == {"a": 3, "b": 4}
+    assert_same_rows(table.gone_since(1), [("b", 2)])
+
+
 def test_reading_one_day_opens_only_its_files(spark, tmp_path):
     table = Warehouse(spark, str(tmp_path)).readings
     table.replace(frame(spark, [reading("A", 0), reading("A", 24 * 60)]))
