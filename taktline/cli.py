@@ -6,12 +6,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from taktline import folders
 from taktline.jobs import analysis, append, corrections, incremental, load, refresh, reporting
 from taktline.jobs.warehouse import Warehouse
 from taktline.queries.catalog import QUERIES
 from taktline.rules import SPEC_LIMITS, SpecLimits
 from taktline.session import build_session
-from taktline.sources import folders, raw_csv
+from taktline.sources import raw_csv
 from taktline.sources.tables import FILES_PER_BATCH, read_spec_limits, read_table, stream_table
 from taktline.streaming import ingest, machines, metrics
 from taktline.streaming.live import LiveTable

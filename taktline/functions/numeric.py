@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 BASIS_POINTS = 10_000.0
 
+# A computed limit is uncertain by this share of its size, because sums of doubles depend on the order of the rows.
+ROUNDING_NOISE = 1e-13
+
 
 def real(value: Column | str) -> Column:
     """A double with NaN turned into null. Spark would otherwise rank NaN above every number."""

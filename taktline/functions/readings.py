@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from taktline.functions.columns import any_of, named
-from taktline.functions.numeric import real
+from taktline.functions.numeric import ROUNDING_NOISE, real
 from taktline.rules import SpecLimits
 from taktline.schema import DOWN, RUNNING, SENSORS
 
@@ -36,6 +36,12 @@ def outside(value: Column, low: Column, high: Column) -> Column:
     return (value < low) | (value > high)
 
 
+def out_of_control(value: Column, lcl: Column, ucl: Column) -> Column:
+    """The value lies outside computed limits by more than their rounding noise, so one on a limit is inside."""
+    noise = ROUNDING_NOISE * (F.abs(lcl) + F.abs(ucl))
+    return outside(value, lcl - noise, ucl + noise)
+
+
 def spec_band(sensor: str, limits: SpecLimits) -> tuple[Column, Column]:
     """A sensor's lower and upper spec limit as columns; null where it has none."""
     low, high = limits.get(sensor, (None, None))

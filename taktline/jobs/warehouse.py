@@ -5,9 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from taktline import folders
 from taktline.plans.scratch import new_folder
 from taktline.schema import FILE_LEDGER, READINGS, REJECTED_LINES, Schema
-from taktline.sources import folders
 from taktline.sources.stored import StoredTable
 
 # A stored reading also says which CSV line it came from, or which correction last replaced it.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from taktline.functions.numeric import steady_sigma
 from taktline.functions.readings import per_sensor
-from taktline.operators.spc import running_values
+from taktline.operators.readings import running_values
 from taktline.plans.medians import exact_medians
 from taktline.plans.scratch import checkpointed
 from taktline.schema import SENSORS

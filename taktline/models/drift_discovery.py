@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from taktline.functions.clock import MINUTE, period_no, period_start
 from taktline.functions.numeric import clamp, varies
 from taktline.functions.readings import per_sensor
-from taktline.operators.spc import running_values
+from taktline.operators.readings import running_values
 from taktline.schema import SENSORS
 
 # The level is smoothed over this many running minutes on each side.

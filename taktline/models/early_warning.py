@@ -13,8 +13,8 @@ from taktline.functions.columns import named
 from taktline.functions.numeric import clamp, flag, or_zero, real
 from taktline.functions.readings import has_defect_count, is_down, is_running
 from taktline.models.logistic import fit_logistic
+from taktline.operators.readings import running_slices
 from taktline.operators.sensors import nominal_levels, sigmas_from_nominal
-from taktline.operators.spc import running_slices
 from taktline.plans.lookup import Lookup
 from taktline.plans.running import running_max, with_running, with_trailing
 from taktline.plans.scratch import checkpointed, staged

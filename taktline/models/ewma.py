@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from taktline.functions.numeric import or_zero
 from taktline.functions.readings import per_sensor
+from taktline.operators.readings import running_slices, running_values
 from taktline.operators.sensors import nominal_levels
-from taktline.operators.spc import running_slices, running_values
 from taktline.plans.lookup import Lookup
 from taktline.plans.slices import SLICE, join_across_cuts
 from taktline.rules import CONTROL_SIGMAS

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taktline.functions.columns import named
-from taktline.operators.spc import limit_aggregates, running_values
+from taktline.functions.numeric import ROUNDING_NOISE
+from taktline.functions.readings import out_of_control
+from taktline.operators.readings import running_values
+from taktline.operators.spc import limit_aggregates
 from taktline.plans.lookup import Lookup
 from taktline.plans.scratch import checkpointed
 from taktline.rules import CONTROL_SIGMAS
@@ -44,7 +47,7 @@ def _trim_counts(counts: DataFrame, sigmas: float) -> DataFrame:
         while True:
             center = np.average(values, weights=n) if len(values) > 1 else values[0]
             sigma = np.sqrt(np.average((values - center) ** 2, weights=n))
-            kept = (values >= center - sigmas * sigma) & (values <= center + sigmas * sigma)
+            kept = abs(values - center) <= sigmas * sigma + ROUNDING_NOISE * (abs(center) + sigma)
             if kept.all():
                 return pd.DataFrame([(machine["machine_id"].iloc[0], total, n.sum(), passes, center, sigma)])
             values, n, passes = values[kept], n[kept], passes + 1
@@ -56,8 +59,9 @@ def _trim_counts(counts: DataFrame, sigmas: float) -> DataFrame:
 
 def _trim_by_aggregation(values: DataFrame, sigmas: float) -> DataFrame:
     figures = named({**limit_aggregates("value", sigmas), "low": F.min("value"), "high": F.max("value")})
-    settled = (F.col("low") >= F.col("lcl")) & (F.col("high") <= F.col("ucl"))
-    still_kept = F.col("value").between(F.greatest("low", "lcl"), F.least("high", "ucl"))
+    inside = {name: ~out_of_control(F.col(name), F.col("lcl"), F.col("ucl")) for name in ("low", "high", "value")}
+    settled = inside["low"] & inside["high"]
+    still_kept = inside["value"] & F.col("value").between(F.col("low"), F.col("high"))
     state = values.groupBy("machine_id").agg(F.count("*").alias("n_total"), F.lit(0).alias("rounds"), *figures)
     while True:
         state = checkpointed(state)

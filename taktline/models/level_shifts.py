@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taktline.functions.clock import HOUR, period_no, period_start
-from taktline.operators.spc import running_values
+from taktline.operators.readings import running_values
 from taktline.plans.medians import exact_medians
 
 

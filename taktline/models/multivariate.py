@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taktline.functions.numeric import varies
-from taktline.operators.spc import running_values
+from taktline.operators.readings import running_values
 from taktline.plans.lookup import Lookup
 from taktline.schema import SENSORS
 

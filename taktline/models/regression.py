@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from taktline.functions.clock import DAY, seconds_between
 from taktline.functions.numeric import flag, steady_mean, varies
 from taktline.functions.readings import is_running, outside, per_sensor, sensor_values, spec_band
-from taktline.operators.spc import running_values
+from taktline.operators.readings import running_values
 from taktline.rules import SPEC_LIMITS, SpecLimits
 
 # Above this squared correlation, two predictors can't be told apart.

@@ -22,7 +22,8 @@ def uptime_survival(readings: DataFrame) -> DataFrame:
         ["machine_id"],
         "down",
         {"running_min": flag(F.col("running"))},
-        keep=~F.col("down") & (F.col("running_min") > 0),
+        states=~F.col("down"),
+        having=F.col("running_min") > 0,
     )
     lengths = checkpointed(
         spells.groupBy("running_min").agg(

@@ -7,7 +7,7 @@ from taktline.functions.clock import DAY, HOUR, MINUTE, period_no, period_start
 from taktline.functions.columns import any_of
 from taktline.functions.numeric import or_zero, real
 from taktline.functions.readings import per_sensor
-from taktline.operators.spc import running_slices, running_values
+from taktline.operators.readings import running_slices, running_values
 from taktline.plans.lookup import Lookup
 from taktline.plans.running import running_max, with_running
 from taktline.plans.runs import collapse_runs
@@ -135,8 +135,15 @@ def stuck_sensors(readings: DataFrame, min_readings: int = 15) -> DataFrame:
         .select(SLICE, "machine_id", "ts", "id", F.inline("sensors"))
         .where(F.col("value").isNotNull())
     )
-    frozen = (F.col("readings") >= min_readings) & ~F.isnan("value")
-    flat = collapse_runs(values, ["machine_id", "sensor"], "value", {"readings": F.lit(1)}, frozen, slices=slices)
+    flat = collapse_runs(
+        values,
+        ["machine_id", "sensor"],
+        "value",
+        {"readings": F.lit(1)},
+        states=~F.isnan("value"),
+        having=F.col("readings") >= min_readings,
+        slices=slices,
+    )
     return flat.select("machine_id", "sensor", "first_id", "start_time", "end_time", "value", "readings")
 
 

@@ -20,7 +20,7 @@ from taktline.schema import DOWNTIME_EVENTS
 def stoppages(readings: DataFrame) -> DataFrame:
     """One row per stoppage, named by its first reading's id. It ``is_open`` if no reading follows it."""
     timeline = readings.select("machine_id", "ts", "id", is_down().alias("down"))
-    runs = collapse_runs(timeline, ["machine_id"], "down", {"duration_min": F.lit(1)}, keep=F.col("down"))
+    runs = collapse_runs(timeline, ["machine_id"], "down", {"duration_min": F.lit(1)}, states=F.col("down"))
     return _as_stoppages(runs)
 
 
@@ -48,7 +48,7 @@ def stoppages_from_stretches(stretches: DataFrame) -> DataFrame:
     """:func:`stoppages` from :func:`daily_stretches`, without going back to the readings."""
     timeline = stretches.withColumnsRenamed({"start_time": "ts", "first_id": "id", "end_time": "until"})
     sums = {"duration_min": F.col("duration_min")}
-    return _as_stoppages(collapse_runs(timeline, ["machine_id"], "down", sums, F.col("down"), end="until"))
+    return _as_stoppages(collapse_runs(timeline, ["machine_id"], "down", sums, states=F.col("down"), end="until"))
 
 
 def downtime_summary(events: DataFrame) -> DataFrame:

@@ -1,13 +1,16 @@
 """Row-level work on the readings: conforming, numbering, filtering and flagging."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taktline.functions.numeric import flag, real
-from taktline.functions.readings import breaches_any_spec, is_running
+from taktline.functions.readings import breaches_any_spec, is_running, sensor_values
 from taktline.plans.running import running_count, with_running
+from taktline.plans.slices import Slices
 from taktline.rules import SHIFT_END_HOUR, SHIFT_START_HOUR, SPEC_LIMITS, SpecLimits
-from taktline.schema import READINGS, READING_FIELDS, REQUIRED_FIELDS, csv_heading
+from taktline.schema import READINGS, READING_FIELDS, REQUIRED_FIELDS, SENSORS, csv_heading
 
 
 def conform(rows: DataFrame) -> DataFrame:
@@ -49,6 +52,16 @@ def with_status(readings: DataFrame, status: str) -> DataFrame:
     return readings.where(F.col("status") == status)
 
 
+def running_values(readings: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
+    """Id, machine, time and the given sensors of the RUNNING readings, with NaN as null."""
+    return readings.where(is_running()).select("id", "machine_id", "ts", *sensor_values(sensors))
+
+
+def running_slices(readings: DataFrame) -> Slices:
+    """Slices for anything that follows each machine's RUNNING readings in time order."""
+    return Slices.of(readings.where(is_running()), ["machine_id", "ts", "id"])
+
+
 def shift_flag(
     readings: DataFrame, start_hour: int = SHIFT_START_HOUR, end_hour: int = SHIFT_END_HOUR
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from taktline.functions.clock import HOUR, day_of, period_no, period_start
 from taktline.functions.numeric import clamp, or_zero, real, steady_sigma, varies
 from taktline.functions.readings import is_running, outside, per_sensor, sensor_values, spec_band
-from taktline.operators.spc import running_values
+from taktline.operators.readings import running_values
 from taktline.rules import SPEC_LIMITS, SpecLimits
 from taktline.schema import SENSORS
 

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from taktline.functions.clock import MINUTE, day_of, period_no
 from taktline.functions.numeric import real
 from taktline.functions.readings import is_running, per_sensor
-from taktline.operators.spc import running_values
-from taktline.plans.scratch import checkpointed
+from taktline.operators.readings import running_values
 
 _SENSOR_QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 _LOSS_QUANTILES = {"p50": 0.5, "p90": 0.9, "p95": 0.95}
@@ -74,13 +73,3 @@ def coverage(readings: DataFrame) -> DataFrame:
         )
         .select(_period(), "readings", *counted)
     )
-
-
-def alert_hotspots(alerts: DataFrame, per_mille: int = 5) -> DataFrame:
-    """The machine and sensor pairs that raise at least ``per_mille`` of the alerts.
-
-    Tasks add up their own alerts before the shuffle, so exact counts cost no more than a sketch would.
-    """
-    pairs = checkpointed(alerts.groupBy("machine_id", "sensor").agg(F.count("*").alias("breaches")))
-    with_total = pairs.withColumn("total_breaches", pairs.agg(F.sum("breaches")).scalar())
-    return with_total.where(F.col("breaches") * 1000 >= F.col("total_breaches") * per_mille)

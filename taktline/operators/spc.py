@@ -4,15 +4,14 @@ Limits come from RUNNING readings only and use the population standard deviation
 skipped, and a signal that never varies is never out of control.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from taktline.functions.clock import HOUR, period_no, period_start, span
 from taktline.functions.columns import any_of, computed_once, named
-from taktline.functions.numeric import clamp, flag, real, rounded, steady_mean, steady_sigma
-from taktline.functions.readings import has_defect_count, is_running, outside, per_sensor, sensor_values
+from taktline.functions.numeric import ROUNDING_NOISE, clamp, flag, real, rounded, steady_mean, steady_sigma
+from taktline.functions.readings import has_defect_count, is_running, out_of_control, per_sensor
+from taktline.operators.readings import running_slices, running_values
 from taktline.plans.lookup import Lookup
 from taktline.plans.running import merge_moments, running_count, running_moments, with_running, with_trailing
 from taktline.plans.slices import Slices
@@ -37,16 +36,6 @@ def limit_aggregates(value: Column | str, sigmas: float = CONTROL_SIGMAS) -> dic
     }
 
 
-def running_values(readings: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
-    """Id, machine, time and the given sensors of the RUNNING readings, with NaN as null."""
-    return readings.where(is_running()).select("id", "machine_id", "ts", *sensor_values(sensors))
-
-
-def running_slices(readings: DataFrame) -> Slices:
-    """Slices for anything that follows each machine's RUNNING readings in time order."""
-    return Slices.of(readings.where(is_running()), ["machine_id", "ts", "id"])
-
-
 def control_limits(readings: DataFrame, sensor: str = "temperature", sigmas: float = CONTROL_SIGMAS) -> DataFrame:
     """One sensor's control limits per machine, with the time of its last value. Also works on a stream."""
     return (
@@ -71,7 +60,7 @@ def with_control_limits(
         *(rounded(F.col(line), 3).alias(line) for line in _LINES),
     )
     points = Lookup(limits, "machine_id").join(readings.where(is_running()), "left")
-    beyond = outside(real(sensor), F.col("_low"), F.col("_high"))
+    beyond = out_of_control(real(sensor), F.col("_low"), F.col("_high"))
     return points.withColumns({sensor: real(sensor), "out_of_control": flag(beyond)}).drop("_low", "_high")
 
 
@@ -105,11 +94,8 @@ def limits_of_all_sensors(readings: DataFrame, sigmas: float = CONTROL_SIGMAS) -
         ),
         "machine_id",
     )
-    violations = (
-        limits.join(values)
-        .groupBy("machine_id")
-        .agg(*(F.count_if(outside(F.col(s), F.col(f"_{s}.lcl"), F.col(f"_{s}.ucl"))).alias(s) for s in SENSORS))
-    )
+    beyond = {s: out_of_control(F.col(s), F.col(f"_{s}.lcl"), F.col(f"_{s}.ucl")) for s in SENSORS}
+    violations = limits.join(values).groupBy("machine_id").agg(*(F.count_if(beyond[s]).alias(s) for s in SENSORS))
     sensors = per_sensor(lambda sensor: {"limits": F.col(f"_{sensor}"), "violations": F.col(sensor)})
     return (
         limits.join(violations)
@@ -123,20 +109,18 @@ def run_rules(readings: DataFrame, sensor: str = "temperature") -> DataFrame:
     """The points that meet one of the four classic run rules, which also catch drifts within three sigma."""
     points = running_values(readings, [sensor]).where(F.col(sensor).isNotNull())
     limits = control_limits(readings, sensor).where(F.col("sigma") > 0)
-    scored = (
-        Lookup(limits.select("machine_id", "center_line", "sigma"), "machine_id")
-        .join(points)
-        .select(*points.columns, ((F.col(sensor) - F.col("center_line")) / F.col("sigma")).alias("_z"))
-    )
+    away, noise = F.col(sensor) - F.col("center_line"), ROUNDING_NOISE * (F.abs("center_line") + F.col("sigma"))
+    z = F.signum(away) * F.greatest(F.abs(away) - noise, F.lit(0.0)) / F.col("sigma")
+    scored = Lookup(limits, "machine_id").join(points).select(*points.columns, z.alias("_z"))
     reach = max(points_seen for points_seen, _, _ in _RUN_RULES.values()) - 1
 
     def rules(along: WindowSpec) -> dict[str, Column]:
         recent = [F.col("_z"), *(F.lag("_z", back + 1).over(along) for back in range(reach))]
-        on_this_side = [z * F.signum("_z") for z in recent]
+        on_this_side = [earlier * F.signum("_z") for earlier in recent]
         met = {}
         for name, (points_seen, needed, sigmas) in _RUN_RULES.items():
             # A point that doesn't exist makes the sum null, so a rule waits for all of its points.
-            beyond = sum((z > sigmas).cast("int") for z in on_this_side[:points_seen])
+            beyond = sum((point > sigmas).cast("int") for point in on_this_side[:points_seen])
             met[name] = flag((on_this_side[0] > sigmas) & (beyond >= needed))
         return met
 
@@ -194,7 +178,7 @@ def trailing_limits(
             (baseline["mean"] + band).alias("ucl"),
             (baseline["mean"] - band).alias("lcl"),
         )
-        .where(outside(value, F.col("lcl"), F.col("ucl")))
+        .where(out_of_control(value, F.col("lcl"), F.col("ucl")))
     )
 
 
@@ -218,5 +202,5 @@ def defect_p_chart(readings: DataFrame, sigmas: float = CONTROL_SIGMAS) -> DataF
             (F.sum("defective").over(machine) / F.sum("units").over(machine)).alias("center_line"),
         )
         .withColumns({"ucl": clamp(center + band, 0.0, 1.0), "lcl": clamp(center - band, 0.0, 1.0)})
-        .withColumn("out_of_control", flag(outside(F.col("defect_rate"), F.col("lcl"), F.col("ucl"))))
+        .withColumn("out_of_control", flag(out_of_control(F.col("defect_rate"), F.col("lcl"), F.col("ucl"))))
     )

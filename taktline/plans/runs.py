@@ -13,43 +13,45 @@ def collapse_runs(
     keys: Sequence[str],
     state: str,
     sums: Mapping[str, Column],
-    keep: Column | None = None,
+    states: Column | bool = True,
+    having: Column | bool = True,
     end: str = "ts",
     slices: Slices | None = None,
 ) -> DataFrame:
     """One row per maximal run of equal, non-null ``state`` in each series, ordered by ``ts``, then ``id``.
 
-    A run has the ``keys``, its ``state``, ``first_id`` and ``start_time`` from its first row, the largest
-    ``end`` as ``end_time``, the ``sums`` over its rows, and whether it ``is_first`` or ``is_last`` in its
-    series. ``keep`` is a condition on these columns that selects the runs wanted.
+    A run has the ``keys``, its ``state``, ``first_id`` and ``start_time`` from its first row, the largest ``end`` as
+    ``end_time``, the ``sums`` over its rows, and whether it ``is_first`` or ``is_last`` in its series. Runs are
+    selected by ``states``, a condition on the state, and by ``having``, a condition on the sums.
 
-    Runs are found inside each slice. Only the two at the ends of a slice can go on in another one, so only
-    they meet in one task per series to be joined up.
+    Runs are found inside each slice. Only the two at the ends of a slice can go on in another one, so only they meet
+    in one task per series to be joined up.
     """
     slices = slices or Slices.of(df, [*keys, "ts", "id"])
-    keep = F.lit(True) if keep is None else keep
-    pieces = _runs_within_slices(slices.label(df), keys, state, sums, end)
+    wanted = F.lit(states) & F.lit(having)
+    pieces = _runs_within_slices(slices.label(df), keys, state, F.lit(states), sums, end)
     if slices.cuts:
-        pieces = _join_up(pieces.where(keep | F.col("is_first") | F.col("is_last")), keys, state, list(sums))
-    return pieces.where(keep).select(
-        *keys, state, "first_id", "start_time", "end_time", *sums, "is_first", "is_last"
-    )
+        pieces = _join_up(pieces.where(wanted | F.col("is_first") | F.col("is_last")), keys, state, list(sums))
+    return pieces.where(wanted).select(*keys, state, "first_id", "start_time", "end_time", *sums, "is_first", "is_last")
 
 
 def _runs_within_slices(
-    rows: DataFrame, keys: Sequence[str], state: str, sums: Mapping[str, Column], end: str
+    rows: DataFrame, keys: Sequence[str], state: str, states: Column, sums: Mapping[str, Column], end: str
 ) -> DataFrame:
     along = Window.partitionBy(SLICE, *keys).orderBy("ts", "id")
-    marked = rows.withColumns(
-        {"_previous": F.lag(state).over(along), "_ends": F.lead(state).over(along).isNull()}
-    )
-    starts = ~F.col(state).eqNullSafe(F.col("_previous"))
-    piece = F.count_if(starts).over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    edges = {
+        "_starts": ~F.col(state).eqNullSafe(F.lag(state).over(along)),
+        "_ends": F.lead(state).over(along).isNull(),
+    }
+    piece = F.count_if("_starts").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (
-        marked.withColumn("_piece", piece)
+        rows.withColumns(edges)
+        # A run in an unwanted state only has to keep its neighbours apart, and its first row does that.
+        .where(states | F.col("_starts") | F.col("_ends"))
+        .withColumn("_piece", piece)
         .groupBy(SLICE, *keys, "_piece", state)
         .agg(
-            F.min(F.when(starts, F.col("id"))).alias("first_id"),
+            F.min(F.when(F.col("_starts"), F.col("id"))).alias("first_id"),
             F.min("ts").alias("start_time"),
             F.max(end).alias("end_time"),
             *(F.sum(value).alias(name) for name, value in sums.items()),
@@ -60,6 +62,7 @@ def _runs_within_slices(
 
 
 def _join_up(pieces: DataFrame, keys: Sequence[str], state: str, sums: Sequence[str]) -> DataFrame:
+    """Merge runs across cuts. Those inside a slice pass through in a group of their own per slice."""
     inner = ~(F.col("is_first") | F.col("is_last"))
     along = Window.partitionBy(*keys, "_inside").orderBy(SLICE, "_piece")
     goes_on = F.col("is_first") & F.col(state).eqNullSafe(F.lag(state).over(along))

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from taktline.sources import folders
+from taktline import folders
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from taktline.operators import alerts as alerting
-from taktline.operators import downtime, sketches
+from taktline.operators import downtime
 from taktline.queries.downtime import STOPPAGES_SQL
 from taktline.queries.sensors import RUNNING_VALUES_SQL
 from taktline.queries.spc import CHART_POINTS_SQL
@@ -135,4 +135,4 @@ FROM ({SPEC_BREACHES_SQL}) GROUP BY machine_id, sensor QUALIFY 200 * breaches >=
 
 def alert_hotspots_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The machine and sensor pairs behind at least half a percent of all spec alerts."""
-    return sketches.alert_hotspots(spec_alerts(spark, data_dir))
+    return alerting.alert_hotspots(spec_alerts(spark, data_dir))

@@ -13,10 +13,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from taktline import folders
 from taktline.functions.clock import day_of
 from taktline.plans.lookup import Lookup
 from taktline.schema import Schema, ddl
-from taktline.sources import folders
 from taktline.sources.tables import small_table
 
 _log = logging.getLogger(__name__)

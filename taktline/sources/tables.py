@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taktline import folders
 from taktline.rules import SpecLimits
 from taktline.schema import INPUT_TABLES, SENSORS, Schema, ddl
-from taktline.sources import folders
 
 # A stream works off a backlog in batches of this many files, so that a stop loses little.
 FILES_PER_BATCH = 10_000

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from taktline.sources import folders
+from taktline import folders
 from taktline.sources.stored import StoredTable
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from taktline import folders
 from taktline.functions.numeric import real
 from taktline.plans import scratch
 from taktline.plans.intervals import count_events_between
@@ -23,7 +24,6 @@ from taktline.plans.running import (
 )
 from taktline.plans.runs import collapse_runs
 from taktline.plans.slices import SLICE, Slices
-from taktline.sources import folders
 from taktline.sources.tables import read_readings
 from tests.compare import assert_same_rows
 from tests.rows import at, frame, read_rows, reading

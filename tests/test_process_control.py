@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from taktline.models.healthy_limits import healthy_limits
 from taktline.operators import alerts, audit, readings, spc
 from taktline.schema import ALERTS, SENSORS
 from tests.compare import assert_same_rows
@@ -25,6 +26,17 @@ def test_nothing_is_out_of_control(spark, values):
     assert alerts.spc_alerts(frame(spark, temperatures("A", values))).count() == 0
 
 
+def test_point_exactly_on_a_limit_is_inside_whatever_the_rounding_noise(spark):
+    # One value among nine equal ones always lies exactly three deviations from their mean.
+    levels = [60 + step / 100 for step in range(200)]
+    rows = frame(spark, [row for level in levels for row in temperatures(str(level), [71.3] + [level] * 9)])
+    assert alerts.spc_alerts(rows).count() == 0
+    assert spc.limits_of_all_sensors(rows).where("violations > 0").count() == 0
+    assert spc.run_rules(rows).where("rule1 = 1").count() == 0
+    for max_distinct in (1, 2):
+        assert healthy_limits(rows, max_distinct_per_task=max_distinct).where("rounds > 0").count() == 0
+
+
 def test_any_sensor_can_be_charted(spark):
     rows = [reading("A", minute, pressure=9.0 if minute == 3 else 5.0) for minute in range(20)]
     flagged = spc.with_control_limits(frame(spark, rows), "pressure").where("out_of_control = 1")
