@@ -35,7 +35,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute a summary once, for several later uses, and cut its lineage."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    # Renaming gives the columns new identities; Spark can otherwise fail to join the result to its own source.
+    return df.toDF(*df.columns).checkpoint()
 
 
 def staged(df: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
-"""The readings themselves: counts, flags and data-quality checks."""
+"""The readings themselves: counts, flags, data-quality checks and repairs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taktline.operators import audit, readings, sketches
+from taktline.operators import audit, readings, repair, sketches
 from taktline.queries.alerts import SPEC_BREACHES_SQL
+from taktline.queries.oee import DAILY_FIGURES_SQL
 from taktline.queries.sensors import RUNNING_VALUES_SQL
 from taktline.schema import DOWN, SENSORS
 from taktline.sources.tables import read_readings, read_spec_limits, read_table
@@ -158,3 +159,46 @@ FULL JOIN (
 def machine_config_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Configured machines against the readings: silent machines, unlisted ids and cycles that disagree."""
     return audit.machine_config_audit(read_readings(spark, data_dir), read_table(spark, data_dir, "machines"))
+
+
+MACHINE_ALIASES_SQL = r"""
+SELECT alias, min(machine_id) AS machine_id, readings
+FROM (SELECT machine_id AS alias, count(*) AS readings FROM sensor_data GROUP BY ALL)
+JOIN machines m ON regexp_replace(upper(trim(alias, ' ')), '\p{Pd}', '-', 'g')
+    = regexp_replace(upper(trim(machine_id, ' ')), '\p{Pd}', '-', 'g')
+GROUP BY alias, readings HAVING count(*) = 1 AND min(m.machine_id) <> alias
+"""
+
+
+def machine_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt machine ids in the readings, each with the configured machine that is meant."""
+    return repair.machine_aliases(read_readings(spark, data_dir), read_table(spark, data_dir, "machines"))
+
+
+READINGS_REPAIRED_SQL = f"""
+SELECT min(id) AS id, ts, coalesce(a.machine_id, r.machine_id) AS machine_id,
+    if(upper(trim(status, ' ')) IN ('RUNNING', 'IDLE', 'DOWN'), upper(trim(status, ' ')), status) AS status,
+    nullif(COLUMNS(['temperature', 'pressure', 'motor_current', 'flow_rate', 'energy']), -999),
+    units_produced, good_units, defective_units, planned, ideal_cycle_time_sec
+FROM ({READINGS_CONFORM_SQL}) r LEFT JOIN ({MACHINE_ALIASES_SQL}) a ON a.alias = r.machine_id GROUP BY ALL
+"""
+
+
+def readings_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings with misspelt ids and statuses, broken-probe values and resent copies put right."""
+    return repair.repair_readings(read_readings(spark, data_dir), read_table(spark, data_dir, "machines"))
+
+
+OEE_REPAIR_IMPACT_SQL = f"""
+WITH repaired AS ({READINGS_REPAIRED_SQL})
+SELECT machine_id, day, coalesce(s.readings, 0) AS sent_readings, s.oee AS sent_oee,
+    coalesce(r.readings, 0) AS repaired_readings, r.oee AS repaired_oee
+FROM ({DAILY_FIGURES_SQL}) s
+FULL JOIN (WITH sensor_data AS (FROM repaired) {DAILY_FIGURES_SQL}) r USING (machine_id, day)
+WHERE sent_readings <> repaired_readings OR sent_oee IS DISTINCT FROM repaired_oee
+"""
+
+
+def oee_repair_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The machine-days whose minutes or OEE are distorted by faulty reporting, as sent and as repaired."""
+    return repair.repair_impact(read_readings(spark, data_dir), readings_repaired(spark, data_dir))

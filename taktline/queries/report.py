@@ -8,18 +8,11 @@ from taktline.jobs.warehouse import Warehouse
 from taktline.operators import dimensions, oee, report
 from taktline.queries.alerts import ALERT_LOG_SQL, alerts
 from taktline.queries.downtime import DOWNTIME_PARETO_SQL, DOWNTIME_SUMMARY_SQL, downtime_summary
-from taktline.queries.oee import OEE_BY_MACHINE_SQL, OEE_COMPONENTS_SQL, OEE_DAILY_SQL, OEE_TREND_SQL
+from taktline.queries.oee import DAILY_FIGURES_SQL, OEE_BY_MACHINE_SQL, OEE_COMPONENTS_SQL, OEE_TREND_SQL
 from taktline.queries.spc import SPC_CHART_SERIES_SQL
 from taktline.schema import READINGS
 from taktline.sources.tables import read_readings, read_table
 
-DAILY_FIGURES_SQL = f"""
-SELECT * FROM ({OEE_DAILY_SQL}) JOIN (
-    SELECT machine_id, ts::DATE AS day, count(*) AS readings, count(*) FILTER (status = 'DOWN') AS down_min
-    FROM sensor_data GROUP BY ALL
-) USING (machine_id, day)
-"""
-
 
 def _daily_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     return oee.daily_figures(read_readings(spark, data_dir))

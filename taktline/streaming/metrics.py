@@ -1,7 +1,7 @@
 """Metrics kept as streaming aggregates. Each batch writes only the groups that it changed.
 
 Uploads come days late and must still count, so there is no watermark and the state keeps one small row per
-group. For a large plant, run these with Spark's RocksDB state store.
+group. A large plant needs Spark's RocksDB state store, which ``build_session`` selects.
 """
 
 from collections.abc import Sequence

@@ -40,7 +40,7 @@ def odd_plant(seed: int = 1) -> dict[str, list[dict]]:
                 "line_id": random.choice(["L1", "L1", "L1", "L2", None]) if i > 3 else "L1",
                 "ideal_cycle_time_sec": random.choice([4.0, 4.0, 2.5, None, math.nan]),
             }
-            for i, machine in enumerate([*MACHINES[:-2], "SILENT"])
+            for i, machine in enumerate([*(name.strip() for name in MACHINES[:-2]), "SILENT"])
         ],
         "sensor_profiles": _profiles(random),
         "drift_labels": _labels(random, readings),

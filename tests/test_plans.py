@@ -104,6 +104,13 @@ def test_lookup_too_large_to_broadcast_equals_a_plain_join(readings, how):
     assert_same_rows(Lookup(table, "machine_id").join(readings, how), readings.join(table, "machine_id", how))
 
 
+def test_lookup_joins_its_own_source_without_adaptive_execution(spark, odd_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    facts = read_readings(session, odd_dir).select(F.upper("machine_id").alias("machine"))
+    assert Lookup(facts.groupBy("machine").count(), "machine").join(facts, "anti").count() == 0
+
+
 def test_exact_medians(readings, odd_dir):
     values = defaultdict(list)
     for row in read_rows(odd_dir):

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from taktline.models.healthy_limits import healthy_limits
-from taktline.operators import alerts, audit, readings, spc
+from taktline.operators import alerts, audit, readings, repair, spc
 from taktline.schema import ALERTS, SENSORS
 from tests.compare import assert_same_rows
 from tests.rows import at, frame, reading, temperatures, timeline
@@ -112,3 +112,16 @@ def test_conform_fits_columns_by_name(spark):
         readings.conform(rows.withColumn("humidity", F.lit(1)))
     with pytest.raises(PySparkException, match="has no status"):
         readings.conform(frame(spark, [reading("A", 0, None)])).collect()
+
+
+def test_repairs_touch_only_what_is_beyond_doubt(spark):
+    machines = frame(spark, [{"machine_id": name} for name in ("FRÄSE-1", "Mold-2", "MOLD-2")], "machines")
+    rows = [
+        reading("FRÄSE-1", 0, pressure=None),
+        reading("fräse–1 ", 0, " running", pressure=-999.0),
+        reading("fräse-1", 1, "Down", pressure=5.0),
+        reading("mold-2", 0, "setup"),
+    ]
+    repaired = repair.repair_readings(frame(spark, rows), machines).select("id", "machine_id", "status", "pressure")
+    expected = [(1, "FRÄSE-1", "RUNNING", None), (3, "FRÄSE-1", "DOWN", 5.0), (4, "mold-2", "setup", None)]
+    assert_same_rows(repaired, expected)
