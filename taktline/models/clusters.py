@@ -11,7 +11,7 @@ from taktline.plans.medians import exact_medians
 from taktline.plans.scratch import checkpointed
 from taktline.schema import SENSORS
 
-# Starting centres are the best of this many tries on a sample of at most this many distinct points.
+# Starting centres are the best of this many tries on a sample of about this many distinct points.
 _SEED_TRIES = 20
 _SEED_POINTS = 2_000
 
@@ -37,10 +37,12 @@ def machine_clusters(readings: DataFrame, k: int = 6) -> DataFrame:
     scales = machines.agg(*(F.array(F.avg(sensor), steady_sigma(sensor)) for sensor in SENSORS)).first()
     standardised = [(F.col(s) - mean) / sigma if sigma else F.lit(0.0) for s, (mean, sigma) in zip(SENSORS, scales)]
     points = machines.withColumn("point", F.array(*standardised))
-    sample = points.dropDuplicates(list(SENSORS)).orderBy(F.xxhash64(*SENSORS)).limit(_SEED_POINTS).collect()
-    if not sample:
+    distinct = checkpointed(points.dropDuplicates(list(SENSORS)).select("point"))
+    count = distinct.count()
+    if not count:
         return machines.withColumn("cluster", F.lit(0))
-    centres = _starting_centres(np.array([row.point for row in sample]), min(k, len(sample)))
+    sample = distinct.sample(min(1.0, _SEED_POINTS / count), seed=0).collect()
+    centres = _starting_centres(np.array(sorted(row.point for row in sample)), min(k, count))
     while not np.allclose(moved := _group_means(points, centres), centres, rtol=0, atol=1e-9):
         centres = moved
     return points.select(*machines.columns, _nearest(centres)["cluster"].alias("cluster"))

@@ -51,17 +51,14 @@ class Slices:
         wanted = min(useful_pieces(spark), rows // int(spark.conf.get(MIN_ROWS_SETTING, str(_MIN_ROWS))))
         if wanted < 2:
             return cls(tuple(sort_key), ())
-        size = wanted * _SAMPLES_PER_SLICE
-        sample = (
-            df.select(*sort_key)
-            .sample(min(1.0, size / rows), seed=0)
-            .orderBy(*sort_key)
-            .limit(2 * size)
-            .select(F.to_json(F.struct(*sort_key), _JSON_OPTIONS))
-            .collect()
-        )
-        picked = (sample[i * len(sample) // wanted][0] for i in range(1, wanted) if sample)
-        return cls(tuple(sort_key), tuple(dict.fromkeys(picked)))
+        sample = df.select(*sort_key).sample(min(1.0, wanted * _SAMPLES_PER_SLICE / rows), seed=0)
+        ordered = sample.agg(F.sort_array(F.collect_list(F.struct(*sort_key))).alias("keys"))
+
+        def cut(number: Column) -> Column:
+            return F.to_json(F.get("keys", (number / wanted * F.size("keys")).cast("int")), _JSON_OPTIONS)
+
+        cuts = F.transform(F.sequence(F.lit(1), F.lit(wanted - 1)), cut)
+        return cls(tuple(sort_key), tuple(ordered.select(F.array_distinct(F.array_compact(cuts))).first()[0]))
 
     def label(self, df: DataFrame) -> DataFrame:
         """Add the column ``SLICE``: the number of cuts at or before the row, found by halving.

@@ -26,6 +26,7 @@ def spark() -> SparkSession:
             "spark.sql.ui.retainedExecutions": "20",
             "spark.buffer.pageSize": "1m",
             "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn500m -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
