@@ -1,5 +1,7 @@
 """The few folder operations that Spark's readers and writers lack, on any file system that Spark reaches."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -20,11 +22,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
-    """The sorted names in a folder under which a path matches the pattern; none if there is no such folder."""
+def children(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator[str]:
+    """The names in a folder under which a path matches the pattern, from last to first.
+
+    Each name is fetched from the JVM when it is asked for, so the newest of thousands is cheap to find.
+    """
     file_system, glob = _resolve(spark, join(folder, pattern))
-    paths = (status.getPath().toString() for status in file_system.globStatus(glob) or [])
-    return sorted(path.split("/")[-1 - pattern.count("/")] for path in paths)
+    for status in reversed(file_system.globStatus(glob) or []):
+        yield status.getPath().toString().split("/")[-1 - pattern.count("/")]
 
 
 def size(spark: SparkSession, folder: str) -> int:

@@ -5,7 +5,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taktline.functions.numeric import steady_sigma
-from taktline.functions.readings import per_sensor
 from taktline.operators.readings import running_values
 from taktline.plans.medians import exact_medians
 from taktline.plans.scratch import checkpointed
@@ -18,13 +17,7 @@ _SEED_POINTS = 2_000
 
 def operating_points(readings: DataFrame) -> DataFrame:
     """The exact median of each sensor while running, for every machine that has all five."""
-    values = running_values(readings).select("machine_id", F.inline(per_sensor(lambda s: {"value": F.col(s)})))
-    return (
-        exact_medians(values, ["machine_id", "sensor"], "value")
-        .groupBy("machine_id")
-        .agg(*(F.max(F.when(F.col("sensor") == sensor, F.col("median"))).alias(sensor) for sensor in SENSORS))
-        .dropna()
-    )
+    return exact_medians(running_values(readings), ["machine_id"], SENSORS).dropna()
 
 
 def machine_clusters(readings: DataFrame, k: int = 6) -> DataFrame:

@@ -46,7 +46,7 @@ def drift_scores(readings: DataFrame, labels: DataFrame, profiles: DataFrame) ->
         .where(F.col("id").isNotNull())
         .select(*departures.columns, flag(F.col("ts") <= F.col("_until")).alias("label"))
     )
-    return _train_and_score(labelled, _first_held_out(readings), "score", look_ahead_sec=0)
+    return _train_and_score(readings, labelled, "score", look_ahead_sec=0)
 
 
 def stoppage_risk(readings: DataFrame, profiles: DataFrame, horizon_min: int = 15) -> DataFrame:
@@ -69,7 +69,7 @@ def stoppage_risk(readings: DataFrame, profiles: DataFrame, horizon_min: int = 1
         .join(departures.withColumn("_period", period), "left")
         .select(*departures.columns, flag(goes_down).alias("label"))
     )
-    return _train_and_score(labelled, _first_held_out(readings), "risk", look_ahead_sec=horizon)
+    return _train_and_score(readings, labelled, "risk", look_ahead_sec=horizon)
 
 
 def _first_held_out(readings: DataFrame) -> Column:
@@ -118,10 +118,10 @@ def _departures(readings: DataFrame, profiles: DataFrame) -> DataFrame:
     return known.select(*_READING, *(figure.cast("float").alias(name) for name, figure in figures.items()))
 
 
-def _train_and_score(labelled: DataFrame, cutoff: Column, name: str, look_ahead_sec: int) -> DataFrame:
-    """Train on rows whose label is settled before the cutoff, and score the rows from the cutoff on."""
-    signals = with_trailing(staged(labelled), ["machine_id"], ["ts", "id"], _RECENT_READINGS - 1, _signals)
-    features = _features()
+def _train_and_score(readings: DataFrame, labelled: DataFrame, name: str, look_ahead_sec: int) -> DataFrame:
+    """Train on rows whose label is settled before the held-out days begin, and score the rows of those days."""
+    cutoff, slices, features = _first_held_out(readings), running_slices(readings), _features()
+    signals = with_trailing(labelled, ["machine_id"], ["ts", "id"], _RECENT_READINGS - 1, _signals, slices)
     examples = staged(signals.select(*_READING, "label", *named(features)))
     training = examples.where(F.col("ts") < cutoff - span(look_ahead_sec))
     # All features are bounded, so on a grid the training set has a bounded size however many rows it stands for.

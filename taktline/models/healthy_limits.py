@@ -1,7 +1,7 @@
 """Control limits from healthy readings only: drop what is out of control and recompute until nothing is."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +13,16 @@ from taktline.operators.spc import limit_aggregates
 from taktline.plans.lookup import Lookup
 from taktline.plans.scratch import checkpointed
 from taktline.rules import CONTROL_SIGMAS
+from taktline.schema import Schema, ddl
 
-_RESULT = ("n_total", "n_kept", "rounds", "center_line", "sigma")
+_RESULT: Schema = {
+    "machine_id": "string",
+    "n_total": "bigint",
+    "n_kept": "bigint",
+    "rounds": "int",
+    "center_line": "double",
+    "sigma": "double",
+}
 
 
 def healthy_limits(
@@ -40,21 +48,20 @@ def healthy_limits(
 
 
 def _trim_counts(counts: DataFrame, sigmas: float) -> DataFrame:
-    def trim(machine: pd.DataFrame) -> pd.DataFrame:
-        order = np.argsort(machine["value"].to_numpy())
-        values, n = machine["value"].to_numpy()[order], machine["n"].to_numpy()[order]
+    def trim(machine: pa.Table) -> pa.Table:
+        machine = machine.sort_by("value")
+        values, n = machine["value"].to_numpy(), machine["n"].to_numpy()
         total, passes = n.sum(), 0
         while True:
             center = np.average(values, weights=n) if len(values) > 1 else values[0]
             sigma = np.sqrt(np.average((values - center) ** 2, weights=n))
             kept = abs(values - center) <= sigmas * sigma + ROUNDING_NOISE * (abs(center) + sigma)
             if kept.all():
-                return pd.DataFrame([(machine["machine_id"].iloc[0], total, n.sum(), passes, center, sigma)])
+                figures = (machine["machine_id"][0], total, n.sum(), np.int32(passes), center, sigma)
+                return pa.Table.from_pylist([dict(zip(_RESULT, figures))])
             values, n, passes = values[kept], n[kept], passes + 1
 
-    return counts.groupBy("machine_id").applyInPandas(
-        trim, "machine_id string, n_total bigint, n_kept bigint, rounds int, center_line double, sigma double"
-    )
+    return counts.groupBy("machine_id").applyInArrow(trim, ddl(_RESULT))
 
 
 def _trim_by_aggregation(values: DataFrame, sigmas: float) -> DataFrame:
@@ -67,7 +74,7 @@ def _trim_by_aggregation(values: DataFrame, sigmas: float) -> DataFrame:
         state = checkpointed(state)
         unsettled = Lookup(state.where(~settled), "machine_id")
         if unsettled.is_empty():
-            return state.withColumnRenamed("n", "n_kept").select("machine_id", *_RESULT)
+            return state.withColumnRenamed("n", "n_kept").select(*_RESULT)
         narrowed = (
             unsettled.join(values)
             .where(still_kept)

@@ -1,13 +1,20 @@
 """Stretches of steady level in a sensor's history, found by binary segmentation of its hourly medians."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taktline.functions.clock import HOUR, period_no, period_start
 from taktline.operators.readings import running_values
 from taktline.plans.medians import exact_medians
+from taktline.schema import Schema, ddl
+
+_SEGMENTS: Schema = {
+    "machine_id": "string",
+    **dict.fromkeys(("first_hour", "last_hour", "hours"), "bigint"),
+    "level": "double",
+}
 
 
 def level_shifts(
@@ -20,9 +27,9 @@ def level_shifts(
     """
     values = running_values(readings, [sensor]).withColumn("hour_no", period_no("ts", HOUR))
 
-    def segment(machine: pd.DataFrame) -> pd.DataFrame:
-        machine = machine.sort_values("hour_no")
-        hours, levels = machine["hour_no"].to_numpy(), machine["median"].to_numpy()
+    def segment(machine: pa.Table) -> pa.Table:
+        machine = machine.sort_by("hour_no")
+        hours, levels = machine["hour_no"].to_numpy(), machine[sensor].to_numpy()
         pending, segments = [(0, len(levels))], []
         while pending:
             start, stop = pending.pop()
@@ -35,12 +42,12 @@ def level_shifts(
                 cut = start + left[np.argmax(gains >= best)]
                 pending += [(start, cut), (cut, stop)]
             else:
-                segments.append((machine["machine_id"].iloc[0], hours[start], hours[stop - 1], size, level))
-        return pd.DataFrame(segments)
+                segments.append((machine["machine_id"][0], hours[start], hours[stop - 1], size, level))
+        return pa.table(list(zip(*segments)), names=list(_SEGMENTS))
 
     return (
-        exact_medians(values, ["machine_id", "hour_no"], sensor)
+        exact_medians(values, ["machine_id", "hour_no"], [sensor])
         .groupBy("machine_id")
-        .applyInPandas(segment, "machine_id string, first_hour long, last_hour long, hours long, level double")
+        .applyInArrow(segment, ddl(_SEGMENTS))
         .withColumns({hour: period_start(F.col(hour), HOUR) for hour in ("first_hour", "last_hour")})
     )

@@ -50,10 +50,8 @@ def energy_baseline(readings: DataFrame, min_readings: int = 30) -> DataFrame:
     )
 
 
-def wear_trend(
-    readings: DataFrame, limits: SpecLimits = SPEC_LIMITS, min_values: int = 30, days_ahead: int = 7
-) -> DataFrame:
-    """A straight line through each sensor's history, and whether it leaves spec within ``days_ahead``.
+def wear_trend(readings: DataFrame, limits: SpecLimits = SPEC_LIMITS, min_values: int = 30) -> DataFrame:
+    """A straight line through each sensor's history, and whether it lies out of spec a week on.
 
     A sensor needs ``min_values`` that span at least a day.
     """
@@ -79,7 +77,7 @@ def wear_trend(
         .agg(per_sensor(line).alias("_sensors"))
         .select("machine_id", F.inline("_sensors"))
         .where((F.col("n") >= min_values) & (F.col("spanned_sec") >= DAY))
-        .withColumn("level_in_week", F.col("level_now") + days_ahead * F.col("slope_per_day"))
+        .withColumn("level_in_week", F.col("level_now") + 7 * F.col("slope_per_day"))
         .withColumn("at_risk", flag(outside(F.col("level_in_week"), F.col("low"), F.col("high"))))
         .drop("spanned_sec", "low", "high")
     )

@@ -117,6 +117,8 @@ def stuck_sensors(readings: DataFrame, min_readings: int = 15) -> DataFrame:
     Nearly every value differs from both of its neighbours and so can't be part of one. A single window over all
     five sensors sets those aside, and only the rest become a row per sensor.
     """
+    if min_readings < 2:
+        raise ValueError("It takes at least two readings for a sensor to be stuck")
     slices = running_slices(readings)
     along = Window.partitionBy(SLICE, "machine_id").orderBy("ts", "id")
 

@@ -40,6 +40,8 @@ class Lookup:
         A table that is too large to broadcast is joined by a shuffle, except for the few keys that would
         overload a task. Their facts stay where they are and only their rows of the table are broadcast.
         """
+        if how == "anti" and self.is_empty():
+            return facts.select(*self.keys, *(name for name in facts.columns if name not in self.keys))
         if self.bytes <= int(facts.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES))):
             return facts.join(F.broadcast(self.rows), self.keys, how)
         hot = F.broadcast(_hot_keys(facts, self.keys))

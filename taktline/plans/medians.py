@@ -5,20 +5,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taktline.plans.lookup import Lookup
 from taktline.plans.running import running_sum, with_running
-from taktline.plans.scratch import staged
+from taktline.plans.scratch import checkpointed
+from taktline.plans.slices import min_slice_rows
 
+# A group with the rows of this many smallest slices still fits easily into a task's memory.
+_SLICES_IN_MEMORY = 5
 
-def exact_medians(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The ``median`` of each group's non-null values; for an even count, the mean of the middle two.
 
-    ``F.median`` gathers all distinct values of a group in one task. Here equal values are counted, and the
-    middle ones are those with at least half of the group at or below them and half at or above.
+def exact_medians(df: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The median of each of the ``values`` columns, per group that has any value.
+
+    Nulls are skipped, and an even count takes the mean of the middle two. ``F.median`` gathers a group's values in
+    one task, so it only gets the groups that have been counted and found small.
     """
-    counted = staged(df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_n")))
-    n = F.col("_n")
-    ranked = with_running(
-        counted, keys, [value], {"_up_to": running_sum(n), "_from": running_sum(n).backward()}
+    df = df.select(*keys, *values).dropna(how="all", subset=list(values))
+    too_many = F.col("count") > _SLICES_IN_MEMORY * min_slice_rows(df.sparkSession)
+    large = Lookup(df.groupBy(*keys).count().where(too_many).select(*keys), *keys)
+    medians = large.join(df, "anti").groupBy(*keys).agg(*(F.median(name).alias(name) for name in values))
+    return medians if large.is_empty() else medians.unionByName(_by_counting(large.join(df, "semi"), keys, values))
+
+
+def _by_counting(df: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The middle values are those with at least half of their group at or below them, and half at or above."""
+    counted = checkpointed(
+        df.unpivot(list(keys), list(values), "_name", "_value")
+        .where(F.col("_value").isNotNull())
+        .groupBy(*keys, "_name", "_value")
+        .agg(F.count("*").alias("_n"))
     )
-    middle = ranked.where(F.abs(F.col("_up_to") - F.col("_from")) <= n)
-    return middle.groupBy(*keys).agg(((F.min(value) + F.max(value)) / 2).alias("median"))
+    so_far = running_sum(F.col("_n"))
+    ranked = with_running(counted, [*keys, "_name"], ["_value"], {"_up_to": so_far, "_from": so_far.backward()})
+    middle = ranked.where(F.abs(F.col("_up_to") - F.col("_from")) <= F.col("_n"))
+    return middle.groupBy(*keys).pivot("_name", list(values)).agg(F.avg("_value"))

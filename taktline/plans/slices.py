@@ -30,6 +30,11 @@ _SAMPLES_PER_SLICE = 8
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
+def min_slice_rows(spark: SparkSession) -> int:
+    """The fewest rows that are worth a slice of their own."""
+    return int(spark.conf.get(MIN_ROWS_SETTING, str(_MIN_ROWS)))
+
+
 def useful_pieces(spark: SparkSession) -> int:
     """Into how many pieces work has to be divided to fill the tasks of a shuffle evenly."""
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
@@ -48,7 +53,7 @@ class Slices:
         """Choose the cuts from a count and a bounded sample of ``df``, which should be cheap to scan."""
         spark = df.sparkSession
         rows = df.count()
-        wanted = min(useful_pieces(spark), rows // int(spark.conf.get(MIN_ROWS_SETTING, str(_MIN_ROWS))))
+        wanted = min(useful_pieces(spark), rows // min_slice_rows(spark))
         if wanted < 2:
             return cls(tuple(sort_key), ())
         sample = df.select(*sort_key).sample(min(1.0, wanted * _SAMPLES_PER_SLICE / rows), seed=0)

@@ -7,7 +7,7 @@ reading lays them over it. No folder is ever overwritten or removed. A table has
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,6 +22,7 @@ from taktline.sources.tables import small_table
 _log = logging.getLogger(__name__)
 
 _FULL, _APPEND, _EDITS = "full", "append", "edits"
+_ATTEMPTED, _COMPLETE = "version=*", "version=*/_SUCCESS"
 
 # An edit hides the older rows of its key, adds a row, or does both. Just one edit per key hides.
 _EDIT_MARKS: Schema = {"_hides": "boolean", "_adds": "boolean", "_made_in": "bigint"}
@@ -67,7 +68,7 @@ class StoredTable:
 
     def version(self) -> int | None:
         """The number of the newest complete version; ``None`` before the first."""
-        return max((v.number for v in self._live()), default=None if self.initial is None else 0)
+        return next((v.number for v in self._listed(_COMPLETE)), None if self.initial is None else 0)
 
     def read(self, version: int | None = None, scope: Scope = _everything) -> DataFrame:
         """The rows as of a version, by default the newest. ``scope`` narrows them before edits are applied."""
@@ -149,7 +150,7 @@ class StoredTable:
     def superseded(self) -> list[str]:
         """Folders of failed attempts and from before the last full version, for a retention job to remove."""
         live = self._live()
-        unused = (v for v in self._listed("version=*") if v not in live)
+        unused = (v for v in sorted(self._listed(_ATTEMPTED)) if v not in live)
         return [self._folder(v) for v in unused if live and v.number <= live[-1].number]
 
     def _columns(self) -> dict[str, str]:
@@ -170,15 +171,21 @@ class StoredTable:
     def _folder(self, version: _Version) -> str:
         return folders.join(self.path, f"version={version.number:012d}-{version.kind}-{version.attempt}")
 
-    def _listed(self, pattern: str) -> list[_Version]:
-        names = (name.removeprefix("version=").split("-") for name in folders.children(self.spark, self.path, pattern))
-        return [_Version(int(number), kind, attempt) for number, kind, attempt in names]
+    def _listed(self, pattern: str) -> Iterator[_Version]:
+        """Versions from the newest back. Of two with one number, the compacted one comes first."""
+        for name in folders.children(self.spark, self.path, pattern):
+            number, kind, attempt = name.removeprefix("version=").split("-")
+            yield _Version(int(number), kind, attempt)
 
     def _live(self, up_to: int | None = None) -> list[_Version]:
         """The last complete full version and the complete ones after it, oldest first."""
-        complete = [v for v in self._listed("version=*/_SUCCESS") if up_to is None or v.number <= up_to]
-        full = max((v for v in complete if v.kind == _FULL), default=None)
-        return complete if full is None else [full, *(v for v in complete if v.number > full.number)]
+        live = []
+        for version in self._listed(_COMPLETE):
+            if up_to is None or version.number <= up_to:
+                live.append(version)
+                if version.kind == _FULL:
+                    break
+        return live[::-1]
 
     def _after(self, version: int) -> tuple[list[_Version], DataFrame | None]:
         """The appends and the edits made after a version."""

@@ -3,6 +3,7 @@
 import pytest
 
 from taktline.cli import main
+from taktline.jobs.warehouse import Warehouse
 from tests.compare import assert_same_rows
 from tests.odd_plant import HEADER
 from tests.rows import reading, write_tables
@@ -26,16 +27,34 @@ def test_each_stage_runs_alone_on_a_lasting_warehouse(spark, tmp_path, capsys):
 
     change = {"change_id": 1, "batch_no": 1, "id": 3, **reading("A", 2, "DOWN")}
     main(["correct", "--data", write_tables(tmp_path / "in", {"sensor_changes": [change]}), *warehouse])
+    for command in ("update", "compact", "superseded"):
+        main([command, *warehouse])
+    assert capsys.readouterr().out.count("sensor_data/version=") == 2
     text = "SELECT duration_min, severity FROM v_downtime_events JOIN alerts USING (machine_id)"
     main(["sql", text, "--out", str(tmp_path / "answer"), *warehouse])
     assert_same_rows(spark.read.parquet(str(tmp_path / "answer")), [(2, "HIGH")])
 
 
-def test_query_and_live_table_print_their_rows(spark, odd_dir, tmp_path, capsys):
+def test_query_prints_its_rows(spark, odd_dir, capsys):
     main(["query", "load_profile", "--data", odd_dir])
-    main(["live", "spec_alerts", "--data", odd_dir, "--warehouse", str(tmp_path)])
-    printed = capsys.readouterr().out
-    assert "n_machines" in printed and "SPEC_BREACH" in printed
+    assert "n_machines" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("name", ["readings", "spec_alerts", "drift_warnings", "control_limits"])
+def test_live_table_takes_files_in_batches(spark, odd_dir, tmp_path, capsys, name):
+    main(["live", name, "--data", odd_dir, "--warehouse", str(tmp_path), "--files-per-batch", "2", "--rows", "999"])
+    assert "|M3 " in capsys.readouterr().out
+    assert len(list(tmp_path.glob(f"tables/live_{name}/version=*"))) == 2
+
+
+def test_strict_load_then_append(spark, tmp_path, capsys):
+    warehouse = ["--warehouse", str(tmp_path / "warehouse")]
+    (tmp_path / "raw.csv").write_text(CSV)
+    main(["load", "--strict", "--csv", str(tmp_path / "raw.csv"), *warehouse])
+    assert "FIELD_COUNT" in capsys.readouterr().out
+    data_dir = write_tables(tmp_path / "in", {"sensor_files": [{"file_id": 1, "file_name": "raw.csv", "body": CSV}]})
+    main(["append", "--data", data_dir, *warehouse])
+    assert_same_rows(Warehouse(spark, warehouse[1]).current_readings().select("id"), [(1,), (2,)])
 
 
 def test_list_describes_the_queries(capsys):

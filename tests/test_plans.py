@@ -3,6 +3,7 @@
 import statistics
 from collections import defaultdict
 from itertools import groupby
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import Window
@@ -118,7 +119,7 @@ def test_exact_medians(readings, odd_dir):
             values[row["machine_id"], row["status"]].append(round(row["temperature"] * 2) / 2)
     coarse = readings.withColumn("value", F.rint(F.col("value") * 2) / 2)
     expected = [(*group, statistics.median(members)) for group, members in values.items()]
-    assert_same_rows(exact_medians(coarse, ["machine_id", "status"], "value"), expected)
+    assert_same_rows(exact_medians(coarse, ["machine_id", "status"], ["value"]), expected)
 
 
 @pytest.mark.parametrize(
@@ -145,6 +146,12 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in file for file in scratch.staged(spark.range(3)).inputFiles())
 
 
+def test_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_existing_folder_is_never_made_temporary(spark, tmp_path):
     with pytest.raises(FileExistsError):
         folders.make_temporary(spark, str(tmp_path))
