@@ -47,6 +47,14 @@ def touched_groups(source: StoredTable, since: int, group: Sequence[str]) -> Dat
     return left.select(*group).unionByName(entered.select(*group)).distinct()
 
 
+def altered_groups(source: StoredTable, since: int, group: Sequence[str]) -> DataFrame:
+    """:func:`touched_groups` without those whose rows were written again just as they were."""
+    left, entered = source.gone_since(since), source.written_since(since)
+    moves = left.withColumn("_move", F.lit(-1)).unionByName(entered.withColumn("_move", F.lit(1)))
+    net = moves.groupBy(*left.columns).agg(F.sum("_move").alias("_move"))
+    return net.where(F.col("_move") != 0).select(*group).distinct()
+
+
 def _within(groups: Lookup) -> Scope:
     if "day" not in groups.keys:
         return lambda rows: groups.join(rows, "semi")
@@ -55,7 +63,12 @@ def _within(groups: Lookup) -> Scope:
     return lambda rows: groups.join(rows.where(F.col("day").isin(days)), "semi")
 
 
-def catch_up(result: StoredTable, source: StoredTable, compute: Callable[[DataFrame], DataFrame]) -> None:
+def catch_up(
+    result: StoredTable,
+    source: StoredTable,
+    compute: Callable[[DataFrame], DataFrame],
+    outdated: Callable[[StoredTable, int, Sequence[str]], DataFrame] = touched_groups,
+) -> None:
     """Bring ``result`` up to ``compute(source)``, which must treat each of the result's keys separately."""
     done, newest = result.version(), source.version()
     if done == newest:
@@ -63,7 +76,7 @@ def catch_up(result: StoredTable, source: StoredTable, compute: Callable[[DataFr
     if done is None or source.replaced_since(done):
         result.replace(compute(source.read(newest)), newest)
         return
-    touched = Lookup(touched_groups(source, done, result.keys), *result.keys)
+    touched = Lookup(outdated(source, done, result.keys), *result.keys)
     # A source with the same keys has just written the touched groups whole.
     same_keys = set(source.keys) == set(result.keys)
     rows = source.written_since(done) if same_keys else source.read(newest, _within(touched))

@@ -37,7 +37,7 @@ _PRIOR_HOURS = 8
 def drift_scores(readings: DataFrame, labels: DataFrame, profiles: DataFrame) -> DataFrame:
     """The chance that each held-out reading lies in a drift, learnt from the technicians' reports."""
     departures = _departures(readings, profiles)
-    reports = labels.select("machine_id", F.col("start_ts").alias("ts"), "end_ts")
+    reports = labels.groupBy("machine_id", F.col("start_ts").alias("ts")).agg(F.max("end_ts").alias("end_ts"))
     # A report has no id, so it sorts before the readings of its first instant.
     timeline = departures.unionByName(reports, allowMissingColumns=True)
     reported_until = {"_until": running_max(F.col("end_ts"))}

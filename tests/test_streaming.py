@@ -90,6 +90,14 @@ def test_late_reading_splits_an_open_stoppage(deliver):
     assert_same_rows(repaired, [(1, "A", at(0), at(1), 2, 0), (3, "A", at(3), at(3), 1, 1)])
 
 
+def test_machine_that_only_runs_on_is_not_published_again(warehouse, deliver):
+    deliver(machines.live_stoppages, timeline("A", "DR") + timeline("B", "RD"))
+    stoppages = deliver(machines.live_stoppages, [reading("A", 2, id=5), reading("B", 24 * 60, id=6)])
+    assert_same_rows(stoppages.select("machine_id", "is_open"), [("A", 0), ("B", 0)])
+    table = machines.live_stoppages(warehouse, frame(warehouse.spark, [])).table
+    assert_same_rows(table.keys_changed_since(0), [("B",)])
+
+
 def test_late_readings_withdraw_a_drift_warning(spark, deliver):
     profile = {"machine_id": "A", "sensor": "temperature", "nominal_mean": 60.0, "nominal_std": 1.0}
 
