@@ -6,7 +6,7 @@ from taktline.operators import downtime, outages
 from taktline.sources.tables import read_readings, read_table
 
 READINGS_WITH_RUN_SQL = """
-SELECT *, (count(*) FILTER (changed) OVER (PARTITION BY machine_id ORDER BY ts, id)) AS run_no
+SELECT *, (sum(changed::INT) OVER (PARTITION BY machine_id ORDER BY ts, id))::BIGINT AS run_no
 FROM (
     SELECT *, status IS DISTINCT FROM lag(status) OVER along AS changed, lead(id) OVER along IS NULL AS is_last
     FROM sensor_data WINDOW along AS (PARTITION BY machine_id ORDER BY ts, id)

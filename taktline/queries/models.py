@@ -102,7 +102,7 @@ UPTIME_SURVIVAL_SQL = """
 WITH spells AS (
     SELECT count(*) FILTER (status = 'RUNNING') AS running_min, bool_or(status = 'DOWN') AS failed
     FROM (
-        SELECT *, count(*) FILTER (status = 'DOWN') OVER (PARTITION BY machine_id ORDER BY ts DESC, id DESC) AS spell
+        SELECT *, sum((status = 'DOWN')::INT) OVER (PARTITION BY machine_id ORDER BY ts DESC, id DESC) AS spell
         FROM sensor_data
     ) GROUP BY machine_id, spell HAVING running_min > 0
 ), steps AS (

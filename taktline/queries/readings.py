@@ -131,7 +131,7 @@ WITH marked AS (
     SELECT *, value IS DISTINCT FROM lag(value) OVER (PARTITION BY machine_id, sensor ORDER BY ts, id) AS moved
     FROM ({RUNNING_VALUES_SQL})
 ), numbered AS (
-    SELECT *, count(*) FILTER (moved) OVER (PARTITION BY machine_id, sensor ORDER BY ts, id) AS stretch FROM marked
+    SELECT *, sum(moved::INT) OVER (PARTITION BY machine_id, sensor ORDER BY ts, id) AS stretch FROM marked
 )
 SELECT machine_id, sensor, min(id) FILTER (moved) AS first_id, min(ts) AS start_time, max(ts) AS end_time, value,
     count(*) AS readings
