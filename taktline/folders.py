@@ -45,3 +45,11 @@ def make_temporary(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(folder)
     file_system.mkdirs(hadoop_path)
     file_system.deleteOnExit(hadoop_path)
+
+
+def remove_temporary(spark: SparkSession, folder: str) -> None:
+    """Remove a folder early that :func:`make_temporary` made in this application. Any other path is refused."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    if not file_system.cancelDeleteOnExit(hadoop_path):
+        raise ValueError(f"{folder} is not a temporary folder of this application.")
+    file_system.delete(hadoop_path, True)

@@ -2,16 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from taktline import folders
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -47,6 +50,47 @@ def staged(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each write in the block free its shuffle files when it ends, rather than at some garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+class Scratch:
+    """Intermediate tables of one piece of work.
+
+    Used in a ``with`` block, they are removed at its end; otherwise they last as long as the application.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_folder(spark, "scratch")
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_error) -> None:
+        folders.remove_temporary(self._spark, self._folder)
+
+    def stage(self, df: DataFrame) -> DataFrame:
+        """Write a table and read it back, which computes it once and cuts its lineage."""
+        path = folders.join(self._folder, uuid.uuid4().hex)
+        with releasing_shuffles(self._spark):
+            df.write.parquet(path, compression="zstd")
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def stage_measured(self, df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Stage a table and take aggregates of it in the same pass."""
+        seen = Observation()
+        table = self.stage(df.observe(seen, *(measure.alias(name) for name, measure in measures.items())))
+        return table, seen.get
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
