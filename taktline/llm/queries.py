@@ -1,6 +1,6 @@
 """Ready-made corpus queries over a data folder with the tables ``documents`` and ``embeddings``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taktline import folders
@@ -8,7 +8,12 @@ from taktline.llm import packing
 from taktline.llm.documents import held_out
 from taktline.llm.exact_duplicates import exact_duplicates
 from taktline.llm.language_id import identify_language, learn_profiles
+from taktline.llm.language_model import score_documents
 from taktline.llm.mixing import mix_sources
+from taktline.llm.near_duplicates import near_duplicates
+from taktline.llm.neighbours import nearest_neighbours
+from taktline.llm.pii.detector import find_personal_data
+from taktline.llm.pii.patterns import KINDS
 from taktline.llm.sharding import write_shards
 from taktline.llm.token_shards import write_token_shards
 from taktline.llm.tokens import tokenizer_file
@@ -24,12 +29,30 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(folders.join(data_dir, "documents.parquet"))
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings, by inner product, for each one whose id is divisible by 20."""
+    vectors = spark.read.parquet(folders.join(data_dir, "embeddings.parquet"))
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in best-fit sequences of 1,024 tokens, with a checksum of its ids."""
     pieces = packing.cut_documents(read_documents(spark, data_dir), tokenizer_file(), end_id=PACKING_END_ID)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, when documents link at a Jaccard similarity of 0.85 on four-word shingles."""
+    groups = near_duplicates(read_documents(spark, data_dir), words=4, threshold=0.85)
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of every document, by a language model trained on nine tenths of them."""
+    docs = read_documents(spark, data_dir).select("doc_id", held_out(10).alias("held_out"), "text")
+    return score_documents(docs, training=~F.col("held_out"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shuffled epoch of documents in which a source's weight is the square root of its size."""
     return mix_sources(read_documents(spark, data_dir))
@@ -66,3 +89,18 @@ FROM texts WINDOW copies AS (PARTITION BY text)
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the copy of its text that stays and how many copies there are."""
     return exact_duplicates(read_documents(spark, data_dir))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its strict matches as counts by kind and a digest, and a list of all spans to redact."""
+    found = find_personal_data(read_documents(spark, data_dir).select("doc_id", "text"))
+    found = found.withColumn("strict", F.filter("spans", lambda span: span["strict"]))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("strict", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    digest = F.sha2(listed("strict"), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, KINDS), digest, listed("spans").alias("spans"))

@@ -26,11 +26,17 @@ def hot_keys(rows: DataFrame, key: str) -> DataFrame:
     return F.broadcast(counted.orderBy(F.desc("_rows"), key).limit(pieces).select(key, lanes.alias("_lanes")))
 
 
-def join_salted(facts: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An inner or left join to a table with one row per key. ``facts`` is read twice and should be cheap."""
-    hot = hot_keys(facts, key)
+def join_salted(
+    facts: DataFrame, table: DataFrame, key: str, how: str = "inner", counted: DataFrame | None = None
+) -> DataFrame:
+    """An inner or left join to a table with one row per key.
+
+    The facts are read twice. If they are costly, ``counted`` can be the same rows with fewer columns.
+    """
+    counted = facts if counted is None else counted
+    hot = hot_keys(counted, key)
     lanes = F.coalesce("_lanes", F.lit(1))
-    dealt = facts.join(hot, key, "left").withColumn("_lane", F.pmod(F.hash(*facts.columns), lanes))
+    dealt = facts.join(hot, key, "left").withColumn("_lane", F.pmod(F.hash(*counted.columns), lanes))
     copied = table.join(hot, key, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.drop("_lanes").join(copied.drop("_lanes"), [key, "_lane"], how).drop("_lane")
 
