@@ -19,8 +19,10 @@ from tokenizers import Tokenizer
 from taktline.llm.arrays import offsets_of, pack, portions, unpack
 from taktline.llm.documents import text_or_empty
 
-# The text bytes among which repeated words are encoded once, and the bytes handed to the tokenizer in one call.
-_PORTION_BYTES = 32 * 2**20
+# Repeated words are encoded once among this many bytes of text. They are cut up in portions, and handed to the
+# tokenizer in small calls, so that no step needs much memory.
+_SHARING_BYTES = 32 * 2**20
+_PORTION_BYTES = 2**20
 _CALL_BYTES = 2**16
 
 _WORDS_PER_STRING = 64
@@ -75,13 +77,16 @@ def tokenize(docs: DataFrame, encoding: Encoding, *, end_id: int, piece_length:
     shared = docs.sparkSession.sparkContext.broadcast(vars(encoding))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer, done = None, 0
-        for batch in batches:
+        for batch in chain.from_iterable(_by_size(whole, _SHARING_BYTES) for whole in batches):
             tokenizer = tokenizer or Tokenizer.from_str(shared.value["definition"])
-            for rows in portions(pc.binary_length(batch["text"]).to_numpy(), _PORTION_BYTES):
-                ids, offsets = encode(batch["text"][rows], tokenizer, shared.value["token_bytes"], dtype)
+            parts = _by_size(batch, _PORTION_BYTES)
+            encoded = encode([part["text"] for part in parts], tokenizer, shared.value["token_bytes"], dtype)
+            for part, (ids, offsets) in zip(parts, encoded):
                 ids = np.insert(ids, offsets[1:], end_id)
-                yield _pieces(batch["doc_id"][rows], ids, np.diff(offsets) + 1, piece_length, done)
+                yield _pieces(part["doc_id"], ids, np.diff(offsets) + 1, piece_length, done)
                 done += len(ids)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
@@ -89,26 +94,30 @@ def tokenize(docs: DataFrame, encoding: Encoding, *, end_id: int, piece_length:
 
 
 def encode(
-    texts: pa.Array, tokenizer: Tokenizer, token_bytes: np.ndarray | None, dtype: str
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts in one array, and the offsets of the texts in it.
+    parts: list[pa.Array], tokenizer: Tokenizer, token_bytes: np.ndarray | None, dtype: str
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each array of texts, all their ids in one array and the offsets of the texts in it.
 
     Most words of a corpus are repeats. A byte-level tokenizer therefore sees only the distinct ones, which gives the
     same ids several times faster. Any other tokenizer sees whole texts.
     """
     if token_bytes is None:
-        return _encode_each(texts, tokenizer, dtype)
-    data, offsets = unpack(texts)
-    cuts = _word_cuts(data, offsets)
-    words = pc.dictionary_encode(pack(data, cuts))
-    first_words = np.searchsorted(cuts, offsets)
-    del cuts
-    ids, word_offsets = unpack(_encode_words(words.dictionary, tokenizer, token_bytes, dtype).take(words.indices), dtype)
-    return ids, word_offsets[first_words]
+        yield from (_encode_each(texts, tokenizer, dtype) for texts in parts)
+        return
+    words, first_words = zip(*map(_split_words, parts))
+    distinct = pc.dictionary_encode(pa.chunked_array(words)).combine_chunks()
+    known = _encode_words(distinct.dictionary, tokenizer, token_bytes, dtype)
+    for begin, firsts in zip(offsets_of([len(part) for part in words]), first_words):
+        ids, word_offsets = unpack(known.take(distinct.indices.slice(begin, firsts[-1])), dtype)
+        yield ids, word_offsets[firsts]
+
+
+def _by_size(batch: pa.RecordBatch, limit: int) -> list[pa.RecordBatch]:
+    return [batch[rows] for rows in portions(pc.binary_length(batch["text"]), limit)]
 
 
 def _is_plain_byte_level(spec: dict) -> bool:
-    """Whether tokens are runs of the text's bytes, and none crosses a cut of :func:`_word_cuts`."""
+    """Whether tokens are runs of the text's bytes, and none crosses a cut of :func:`_split_words`."""
     splitter = spec["pre_tokenizer"] or {}
     return (
         spec["normalizer"] is None
@@ -139,12 +148,14 @@ def _opens_word(data: np.ndarray) -> np.ndarray:
     return opens
 
 
-def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Positions that no token crosses: the ends of texts, before a word's space, and after its last letter."""
-    cuts = _opens_word(data)
-    cuts[1:-1] |= _among(data[:-1], _LETTERS) & _among(data[1:], _WORD_ENDS)
-    cuts[offsets] = True
-    return np.flatnonzero(cuts)
+def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts where no token crosses, before a word's space and after its last letter; also each text's first word."""
+    data, offsets = unpack(texts)
+    is_cut = _opens_word(data)
+    is_cut[1:-1] |= _among(data[:-1], _LETTERS) & _among(data[1:], _WORD_ENDS)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return pack(data, cuts), np.searchsorted(cuts, offsets)
 
 
 def _encode_words(words: pa.Array, tokenizer: Tokenizer, token_bytes: np.ndarray, dtype: str) -> pa.Array:
