@@ -1,5 +1,7 @@
 """Group machines with similar operating points, so that each can be compared with its peers."""
 
+import json
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +12,9 @@ from taktline.plans.medians import exact_medians
 from taktline.plans.scratch import checkpointed
 from taktline.schema import SENSORS
 
-# Starting centres are the best of this many tries on a sample of about this many distinct points.
-_SEED_TRIES = 20
-_SEED_POINTS = 2_000
+# One start often merges two kinds of machine. So many run side by side for a few steps, and the best is finished.
+_STARTS = 20
+_TRIAL_STEPS = 4
 
 
 def operating_points(readings: DataFrame) -> DataFrame:
@@ -30,58 +32,65 @@ def machine_clusters(readings: DataFrame, k: int = 6) -> DataFrame:
     scales = machines.agg(*(F.array(F.avg(sensor), steady_sigma(sensor)) for sensor in SENSORS)).first()
     standardised = [(F.col(s) - mean) / sigma if sigma else F.lit(0.0) for s, (mean, sigma) in zip(SENSORS, scales)]
     points = machines.withColumn("point", F.array(*standardised))
-    distinct = checkpointed(points.dropDuplicates(list(SENSORS)).select("point"))
-    count = distinct.count()
-    if not count:
+    groups = machines.select(*SENSORS).distinct().limit(k).count()
+    if not groups:
         return machines.withColumn("cluster", F.lit(0))
-    sample = distinct.sample(min(1.0, _SEED_POINTS / count), seed=0).collect()
-    centres = _starting_centres(np.array(sorted(row.point for row in sample)), min(k, count))
-    while not np.allclose(moved := _group_means(points, centres), centres, rtol=0, atol=1e-9):
+    starts = _seeded(points, groups)
+    for _ in range(_TRIAL_STEPS):
+        starts, costs = _improved(points, starts)
+    best = starts[np.isclose(costs, costs.min(), rtol=1e-9).argmax()]
+    centres = best[np.lexsort(best.round(9).T[::-1])]
+    while not np.allclose(moved := _improved(points, centres[None])[0][0], centres, rtol=0, atol=1e-9):
         centres = moved
-    return points.select(*machines.columns, _nearest(centres)["cluster"].alias("cluster"))
+    return _assigned(points, centres[None]).select(*machines.columns, "nearest.cluster")
+
+
+def _assigned(points: DataFrame, starts: np.ndarray) -> DataFrame:
+    """A row for each point and ``start``, with the squared distance and the number of its ``nearest`` centre."""
+
+    def option(centre: Column, number: Column) -> Column:
+        distance = sum((F.col("point")[axis] - centre[axis]) ** 2 for axis in range(len(SENSORS)))
+        return F.struct(distance.alias("distance"), number.alias("cluster"))
 
+    centres = F.from_json(F.lit(json.dumps(starts.tolist())), "array<array<array<double>>>")
+    tried = points.select("*", F.posexplode(centres).alias("start", "centres"))
+    return tried.withColumn("nearest", F.array_min(F.transform("centres", option)))
 
-def _nearest(centres: np.ndarray) -> Column:
-    def distance(centre: np.ndarray) -> Column:
-        return sum(F.pow(F.col("point")[axis] - float(value), 2) for axis, value in enumerate(centre))
 
-    options = (F.struct(distance(c).alias("distance"), F.lit(i).alias("cluster")) for i, c in enumerate(centres))
-    return F.array_min(F.array(*options))
+def _seeded(points: DataFrame, k: int) -> np.ndarray:
+    """k-means++ centres for each start, drawn from all points.
+
+    Each point waits an exponential time, set by a hash of it, at the rate of its squared distance from the centres so
+    far. The first to finish is drawn, which gives the right odds and doesn't depend on partitioning.
+    """
+    starts = np.zeros((_STARTS, 0, len(SENSORS)))
+    for number in range(k):
+        uniform = (F.shiftrightunsigned(F.xxhash64(*SENSORS, "start", F.lit(number)), 11) + 1) / float(2**53)
+        wait = F.try_divide(-F.log(uniform), F.coalesce("nearest.distance", F.lit(1.0)))
+        drawn = dict(_assigned(points, starts).groupBy("start").agg(F.min_by("point", wait)).collect())
+        starts = np.append(starts, [[drawn[start]] for start in range(_STARTS)], axis=1)
+    return starts
 
 
-def _group_means(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """The mean of the points nearest to each centre. A centre without any moves to the worst-served point."""
+def _improved(points: DataFrame, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each centre moved to the mean of its points, and each start's squared distances before that.
+
+    A centre without any point moves to the worst-served one.
+    """
     groups = (
-        points.select("point", _nearest(centres).alias("nearest"))
-        .groupBy("nearest.cluster")
+        _assigned(points, starts)
+        .groupBy("start", "nearest.cluster")
         .agg(
-            F.array(*(F.avg(F.col("point")[axis]) for axis in range(centres.shape[1]))).alias("mean"),
+            F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(SENSORS)))).alias("mean"),
+            F.sum("nearest.distance").alias("cost"),
             F.max(F.struct("nearest.distance", "point")).alias("farthest"),
         )
         .collect()
     )
-    means = {group.cluster: group.mean for group in groups}
-    spare = max(group.farthest for group in groups).point
-    return np.array([means.get(cluster, spare) for cluster in range(len(centres))])
-
-
-def _starting_centres(sample: np.ndarray, k: int) -> np.ndarray:
-    """Several k-means++ starts on the sample, because a single one often merges two kinds of machine."""
-    random = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
-
-    def attempt() -> np.ndarray:
-        centres = sample[[random.integers(len(sample))]]
-        while len(centres) < k:
-            gaps = distances(centres).min(axis=1)
-            centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
-        for _ in range(25):
-            members = distances(centres).argmin(axis=1)
-            for cluster in np.unique(members):
-                centres[cluster] = sample[members == cluster].mean(axis=0)
-        return centres
-
-    best = min((attempt() for _ in range(_SEED_TRIES)), key=lambda centres: distances(centres).min(axis=1).sum())
-    return best[np.lexsort(best.T[::-1])]
+    moved, costs = np.empty_like(starts), np.zeros(len(starts))
+    for group in sorted(groups, key=lambda group: group.farthest):
+        moved[group.start] = group.farthest.point
+    for group in groups:
+        moved[group.start, group.cluster] = group.mean
+        costs[group.start] += group.cost
+    return moved, costs

@@ -3,8 +3,12 @@
 Both models learn from the earlier days and score the last two. A reading is compared with its machine's level
 in the hours before, in units of the nominal spread, so a machine that has worn or settled on a new level isn't
 taken to be drifting for ever. Features use only the reading and earlier ones.
+
+A larger departure never lowers a score. A spike is told from a drift by not lasting, and a broken probe by its code.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -17,7 +21,9 @@ from taktline.operators.readings import running_slices
 from taktline.operators.sensors import nominal_levels, sigmas_from_nominal
 from taktline.plans.lookup import Lookup
 from taktline.plans.running import running_max, with_running, with_trailing
-from taktline.plans.scratch import checkpointed, staged
+from taktline.plans.scratch import staged
+from taktline.plans.slices import Slices
+from taktline.rules import BROKEN_PROBE
 from taktline.schema import SENSORS
 
 HELD_OUT_DAYS = 2
@@ -25,10 +31,9 @@ HELD_OUT_DAYS = 2
 _READING = ("id", "machine_id", "ts")
 _USUAL_HOURS = 7
 _RECENT_READINGS = 5
-_GRID = 0.25
 
-# A value this many deviations away is a spike or a broken probe, and counts as missing.
-_IMPLAUSIBLE_SIGMAS = 10.0
+# A departure counts as at most this many deviations, so that one spike can't pass for several bad minutes.
+_SATURATION_SIGMAS = 6.0
 
 # A machine without history is taken to go down in one of this many hours.
 _PRIOR_HOURS = 8
@@ -36,17 +41,17 @@ _PRIOR_HOURS = 8
 
 def drift_scores(readings: DataFrame, labels: DataFrame, profiles: DataFrame) -> DataFrame:
     """The chance that each held-out reading lies in a drift, learnt from the technicians' reports."""
-    departures = _departures(readings, profiles)
+    departures, slices = _departures(readings, profiles), running_slices(readings)
     reports = labels.groupBy("machine_id", F.col("start_ts").alias("ts")).agg(F.max("end_ts").alias("end_ts"))
     # A report has no id, so it sorts before the readings of its first instant.
     timeline = departures.unionByName(reports, allowMissingColumns=True)
     reported_until = {"_until": running_max(F.col("end_ts"))}
     labelled = (
-        with_running(timeline, ["machine_id"], ["ts", "id"], reported_until, running_slices(readings))
+        with_running(timeline, ["machine_id"], ["ts", "id"], reported_until, slices)
         .where(F.col("id").isNotNull())
         .select(*departures.columns, flag(F.col("ts") <= F.col("_until")).alias("label"))
     )
-    return _train_and_score(readings, labelled, "score", look_ahead_sec=0)
+    return _train_and_score(readings, labelled, slices, "score", look_ahead_sec=0)
 
 
 def stoppage_risk(readings: DataFrame, profiles: DataFrame, horizon_min: int = 15) -> DataFrame:
@@ -69,7 +74,7 @@ def stoppage_risk(readings: DataFrame, profiles: DataFrame, horizon_min: int = 1
         .join(departures.withColumn("_period", period), "left")
         .select(*departures.columns, flag(goes_down).alias("label"))
     )
-    return _train_and_score(readings, labelled, "risk", look_ahead_sec=horizon)
+    return _train_and_score(readings, labelled, running_slices(readings), "risk", look_ahead_sec=horizon)
 
 
 def _first_held_out(readings: DataFrame) -> Column:
@@ -77,13 +82,17 @@ def _first_held_out(readings: DataFrame) -> Column:
     return F.lit(day).cast("timestamp_ntz")
 
 
+def _measured(sensor: str) -> Column:
+    return F.when(real(sensor) != BROKEN_PROBE, F.col(sensor))
+
+
 def _history(readings: DataFrame, profiles: DataFrame) -> DataFrame:
     """What is known of a machine when each of its running hours begins.
 
     That is each sensor's usual level and spread, and the share of earlier hours in which it went down. The
     profile supplies the level at first, and the spread whenever it has one.
     """
-    values = {sensor: F.when(is_running(), real(sensor)) for sensor in SENSORS}
+    values = {sensor: F.when(is_running(), _measured(sensor)) for sensor in SENSORS}
     hours = (
         readings.groupBy("machine_id", period_no("ts", HOUR).alias("hour_no"))
         .agg(
@@ -108,9 +117,9 @@ def _history(readings: DataFrame, profiles: DataFrame) -> DataFrame:
 def _departures(readings: DataFrame, profiles: DataFrame) -> DataFrame:
     """The RUNNING readings with each sensor as deviations from its usual level, and their share of defects."""
     running = readings.where(is_running()).withColumn("hour_no", period_no("ts", HOUR))
-    sigmas = {sensor: sigmas_from_nominal(sensor, real(sensor)) for sensor in SENSORS}
+    sigmas = {sensor: sigmas_from_nominal(sensor, _measured(sensor)) for sensor in SENSORS}
     figures = {
-        **{sensor: F.when(F.abs(away) < _IMPLAUSIBLE_SIGMAS, away) for sensor, away in sigmas.items()},
+        **{sensor: clamp(away, -_SATURATION_SIGMAS, _SATURATION_SIGMAS) for sensor, away in sigmas.items()},
         "defect_share": F.when(has_defect_count(), F.col("defective_units") / F.col("units_produced")),
         "down_share": F.col("down_share"),
     }
@@ -118,28 +127,29 @@ def _departures(readings: DataFrame, profiles: DataFrame) -> DataFrame:
     return known.select(*_READING, *(figure.cast("float").alias(name) for name, figure in figures.items()))
 
 
-def _train_and_score(readings: DataFrame, labelled: DataFrame, name: str, look_ahead_sec: int) -> DataFrame:
+def _train_and_score(
+    readings: DataFrame, labelled: DataFrame, slices: Slices, name: str, look_ahead_sec: int
+) -> DataFrame:
     """Train on rows whose label is settled before the held-out days begin, and score the rows of those days."""
-    cutoff, slices, features = _first_held_out(readings), running_slices(readings), _features()
+    cutoff, features = _first_held_out(readings), _features()
     signals = with_trailing(labelled, ["machine_id"], ["ts", "id"], _RECENT_READINGS - 1, _signals, slices)
     examples = staged(signals.select(*_READING, "label", *named(features)))
     training = examples.where(F.col("ts") < cutoff - span(look_ahead_sec))
-    # All features are bounded, so on a grid the training set has a bounded size however many rows it stands for.
-    cells = training.groupBy(*((F.rint(F.col(f) / _GRID) * _GRID).alias(f) for f in features)).agg(
-        F.sum("label").alias("positives"), F.count("*").alias("trials")
-    )
-    model = fit_logistic(checkpointed(cells), list(features), F.col("positives"), F.col("trials"), tolerance=1e-4)
+    model = fit_logistic(training, list(features), F.col("label"), F.lit(1), tolerance=1e-4, rising=True)
     return examples.where(F.col("ts") >= cutoff).select(*_READING, "label", model.probability().alias(name))
 
 
 def _signals(along: WindowSpec) -> dict[str, Column]:
-    """The worst sensor's departure ``now``, on average ``lately`` and at its ``peak``, and recent defects."""
+    """The worst sensor's departure ``now``, ``held`` for two readings and on average ``lately``, and recent defects."""
     recent = along.rowsBetween(1 - _RECENT_READINGS, 0)
-    now = or_zero(F.greatest(*map(F.abs, SENSORS)))
+
+    def worst(departure: Callable[[str], Column]) -> Column:
+        return or_zero(F.greatest(*map(departure, SENSORS)))
+
     return {
-        "now": now,
-        "lately": or_zero(F.greatest(*(F.abs(F.avg(sensor).over(recent)) for sensor in SENSORS))),
-        "peak": F.max(now).over(recent),
+        "now": worst(F.abs),
+        "held": worst(lambda sensor: F.least(or_zero(F.abs(sensor)), or_zero(F.abs(F.lag(sensor).over(along))))),
+        "lately": worst(lambda sensor: F.abs(F.avg(sensor).over(recent))),
         "defects": or_zero(F.avg(clamp(F.col("defect_share"), 0.0, 0.2)).over(recent)),
     }
 
@@ -148,9 +158,9 @@ def _features() -> dict[str, Column]:
     """Each departure counts only within the range where it means something: noise below, no worse above."""
     return {
         "drift_begun": clamp(F.col("lately"), 1.0, 2.5) - 1,
-        "drift_advanced": clamp(F.col("lately"), 3.0, 6.0) - 3,
-        "away_now": clamp(F.col("now"), 2.0, 6.0) - 2,
-        "away_at_peak": clamp(F.col("peak"), 3.0, 6.0) - 3,
+        "drift_advanced": clamp(F.col("lately"), 3.0, _SATURATION_SIGMAS) - 3,
+        "away_now": clamp(F.col("now"), 2.0, 4.0) - 2,
+        "away_twice": clamp(F.col("held"), 1.5, 3.0) - 1.5,
         "defects_in_ten": F.col("defects") * 10,
         "log_down_share": F.log("down_share"),
     }

@@ -55,7 +55,10 @@ def _trim_counts(counts: DataFrame, sigmas: float) -> DataFrame:
         while True:
             center = np.average(values, weights=n) if len(values) > 1 else values[0]
             sigma = np.sqrt(np.average((values - center) ** 2, weights=n))
-            kept = abs(values - center) <= sigmas * sigma + ROUNDING_NOISE * (abs(center) + sigma)
+            lcl, ucl = center - sigmas * sigma, center + sigmas * sigma
+            # The rule of ``out_of_control``, so that a machine's size can't change its limits.
+            noise = ROUNDING_NOISE * (abs(lcl) + abs(ucl))
+            kept = (values >= lcl - noise) & (values <= ucl + noise)
             if kept.all():
                 figures = (machine["machine_id"][0], total, n.sum(), np.int32(passes), center, sigma)
                 return pa.Table.from_pylist([dict(zip(_RESULT, figures))])

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MAX_STEPS = 200
+_SWEEPS = 1000
 
 # With rare positives the first steps overshoot, so together the features' coefficients move at most this far.
 _MAX_STRIDE = 2.0
@@ -41,13 +42,29 @@ def _sigmoid(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
+def _step_above_zero(curvature: np.ndarray, slope: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The best step on the quadratic model that takes no coefficient but the intercept below zero."""
+    step, lowest = np.zeros_like(at), np.append(-np.inf, -at[1:])
+    for _ in range(_SWEEPS):
+        for term in range(len(step)):
+            wanted = step[term] + (slope[term] - curvature[term] @ step) / curvature[term, term]
+            step[term] = max(wanted, lowest[term])
+    return step
+
+
 def fit_logistic(
-    examples: DataFrame, features: Sequence[str], positives: Column, trials: Column, tolerance: float = 1e-14
+    examples: DataFrame,
+    features: Sequence[str],
+    positives: Column,
+    trials: Column,
+    tolerance: float = 1e-14,
+    rising: bool = False,
 ) -> LogisticModel:
     """Maximise the log-likelihood minus half the sum of all squared coefficients.
 
     ``examples`` is scanned once per step, so it should be stored. Fitting ends after the first step that
-    promises to raise the log-likelihood by no more than ``tolerance`` per trial.
+    promises to raise the log-likelihood by no more than ``tolerance`` per trial. A ``rising`` model's
+    probability never falls when a feature grows.
     """
     examples = examples.select(*features, positives.alias("_positives"), trials.alias("_trials"))
     rows, n, k = examples.agg(F.count("*"), F.sum("_trials"), F.sum("_positives")).first()
@@ -80,7 +97,8 @@ def fit_logistic(
         hessian[upper] = hessian.T[upper] = curvature
         best, best_objective = tried, objective
         slope = np.array(gradient) - best
-        step = np.linalg.solve(hessian + np.eye(len(terms)), slope)
+        hessian += np.eye(len(terms))
+        step = _step_above_zero(hessian, slope, best) if rising else np.linalg.solve(hessian, slope)
         if slope @ step / 2 <= tolerance * n:
             return LogisticModel(tuple(features), tuple(map(float, best + step)), rows, n)
         step = step / max(1.0, np.abs(step[1:]).sum() / _MAX_STRIDE)

@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 from taktline.functions.numeric import real
 from taktline.operators.oee import daily_figures
 from taktline.plans.lookup import Lookup
+from taktline.rules import BROKEN_PROBE
 from taktline.schema import READINGS, READING_FIELDS, SENSORS, STATUSES
 
-# What a sensor sends in place of a value when its probe is broken.
-BROKEN_PROBE = -999.0
-
 
 def _spelling(machine_id: str) -> Column:
     """An id without the differences of case, surrounding spaces and kinds of dash."""
