@@ -3,17 +3,20 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from taktline import folders
-from taktline.jobs import analysis, append, corrections, incremental, load, refresh, reporting
+from taktline.jobs import analysis, append, corrections, incremental, load, refresh, reporting, retention
 from taktline.jobs.warehouse import Warehouse
+from taktline.operators import report
 from taktline.queries.catalog import QUERIES
 from taktline.rules import SPEC_LIMITS, SpecLimits
 from taktline.session import build_session
 from taktline.sources import raw_csv
-from taktline.sources.tables import FILES_PER_BATCH, read_spec_limits, read_table, stream_table
+from taktline.sources.tables import FILES_PER_BATCH, read_spec_limits, read_table, selection, stream_table
 from taktline.streaming import ingest, machines, metrics
 from taktline.streaming.live import LiveTable
 
@@ -42,6 +45,9 @@ class Command:
             return read_spec_limits(self.spark, data)
         return SPEC_LIMITS
 
+    def _analysis(self) -> analysis.Analysis:
+        return analysis.Analysis.of(self._warehouse, self._limits())
+
     def _show(self, *results: DataFrame) -> None:
         for result in results:
             result.show(self.args.rows, truncate=False)
@@ -68,7 +74,7 @@ class Command:
 
     def analyse(self) -> None:
         """Export the seven CSV feeds and store the plant summary."""
-        feeds, summary = analysis.run_analysis(self._warehouse, self._limits())
+        feeds, summary = analysis.run_analysis(self._warehouse, self._analysis())
         self._show(feeds.drop("header"), summary.orderBy("machine_id"))
 
     def dashboard(self) -> None:
@@ -87,14 +93,16 @@ class Command:
 
     def update(self) -> None:
         """Bring the stored OEE, stoppages and alerts up to date, recomputing only what has changed."""
-        incremental.update_oee(self._warehouse)
-        incremental.update_downtime(self._warehouse)
-        incremental.update_alerts(self._warehouse, self._limits())
+        incremental.update_all(self._warehouse, self._limits())
 
     def sql(self) -> None:
         """Answer a SQL query over the readings, the five views and the alert log."""
-        analysis.register_views(analysis.analyse(self._warehouse.current_readings(), self._limits()))
-        self._deliver(self.spark.sql(self.args.text))
+        self._deliver(self._analysis().answer(self.args.text))
+
+    def panels(self) -> None:
+        """Give the OEE trend, OEE components and downtime Pareto of chosen machines and days."""
+        chosen = selection(self.spark, self.args.machine, self.args.from_day, self.args.to_day)
+        self._deliver(report.sliced_panels(chosen, self._analysis().daily_figures()).drop("slice_id"))
 
     def query(self) -> None:
         """Run a ready-made query over the input tables."""
@@ -104,6 +112,8 @@ class Command:
         """Keep a live table up to date as files are added to the input tables."""
         source = "sensor_files" if self.args.name == "readings" else "sensor_data"
         needs = {"spec_alerts": self._limits, "drift_warnings": lambda: self._input("sensor_profiles")}
+        if self.args.update:
+            needs["readings"] = lambda: partial(incremental.update_all, limits=self._limits())
         extra = [needs[self.args.name]()] if self.args.name in needs else []
         stream = stream_table(self.spark, self.args.data, source, self.args.files_per_batch)
         live = _LIVE_TABLES[self.args.name](self._warehouse, stream, *extra)
@@ -112,6 +122,14 @@ class Command:
         else:
             self._show(live.catch_up())
 
+    def archive(self) -> None:
+        """Move the readings of old days to the archive, leaving summaries of them."""
+        retention.archive_old_days(self._warehouse, self.args.keep_days)
+
+    def history(self) -> None:
+        """Report every machine-day, archived or kept, without reading the archive."""
+        self._deliver(retention.whole_history(self._warehouse))
+
     def compact(self) -> None:
         """Fold appended files and corrections into one full version of the readings."""
         self._warehouse.readings.compact()
@@ -161,12 +179,18 @@ def _parser() -> argparse.ArgumentParser:
     sql, query = add("sql"), add("query", warehouse=False, data=True)
     sql.add_argument("text", help="the SQL query")
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
-    for command in (sql, query):
+    panels = add("panels")
+    panels.add_argument("--machine", action="append", default=[], help="a machine to include; by default all")
+    for bound in ("--from-day", "--to-day"):
+        panels.add_argument(bound, type=date.fromisoformat, help="inclusive, as YYYY-MM-DD")
+    add("archive").add_argument("--keep-days", type=int, default=retention.KEEP_DAYS, help="calendar days to keep")
+    for command in (sql, query, panels, add("history")):
         command.add_argument("--out", help="new folder for the result as Parquet, instead of printing it")
 
     live = add("live", data=True)
     live.add_argument("name", choices=_LIVE_TABLES)
     live.add_argument("--every", help='keep running with a batch this often, such as "1 minute"')
+    live.add_argument("--update", action="store_true", help="with readings: update stored results after each batch")
     live.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="most files to take at once")
     return parser
 

@@ -5,28 +5,52 @@ from that version to the newest, so it doesn't matter when a job stopped or how
 """
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from taktline.functions.numeric import or_zero
 from taktline.jobs.warehouse import Warehouse
 from taktline.operators import alerts, downtime, oee
 from taktline.plans.lookup import Lookup
-from taktline.plans.scratch import staged
+from taktline.plans.scratch import Scratch, side_by_side
 from taktline.rules import SPEC_LIMITS, SpecLimits
-from taktline.schema import ALERTS, DOWNTIME_EVENTS, DOWNTIME_SUMMARY, OEE_DAILY
+from taktline.schema import ALERTS, DOWNTIME_EVENTS, DOWNTIME_SUMMARY, INPUT_TABLES, OEE_DAILY, Schema
 from taktline.sources.stored import Scope, StoredTable
+from taktline.sources.tables import small_table
+
+MACHINE_DAY = ("machine_id", "day")
+STOPPAGE_KEYS = (*MACHINE_DAY, "at_edge")
+
+# What orders stored readings of one instant: their id, except that streamed lines come last, by file and line.
+_PLACE = "struct<file_id: bigint, position: bigint>"
+
+# A machine's stoppages at the edges of its days may span several, and are filed together under this day.
+_EDGES = date(1970, 1, 1)
+
+Outdated = Callable[[StoredTable, int, Sequence[str]], DataFrame]
+
+
+def stretch_columns(id_type: str = _PLACE) -> Schema:
+    """The columns of a table of :func:`stretches_of`."""
+    flags = dict.fromkeys(("down", "is_first", "at_edge"), "boolean")
+    return {"day": "date", "first_id": id_type, **DOWNTIME_EVENTS, **flags}
+
+
+def stoppage_columns(id_type: str = _PLACE) -> Schema:
+    """The columns of a table that :func:`keep_stoppages` maintains, with ``STOPPAGE_KEYS`` as its keys."""
+    return {"stop_id": id_type, **DOWNTIME_EVENTS, "is_open": "int", "day": "date", "at_edge": "boolean"}
 
 
 def oee_table(warehouse: Warehouse) -> StoredTable:
     """The stored daily OEE."""
-    return warehouse.table("oee_daily", OEE_DAILY, ["machine_id", "day"])
+    return warehouse.table("oee_daily", OEE_DAILY, MACHINE_DAY)
 
 
 def stoppages_table(warehouse: Warehouse) -> StoredTable:
     """The stored stoppages."""
-    return warehouse.table("downtime_events", DOWNTIME_EVENTS, ["machine_id"], grouped=True)
+    return warehouse.table("downtime_events", stoppage_columns(), STOPPAGE_KEYS, grouped=True)
 
 
 def downtime_summary_table(warehouse: Warehouse) -> StoredTable:
@@ -35,16 +59,41 @@ def downtime_summary_table(warehouse: Warehouse) -> StoredTable:
 
 
 def alerts_table(warehouse: Warehouse) -> StoredTable:
-    """The stored alert log, with the ``id`` of each alert's reading."""
-    return warehouse.table("alerts", {"id": "bigint", **ALERTS}, ["machine_id"], grouped=True)
+    """The stored alert log, with the ``id`` of each alert's reading. Each set of spec limits starts a new one."""
+    edition = _alert_limits(warehouse).version()
+    name = f"alerts_{edition}" if edition else "alerts"
+    return warehouse.table(name, {"id": "bigint", **ALERTS}, ["machine_id"], grouped=True)
+
+
+def _alert_limits(warehouse: Warehouse) -> StoredTable:
+    return warehouse.table("alert_limits", INPUT_TABLES["spec_limits"])
+
+
+def _limit_rows(limits: SpecLimits) -> list[tuple]:
+    return sorted((sensor, float(low), float(high)) for sensor, (low, high) in limits.items())
+
+
+def alerts_follow(warehouse: Warehouse, limits: SpecLimits) -> bool:
+    """Whether the stored alert log is the one of these spec limits."""
+    table = _alert_limits(warehouse)
+    # Compared as text, so that a limit of NaN equals itself.
+    return table.version() is not None and repr(sorted(map(tuple, table.read().collect()))) == repr(_limit_rows(limits))
+
+
+def in_reading_order(stored: DataFrame) -> DataFrame:
+    """Stored readings with an ``id`` that orders those of one instant, however the stream's files arrived."""
+    streamed = F.col("streamed")
+    place = F.struct(F.when(streamed, F.col("file_id")), F.when(streamed, F.col("line_no")).otherwise(F.col("id")))
+    return stored.select("machine_id", "ts", place.cast(_PLACE).alias("id"), "status", "planned")
 
 
 def touched_groups(source: StoredTable, since: int, group: Sequence[str]) -> DataFrame:
-    """The groups that rows written after a version have left or entered."""
-    if set(group) <= set(source.keys) and not source.replaced_since(since):
-        return source.keys_changed_since(since).select(*group).distinct()
-    left, entered = source.gone_since(since), source.written_since(since)
-    return left.select(*group).unionByName(entered.select(*group)).distinct()
+    """The groups that the writes after a version have left or entered, from those writes alone."""
+    changes = source.changes_since(since)
+    touched = changes.select(*group)
+    if "former" in changes.columns:
+        touched = touched.unionByName(changes.select("former.*").select(*group).dropna())
+    return touched.distinct()
 
 
 def altered_groups(source: StoredTable, since: int, group: Sequence[str]) -> DataFrame:
@@ -55,32 +104,75 @@ def altered_groups(source: StoredTable, since: int, group: Sequence[str]) -> Dat
     return net.where(F.col("_move") != 0).select(*group).distinct()
 
 
-def _within(groups: Lookup) -> Scope:
-    if "day" not in groups.keys:
-        return lambda rows: groups.join(rows, "semi")
+def _within(groups: DataFrame) -> tuple[DataFrame, Scope]:
+    """The groups, computed once, and a scope that keeps their rows."""
+    if "day" not in groups.columns:
+        lookup = Lookup(groups, *groups.columns)
+        return lookup.rows, lambda rows: lookup.join(rows, "semi")
     # Naming the days lets the scan skip the partitions of all others.
-    days = [row.day for row in groups.rows.select("day").distinct().collect()]
-    return lambda rows: groups.join(rows.where(F.col("day").isin(days)), "semi")
+    seen = Observation()
+    lookup = Lookup(groups.observe(seen, F.collect_set("day").alias("days")), *groups.columns)
+    return lookup.rows, lambda rows: lookup.join(rows.where(F.col("day").isin(list(seen.get["days"]))), "semi")
+
+
+def _needs_rebuild(result: StoredTable, source: StoredTable) -> bool:
+    return result.version() is None or source.replaced_since(result.version())
 
 
-def catch_up(
-    result: StoredTable,
-    source: StoredTable,
-    compute: Callable[[DataFrame], DataFrame],
-    outdated: Callable[[StoredTable, int, Sequence[str]], DataFrame] = touched_groups,
-) -> None:
+def catch_up(result: StoredTable, source: StoredTable, compute: Callable[[DataFrame], DataFrame]) -> None:
     """Bring ``result`` up to ``compute(source)``, which must treat each of the result's keys separately."""
     done, newest = result.version(), source.version()
     if done == newest:
         return
-    if done is None or source.replaced_since(done):
+    if _needs_rebuild(result, source):
         result.replace(compute(source.read(newest)), newest)
         return
-    touched = Lookup(outdated(source, done, result.keys), *result.keys)
-    # A source with the same keys has just written the touched groups whole.
-    same_keys = set(source.keys) == set(result.keys)
-    rows = source.written_since(done) if same_keys else source.read(newest, _within(touched))
-    result.replace_groups(touched, compute(rows), newest)
+    touched, scope = _within(touched_groups(source, done, result.keys))
+    result.replace_groups(touched, compute(source.read(newest, scope)), newest)
+
+
+def stretches_of(timeline: DataFrame) -> DataFrame:
+    """What a machine-day contributes to stoppages: its stretches that are down, or ``at_edge`` of the day.
+
+    One that isn't down keeps only its start, so that running on changes nothing.
+    """
+    while_down = {name: F.when(F.col("down"), F.col(name)) for name in ("end_time", "duration_min")}
+    stretches = downtime.daily_stretches(timeline).withColumn("at_edge", F.col("is_first") | F.col("is_last"))
+    return stretches.where("down OR at_edge").withColumns(while_down).select(*stretch_columns())
+
+
+def stoppages_of(stretches: DataFrame, edges: DataFrame | None = None) -> DataFrame:
+    """The stoppages inside the days of ``stretches``, and those at the edges of days, joined across midnight.
+
+    The latter come from ``edges`` if that is given.
+    """
+    inside = stretches.where("NOT at_edge").withColumns({"stop_id": F.col("first_id"), "is_open": F.lit(0)})
+    joined = downtime.stoppages_from_edges((stretches if edges is None else edges).where("at_edge"))
+    joined = joined.withColumns({"day": F.lit(_EDGES), "at_edge": F.lit(True)})
+    return inside.select(*stoppage_columns()).unionByName(joined)
+
+
+def keep_stretches(stretches: StoredTable, source: StoredTable, timeline_of: Scope = in_reading_order) -> None:
+    """Sort the readings of the machine-days that changed, and only those, into :func:`stretches_of`."""
+    with Scratch(source.spark) as scratch:
+        catch_up(stretches, source, lambda rows: stretches_of(scratch.stage(timeline_of(rows))))
+
+
+def keep_stoppages(stoppages: StoredTable, stretches: StoredTable, outdated: Outdated = touched_groups) -> None:
+    """Replace the stoppages of changed machine-days. A machine's other days take part by two rows each."""
+    done, newest = stoppages.version(), stretches.version()
+    if done == newest:
+        return
+    if _needs_rebuild(stoppages, stretches):
+        stoppages.replace(stoppages_of(stretches.read(newest)), newest)
+        return
+    days, on_days = _within(outdated(stretches, done, MACHINE_DAY))
+    machines, of_machines = _within(days.select("machine_id").distinct())
+    groups = days.withColumn("at_edge", F.lit(False)).unionByName(
+        machines.withColumns({"day": F.lit(_EDGES), "at_edge": F.lit(True)})
+    )
+    edges = stretches.read(newest, lambda rows: of_machines(rows.where("at_edge")))
+    stoppages.replace_groups(groups, stoppages_of(on_days(stretches.written_since(done)), edges), newest)
 
 
 def update_oee(warehouse: Warehouse) -> None:
@@ -89,33 +181,45 @@ def update_oee(warehouse: Warehouse) -> None:
 
 
 def update_downtime(warehouse: Warehouse) -> None:
-    """Recompute the stoppages of the machines that changed, and then their summary."""
-
-    def events(readings: DataFrame) -> DataFrame:
-        return downtime.downtime_events(staged(readings.select("machine_id", "ts", "id", "status")))
-
-    catch_up(stoppages_table(warehouse), warehouse.readings, events)
+    """Repair the stoppages of the machine-days that changed, and then the summary of their machines."""
+    stretches = warehouse.table("downtime_stretches", stretch_columns(), MACHINE_DAY, grouped=True)
+    keep_stretches(stretches, warehouse.readings)
+    keep_stoppages(stoppages_table(warehouse), stretches)
     catch_up(downtime_summary_table(warehouse), stoppages_table(warehouse), downtime.downtime_summary)
 
 
 def update_alerts(warehouse: Warehouse, limits: SpecLimits = SPEC_LIMITS) -> None:
-    """Recompute the control limits and all alerts of the machines that changed.
+    """Recompute the control limits and all alerts of the machines that changed; of all, if the spec limits did.
 
-    Limits that move can raise or withdraw alerts on readings that nobody touched. New spec ``limits`` reach
-    the other machines with the next load.
+    Limits that move can raise or withdraw alerts on readings that nobody touched.
     """
+    if not alerts_follow(warehouse, limits):
+        table = _alert_limits(warehouse)
+        table.replace(small_table(warehouse.spark, table.schema, _limit_rows(limits)))
     catch_up(alerts_table(warehouse), warehouse.readings, lambda rows: alerts.alert_log(rows, limits))
 
 
+def update_all(warehouse: Warehouse, limits: SpecLimits = SPEC_LIMITS) -> None:
+    """Bring the stored OEE, stoppages and alerts up to date."""
+    side_by_side(
+        warehouse.spark,
+        lambda: update_oee(warehouse),
+        lambda: update_downtime(warehouse),
+        lambda: update_alerts(warehouse, limits),
+    )
+
+
 def revised_oee(warehouse: Warehouse, since: int) -> DataFrame:
-    """The stored daily OEE, with ``revised`` 1 where readings have changed since that version of them."""
-    table = oee_table(warehouse)
-    revised = touched_groups(warehouse.readings, since, table.keys).withColumn("revised", F.lit(1))
-    return table.read().join(revised, list(table.keys), "left").withColumn("revised", or_zero("revised"))
+    """The stored daily OEE, with ``revised`` 1 where a reading written after that version is now, or was then."""
+    changes = warehouse.readings.changes_since(since).fillna({"_made_in": since})
+    ends = F.array(F.min_by("former", "_made_in"), F.max_by(F.struct(*MACHINE_DAY), "_made_in"))
+    revised = changes.groupBy("id").agg(ends.alias("ends")).select(F.inline("ends"), F.lit(1).alias("revised"))
+    marked = oee_table(warehouse).read().join(revised.distinct(), list(MACHINE_DAY), "left")
+    return marked.withColumn("revised", or_zero("revised"))
 
 
 def alert_changes(warehouse: Warehouse, since: int) -> DataFrame:
-    """The alerts ``RAISED`` or ``WITHDRAWN`` since that version.
+    """The alerts ``RAISED`` or ``WITHDRAWN`` since that version of the log of the current spec limits.
 
     An alert is identified by its reading, type and sensor; one whose value or limits moved isn't listed.
     """

@@ -25,7 +25,7 @@ def full_refresh(warehouse: Warehouse, lines: DataFrame, limits: SpecLimits = SP
     Every stage replaces its whole output, so running again after a stop leaves nothing partial or doubled.
     """
     loaded = load.load(warehouse, lines)
-    _, plant_summary = analysis.run_analysis(warehouse, limits)
-    dashboard = reporting.run_dashboard(warehouse)
-    feeds = reporting.control_totals(warehouse.spark, warehouse.feeds_dir)
-    return Refresh(loaded, feeds, plant_summary, dashboard)
+    results = analysis.Analysis.of(warehouse, limits)
+    feeds, plant_summary = analysis.run_analysis(warehouse, results)
+    dashboard = reporting.run_dashboard(warehouse, results.daily_figures())
+    return Refresh(loaded, feeds.drop("header"), plant_summary, dashboard)

@@ -10,8 +10,9 @@ from taktline.plans.scratch import new_folder
 from taktline.schema import FILE_LEDGER, READINGS, REJECTED_LINES, Schema
 from taktline.sources.stored import StoredTable
 
-# A stored reading also says which CSV line it came from, or which correction last replaced it.
-STORED_READINGS: Schema = {**READINGS, "file_id": "bigint", "line_no": "bigint", "change_id": "bigint"}
+# A stored reading also says which CSV line it came from and whether by a stream, and which correction last replaced it.
+ORIGIN: Schema = {"file_id": "bigint", "line_no": "bigint", "streamed": "boolean"}
+STORED_READINGS: Schema = {**READINGS, **ORIGIN, "change_id": "bigint"}
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ class Warehouse:
 
     @property
     def file_ledger(self) -> StoredTable:
-        """One row for each file that has been appended, or passed over as a repeat, since the last load."""
+        """One row for each file of the last load, and for each appended or passed over as a repeat since."""
         return self.table("file_ledger", FILE_LEDGER, ["file_id"])
 
     def current_readings(self) -> DataFrame:

@@ -4,6 +4,8 @@ Runs follow the order of a machine's rows by time, then id. Missing minutes, mid
 don't split a run; a row with another status does. Durations are numbers of rows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,14 +15,14 @@ from taktline.functions.readings import is_down, is_planned, is_running
 from taktline.plans.running import running_count, running_sum, with_running
 from taktline.plans.runs import collapse_runs
 from taktline.plans.scratch import checkpointed
-from taktline.plans.slices import Slices
+from taktline.plans.slices import DeferredSlices, Slices
 from taktline.schema import DOWNTIME_EVENTS
 
 
-def stoppages(readings: DataFrame) -> DataFrame:
+def stoppages(readings: DataFrame, slices: Slices | DeferredSlices | None = None) -> DataFrame:
     """One row per stoppage, named by its first reading's id. It ``is_open`` if no reading follows it."""
     timeline = readings.select("machine_id", "ts", "id", is_down().alias("down"))
-    runs = collapse_runs(timeline, ["machine_id"], "down", {"duration_min": F.lit(1)}, states=F.col("down"))
+    runs = collapse_runs(timeline, ["machine_id"], "down", {"duration_min": F.lit(1)}, F.col("down"), slices=slices)
     return _as_stoppages(runs)
 
 
@@ -44,11 +46,24 @@ def daily_stretches(readings: DataFrame) -> DataFrame:
     return collapse_runs(timeline, ["machine_id", "day"], "down", sums)
 
 
-def stoppages_from_stretches(stretches: DataFrame) -> DataFrame:
-    """:func:`stoppages` from :func:`daily_stretches`, without going back to the readings."""
-    timeline = stretches.withColumnsRenamed({"start_time": "ts", "first_id": "id", "end_time": "until"})
-    sums = {"duration_min": F.col("duration_min")}
-    return _as_stoppages(collapse_runs(timeline, ["machine_id"], "down", sums, states=F.col("down"), end="until"))
+def stoppages_from_edges(edges: DataFrame) -> DataFrame:
+    """The :func:`stoppages` that hold a day's first or last reading, from each day's first and last stretch."""
+    along = Window.partitionBy("machine_id").orderBy("day", F.desc("is_first"))
+    goes_on = F.col("is_first") & F.lag("down", default=False).over(along)
+    runs = (
+        edges.withColumns({"_starts": ~goes_on, "is_last": F.lead("down").over(along).isNull()})
+        .where("down")
+        .withColumn("_run", F.count_if("_starts").over(along))
+        .groupBy("machine_id", "_run")
+        .agg(
+            F.min(F.when(F.col("_starts"), F.col("first_id"))).alias("first_id"),
+            F.min("start_time").alias("start_time"),
+            F.max("end_time").alias("end_time"),
+            F.sum("duration_min").alias("duration_min"),
+            F.max("is_last").alias("is_last"),
+        )
+    )
+    return _as_stoppages(runs)
 
 
 def downtime_summary(events: DataFrame) -> DataFrame:
@@ -62,20 +77,25 @@ def downtime_summary(events: DataFrame) -> DataFrame:
     )
 
 
+def stoppages_by_start_day(events: DataFrame) -> DataFrame:
+    """The number and the minutes of the stoppages that start on each machine-day."""
+    days = events.groupBy("machine_id", day_of("start_time").alias("day"))
+    return days.agg(F.count("*").alias("stoppages"), F.sum("duration_min").alias("downtime_min"))
+
+
 def downtime_totals(readings: DataFrame) -> DataFrame:
     """``total_downtime_min`` of each machine that stopped. Unlike the full summary, it needs no sort."""
     return readings.where(is_down()).groupBy("machine_id").agg(F.count("*").alias("total_downtime_min"))
 
 
-def downtime_pareto(totals: DataFrame) -> DataFrame:
-    """Machines by falling ``total_downtime_min``, with the cumulative share of all downtime."""
+def downtime_pareto(totals: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Machines by falling ``total_downtime_min``, with the cumulative share of all downtime ``within`` some columns."""
     minutes = F.col("total_downtime_min")
-    machines = checkpointed(totals.select("machine_id", minutes, (-minutes).alias("_falling")))
-    ranked = with_running(
-        machines, [], ["_falling", "machine_id"], {"position": running_count(), "_sum": running_sum(minutes)}
-    )
-    share = F.col("_sum") * 100 / machines.agg(F.sum(minutes)).scalar()
-    return ranked.select("machine_id", "position", minutes, share.alias("cumulative_pct"))
+    machines = checkpointed(totals.select(*within, "machine_id", minutes, (-minutes).alias("_falling")))
+    sums = {"position": running_count(), "_so_far": running_sum(minutes), "_from_here": running_sum(minutes).backward()}
+    ranked = with_running(machines, within, ["_falling", "machine_id"], sums)
+    share = F.col("_so_far") * 100 / (F.col("_so_far") + F.col("_from_here") - minutes)
+    return ranked.select(*within, "machine_id", "position", minutes, share.alias("cumulative_pct"))
 
 
 def downtime_by_day(readings: DataFrame) -> DataFrame:

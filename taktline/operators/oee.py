@@ -1,9 +1,11 @@
 """Overall equipment effectiveness (OEE): availability times performance times quality."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taktline.functions.clock import day_of
+from taktline.functions.clock import HOUR, day_of, period_no, period_start
 from taktline.functions.columns import named
 from taktline.functions.numeric import (
     BASIS_POINTS,
@@ -21,11 +23,11 @@ from taktline.schema import OEE_FACTORS, OEE_RATIOS
 _TOTALS = ("running_min", "planned_min", "total_units", "good_units")
 
 
-def production(readings: DataFrame, *periods: Column) -> DataFrame:
+def production(readings: DataFrame, *periods: Column, also: Sequence[Column] = ()) -> DataFrame:
     """Minutes, units and the largest ideal cycle per machine and period. Also works on a stream.
 
     ``running_min`` is null rather than 0 when the machine never ran. The period's ratios are then null too
-    and stay out of the averages.
+    and stay out of the averages. ``also`` are further aggregates to take in the same pass.
     """
     return readings.groupBy("machine_id", *periods).agg(
         F.sum(F.when(is_running(), 1)).alias("running_min"),
@@ -36,6 +38,7 @@ def production(readings: DataFrame, *periods: Column) -> DataFrame:
         F.count_if(is_down()).alias("down_min"),
         F.count_if(is_down() & is_planned()).alias("breakdown_min"),
         F.count("*").alias("readings"),
+        *also,
     )
 
 
@@ -44,6 +47,11 @@ def production_daily(readings: DataFrame) -> DataFrame:
     return production(readings, day_of().alias("day"))
 
 
+def production_hourly(readings: DataFrame) -> DataFrame:
+    """:func:`production` per clock hour, numbered as ``hour_no``."""
+    return production(readings, period_no("ts", HOUR).alias("hour_no"))
+
+
 def _ratios() -> dict[str, Column]:
     availability = F.try_divide("running_min", "planned_min")
     performance = F.try_divide(F.col("ideal_cycle_sec") * F.col("total_units"), F.col("running_min") * 60)
@@ -51,10 +59,21 @@ def _ratios() -> dict[str, Column]:
     return dict(zip(OEE_RATIOS, (availability, performance, quality, availability * performance * quality)))
 
 
-def daily_figures(readings: DataFrame) -> DataFrame:
+def daily_figures(readings: DataFrame, *also: Column) -> DataFrame:
     """:func:`production_daily` with the four ratios to four decimals: all that the reports need of a day."""
-    ratios = {name: rounded(ratio, 4) for name, ratio in _ratios().items()}
-    return production_daily(readings).withColumns(ratios)
+    return _with_ratios(production(readings, day_of().alias("day"), also=also))
+
+
+def daily_figures_of_hours(hours: DataFrame) -> DataFrame:
+    """:func:`daily_figures` from :func:`production_hourly`, without going back to the readings."""
+    figures = [name for name in hours.columns if name not in ("machine_id", "hour_no")]
+    merged = {name: F.max(name) if name == "ideal_cycle_sec" else F.sum(name) for name in figures}
+    day = day_of(period_start("hour_no", HOUR)).alias("day")
+    return _with_ratios(hours.groupBy("machine_id", day).agg(*named(merged)))
+
+
+def _with_ratios(days: DataFrame) -> DataFrame:
+    return days.withColumns({name: rounded(ratio, 4) for name, ratio in _ratios().items()})
 
 
 def oee_daily(readings: DataFrame) -> DataFrame:
@@ -125,14 +144,15 @@ def oee_by_machine(daily: DataFrame) -> DataFrame:
     return daily.groupBy("machine_id").agg(*((mean_per_mille(r) / 1000).alias(r) for r in OEE_RATIOS))
 
 
-def oee_components(daily: DataFrame) -> DataFrame:
-    """Each machine's mean daily availability, performance and quality in percent."""
-    return daily.groupBy("machine_id").agg(*((mean_ratio(r) * 100).alias(f"{r}_pct") for r in OEE_FACTORS))
+def oee_components(daily: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Each machine's mean daily availability, performance and quality in percent, ``within`` any further columns."""
+    return daily.groupBy(*within, "machine_id").agg(*((mean_ratio(r) * 100).alias(f"{r}_pct") for r in OEE_FACTORS))
 
 
-def oee_trend(daily: DataFrame, target_pct: float = OEE_TARGET_PCT) -> DataFrame:
-    """Daily OEE in percent beside the target."""
+def oee_trend(daily: DataFrame, target_pct: float = OEE_TARGET_PCT, within: Sequence[str] = ()) -> DataFrame:
+    """Daily OEE in percent beside the target, ``within`` any further columns."""
     return daily.select(
+        *within,
         "machine_id",
         "day",
         (F.col("oee") * 100).alias("oee_pct"),

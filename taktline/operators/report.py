@@ -7,7 +7,7 @@ means of its rounded ratios and skip nulls, so a day spent fully down doesn't lo
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taktline.functions.columns import named
@@ -23,6 +23,7 @@ from taktline.operators import downtime, oee, spc
 from taktline.operators.dimensions import first_machine
 from taktline.plans.lookup import Lookup
 from taktline.plans.scratch import checkpointed, side_by_side
+from taktline.plans.slices import useful_pieces
 from taktline.schema import OEE_FACTORS, OEE_RATIOS
 
 
@@ -79,37 +80,59 @@ def _scope(machine: Column) -> Column:
     return F.struct(machine.cast("string").alias("machine_id"))
 
 
+def _selects_all() -> Column:
+    return or_zero(F.array_size("machine_ids")) == 0
+
+
+def _listed_machines() -> Column:
+    return F.array_distinct(F.array_compact("machine_ids"))
+
+
+def _chosen_days() -> tuple[Column, Column]:
+    """A selection's first and last day, held within the ``first_day`` and ``last_day`` that have readings."""
+    return F.greatest("from_day", "first_day"), F.least("to_day", "last_day")
+
+
 def sliced_measures(selections: DataFrame, daily: DataFrame, alerts: DataFrame) -> DataFrame:
     """:func:`report_measures` and the number of readings for each selection of machines and days.
 
-    Filters follow the links of the report's model: days don't narrow downtime, and nothing narrows alerts.
-    A selection of all machines reads the plant's daily totals rather than every machine's.
+    Filters follow the links of the report's model: days don't narrow downtime, and nothing narrows alerts. Each
+    machine, and the plant, has running totals by day. A selection reads them at the two ends of its range, so its
+    cost doesn't depend on the length of the history.
     """
     parts = {
-        "total_units": F.sum("total_units"),
+        "total_units": or_zero(F.sum("total_units")),
         "readings": F.sum("readings"),
-        **{f"{ratio}_sum": F.sum(basis_points(ratio)) for ratio in OEE_RATIOS},
+        **{f"{ratio}_sum": or_zero(F.sum(basis_points(ratio))) for ratio in OEE_RATIOS},
         **{f"{ratio}_days": F.count(ratio) for ratio in OEE_RATIOS},
     }
-    histories = (
+    along = Window.partitionBy("scope").orderBy("day")
+    totals = Lookup(
         daily.withColumn("scope", F.explode(F.array(_scope(F.col("machine_id")), _scope(F.lit(None)))))
         .groupBy("scope", "day")
         .agg(F.sum("down_min").alias("down_min"), *named(parts))
-        .groupBy("scope")
-        .agg(F.collect_list(F.struct("day", "down_min", *parts)).alias("days"))
+        .withColumns({name: F.sum(name).over(along) for name in ("down_min", *parts)})
+        # A day without readings has the totals of the day before.
+        .withColumn("until", F.coalesce(F.lead("day").over(along) - 1, "day"))
+        .select("scope", F.explode(F.sequence("day", "until")).alias("day"), "down_min", *parts),
+        "scope",
+        "day",
+    )
+    extents = totals.rows.groupBy("scope").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.max("down_min").alias("all_down_min")
     )
-    listed = F.transform(F.array_distinct(F.array_compact("machine_ids")), _scope)
-    scopes = F.when(F.array_size("machine_ids") > 0, listed).otherwise(F.array(_scope(F.lit(None))))
-    wanted = selections.select("slice_id", "from_day", "to_day", F.explode_outer(scopes).alias("scope"))
+    scopes = F.when(_selects_all(), F.array(_scope(F.lit(None)))).otherwise(F.transform(_listed_machines(), _scope))
+    wanted = Lookup(extents, "scope").join(selections.withColumn("scope", F.explode_outer(scopes)), "left")
+
+    first, last = _chosen_days()
+    ends = [(1, last), (-1, first - 1)]
+    signed = (F.struct(F.lit(sign).alias("sign"), F.when(first <= last, day).alias("day")) for sign, day in ends)
 
     def total(part: str) -> Column:
-        chosen = F.col("day").between(F.coalesce("from_day", "day"), F.coalesce("to_day", "day"))
-        return or_zero(F.sum(F.when(chosen, F.col(part))))
+        return or_zero(F.sum(F.col("sign") * F.col(part)))
 
     return (
-        Lookup(histories, "scope")
-        .join(wanted, "left")
-        .select("slice_id", "from_day", "to_day", F.inline_outer("days"))
+        totals.join(wanted.select("slice_id", "scope", "all_down_min", F.inline(F.array(*signed))), "left")
         .groupBy("slice_id")
         .agg(
             *(
@@ -118,12 +141,44 @@ def sliced_measures(selections: DataFrame, daily: DataFrame, alerts: DataFrame)
             ),
             total("total_units").alias("total_units"),
             total("readings").alias("readings"),
-            (or_zero(F.sum("down_min")) / 60).alias("downtime_hours"),
+            (or_zero(F.sum(F.when(F.col("sign") == 1, F.col("all_down_min")))) / 60).alias("downtime_hours"),
         )
         .withColumn("open_alerts", _open_alerts(alerts))
     )
 
 
+def sliced_panels(selections: DataFrame, daily: DataFrame) -> DataFrame:
+    """The OEE ``trend``, OEE ``components`` and downtime ``pareto`` of each selection, as one row per point.
+
+    Days don't narrow the Pareto, because Date has no link to downtime. Selections of all machines over the same days
+    are answered once, under their smallest id.
+    """
+    days = Lookup(daily.select("machine_id", "day", "down_min", *OEE_RATIOS), "machine_id", "day")
+    machines = days.rows.groupBy("machine_id").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.sum("down_min").alias("total_downtime_min")
+    )
+    members = checkpointed(_members(selections, machines))
+    first, last = _chosen_days()
+    chosen = days.join(members.withColumn("day", F.explode(F.when(first <= last, F.sequence(first, last)))))
+    panels = {
+        "trend": oee.oee_trend(chosen, within=["slice_id"]),
+        "components": oee.oee_components(chosen, within=["slice_id"]),
+        "pareto": downtime.downtime_pareto(members.where(F.col("total_downtime_min") > 0), within=["slice_id"]),
+    }
+    labelled = (rows.select("slice_id", F.lit(name).alias("panel"), *rows.columns[1:]) for name, rows in panels.items())
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
+
+
+def _members(selections: DataFrame, machines: DataFrame) -> DataFrame:
+    """Each answered selection beside each of its machines. Those of all machines meet them lane by lane."""
+    listed = selections.select("slice_id", "from_day", "to_day", F.explode(_listed_machines()).alias("machine_id"))
+    whole_plant = selections.where(_selects_all()).groupBy("from_day", "to_day").agg(F.min("slice_id").alias("slice_id"))
+    lanes = useful_pieces(selections.sparkSession)
+    every_lane = whole_plant.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    everyone = every_lane.join(machines.withColumn("lane", F.pmod(F.hash("machine_id"), lanes)), "lane").drop("lane")
+    return Lookup(machines, "machine_id").join(listed).unionByName(everyone)
+
+
 def _panel(name: str, rows: DataFrame, series: Sequence[str]) -> DataFrame:
     places = {"machine_id": "string", "ts": "timestamp_ntz", "position": "bigint"}
     typed = rows.select(
@@ -134,11 +189,14 @@ def _panel(name: str, rows: DataFrame, series: Sequence[str]) -> DataFrame:
     return points.select(F.lit(name).alias("panel"), "series", *places, "value")
 
 
-def dashboard_data(readings: DataFrame) -> DataFrame:
-    """Every number behind the dashboard's five panels, as one row per panel, series and point."""
+def dashboard_data(readings: DataFrame, figures: DataFrame | None = None) -> DataFrame:
+    """Every number behind the dashboard's five panels, as one row per panel, series and point.
+
+    The readings' daily ``figures`` are computed unless they are given.
+    """
 
     def plant_panels() -> list[DataFrame]:
-        daily = checkpointed(oee.daily_figures(readings))
+        daily = checkpointed(oee.daily_figures(readings)) if figures is None else figures
         stopped = daily.where(F.col("down_min") > 0)
         totals = stopped.groupBy("machine_id").agg(F.sum("down_min").alias("total_downtime_min"))
         return [

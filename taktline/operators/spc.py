@@ -14,6 +14,7 @@ from taktline.functions.readings import has_defect_count, is_running, out_of_con
 from taktline.operators.readings import running_slices, running_values
 from taktline.plans.lookup import Lookup
 from taktline.plans.running import merge_moments, running_count, running_moments, with_running, with_trailing
+from taktline.plans.salted import join_salted
 from taktline.plans.slices import Slices
 from taktline.rules import CHART_STEP, CONTROL_SIGMAS
 from taktline.schema import SENSORS
@@ -47,11 +48,12 @@ def control_limits(readings: DataFrame, sensor: str = "temperature", sigmas: flo
 
 
 def with_control_limits(
-    readings: DataFrame, sensor: str = "temperature", sigmas: float = CONTROL_SIGMAS
+    readings: DataFrame, sensor: str = "temperature", sigmas: float = CONTROL_SIGMAS, deferred: bool = False
 ) -> DataFrame:
     """The RUNNING readings with their machine's limits, to three decimals, and ``out_of_control``.
 
-    The flag is judged against the unrounded limits.
+    The flag is judged against the unrounded limits. The limits are computed at once so that they can be broadcast,
+    unless they are ``deferred`` until the result is used, as a view needs; the readings are then shuffled.
     """
     limits = control_limits(readings, sensor, sigmas).select(
         "machine_id",
@@ -59,7 +61,11 @@ def with_control_limits(
         F.col("ucl").alias("_high"),
         *(rounded(F.col(line), 3).alias(line) for line in _LINES),
     )
-    points = Lookup(limits, "machine_id").join(readings.where(is_running()), "left")
+    running = readings.where(is_running())
+    if deferred:
+        points = join_salted(running, limits, "machine_id", "left", counted=running.select("machine_id", "id"))
+    else:
+        points = Lookup(limits, "machine_id").join(running, "left")
     beyond = out_of_control(real(sensor), F.col("_low"), F.col("_high"))
     return points.withColumns({sensor: real(sensor), "out_of_control": flag(beyond)}).drop("_low", "_high")
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taktline.plans.slices import SLICE, Slices
+from taktline.plans.slices import SLICE, DeferredSlices, Slices
 
 
 def collapse_runs(
@@ -16,7 +16,7 @@ def collapse_runs(
     states: Column | bool = True,
     having: Column | bool = True,
     end: str = "ts",
-    slices: Slices | None = None,
+    slices: Slices | DeferredSlices | None = None,
 ) -> DataFrame:
     """One row per maximal run of equal, non-null ``state`` in each series, ordered by ``ts``, then ``id``.
 
@@ -30,7 +30,7 @@ def collapse_runs(
     slices = slices or Slices.of(df, [*keys, "ts", "id"])
     wanted = F.lit(states) & F.lit(having)
     pieces = _runs_within_slices(slices.label(df), keys, state, F.lit(states), sums, end)
-    if slices.cuts:
+    if slices.divides:
         pieces = _join_up(pieces.where(wanted | F.col("is_first") | F.col("is_last")), keys, state, list(sums))
     return pieces.where(wanted).select(*keys, state, "first_id", "start_time", "end_time", *sums, "is_first", "is_last")
 

@@ -93,6 +93,6 @@ class Scratch:
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that one's last tasks don't leave the cluster idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in started]

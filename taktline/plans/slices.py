@@ -48,11 +48,16 @@ class Slices:
     sort_key: tuple[str, ...]
     cuts: tuple[str, ...]
 
+    @property
+    def divides(self) -> bool:
+        """Whether there is more than one slice."""
+        return bool(self.cuts)
+
     @classmethod
-    def of(cls, df: DataFrame, sort_key: Sequence[str]) -> "Slices":
-        """Choose the cuts from a count and a bounded sample of ``df``, which should be cheap to scan."""
+    def of(cls, df: DataFrame, sort_key: Sequence[str], rows: int | None = None) -> "Slices":
+        """Choose the cuts from a bounded sample of ``df``, which should be cheap to scan, and its number of ``rows``."""
         spark = df.sparkSession
-        rows = df.count()
+        rows = df.count() if rows is None else rows
         wanted = min(useful_pieces(spark), rows // min_slice_rows(spark))
         if wanted < 2:
             return cls(tuple(sort_key), ())
@@ -95,6 +100,18 @@ class Slices:
         return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(key_type), _JSON_OPTIONS)
 
 
+@dataclass(frozen=True)
+class DeferredSlices:
+    """Slices that Spark cuts only when the query runs, as a view needs them. They cost one more shuffle."""
+
+    sort_key: tuple[str, ...]
+    divides = True
+
+    def label(self, df: DataFrame) -> DataFrame:
+        """Add the column ``SLICE``: the number of the row's range partition."""
+        return df.repartitionByRange(*self.sort_key).withColumn(SLICE, F.spark_partition_id())
+
+
 def join_across_cuts(rows: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give sliced rows what their series carries over from other slices; null where it carries nothing.
 

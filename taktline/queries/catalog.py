@@ -18,15 +18,17 @@ from taktline.queries import (
     sensors,
     spc,
     streams,
+    warehouse,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (oee, downtime, spc, alerts, sensors, readings, report, loading, exports, corrections, streams, models)
+_METRICS = (oee, downtime, spc, alerts, sensors, readings, report)
+_JOBS = (loading, exports, corrections, streams, warehouse)
 
 QUERIES: dict[str, Query] = {
     name: function
-    for module in _MODULES
+    for module in (*_METRICS, *_JOBS, models)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from taktline.operators import audit, readings, repair, sketches
+from taktline.operators.resample import resample
 from taktline.queries.alerts import SPEC_BREACHES_SQL
 from taktline.queries.oee import DAILY_FIGURES_SQL
 from taktline.queries.sensors import RUNNING_VALUES_SQL
@@ -202,3 +203,43 @@ WHERE sent_readings <> repaired_readings OR sent_oee IS DISTINCT FROM repaired_o
 def oee_repair_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The machine-days whose minutes or OEE are distorted by faulty reporting, as sent and as repaired."""
     return repair.repair_impact(read_readings(spark, data_dir), readings_repaired(spark, data_dir))
+
+
+READINGS_RESAMPLED_SQL = f"""
+WITH minutes AS (
+    SELECT machine_id, date_trunc('minute', ts) AS measured, count(*) AS n, last(status ORDER BY ts, id) AS status
+    FROM sensor_data GROUP BY ALL
+), means AS (
+    SELECT machine_id, sensor, measured, minutes.status, avg(value) AS value
+    FROM (FROM sensor_data UNPIVOT (value FOR sensor IN ({", ".join(SENSORS)}))) r JOIN minutes USING (machine_id)
+    WHERE measured = date_trunc('minute', ts) AND NOT isnan(value) GROUP BY ALL
+), grid AS (
+    SELECT machine_id, measured + to_minutes(step) AS minute_start, if(step = 0, n, 0) AS readings, status,
+        unnest({list(SENSORS)}) AS sensor
+    FROM (
+        SELECT *, unnest(range(if(gap <= 10, gap, 1))) AS step
+        FROM (
+            SELECT *, date_diff('minute', measured, lead(measured) OVER (PARTITION BY machine_id ORDER BY measured)) AS gap
+            FROM minutes
+        )
+    )
+), filled AS (
+    SELECT g.*, date_diff('minute', a.measured, b.measured) AS gap, CASE
+        WHEN gap = 0 THEN a.value
+        WHEN gap <= 10 AND a.status = g.status AND b.status = g.status
+        THEN a.value + (b.value - a.value) * date_diff('minute', a.measured, minute_start) / gap
+    END AS filled
+    FROM grid g
+    ASOF LEFT JOIN means a ON a.machine_id = g.machine_id AND a.sensor = g.sensor AND a.measured <= minute_start
+    ASOF LEFT JOIN means b ON b.machine_id = g.machine_id AND b.sensor = g.sensor AND b.measured >= minute_start
+)
+SELECT machine_id, minute_start, readings, status,
+    {", ".join(f"max(filled) FILTER (sensor = '{sensor}') AS {sensor}" for sensor in SENSORS)},
+    count(filled) FILTER (gap > 0)::INT AS interpolated
+FROM filled GROUP BY ALL
+"""
+
+
+def readings_resampled(spark: SparkSession, data_dir: str, reach_min: int = 10) -> DataFrame:
+    """The readings as one row per machine and minute, with repeats merged and short gaps bridged."""
+    return resample(read_readings(spark, data_dir), reach_min)

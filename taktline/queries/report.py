@@ -142,6 +142,34 @@ def sliced_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.sliced_measures(selections, _daily_figures(spark, data_dir), alerts(spark, data_dir))
 
 
+SLICED_PANELS_SQL = f"""
+WITH answered AS (
+    SELECT * FROM report_slices QUALIFY len(machine_ids) > 0
+        OR slice_id = min(slice_id) OVER (PARTITION BY coalesce(len(machine_ids), 0) = 0, from_day, to_day)
+), days AS (
+    SELECT *, coalesce(day >= from_day, true) AND coalesce(day <= to_day, true) AS chosen
+    FROM answered JOIN ({DAILY_FIGURES_SQL})
+        ON coalesce(len(machine_ids), 0) = 0 OR list_contains(machine_ids, machine_id)
+)
+SELECT slice_id, 'trend' AS panel, machine_id, day, oee * 100 AS oee_pct, 85e0 AS target_pct FROM days WHERE chosen
+UNION ALL BY NAME
+SELECT slice_id, 'components' AS panel, machine_id, avg(availability) * 100 AS availability_pct,
+    avg(performance) * 100 AS performance_pct, avg(quality) * 100 AS quality_pct
+FROM days WHERE chosen GROUP BY ALL
+UNION ALL BY NAME
+SELECT slice_id, 'pareto' AS panel, machine_id, row_number() OVER ranked AS position, total_downtime_min,
+    1e2 * sum(total_downtime_min) OVER ranked / sum(total_downtime_min) OVER (PARTITION BY slice_id) AS cumulative_pct
+FROM (SELECT slice_id, machine_id, sum(down_min)::BIGINT AS total_downtime_min FROM days GROUP BY ALL)
+WHERE total_downtime_min > 0 WINDOW ranked AS (PARTITION BY slice_id ORDER BY total_downtime_min DESC, machine_id)
+"""
+
+
+def sliced_panels(spark: SparkSession, data_dir: str, selections: DataFrame | None = None) -> DataFrame:
+    """The OEE trend, OEE components and downtime Pareto of each selection made in the report, or of a given one."""
+    selections = read_table(spark, data_dir, "report_slices") if selections is None else selections
+    return report.sliced_panels(selections, _daily_figures(spark, data_dir))
+
+
 DASHBOARD_DATA_SQL = f"""
 SELECT panel, series, machine_id, ts, position, value::DOUBLE AS value FROM (
     SELECT 'cards' AS panel, * FROM ({PLANT_KPIS_SQL})

@@ -60,12 +60,13 @@ REJECTED_LINES: Schema = {
     "line_no": "bigint",
     **dict.fromkeys(("reason", "line", "file_name"), "string"),
 }
-FILE_LEDGER: Schema = {
+FILE_OUTCOMES: Schema = {
     "file_id": "bigint",
     "state": "string",
     **dict.fromkeys(("rows_loaded", "rows_rejected", "first_id", "units"), "bigint"),
-    "digest": "string",
 }
+# An entry also notes the version and the largest id that the readings had reached when it was made.
+FILE_LEDGER: Schema = {**FILE_OUTCOMES, "digest": "string", "readings_version": "bigint", "last_id": "bigint"}
 
 OEE_DAILY: Schema = {
     "machine_id": "string",

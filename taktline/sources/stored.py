@@ -1,8 +1,9 @@
 """Parquet tables that jobs can replace, extend and correct without ever exposing half a write.
 
-Every write goes to a new folder, ``version=<number>-<kind>-<attempt>``, and counts once Spark has marked that folder
-as complete. A correction doesn't rewrite the table: its folder holds the edits made since the last full version, and
-reading lays them over it. No folder is ever overwritten or removed. A table has one writer at a time.
+Every write puts just its own rows into a new folder, which counts once Spark has marked it as complete. Reading lays
+the later folders over the last full one. So that they stay few, every ``merge_after`` folders of one tier are merged
+into one of the next; a row is thus written again once per tier, not once per batch. Merging changes neither rows nor
+version. No folder is ever overwritten or removed. A table has one writer at a time.
 """
 
 import logging
@@ -10,7 +11,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taktline import folders
@@ -22,11 +23,19 @@ from taktline.sources.tables import small_table
 _log = logging.getLogger(__name__)
 
 _FULL, _APPEND, _EDITS = "full", "append", "edits"
-_ATTEMPTED, _COMPLETE = "version=*", "version=*/_SUCCESS"
 
-# An edit hides the older rows of its key, adds a row, or does both. Just one edit per key hides.
+# Folders are filed by version number, so that finding one doesn't list the table's whole history.
+_VERSIONS_PER_SHELF = 256
+
+# An edit hides the rows that its key got in earlier versions, adds a row, or does both.
 _EDIT_MARKS: Schema = {"_hides": "boolean", "_adds": "boolean", "_made_in": "bigint"}
 
+# In a daily table an edit also notes where the row was that it replaces.
+_FORMER: Schema = {"former": "struct<machine_id: string, day: date>"}
+
+# Edits in files of up to this size are broadcast without being measured again.
+_SMALL_EDITS_BYTES = 4 * 2**20
+
 Scope = Callable[[DataFrame], DataFrame]
 
 
@@ -34,24 +43,36 @@ def _everything(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def _added_by(edits: DataFrame) -> DataFrame:
-    return edits.where("_adds").drop(*_EDIT_MARKS)
-
+@dataclass(frozen=True)
+class _Folder:
+    """What happened from version ``first`` to version ``number``. Only tier 0 was written by a job itself."""
 
-@dataclass(frozen=True, order=True)
-class _Version:
     number: int
+    first: int
     kind: str
+    tier: int = 0
     attempt: str = field(default_factory=lambda: uuid.uuid4().hex[:8])
 
+    @classmethod
+    def named(cls, name: str) -> "_Folder":
+        number, first, kind, tier, attempt = name.removeprefix("version=").split("-")
+        return cls(int(number), int(first), kind, int(tier), attempt)
+
+    @property
+    def name(self) -> str:
+        return f"version={self.number:012d}-{self.first}-{self.kind}-{self.tier}-{self.attempt}"
+
+
+def _shelf(number: int) -> str:
+    return f"shelf={number // _VERSIONS_PER_SHELF:010d}"
+
 
 @dataclass(frozen=True)
 class StoredTable:
     """A table at ``path`` whose rows are replaced by their non-null ``keys``: one row each, unless ``grouped``.
 
     ``daily_by`` names a time column. The table then gains a ``day`` column, is partitioned by it and sorted
-    by machine and time. ``initial`` adopts existing data in place as version 0. Edits are folded into a new
-    full version once there have been ``compact_after`` of them and they have cost as much to write as one.
+    by machine and time. ``initial`` adopts existing data in place as version 0.
 
     The writing methods take the number of the ``version`` to write and do nothing if the table has reached
     it. A job that numbers versions by its own steps can therefore repeat a step safely.
@@ -64,181 +85,209 @@ class StoredTable:
     grouped: bool = False
     daily_by: str | None = None
     initial: DataFrame | None = None
-    compact_after: int = 16
+    merge_after: int = 8
 
     def version(self) -> int | None:
         """The number of the newest complete version; ``None`` before the first."""
-        return next((v.number for v in self._listed(_COMPLETE)), None if self.initial is None else 0)
+        return self._newest(None)
 
     def read(self, version: int | None = None, scope: Scope = _everything) -> DataFrame:
         """The rows as of a version, by default the newest. ``scope`` narrows them before edits are applied."""
         live = self._live(version)
-        stored = [v for v in live if v.kind != _EDITS]
-        if self.initial is None or any(v.kind == _FULL for v in live):
-            rows = self._scan(stored)
-        else:
-            rows = self._fit(self.initial)
-            rows = rows.unionByName(self._scan(stored)) if stored else rows
-        edits = self._edits(live)
-        return scope(rows).select(*self._columns()) if edits is None else self._edited(rows, edits, scope)
+        adopted = self.initial is not None and not any(folder.kind == _FULL for folder in live)
+        return self._current(live, scope, self._fit(self.initial) if adopted else None).drop("_made_in")
 
     def replaced_since(self, version: int) -> bool:
-        """Whether the whole table has been written again after a version."""
-        return any(v.kind == _FULL and v.number > version for v in self._live())
+        """Whether the changes after a version are unknown: the table was replaced, or their folders are gone."""
+        return self._batches(version) is None
+
+    def changes_since(self, version: int) -> DataFrame:
+        """Every row or key that the writes after a version gave, even if a later one took it back.
+
+        Each has the version that it was ``_made_in``, and in a daily table its ``former`` place.
+        """
+        batches = self._batches(version)
+        if batches is None:
+            raise LookupError(f"The changes to {self.path} after version {version} are not known")
+        edits = self._scan_edits(batches).drop("_hides", "_adds")
+        return edits.unionByName(self._scan_plain(batches), allowMissingColumns=True)
 
     def keys_changed_since(self, version: int) -> DataFrame:
-        """The keys written or removed after a version that is not older than the last full one."""
-        appends, edits = self._after(version)
-        keys = self._scan(appends).select(*self.keys)
-        return keys if edits is None else keys.unionByName(edits.where("_hides").select(*self.keys))
+        """The keys written or removed after a version."""
+        return self.changes_since(version).select(*self.keys).distinct()
 
     def gone_since(self, version: int) -> DataFrame:
         """The rows of that version which have since been replaced or removed."""
-        if self.replaced_since(version):
+        batches = self._batches(version)
+        if batches is None:
             return self.read(version).exceptAll(self.read())
-        _, edits = self._after(version)
-        if edits is None:
-            return self._scan([])
-        return self.read(version, lambda rows: self._join_edited_keys(rows, edits, "semi"))
+        edited = Lookup(self._scan_edits(batches).select(*self.keys).distinct(), *self.keys)
+        return self.read(version, lambda rows: edited.join(rows, "semi"))
 
     def written_since(self, version: int) -> DataFrame:
         """The current rows which were written after that version."""
-        if self.replaced_since(version):
-            return self.read().exceptAll(self.read(version))
-        appends, edits = self._after(version)
-        if edits is None:
-            return self._scan(appends)
-        return self._edited(self._scan(appends), edits) if appends else _added_by(edits)
+        batches = self._batches(version)
+        return self.read().exceptAll(self.read(version)) if batches is None else self._current(batches).drop("_made_in")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make the rows the whole contents of the table."""
-        if (number := self._next(version)) is not None:
-            self._write(self._fit(rows), _Version(number, _FULL))
+        self._add(self._fit(rows), _FULL, version)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows with keys that the table has never held."""
-        if (number := self._next(version)) is not None:
-            self._write(self._fit(rows), _Version(number, _APPEND))
+        self._add(self._fit(rows), _APPEND, version)
 
     def upsert(self, rows: DataFrame, version: int | None = None, delete_if: Column | None = None) -> None:
-        """Insert or replace one row per key. A row that meets ``delete_if`` removes its key instead."""
-        if (number := self._next(version)) is None:
-            return
+        """Insert or replace one row per key. A row that meets ``delete_if`` removes its key instead.
+
+        A daily table looks up the ``former`` machine and day of each key, unless the rows bring that column along.
+        """
+        if self.daily_by and "former" not in rows.columns:
+            replaced = self.read(scope=lambda stored: stored.join(rows, list(self.keys), "semi"))
+            places = replaced.select(*self.keys, F.struct("machine_id", "day").alias("former"))
+            rows = rows.join(places, list(self.keys), "left")
         adds = True if delete_if is None else ~delete_if.eqNullSafe(True)
-        edits = self._as_edits(rows, number, hides=True, adds=adds)
-        if (earlier := self._edits(self._live())) is not None:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_made_in")))
-            edits = edits.unionByName(earlier).withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-        self._write_edits(edits, number)
+        self._add(self._as_edits(rows, hides=True, adds=adds), _EDITS, version)
 
-    def replace_groups(self, groups: Lookup, rows: DataFrame, version: int | None = None) -> None:
+    def replace_groups(self, groups: DataFrame, rows: DataFrame, version: int | None = None) -> None:
         """Replace all rows of the keys in ``groups`` by the given rows, which may be none for a key."""
-        if (number := self._next(version)) is None:
-            return
-        edits = self._as_edits(groups.rows, number, hides=True, adds=False)
-        edits = edits.unionByName(self._as_edits(rows, number, hides=False, adds=True))
-        if (earlier := self._edits(self._live())) is not None:
-            edits = edits.unionByName(groups.join(earlier, "anti"))
-        self._write_edits(edits.hint("rebalance"), number)
+        edits = self._as_edits(groups, hides=True, adds=False).unionByName(self._as_edits(rows, hides=False, adds=True))
+        self._add(edits, _EDITS, version)
 
     def compact(self) -> None:
-        """Write the newest version again as a full one, which is quicker to read. Its rows and number stay."""
+        """Write the newest version again in one folder, which is quicker to read. That is no change of the table."""
         live = self._live()
         if live and live[-1].kind != _FULL:
-            self._write(self.read(), _Version(live[-1].number, _FULL))
+            self._write(self.read(), _Folder(live[-1].number, 0, _FULL, live[-1].tier + 1))
 
     def superseded(self) -> list[str]:
-        """Folders of failed attempts and from before the last full version, for a retention job to remove."""
+        """Folders that the newest version doesn't need, failed attempts included, for a retention job to remove."""
         live = self._live()
-        unused = (v for v in sorted(self._listed(_ATTEMPTED)) if v not in live)
-        return [self._folder(v) for v in unused if live and v.number <= live[-1].number]
+        unused = (folder for folder in self._listed("version=*") if folder not in live)
+        return sorted(self._path(folder) for folder in unused if live and folder.number <= live[-1].number)
 
     def _columns(self) -> dict[str, str]:
         return {**self.schema, **({"day": "date"} if self.daily_by else {})}
 
-    def _fit(self, rows: DataFrame, marks: Schema | None = None) -> DataFrame:
+    def _edit_columns(self) -> dict[str, str]:
+        return {**self._columns(), **_EDIT_MARKS, **(_FORMER if self.daily_by else {})}
+
+    def _fit(self, rows: DataFrame, wanted: Schema | None = None) -> DataFrame:
         """The rows with exactly the table's columns and types; absent columns are null."""
         if self.daily_by in rows.columns:
             rows = rows.withColumn("day", day_of(self.daily_by))
-        given, wanted = set(rows.columns), {**self._columns(), **(marks or {})}
+        given, wanted = set(rows.columns), wanted or self._columns()
         values = {name: f"`{name}`" if name in given else "NULL" for name in wanted}
         return rows.selectExpr(*(f"CAST({values[name]} AS {kind}) AS `{name}`" for name, kind in wanted.items()))
 
-    def _as_edits(self, rows: DataFrame, number: int, hides: bool, adds: Column | bool) -> DataFrame:
-        marks = {"_hides": F.lit(hides), "_adds": F.lit(adds), "_made_in": F.lit(number)}
-        return self._fit(rows.withColumns(marks), _EDIT_MARKS)
-
-    def _folder(self, version: _Version) -> str:
-        return folders.join(self.path, f"version={version.number:012d}-{version.kind}-{version.attempt}")
-
-    def _listed(self, pattern: str) -> Iterator[_Version]:
-        """Versions from the newest back. Of two with one number, the compacted one comes first."""
-        for name in folders.children(self.spark, self.path, pattern):
-            number, kind, attempt = name.removeprefix("version=").split("-")
-            yield _Version(int(number), kind, attempt)
-
-    def _live(self, up_to: int | None = None) -> list[_Version]:
-        """The last complete full version and the complete ones after it, oldest first."""
-        live = []
-        for version in self._listed(_COMPLETE):
-            if up_to is None or version.number <= up_to:
-                live.append(version)
-                if version.kind == _FULL:
-                    break
+    def _as_edits(self, rows: DataFrame, hides: bool, adds: Column | bool) -> DataFrame:
+        return self._fit(rows.withColumns({"_hides": F.lit(hides), "_adds": F.lit(adds)}), self._edit_columns())
+
+    def _path(self, folder: _Folder) -> str:
+        return folders.join(self.path, _shelf(folder.number), folder.name)
+
+    def _listed(self, pattern: str) -> Iterator[_Folder]:
+        """Folders from the newest back."""
+        for shelf in folders.children(self.spark, self.path, "shelf=*"):
+            yield from map(_Folder.named, folders.children(self.spark, folders.join(self.path, shelf), pattern))
+
+    def _newest(self, up_to: int | None) -> int | None:
+        numbers = (folder.number for folder in self._listed("version=*/_SUCCESS"))
+        return next((n for n in numbers if up_to is None or n <= up_to), None if self.initial is None else 0)
+
+    def _ending_at(self, number: int) -> list[_Folder]:
+        """The complete folders of one version, by rising tier."""
+        names = folders.children(self.spark, folders.join(self.path, _shelf(number)), f"version={number:012d}-*/_SUCCESS")
+        return sorted(map(_Folder.named, names), key=lambda folder: folder.tier)
+
+    def _live(self, up_to: int | None = None) -> list[_Folder]:
+        """The fewest folders that make up a version, oldest first."""
+        live, number = [], self._newest(up_to)
+        while number is not None and number >= (0 if self.initial is None else 1):
+            if not (found := self._ending_at(number)):
+                raise FileNotFoundError(f"Version {number} of {self.path} has been removed")
+            live.append(found[-1])
+            number = found[-1].first - 1
         return live[::-1]
 
-    def _after(self, version: int) -> tuple[list[_Version], DataFrame | None]:
-        """The appends and the edits made after a version."""
-        newer = [v for v in self._live() if v.number > version]
-        edits = self._edits(newer)
-        appends = [v for v in newer if v.kind == _APPEND]
-        return appends, None if edits is None else edits.where(F.col("_made_in") > version)
-
-    def _next(self, wanted: int | None) -> int | None:
-        """The number of the version to write, or ``None`` if the table has reached the wanted one."""
-        reached = self.version()
-        following = 0 if reached is None else reached + 1
-        if wanted is None:
-            return following
-        return wanted if wanted >= following else None
-
-    def _scan(self, versions: Sequence[_Version]) -> DataFrame:
-        if not versions:
+    def _batches(self, since: int) -> list[_Folder] | None:
+        """The folders that jobs wrote after a version; ``None`` unless all are there and none is a full one."""
+        batches, number = [], self.version()
+        while number is not None and number > since:
+            found = self._ending_at(number)
+            if not found or found[0].tier or found[0].kind == _FULL:
+                return None
+            batches.append(found[0])
+            number = found[0].first - 1
+        return batches
+
+    def _scan_plain(self, chosen: Sequence[_Folder]) -> DataFrame:
+        paths = [self._path(folder) for folder in chosen if folder.kind != _EDITS]
+        if not paths:
             return small_table(self.spark, self._columns())
         reader = self.spark.read.schema(ddl(self._columns())).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, versions)).drop("version")
-
-    def _edits(self, versions: Sequence[_Version]) -> DataFrame | None:
-        newest = max((v for v in versions if v.kind == _EDITS), default=None)
-        if newest is None:
-            return None
-        return self.spark.read.schema(ddl({**self._columns(), **_EDIT_MARKS})).parquet(self._folder(newest))
-
-    def _join_edited_keys(self, rows: DataFrame, edits: DataFrame, how: str) -> DataFrame:
-        keys = edits.where("_hides").select(*self.keys)
-        return Lookup(keys, *self.keys).join(rows, how) if self.grouped else rows.join(keys, list(self.keys), how)
-
-    def _edited(self, rows: DataFrame, edits: DataFrame, scope: Scope = _everything) -> DataFrame:
-        untouched = self._join_edited_keys(scope(rows), edits, "anti")
-        return untouched.unionByName(scope(_added_by(edits))).select(*self._columns())
-
-    def _write_edits(self, edits: DataFrame, number: int) -> None:
-        live = self._live()
-
-        def size(*kinds: str) -> int:
-            return sum(folders.size(self.spark, self._folder(v)) for v in live if v.kind in kinds)
-
-        if sum(v.kind == _EDITS for v in live) < self.compact_after or size(_EDITS) < size(_FULL, _APPEND):
-            self._write(edits, _Version(number, _EDITS))
-        else:
-            self._write(self._edited(self.read(), edits), _Version(number, _FULL))
-
-    def _write(self, rows: DataFrame, version: _Version) -> None:
-        partitions = ["day"] if self.daily_by and version.kind != _EDITS else []
-        if partitions:
+        return reader.parquet(*paths).select(*self._columns())
+
+    def _scan_edits(self, chosen: Sequence[_Folder]) -> DataFrame:
+        paths = [self._path(folder) for folder in chosen if folder.kind == _EDITS]
+        if not paths:
+            return small_table(self.spark, self._edit_columns())
+        return self.spark.read.schema(ddl(self._edit_columns())).parquet(*paths)
+
+    def _current(
+        self, chosen: Sequence[_Folder], scope: Scope = _everything, base: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows of some folders, and of a base below them, that none of their edits hides."""
+        edited = [folder for folder in chosen if folder.kind == _EDITS]
+        rows = self._scan_plain(chosen) if base is None else base
+        if base is not None and len(edited) < len(chosen):
+            rows = rows.unionByName(self._scan_plain(chosen))
+        rows, columns = rows.withColumn("_made_in", F.lit(-1)), [*self._columns(), "_made_in"]
+        if not edited:
+            return scope(rows).select(*columns)
+        edits = self._scan_edits(edited)
+        small = sum(folders.size(self.spark, self._path(folder)) for folder in edited) <= _SMALL_EDITS_BYTES
+        every = scope(rows.unionByName(edits.where("_adds").select(*columns)))
+        return self._unhidden(every, edits.where("_hides"), small).select(*columns)
+
+    def _unhidden(self, rows: DataFrame, hiding: DataFrame, small: bool) -> DataFrame:
+        outdated = F.col("_made_in") < F.col("_hidden_in")
+        if self.grouped and not small:
+            latest = Lookup(hiding.groupBy(*self.keys).agg(F.max("_made_in").alias("_hidden_in")), *self.keys)
+            return latest.join(rows, "left").where(~outdated.eqNullSafe(True))
+        hiding = hiding.selectExpr(*(f"`{key}` AS `_{key}`" for key in self.keys), "_made_in AS _hidden_in")
+        same_key = [F.col(key) == F.col(f"_{key}") for key in self.keys]
+        return rows.join(F.broadcast(hiding) if small else hiding, [*same_key, outdated], "anti")
+
+    def _add(self, rows: DataFrame, kind: str, wanted: int | None) -> None:
+        reached = self.version()
+        following = 0 if reached is None else reached + 1
+        number = following if wanted is None else wanted
+        if number < following:
+            return
+        if kind == _EDITS:
+            rows = rows.withColumn("_made_in", F.lit(number).cast("bigint"))
+        self._write(rows, _Folder(number, 0 if kind == _FULL else following, kind))
+        while kind != _FULL and (due := self._due_for_merging()):
+            self._merge(due)
+
+    def _due_for_merging(self) -> list[_Folder]:
+        newest = [folder for folder in self._live() if folder.kind != _FULL][-self.merge_after :]
+        return newest if len(newest) == self.merge_after > 1 and newest[0].tier <= newest[-1].tier else []
+
+    def _merge(self, chosen: Sequence[_Folder]) -> None:
+        kind, rows = _APPEND, self._scan_plain(chosen)
+        if any(folder.kind == _EDITS for folder in chosen):
+            hiding = self._scan_edits(chosen).where("_hides").groupBy(*self.keys).agg(F.max("_made_in").alias("_made_in"))
+            kept = self._as_edits(self._current(chosen), hides=False, adds=True)
+            kind, rows = _EDITS, kept.unionByName(self._as_edits(hiding, hides=True, adds=False))
+        self._write(rows.hint("rebalance"), _Folder(chosen[-1].number, chosen[0].first, kind, chosen[-1].tier + 1))
+
+    def _write(self, rows: DataFrame, folder: _Folder) -> None:
+        if self.daily_by and (folder.kind != _EDITS or folder.tier):
             layout = list(dict.fromkeys(["day", "machine_id", self.daily_by, *self.keys]))
             rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
-            self._folder(version), partitionBy=partitions
+            self._path(folder), partitionBy=["day"] if self.daily_by and folder.kind != _EDITS else []
         )
-        _log.info("Wrote %s", self._folder(version))
+        _log.info("Wrote %s", self._path(folder))

@@ -1,6 +1,7 @@
 """The input tables: one Parquet file or folder each, named ``<table>.parquet``, in a data folder."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,3 +41,10 @@ def small_table(spark: SparkSession, schema: Schema, rows: Sequence[tuple] = ())
     """A few given rows, or none, as a DataFrame. Unlike ``createDataFrame`` it starts no Python workers."""
     values = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
     return spark.tvf.inline(values.cast(f"array<struct<{ddl(schema)}>>")).limit(len(rows))
+
+
+def selection(
+    spark: SparkSession, machine_ids: Sequence[str] = (), from_day: date | None = None, to_day: date | None = None
+) -> DataFrame:
+    """One choice of machines and days as a row of ``report_slices``. No machines means all, and no day no bound."""
+    return small_table(spark, INPUT_TABLES["report_slices"], [(0, list(machine_ids), from_day, to_day)])

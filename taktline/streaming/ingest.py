@@ -1,37 +1,30 @@
 """Streams that only add rows: readings from arriving CSV files, and spec alerts from arriving readings."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
+from taktline.jobs.append import append_new_files
 from taktline.jobs.warehouse import Warehouse
 from taktline.operators.alerts import spec_alerts
-from taktline.plans.scratch import checkpointed, side_by_side
 from taktline.rules import SPEC_LIMITS, SpecLimits
-from taktline.schema import ALERTS, READING_FIELDS, REJECTED_LINES
-from taktline.sources import raw_csv
-from taktline.sources.stored import StoredTable
+from taktline.schema import ALERTS, READING_FIELDS
 from taktline.streaming.live import LiveTable
 
-_LINE = {"file_id": "bigint", "line_no": "bigint"}
-
-
-def live_rejected_lines(warehouse: Warehouse) -> StoredTable:
-    """The quarantine of :func:`live_readings`."""
-    return warehouse.table("live_rejected_lines", REJECTED_LINES, list(_LINE))
 
+def live_readings(
+    warehouse: Warehouse, files: DataFrame, after_batch: Callable[[Warehouse], None] = lambda warehouse: None
+) -> LiveTable:
+    """Validate a stream of CSV files, append their readings to the fact table and quarantine their bad lines.
 
-def live_readings(warehouse: Warehouse, files: DataFrame) -> LiveTable:
-    """Validate a stream of CSV files, append their readings and quarantine their bad lines."""
-    table = warehouse.table("live_readings", {**_LINE, **READING_FIELDS}, list(_LINE), daily_by="ts")
+    The warehouse's ledger of files makes a batch safe to repeat, and other jobs can write between two runs.
+    """
 
-    def store(batch: DataFrame, number: int) -> None:
-        parsed = checkpointed(raw_csv.parse(raw_csv.lines_of_bodies(batch)))
-        side_by_side(
-            warehouse.spark,
-            lambda: table.append(raw_csv.accepted(parsed), number),
-            lambda: live_rejected_lines(warehouse).append(raw_csv.rejected(parsed), number),
-        )
+    def store(batch: DataFrame, _number: int) -> None:
+        append_new_files(warehouse, batch, streamed=True)
+        after_batch(warehouse)
 
-    return LiveTable(table, files, store)
+    return LiveTable(warehouse.readings, files, store, shown=("file_id", "line_no", *READING_FIELDS))
 
 
 def live_spec_alerts(warehouse: Warehouse, readings: DataFrame, limits: SpecLimits = SPEC_LIMITS) -> LiveTable:

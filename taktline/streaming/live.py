@@ -1,6 +1,6 @@
 """A stored table that a stream keeps up to date."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -21,6 +21,7 @@ class LiveTable:
     table: StoredTable
     updates: DataFrame
     apply: Callable[[DataFrame, int], None]
+    shown: Sequence[str] = ()
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Take a batch ``every`` so often, such as ``"1 minute"``, or by default until nothing is waiting."""
@@ -34,9 +35,9 @@ class LiveTable:
         )
 
     def catch_up(self) -> DataFrame:
-        """Process everything that has arrived and return the table."""
+        """Process everything that has arrived and return the table: its ``shown`` columns, or else all."""
         self.start().awaitTermination()
-        return self.table.read().select(*self.table.schema)
+        return self.table.read().select(*(self.shown or self.table.schema))
 
     def _take(self, batch: DataFrame, number: int) -> None:
         if self.table.version() == number:

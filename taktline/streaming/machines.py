@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from taktline.functions.clock import MINUTE, day_of, span
 from taktline.functions.numeric import flag, or_zero, real
-from taktline.jobs.incremental import altered_groups, catch_up
+from taktline.jobs import incremental
 from taktline.jobs.warehouse import Warehouse
-from taktline.operators import downtime
 from taktline.plans.scratch import checkpointed
 from taktline.schema import DOWNTIME_EVENTS, READINGS, Schema
 from taktline.streaming.live import LiveTable
@@ -28,8 +27,6 @@ _SHOWN: Schema = {
 }
 
 _TIMELINE: Schema = {name: READINGS[name] for name in ("id", "ts", "machine_id", "status", "planned")}
-_STRETCHES: Schema = {"day": "date", "first_id": "bigint", "down": "boolean", **DOWNTIME_EVENTS}
-_STOPPAGES: Schema = {"stop_id": "bigint", **DOWNTIME_EVENTS, "is_open": "int"}
 
 
 def live_status_board(warehouse: Warehouse, readings: DataFrame, silent_min: int = 10) -> LiveTable:
@@ -69,26 +66,21 @@ def live_status_board(warehouse: Warehouse, readings: DataFrame, silent_min: int
     return LiveTable(table, news, merge)
 
 
-def _stretches(timeline: DataFrame) -> DataFrame:
-    """Daily stretches in which one that isn't down keeps only its start, so that running on changes nothing."""
-    while_down = {name: F.when(F.col("down"), F.col(name)) for name in ("end_time", "duration_min")}
-    return downtime.daily_stretches(timeline).withColumns(while_down)
-
-
 def live_stoppages(warehouse: Warehouse, readings: DataFrame) -> LiveTable:
     """All stoppages, open ones included. A late reading extends or splits one that is already published.
 
     Splitting a stoppage takes the readings inside it, so statuses are kept in a table rather than in stream
-    state. A batch re-reads only the machine-days that it touches; other days enter as their stretches. Only machines
-    whose stretches differ afterwards are published again.
+    state. A batch re-reads only the machine-days that it touches, and only those whose stretches differ afterwards
+    are published again.
     """
     timeline = warehouse.table("live_timeline", _TIMELINE, ["id"], daily_by="ts")
-    stretches = warehouse.table("live_stretches", _STRETCHES, ["machine_id", "day"], grouped=True)
-    stoppages = warehouse.table("live_stoppages", _STOPPAGES, ["machine_id"], grouped=True)
+    stretch_columns, stoppage_columns = incremental.stretch_columns("bigint"), incremental.stoppage_columns("bigint")
+    stretches = warehouse.table("live_stretches", stretch_columns, incremental.MACHINE_DAY, grouped=True)
+    stoppages = warehouse.table("live_stoppages", stoppage_columns, incremental.STOPPAGE_KEYS, grouped=True)
 
     def repair(batch: DataFrame, number: int) -> None:
         timeline.append(batch, number)
-        catch_up(stretches, timeline, _stretches)
-        catch_up(stoppages, stretches, downtime.stoppages_from_stretches, altered_groups)
+        incremental.keep_stretches(stretches, timeline, lambda rows: rows)
+        incremental.keep_stoppages(stoppages, stretches, incremental.altered_groups)
 
-    return LiveTable(stoppages, readings.select(*_TIMELINE), repair)
+    return LiveTable(stoppages, readings.select(*_TIMELINE), repair, shown=("stop_id", *DOWNTIME_EVENTS, "is_open"))

@@ -46,6 +46,8 @@ def strained(spark) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample plants ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1 to run this test.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -4,9 +4,12 @@ import pytest
 
 from taktline.cli import main
 from taktline.jobs.warehouse import Warehouse
-from tests.compare import assert_same_rows
+from taktline.queries.exports import FULL_REFRESH_SQL
+from taktline.queries.loading import LOAD_READINGS_SQL
+from taktline.queries.oee import OEE_DAILY_SQL
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.odd_plant import HEADER
-from tests.rows import reading, write_tables
+from tests.rows import frame, reading, timeline, write_tables
 
 CSV = f"""{HEADER}
 2024-01-01 06:00:00,A,RUNNING,99.0,5.0,15.0,50.0,8.0,12,9,3,1,4.0
@@ -29,7 +32,7 @@ def test_each_stage_runs_alone_on_a_lasting_warehouse(spark, tmp_path, capsys):
     main(["correct", "--data", write_tables(tmp_path / "in", {"sensor_changes": [change]}), *warehouse])
     for command in ("update", "compact", "superseded"):
         main([command, *warehouse])
-    assert capsys.readouterr().out.count("sensor_data/version=") == 2
+    assert capsys.readouterr().out.count("sensor_data/shelf=") == 2
     text = "SELECT duration_min, severity FROM v_downtime_events JOIN alerts USING (machine_id)"
     main(["sql", text, "--out", str(tmp_path / "answer"), *warehouse])
     assert_same_rows(spark.read.parquet(str(tmp_path / "answer")), [(2, "HIGH")])
@@ -44,7 +47,34 @@ def test_query_prints_its_rows(spark, odd_dir, capsys):
 def test_live_table_takes_files_in_batches(spark, odd_dir, tmp_path, capsys, name):
     main(["live", name, "--data", odd_dir, "--warehouse", str(tmp_path), "--files-per-batch", "2", "--rows", "999"])
     assert "|M3 " in capsys.readouterr().out
-    assert len(list(tmp_path.glob(f"tables/live_{name}/version=*"))) == 2
+    table = "sensor_data" if name == "readings" else f"live_{name}"
+    assert len(list(tmp_path.glob(f"tables/{table}/*/version=*"))) == 2
+
+
+def test_streamed_files_reach_the_same_reports_as_loaded_ones(spark, odd_dir, tmp_path, capsys):
+    options = ["--data", odd_dir, "--warehouse", str(tmp_path)]
+    main(["live", "readings", *options])
+    main(["update", *options])
+    main(["analyse", *options])
+    printed = capsys.readouterr().out.replace(" ", "")
+    for totals in rows_of(run_sql(odd_dir, FULL_REFRESH_SQL)):
+        assert "|{}|{}|{}|".format(*totals) in printed
+    main(["sql", "SELECT * FROM v_oee_daily", "--out", str(tmp_path / "answer"), *options])
+    assert all("tables/oee_daily/" in file for file in spark.table("v_oee_daily").inputFiles())
+    loaded = f"WITH sensor_data AS ({LOAD_READINGS_SQL}) FROM ({OEE_DAILY_SQL})"
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "answer")), odd_dir, loaded)
+
+
+def test_panels_archive_and_history(spark, tmp_path, capsys):
+    options = ["--warehouse", str(tmp_path)]
+    rows = timeline("A", "RD") + timeline("A", "RD", start=24 * 60) + timeline("B", "D")
+    Warehouse(spark, str(tmp_path)).readings.replace(frame(spark, rows))
+    main(["panels", "--machine", "A", "--from-day", "2024-01-02", "--out", str(tmp_path / "panels"), *options])
+    panels = spark.read.parquet(str(tmp_path / "panels")).select("panel", "machine_id", "total_downtime_min")
+    assert_same_rows(panels, [("trend", "A", None), ("components", "A", None), ("pareto", "A", 2)])
+    main(["archive", "--keep-days", "1", *options])
+    main(["history", *options])
+    assert capsys.readouterr().out.count("ARCHIVED") == 2
 
 
 def test_strict_load_then_append(spark, tmp_path, capsys):

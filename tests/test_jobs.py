@@ -1,20 +1,24 @@
 """Jobs end in the same state however often they are stopped, repeated or split."""
 
+from contextlib import nullcontext
+
 import pytest
 from pyspark.sql import functions as F
 
-from taktline.jobs import append, corrections, incremental, load, refresh
+from taktline.jobs import append, corrections, incremental, load, refresh, retention
+from taktline.jobs.analysis import Analysis
 from taktline.jobs.warehouse import Warehouse
 from taktline.operators import alerts, downtime, oee
 from taktline.queries.corrections import DOWNTIME_INCREMENTAL_SQL, MERGE_CHANGES_SQL, OEE_INCREMENTAL_SQL
 from taktline.queries.exports import FULL_REFRESH_SQL
 from taktline.queries.loading import APPEND_NEW_FILES_SQL, LOAD_READINGS_SQL, LOAD_REJECTS_SQL
-from taktline.schema import READINGS, REQUIRED_FIELDS
+from taktline.queries.warehouse import READINGS_RETENTION_SQL
+from taktline.schema import DOWNTIME_EVENTS, FILE_OUTCOMES, READINGS, REQUIRED_FIELDS
 from taktline.sources.raw_csv import lines_of_bodies
 from taktline.sources.tables import read_readings, read_spec_limits, read_table
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.failures import stopping_at
-from tests.rows import frame, reading
+from tests.rows import at, frame, reading, temperatures, timeline
 
 
 @pytest.fixture
@@ -58,7 +62,7 @@ def test_append_resumes_while_more_files_arrive(warehouse, files, odd_dir, stop)
         append.append_new_files(warehouse, files)
 
     ledger = warehouse.file_ledger.read()
-    assert_matches_sql(ledger.drop("digest"), odd_dir, APPEND_NEW_FILES_SQL)
+    assert_matches_sql(ledger.select(*FILE_OUTCOMES), odd_dir, APPEND_NEW_FILES_SQL)
     loaded, rejected = ledger.agg(F.sum("rows_loaded"), F.sum("rows_rejected")).first()
     ids = sorted(row.id for row in warehouse.current_readings().collect())
     assert ids[rows_before:] == list(range(last_id + 1, last_id + loaded + 1))
@@ -98,7 +102,7 @@ def test_downtime_summary_stays_in_step_through_a_stop(warehouse, changes, odd_d
     with stopping_at("downtime_summary"):
         corrections.apply_changes(warehouse, changes, incremental.update_downtime)
     corrections.apply_changes(warehouse, changes.where("batch_no > 1"), incremental.update_downtime)
-    events = incremental.stoppages_table(warehouse).read()
+    events = incremental.stoppages_table(warehouse).read().select(*DOWNTIME_EVENTS)
     assert_matches_sql(events, odd_dir, DOWNTIME_INCREMENTAL_SQL)
     assert_same_rows(incremental.downtime_summary_table(warehouse).read(), downtime.downtime_summary(events))
 
@@ -126,3 +130,86 @@ def test_stored_alerts_follow_appended_files_and_corrections(warehouse, files, c
     corrections.apply_changes(warehouse, changes)
     incremental.update_alerts(warehouse)
     assert_same_rows(incremental.alerts_table(warehouse).read(), alerts.alert_log(warehouse.current_readings()))
+
+
+def one_line_files(spark, machines: str):
+    body = "timestamp,machine_id,status,units_produced\n2024-01-01 06:00:00,{},IDLE,7"
+    rows = [{"file_id": n, "file_name": "f", "body": body.format(machine)} for n, machine in enumerate(machines, 1)]
+    return frame(spark, rows, "sensor_files")
+
+
+@pytest.mark.parametrize("stopped", [False, True])
+def test_load_correct_and_append_double_nothing(spark, tmp_path, stopped):
+    warehouse, files = Warehouse(spark, str(tmp_path)), one_line_files(spark, "AABBC")
+    with stopping_at("file_ledger") if stopped else nullcontext():
+        load.load(warehouse, lines_of_bodies(files.where("file_id <= 3")))
+    change = {"change_id": 1, "batch_no": 1, "id": 3, **reading("FIXED", 0, units_produced=7)}
+    corrections.apply_changes(warehouse, frame(spark, [change], "sensor_changes"))
+    append.append_new_files(warehouse, files)
+    assert dict(warehouse.current_readings().select("id", "machine_id").collect()) == {1: "A", 2: "A", 3: "FIXED", 4: "C"}
+    loaded = [(file_id, "LOADED", 1, 0, first_id, 7) for file_id, first_id in ((1, 1), (2, 2), (3, 3), (5, 4))]
+    assert_same_rows(warehouse.file_ledger.read().select(*FILE_OUTCOMES), [*loaded, (4, "REPEAT", 0, 0, None, 0)])
+
+
+def test_append_numbers_on_after_an_id_that_a_correction_brought(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    append.append_new_files(warehouse, one_line_files(spark, "A"))
+    late = {"change_id": 1, "batch_no": 1, "id": 50, **reading("LATE", 0)}
+    corrections.apply_changes(warehouse, frame(spark, [late], "sensor_changes"))
+    append.append_new_files(warehouse, one_line_files(spark, "AB"))
+    assert dict(warehouse.current_readings().select("id", "machine_id").collect()) == {1: "A", 50: "LATE", 51: "B"}
+
+
+def test_new_spec_limits_reach_the_stored_alerts_and_the_view(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), frame(spark, temperatures("A", [70, 70, 70])))
+    for high, expected in ((78, 0), (65, 3), (78, 0)):
+        limits = {"temperature": (45, high)}
+        assert Analysis.of(warehouse, limits).answer("SELECT * FROM alerts").count() == expected
+        incremental.update_alerts(warehouse, limits)
+        assert incremental.alerts_table(warehouse).read().count() == expected
+
+
+def test_one_correction_sorts_only_its_day_again(spark, tmp_path, monkeypatch):
+    days = ["RDRD", "DDDD", "DRDR", "RDDR"]
+    stored = [row for n, day in enumerate(days) for row in timeline("A", day, start=n * 24 * 60)]
+    warehouse = Warehouse(spark, str(tmp_path), frame(spark, stored))
+    incremental.update_downtime(warehouse)
+    change = {"change_id": 1, "batch_no": 1, "id": 6, **stored[5], "status": "IDLE"}
+    corrections.apply_changes(warehouse, frame(spark, [change], "sensor_changes"))
+    seen, sort = [], downtime.daily_stretches
+    monkeypatch.setattr(downtime, "daily_stretches", lambda rows: seen.extend(rows.collect()) or sort(rows))
+    incremental.update_downtime(warehouse)
+
+    assert sorted(row.ts for row in seen) == [row["ts"] for row in stored[4:8]]
+    table, day = incremental.stoppages_table(warehouse), 24 * 60
+    repaired = [(at(3), 2), (at(day + 2), 3)]
+    assert_same_rows(table.written_since(0).select("start_time", "duration_min"), repaired)
+    untouched = [(at(1), 1), (at(2 * day + 2), 1), (at(3 * day + 1), 2)]
+    assert_same_rows(table.read().select("start_time", "duration_min"), repaired + untouched)
+
+
+@pytest.mark.parametrize("stop", ["archived_days", "sensor_data"])
+def test_archiving_day_by_day_through_a_stop_keeps_each_reading_once(warehouse, odd_dir, tmp_path, stop):
+    with stopping_at(stop):
+        retention.archive_old_days(warehouse, keep_days=4)
+    everything = read_readings(warehouse.spark, odd_dir)
+    assert retention.whole_history(warehouse).agg(F.sum("readings")).first()[0] == everything.count()
+    for _ in range(2):
+        retention.archive_old_days(warehouse)
+    archived = retention.archive_table(warehouse).read().select(*READINGS)
+    assert_same_rows(warehouse.current_readings().unionByName(archived), everything)
+
+    for part in tmp_path.glob("tables/archived_readings/**/*.parquet"):
+        part.write_bytes(b"damaged on purpose for the test")
+    assert_matches_sql(retention.whole_history(warehouse), odd_dir, READINGS_RETENTION_SQL)
+
+
+def test_correction_of_an_archived_reading_reaches_the_history(spark, tmp_path):
+    stored = timeline("A", "RDDD") + timeline("A", "DR", start=24 * 60)
+    warehouse = Warehouse(spark, str(tmp_path), frame(spark, stored))
+    retention.archive_old_days(warehouse, keep_days=1)
+    change = {"change_id": 1, "batch_no": 1, "id": 3, **reading("A", 2)}
+    corrections.apply_changes(warehouse, frame(spark, [change], "sensor_changes"))
+    retention.archive_old_days(warehouse, keep_days=1)
+    history = retention.whole_history(warehouse).select("tier", "readings", "stoppages", "downtime_min")
+    assert_same_rows(history, [("ARCHIVED", 4, 2, 3), ("KEPT", 2, 0, 0)])

@@ -2,13 +2,16 @@
 
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from taktline.jobs.incremental import catch_up, touched_groups
 from taktline.jobs.warehouse import Warehouse
-from taktline.plans.lookup import Lookup
+from taktline.sources import stored
 from taktline.sources.stored import StoredTable
 from taktline.sources.tables import small_table
 from tests.compare import assert_same_rows
@@ -45,11 +48,13 @@ def test_edits_lie_over_full_and_appended_rows(table, rows):
     assert_same_rows(table.written_since(0), [("a", 10), ("c", 30), ("d", None)])
 
 
-def test_groups_are_replaced_whole(spark, table, rows):
+@pytest.mark.parametrize("small_edits", [0, 2**20])
+def test_groups_are_replaced_whole(spark, table, rows, monkeypatch, small_edits):
+    monkeypatch.setattr(stored, "_SMALL_EDITS_BYTES", small_edits)
     table = replace(table, grouped=True)
     table.replace(small_table(spark, SCHEMA, [("a", 1), ("a", 2), ("b", 3), ("c", 4)]))
-    table.replace_groups(Lookup(rows(a=0, b=0).select("key"), "key"), small_table(spark, SCHEMA, [("b", 5), ("b", 5)]))
-    table.replace_groups(Lookup(rows(a=0).select("key"), "key"), rows(a=6))
+    table.replace_groups(rows(a=0, b=0).select("key"), small_table(spark, SCHEMA, [("b", 5), ("b", 5)]))
+    table.replace_groups(rows(a=0).select("key"), rows(a=6))
     assert_same_rows(table.read(), [("a", 6), ("b", 5), ("b", 5), ("c", 4)])
     assert_same_rows(table.keys_changed_since(1), [("a",)])
 
@@ -70,14 +75,66 @@ def test_failed_write_leaves_the_table_as_it_was(spark, table, rows):
     assert len(table.superseded()) == 2
 
 
-def test_edits_are_folded_in_once_they_cost_as_much_as_the_table(table, rows):
-    table = replace(table, compact_after=2, initial=rows(a=0, b=0))
-    for value in (1, 2, 3, 4):
+def rows_on_disk(table) -> int:
+    return sum(pq.read_metadata(part).num_rows for part in Path(table.path).rglob("*.parquet"))
+
+
+def test_small_batches_cost_no_more_as_history_grows(spark, table, rows):
+    table = replace(table, merge_after=3)
+    table.upsert(spark.range(500).selectExpr("string(id) AS key", "0 AS value"))
+    table.compact()
+    written, expected = [], dict.fromkeys(map(str, range(500)), 0)
+    for batch in range(20):
+        before = rows_on_disk(table)
+        table.upsert(rows(**{str(batch % 7): batch}))
+        expected[str(batch % 7)] = batch
+        written.append(rows_on_disk(table) - before)
+        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 7
+    assert sorted(written)[:14] == [1] * 14 and sum(written) < 5 * 20
+    assert dict(table.read().collect()) == expected
+
+
+def test_merged_folders_keep_appends_deletions_and_old_versions(table, rows, monkeypatch):
+    monkeypatch.setattr(stored, "_VERSIONS_PER_SHELF", 2)
+    table = replace(table, merge_after=2, initial=rows(a=0, b=0))
+    table.append(rows(c=1))
+    table.upsert(rows(a=-1, c=2), delete_if=F.col("value") < 0)
+    table.append(rows(d=3))
+    table.append(rows(e=4))
+    table.upsert(rows(d=5))
+    assert dict(table.read().collect()) == {"b": 0, "c": 2, "d": 5, "e": 4}
+    assert dict(table.read(version=1).collect()) == {"a": 0, "b": 0, "c": 1}
+    assert dict(table.gone_since(1).collect()) == {"a": 0, "c": 1}
+    assert dict(table.written_since(1).collect()) == {"c": 2, "d": 5, "e": 4}
+    assert len(table.superseded()) == 6
+
+
+def test_neither_merging_nor_compacting_makes_a_follower_start_again(table, rows, tmp_path):
+    table = replace(table, merge_after=2, initial=rows(a=0, b=0))
+    follower, seen = replace(table, path=str(tmp_path / "follower"), initial=None), []
+    catch_up(follower, table, lambda source: source)
+    for value in (1, 2, 3):
         table.upsert(rows(a=value))
-    assert table.replaced_since(2) and not table.replaced_since(3)
-    assert dict(table.read().collect()) == {"a": 4, "b": 0}
-    assert (dict(table.gone_since(1).collect()), dict(table.written_since(1).collect())) == ({"a": 1}, {"a": 4})
-    assert [folder.split("=")[-1].lstrip("0")[:7] for folder in table.superseded()] == ["1-edits", "2-edits"]
+    table.compact()
+    catch_up(follower, table, lambda source: seen.extend(source.collect()) or source)
+    assert dict(seen) == {"a": 3}
+    assert dict(follower.read().collect()) == {"a": 3, "b": 0}
+
+
+def test_follower_starts_again_if_the_changes_it_missed_are_gone(table, rows):
+    table.replace(rows(a=0, b=0))
+    table.upsert(rows(a=1))
+    table.compact()
+    for folder in table.superseded():
+        Path(folder, "_SUCCESS").unlink()
+    assert table.replaced_since(0) and not table.replaced_since(1)
+    assert dict(table.read().collect()) == {"a": 1, "b": 0}
+
+
+def test_edit_of_a_daily_table_notes_where_the_row_was(spark, tmp_path):
+    table = Warehouse(spark, str(tmp_path), frame(spark, [reading("A", 0), reading("C", 0)])).readings
+    table.upsert(frame(spark, [reading("B", 24 * 60)]))
+    assert_same_rows(touched_groups(table, 0, ["machine_id", "day"]), [("A", date(2024, 1, 1)), ("B", date(2024, 1, 2))])
 
 
 def test_compacting_keeps_the_rows_and_the_version(table, rows):

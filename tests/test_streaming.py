@@ -2,6 +2,8 @@
 
 import pytest
 
+from taktline.jobs import incremental
+from taktline.jobs.analysis import Analysis
 from taktline.jobs.warehouse import Warehouse
 from taktline.queries import streams
 from taktline.queries.loading import LOAD_REJECTS_SQL
@@ -70,11 +72,11 @@ def test_shuffled_readings_with_stops_before_and_after_a_write(warehouse, delive
 
 def test_files_are_stored_once_when_the_quarantine_write_fails(warehouse, deliver):
     files = odd_plant()["sensor_files"]
-    with stopping_at("live_rejected_lines"):
+    with stopping_at("rejected_lines"):
         deliver(ingest.live_readings, files[1::2], "sensor_files")
     stored = deliver(ingest.live_readings, files[0::2], "sensor_files")
     assert_matches_sql(stored, warehouse.path("in"), streams.STREAM_INGEST_SQL)
-    quarantined = ingest.live_rejected_lines(warehouse).read().drop("file_name")
+    quarantined = warehouse.rejected_lines.read().drop("file_name")
     assert_matches_sql(quarantined, warehouse.path("in"), LOAD_REJECTS_SQL)
 
 
@@ -95,7 +97,7 @@ def test_machine_that_only_runs_on_is_not_published_again(warehouse, deliver):
     stoppages = deliver(machines.live_stoppages, [reading("A", 2, id=5), reading("B", 24 * 60, id=6)])
     assert_same_rows(stoppages.select("machine_id", "is_open"), [("A", 0), ("B", 0)])
     table = machines.live_stoppages(warehouse, frame(warehouse.spark, [])).table
-    assert_same_rows(table.keys_changed_since(0), [("B",)])
+    assert_same_rows(table.keys_changed_since(0).select("machine_id").distinct(), [("B",)])
 
 
 def test_late_readings_withdraw_a_drift_warning(spark, deliver):
@@ -107,3 +109,13 @@ def test_late_readings_withdraw_a_drift_warning(spark, deliver):
     warned = deliver(build, temperatures("A", [63] * 10))
     assert_same_rows(warned.select("window_start", "shift_sigmas"), [(at(minute), 3.0) for minute in (-20, -10, 0)])
     assert deliver(build, [reading("A", 0, temperature=60, id=20 + i) for i in range(5)]).count() == 0
+
+
+def test_streamed_files_give_the_same_stoppages_in_any_order_and_when_replayed(warehouse, deliver):
+    body = "timestamp,machine_id,status\n2024-01-01 06:00:00,A,{}"
+    files = {n: {"file_id": n, "file_name": "f", "body": body.format(s)} for n, s in enumerate(["DOWN", "IDLE", "DOWN"])}
+    for arriving in ([2, 0], [1, 2]):
+        deliver(ingest.live_readings, [files[n] for n in arriving], "sensor_files")
+    for _ in ("from the readings", "from the stored stoppages"):
+        assert_same_rows(Analysis.of(warehouse).answer("SELECT duration_min FROM v_downtime_events"), [(1,), (1,)])
+        incremental.update_downtime(warehouse)
