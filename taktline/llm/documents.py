@@ -1,8 +1,14 @@
 """Expressions and steps that all operators on documents share."""
 
+from urllib.parse import quote, unquote
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from taktline.functions.columns import named
+
+_CARRIED = "row:"
+
 
 def text_or_empty() -> Column:
     """The column ``text``, with null as the empty text."""
@@ -25,14 +31,20 @@ def quoted(name: str) -> Column:
 
 
 def with_row(docs: DataFrame, **working: Column) -> DataFrame:
-    """Put each whole row into the struct ``row``, where its columns can't clash with the working columns."""
-    return docs.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in working.items()))
+    """The working columns, beside all input columns under names that can't clash with them."""
+    names = {name: _CARRIED + quote(name, safe="").replace(".", "%2E") for name in docs.columns}
+    return docs.select(*(quoted(name).alias(safe) for name, safe in names.items()), *named(working))
+
+
+def row_columns(rows: DataFrame) -> list[str]:
+    """The names under which :func:`with_row` carries the input columns."""
+    return [name for name in rows.columns if name.startswith(_CARRIED)]
 
 
 def from_row(rows: DataFrame, *outputs: str) -> DataFrame:
     """Undo :func:`with_row` and add some working columns, which replace any input columns of their names."""
-    kept = [name for name in rows.schema["row"].dataType.names if name.lower() not in outputs]
-    return rows.select(*(F.col("row")[name].alias(name) for name in kept), *outputs)
+    names = {safe: unquote(safe.removeprefix(_CARRIED)) for safe in row_columns(rows)}
+    return rows.select(*(F.col(safe).alias(name) for safe, name in names.items() if name.lower() not in outputs), *outputs)
 
 
 def keep_listed(docs: DataFrame, listed: DataFrame) -> DataFrame:

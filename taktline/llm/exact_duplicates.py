@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from taktline.llm.directory import Directory, key_hash
 from taktline.llm.documents import keep_listed, text_or_empty, text_sha256
-from taktline.llm.skew import LANE_ROWS, flag_one, hot_keys, join_salted
+from taktline.llm.skew import flag_one
 from taktline.plans.lookup import Lookup
+from taktline.plans.salted import LANE_ROWS, hot_keys, join_salted
 from taktline.plans.scratch import Scratch
 
 BUCKET_BYTES = 16 * 2**20

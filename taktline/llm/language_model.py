@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from taktline.llm import gru
 from taktline.llm.arrays import offsets_of, pack, portions, unpack
-from taktline.llm.documents import from_row, text_or_empty, with_row
-from taktline.llm.skew import join_salted
+from taktline.llm.documents import from_row, row_columns, text_or_empty, with_row
+from taktline.plans.salted import join_salted
 from taktline.plans.scratch import Scratch
 
 # Added to every count, also to that of an unseen word.
@@ -79,7 +79,7 @@ def score_documents(docs: DataFrame, training: Column, settings: Settings = Sett
         raise ValueError("The network can have at most 65,536 symbols.")
     spark = docs.sparkSession
     rows = with_row(docs, text=text_or_empty(), training=F.coalesce(training, F.lit(False)))
-    rows = rows.withColumn("row", F.col("row").dropFields("text"))
+    rows = rows.select(*row_columns(with_row(docs.drop("text"))), "text", "training")
     with Scratch(spark) as scratch:
         counted = rows.where("training").select("text").mapInArrow(_count_words, "word binary, n long")
         counts = scratch.stage(counted.groupBy("word").agg(F.sum("n").alias("n")))
@@ -183,14 +183,15 @@ def _encode(rows: DataFrame, vocabulary: _Vocabulary, settings: Settings) -> Dat
     def encode(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([encode_portion(texts[rows]) for rows in portions(pc.binary_length(texts), _PORTION_BYTES)])
 
-    return rows.select("row", "training", encode("text").alias("encoded")).select("row", "training", "encoded.*")
+    return rows.withColumn("encoded", encode("text")).select(*row_columns(rows), "training", "encoded.*")
 
 
 def _train(encoded: DataFrame, vocabulary: _Vocabulary, settings: Settings) -> gru.Weights:
     """Deal the documents to phases and tasks by a hash of the row, so that partitioning doesn't affect the model."""
     weights = gru.initial_weights(vocabulary.masses, settings.hidden, settings.seed)
     tasks = 1 + vocabulary.n_tokens // (settings.phases * settings.tokens_per_task)
-    drawn = encoded.select("symbols", F.xxhash64(F.col("row").cast("string"), "n_tokens", "common_logs").alias("draw"))
+    others = (F.col(name).cast("string") for name in row_columns(encoded))
+    drawn = encoded.select("symbols", F.xxhash64("n_tokens", "common_logs", *others).alias("draw"))
     for phase in range(settings.phases):
         rate = settings.learning_rate * (1 - phase / settings.phases)
         share = drawn.where(F.pmod("draw", settings.phases) == phase)

@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taktline.functions.columns import computed_once
 from taktline.llm.documents import from_row, text_or_empty, with_row
 from taktline.llm.skew import shuffle_tasks
 from taktline.plans.lookup import Lookup
@@ -61,7 +62,7 @@ def mix_sources(
     rows = plan.join(with_row(docs, key=source, draw=F.xxhash64(F.lit(seed).cast("long"), "doc_id", text_or_empty())))
     rows = rows.withColumn("uniform", _unit(F.col("draw")))
     below = F.size(F.filter("law.cumulative", lambda probability: probability <= F.col("uniform")))
-    counted = rows.withColumn("copies", F.explode(F.array(F.col("law.fewest") + below))).drop("key", "law", "uniform")
+    counted = rows.withColumn("copies", computed_once(F.col("law.fewest") + below)).drop("key", "law", "uniform")
 
     copies = _explode_copies(counted.where("copies > 0"), spread=not rates.where(f"rate > {_COPIES_PER_BLOCK}").isEmpty())
     keyed = copies.withColumn("shuffle_key", _unit(F.xxhash64("draw", "copy")))

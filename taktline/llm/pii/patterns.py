@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from taktline.llm.pii.spans import gathered, let, matches
+from taktline.llm.pii.spans import gathered, matches
 
 KINDS = ("email", "ip", "card", "phone")
 EMAIL, IP, CARD, PHONE = range(len(KINDS))

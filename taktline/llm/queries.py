@@ -41,6 +41,32 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+NEAR_COPIES_SQL = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+), sets AS (
+    SELECT doc_id, len(shingles) AS n_shingles, shingles FROM (
+        SELECT doc_id, list_distinct(
+            [array_to_string(words[n : n + 3], ' ') FOR n IN generate_series(1, greatest(len(words) - 3, 1)) IF words <> []]
+        ) AS shingles
+        FROM split
+    )
+), postings AS (
+    SELECT doc_id, n_shingles, unnest(shingles) AS shingle FROM sets
+), links AS (
+    SELECT a.doc_id AS a, b.doc_id AS b FROM postings a JOIN postings b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
+    HAVING 100 * count(*) >= 85 * (a.n_shingles + b.n_shingles - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS other FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON a = other
+)
+SELECT doc_id, n_shingles, min(other) AS component_id FROM sets JOIN reached USING (doc_id) GROUP BY ALL
+"""
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, when documents link at a Jaccard similarity of 0.85 on four-word shingles."""
     groups = near_duplicates(read_documents(spark, data_dir), words=4, threshold=0.85)

@@ -1,46 +1,14 @@
-"""Joins and choices that stay balanced when one key holds a large share of the rows."""
+"""Dividing work among tasks, also when one key holds a large share of the rows."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from taktline.plans.slices import useful_pieces
-
-# A key with more rows than this is dealt over several lanes.
-LANE_ROWS = 256
-
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """The session's number of tasks after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The most frequent keys, each with the number of ``_lanes`` that its rows should be dealt over.
-
-    There are at most ``useful_pieces`` of them, so they are safe to broadcast, and no other key can hold more than
-    one such piece of the rows.
-    """
-    pieces = useful_pieces(rows.sparkSession)
-    counted = rows.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > LANE_ROWS)
-    lanes = F.least(F.ceil(F.col("_rows") / LANE_ROWS), F.lit(pieces)).cast("int")
-    return F.broadcast(counted.orderBy(F.desc("_rows"), key).limit(pieces).select(key, lanes.alias("_lanes")))
-
-
-def join_salted(
-    facts: DataFrame, table: DataFrame, key: str, how: str = "inner", counted: DataFrame | None = None
-) -> DataFrame:
-    """An inner or left join to a table with one row per key.
-
-    The facts are read twice. If they are costly, ``counted`` can be the same rows with fewer columns.
-    """
-    counted = facts if counted is None else counted
-    hot = hot_keys(counted, key)
-    lanes = F.coalesce("_lanes", F.lit(1))
-    dealt = facts.join(hot, key, "left").withColumn("_lane", F.pmod(F.hash(*counted.columns), lanes))
-    copied = table.join(hot, key, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.drop("_lanes").join(copied.drop("_lanes"), [key, "_lane"], how).drop("_lane")
-
-
 def flag_one(rows: DataFrame, keys: list[str], flag: str) -> DataFrame:
     """Add a flag that is true for exactly one row of each key: each task names one, and only those meet."""
     first = F.row_number().over(Window.partitionBy(*keys, "_lane").orderBy("_lane")) == 1
