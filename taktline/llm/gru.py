@@ -9,6 +9,7 @@ Arrays of steps are laid out as (step, feature, lane).
 
 import heapq
 import math
+from itertools import pairwise
 
 import numpy as np
 
@@ -24,20 +25,23 @@ _SCORING_LANES = 512
 _SCORING_TOKENS = 8000
 _MOMENT_DECAYS = 0.9, 0.99
 
+# States lie between -1 and 1, and output weights are held so that they add at most this much to a logit. Its
+# exponential is then safe in single precision without first subtracting the largest.
+_LOGIT_REACH = 64
+
 
 def initial_weights(masses: np.ndarray, hidden: int, seed: int) -> Weights:
     """Random recurrent weights, under an output layer that starts by predicting symbols in proportion to their mass."""
     width = math.isqrt(len(masses) - 1) + 1
-    classes = -(-len(masses) // width)
-    mass = np.pad(masses / masses.sum(), (0, classes * width - len(masses)), constant_values=1e-20).reshape(classes, width)
+    mass = np.pad(masses / masses.sum(), (0, width**2 - len(masses)), constant_values=1e-12).reshape(width, width)
     uniform = np.random.default_rng(seed).uniform
     # The last column of each layer is its bias.
     weights = {
         "embedding": uniform(-0.3, 0.3, (len(masses), hidden)),
         "input": uniform(-1, 1, (3 * hidden, hidden + 1)) / math.sqrt(hidden),
         "recurrent": uniform(-1, 1, (3 * hidden, hidden)) / math.sqrt(hidden),
-        "classes": np.zeros((classes, hidden + 1)),
-        "members": np.zeros((classes, width, hidden + 1)),
+        "classes": np.zeros((width, hidden + 1)),
+        "members": np.zeros((width, width, hidden + 1)),
     }
     weights["classes"][:, -1] = np.log(mass.sum(axis=1))
     weights["members"][:, :, -1] = np.log(mass / mass.sum(axis=1, keepdims=True))
@@ -85,52 +89,55 @@ class Steps:
             carried = (d_kept + self.weights["recurrent"].T @ d_echoes[step]) * self.carries[step]
         d_embedded = (self.weights["input"][:, :-1].T @ d_gates).transpose(1, 0, 2)
         inputs, symbols = self.inputs.ravel().astype(np.intp), len(self.weights["embedding"])
+        d_features = [np.bincount(inputs, d_feature.ravel(), symbols) for d_feature in d_embedded]
         return {
-            "embedding": np.array([np.bincount(inputs, d.ravel(), symbols) for d in d_embedded], d_gates.dtype).T,
+            "embedding": np.stack(d_features, axis=1, dtype=d_gates.dtype),
             "input": np.column_stack([(d_gates @ self.embedded).sum(axis=0), d_gates.sum(axis=0).sum(axis=1)]),
             "recurrent": (d_echoes @ self.before.transpose(0, 2, 1)).sum(axis=0),
         }
 
 
 class Predictions:
-    """The class-factored softmax at a number of states, each with the symbol that came next."""
+    """The class-factored softmax at a number of states, each with the symbol that came next.
+
+    There are as many classes as members of one, so a state's two softmaxes are two rows of one array.
+    """
 
     def __init__(self, weights: Weights, states: np.ndarray, targets: np.ndarray):
-        n_classes, width, _ = weights["members"].shape
-        self.weights = weights
+        width = len(weights["classes"])
+        both = np.broadcast_to(weights["classes"], weights["members"].shape), weights["members"]
+        self.layers = np.concatenate(both, axis=1)
         # In the order of their targets, the states that need one class's weights are neighbours.
-        self.order = np.argsort(targets, kind="stable")
-        self.chosen = np.divmod(targets[self.order].astype(np.intp), width)
-        self.states = np.ones((len(targets), states.shape[1] + 1), states.dtype)
-        self.states[:, :-1] = states.take(self.order, axis=0)
-        bounds = np.searchsorted(self.chosen[0], np.arange(n_classes + 1)).tolist()
-        self.groups = [(n, slice(begin, end)) for n, (begin, end) in enumerate(zip(bounds, bounds[1:])) if begin < end]
-
-        within = np.empty((width, len(targets)), states.dtype)
+        order = np.argsort(targets, kind="stable")
+        self.places = np.empty_like(order)
+        self.places[order] = np.arange(len(order))
+        classes, members = np.divmod(targets.take(order), width)
+        self.chosen = np.column_stack([classes, members]).ravel() + np.arange(0, 2 * width * len(order), width)
+        self.states = np.ones((len(order), states.shape[1] + 1), states.dtype)
+        self.states[:, :-1] = states.take(order, axis=0)
+        bounds = np.searchsorted(classes, np.arange(width + 1)).tolist()
+        self.groups = [(n, slice(begin, end)) for n, (begin, end) in enumerate(pairwise(bounds)) if begin < end]
+
+        logits, columns = np.empty((len(order), 2 * width), states.dtype), self.layers.transpose(0, 2, 1).copy()
         for number, rows in self.groups:
-            np.matmul(weights["members"][number], self.states[rows].T, out=within[:, rows])
-        self.shares = weights["classes"] @ self.states.T, within
-        self.totals, self.log_probabilities = [], np.zeros(len(targets))
-        for logits, chosen in zip(self.shares, self.chosen):
-            logits -= logits.max(axis=0)
-            own = logits[chosen, np.arange(len(targets))]
-            self.totals.append(np.exp(logits, out=logits).sum(axis=0))
-            self.log_probabilities[self.order] += own - np.log(self.totals[-1])
+            np.matmul(self.states[rows], columns[number], out=logits[rows])
+        own = logits.take(self.chosen)
+        self.shares = np.exp(logits, out=logits).reshape(-1, width)
+        self.totals = self.shares @ np.ones(width, states.dtype)
+        logs = own - np.log(self.totals)
+        self.log_probabilities = (logs[::2] + logs[1::2]).take(self.places)
 
     def gradients(self) -> tuple[Weights, np.ndarray]:
         """The gradient of the negative log-likelihood by the output weights, and by the states. Call it once."""
-        for shares, total, chosen in zip(self.shares, self.totals, self.chosen):
-            shares *= 1 / total
-            shares[chosen, np.arange(len(chosen))] -= 1
-        d_classes, d_within = self.shares
-        d_members = np.zeros_like(self.weights["members"])
-        d_sorted = d_classes.T @ self.weights["classes"][:, :-1]
+        self.shares *= 1 / self.totals[:, None]
+        self.shares.ravel()[self.chosen] -= 1
+        d_logits, from_states = self.shares.reshape(len(self.states), -1), self.layers[:, :, :-1].copy()
+        d_layers, d_states = np.zeros_like(self.layers), np.empty_like(self.states[:, :-1])
         for number, rows in self.groups:
-            d_members[number] = d_within[:, rows] @ self.states[rows]
-            d_sorted[rows] += d_within[:, rows].T @ self.weights["members"][number, :, :-1]
-        d_states = np.empty_like(d_sorted)
-        d_states[self.order] = d_sorted
-        return {"classes": d_classes @ self.states, "members": d_members}, d_states
+            np.matmul(d_logits[rows].T, self.states[rows], out=d_layers[number])
+            np.matmul(d_logits[rows], from_states[number], out=d_states[rows])
+        d_classes, d_members = np.split(d_layers, 2, axis=1)
+        return {"classes": d_classes.sum(axis=0), "members": d_members}, d_states.take(self.places, axis=0)
 
 
 def train(weights: Weights, symbols: np.ndarray, window: int, rate: float) -> Weights:
@@ -149,9 +156,13 @@ def train(weights: Weights, symbols: np.ndarray, window: int, rate: float) -> We
         step_size = rate * math.sqrt(1 - second_decay**update) / (1 - first_decay**update)
         for name, gradient in (gradients | steps.gradients(d_outputs)).items():
             mean, square = moments[name]
-            mean += (1 - first_decay) * (gradient - mean)
-            square += (1 - second_decay) * (gradient**2 - square)
+            mean *= first_decay
+            mean += (1 - first_decay) * gradient
+            square *= second_decay
+            square += (1 - second_decay) * gradient**2
             weights[name] -= step_size * mean / (np.sqrt(square) + 0.1)
+        for layer in (weights["classes"][:, :-1], weights["members"][:, :, :-1]):
+            layer.clip(-_LOGIT_REACH / len(state), _LOGIT_REACH / len(state), out=layer)
         state = steps.last
     return weights
 
@@ -167,7 +178,7 @@ def log_likelihoods(weights: Weights, symbols: np.ndarray, offsets: np.ndarray)
         grid[lane, begin + 1 : begin + 1 + len(document)] = document
     grid = grid.T.copy()
 
-    state = np.zeros((weights["recurrent"].shape[1], lanes), np.float32)
+    state = np.zeros_like(weights["recurrent"], shape=(weights["recurrent"].shape[1], lanes))
     scores = np.empty((depth, lanes), np.float32)
     window = _SCORING_TOKENS // lanes
     for begin in range(0, depth, window):
