@@ -44,7 +44,8 @@ def row_columns(rows: DataFrame) -> list[str]:
 def from_row(rows: DataFrame, *outputs: str) -> DataFrame:
     """Undo :func:`with_row` and add some working columns, which replace any input columns of their names."""
     names = {safe: unquote(safe.removeprefix(_CARRIED)) for safe in row_columns(rows)}
-    return rows.select(*(F.col(safe).alias(name) for safe, name in names.items() if name.lower() not in outputs), *outputs)
+    inputs = (F.col(safe).alias(name) for safe, name in names.items() if name.lower() not in outputs)
+    return rows.select(*inputs, *outputs)
 
 
 def keep_listed(docs: DataFrame, listed: DataFrame) -> DataFrame:

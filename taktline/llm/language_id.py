@@ -55,7 +55,8 @@ def learn_profiles(labelled: DataFrame, *, size: int = 1000, longest_gram: int =
                 yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams.view(np.int64), "n": counts})
 
     texts = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), _valid_text().alias("text"))
-    totals = texts.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counted = texts.mapInArrow(count, "lang string, gram long, n long")
+    totals = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), F.col("gram") < 0, "gram"))
     best = totals.withColumn("rank", rank).where(F.col("rank") <= size)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "gram")))["gram"]
@@ -76,7 +77,9 @@ def identify_language(docs: DataFrame, profiles: Profiles, *, document_size: int
     return docs.withColumns({"lang_pred": guess["lang"], "score": guess["score"]})
 
 
-def keep_identified(docs: DataFrame, profiles: Profiles, *, min_score: float = 0.2, document_size: int = 300) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, profiles: Profiles, *, min_score: float = 0.2, document_size: int = 300
+) -> DataFrame:
     """The unchanged rows that :func:`identify_language` puts in a language with at least ``min_score``.
 
     If no language was learned, there are no grounds to reject more than the texts without a letter.
@@ -147,6 +150,7 @@ def _guess(docs: DataFrame, profiles: Profiles, document_size: int) -> Column:
 
     @F.arrow_udf("lang string, score double")
     def guess(texts: pa.Array) -> pa.Array:
-        return pa.array([nearest(text.as_py()) for text in texts], pa.struct({"lang": pa.string(), "score": pa.float64()}))
+        guesses = [nearest(text.as_py()) for text in texts]
+        return pa.array(guesses, pa.struct({"lang": pa.string(), "score": pa.float64()}))
 
     return guess(_valid_text())

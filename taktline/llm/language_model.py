@@ -141,7 +141,8 @@ def _vocabulary(counts: DataFrame, settings: Settings) -> _Vocabulary:
     by_count = counts.groupBy("n").agg(F.count("*"), F.count_if(is_short), F.count_if(is_end)).toArrow()
     n, n_words, n_short, n_ends = (column.to_numpy() for column in by_count.sort_by([("n", "descending")]).columns)
     too_rare = int(n[np.cumsum(n_short) > settings.common_words].max(initial=0))
-    common = counts.where(is_short & (F.col("n") > too_rare)).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    common = counts.where(is_short & (F.col("n") > too_rare)).toArrow()
+    common = common.sort_by([("n", "descending"), ("word", "ascending")])
     words, word_counts = common["word"].combine_chunks().cast(pa.binary()), common["n"].to_numpy()
 
     # Each ending keeps room for one unseen word. Words with a symbol of their own don't count towards theirs.
@@ -181,7 +182,8 @@ def _encode(rows: DataFrame, vocabulary: _Vocabulary, settings: Settings) -> Dat
 
     @F.arrow_udf("symbols binary, n_tokens long, common_known long, common_logs double, rare array<binary>")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([encode_portion(texts[rows]) for rows in portions(pc.binary_length(texts), _PORTION_BYTES)])
+        cuts = portions(pc.binary_length(texts), _PORTION_BYTES)
+        return pa.concat_arrays([encode_portion(texts[rows]) for rows in cuts])
 
     return rows.withColumn("encoded", encode("text")).select(*row_columns(rows), "training", "encoded.*")
 
@@ -195,7 +197,7 @@ def _train(encoded: DataFrame, vocabulary: _Vocabulary, settings: Settings) -> g
     for phase in range(settings.phases):
         rate = settings.learning_rate * (1 - phase / settings.phases)
         share = drawn.where(F.pmod("draw", settings.phases) == phase)
-        weights = _train_phase(share.withColumn("task", F.pmod(F.xxhash64("draw"), tasks)), tasks, weights, settings.window, rate)
+        weights = _train_phase(share, tasks, weights, settings.window, rate)
     return weights
 
 
@@ -213,9 +215,10 @@ def _train_phase(share: DataFrame, tasks: int, weights: gru.Weights, window: int
         for batch in copies:
             total += batch["tokens"].to_numpy() @ unpack(batch["weights"], np.float32)[0].reshape(len(batch), -1)
             tokens += batch["tokens"].to_numpy().sum()
-        yield pa.record_batch({"block": [key[0]], "weights": pack((total / tokens).astype(np.float32), [0, len(total)])})
+        mean = (total / tokens).astype(np.float32)
+        yield pa.record_batch({"block": [key[0]], "weights": pack(mean, [0, len(mean)])})
 
-    dealt = share.withColumn("task", F.col("task").cast("int")).repartitionById(tasks, "task")
+    dealt = share.withColumn("task", F.pmod(F.xxhash64("draw"), tasks).cast("int")).repartitionById(tasks, "task")
     copies = dealt.groupBy("task").applyInArrow(improve, "block long, tokens long, weights binary")
     mean = copies.groupBy("block").applyInArrow(average, "block long, weights binary").toArrow()
     return gru.unflatten(unpack(mean.sort_by("block")["weights"], np.float32)[0], weights) if len(mean) else weights

@@ -64,7 +64,8 @@ def mix_sources(
     below = F.size(F.filter("law.cumulative", lambda probability: probability <= F.col("uniform")))
     counted = rows.withColumn("copies", computed_once(F.col("law.fewest") + below)).drop("key", "law", "uniform")
 
-    copies = _explode_copies(counted.where("copies > 0"), spread=not rates.where(f"rate > {_COPIES_PER_BLOCK}").isEmpty())
+    has_high_rate = not rates.where(F.col("rate") > _COPIES_PER_BLOCK).isEmpty()
+    copies = _explode_copies(counted.where("copies > 0"), spread=has_high_rate)
     keyed = copies.withColumn("shuffle_key", _unit(F.xxhash64("draw", "copy")))
     # The keys are uniform, so equal ranges of them balance the tasks without a sampling pass.
     tasks = shuffle_tasks(docs.sparkSession)

@@ -73,7 +73,7 @@ def _name_components(members: DataFrame, texts: DataFrame) -> DataFrame:
     first = F.min(F.struct(F.col("first_id").isNull().alias("nameless"), "first_id", "text_sha256"))
     named = join_salted(texts, texts.groupBy("root").agg(first.alias("first")), "root")
     alone = F.col("size") == 0
-    is_first = F.col("doc_id").eqNullSafe(F.col("first.first_id")) & (F.col("text_sha256") == F.col("first.text_sha256"))
+    is_first = F.expr("doc_id <=> first.first_id AND text_sha256 = first.text_sha256")
     return join_salted(members, named, "text_sha256").select(
         "doc_id",
         F.col("size").alias("n_shingles"),

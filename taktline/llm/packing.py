@@ -39,7 +39,8 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, *, end_id: int, capacity
     Only documents longer than ``capacity`` are cut, and only their first piece is shorter than that. A null or empty
     text is ``end_id`` alone. Rows with null or repeated ids are documents of their own; other columns are ignored.
     """
-    return tokenize(docs, Encoding.load(tokenizer_path), end_id=end_id, piece_length=capacity).drop("part", "part_start")
+    pieces = tokenize(docs, Encoding.load(tokenizer_path), end_id=end_id, piece_length=capacity)
+    return pieces.drop("part", "part_start")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

@@ -36,11 +36,9 @@ def train_detector(labelled: DataFrame, *, precision: float = 0.98, max_candidat
     """
     texts = labelled.select(text_or_empty().alias("text"), "spans").repartition("text")
     proposed = texts.select("spans", F.xxhash64("text").alias("draw"), F.inline(candidates(F.col("text"), F.lit(True))))
-
-    def is_this(span: Column) -> Column:
-        return (span["kind"] == _name(F.col("kind"))) & (span["start"] == F.col("start")) & (span["end"] == F.col("end"))
-
-    marked = proposed.select("draw", "kind", F.coalesce(F.exists("spans", is_this), F.lit(False)).alias("hit"), "features")
+    candidate = F.struct(_name(F.col("kind")).alias("kind"), "start", "end")
+    hit = F.exists("spans", lambda span: F.struct(span["kind"], span["start"], span["end"]) == candidate)
+    marked = proposed.select("draw", "kind", F.coalesce(hit, F.lit(False)).alias("hit"), "features")
     rows = marked.orderBy(*marked.columns).limit(max_candidates).collect()
     if len({row.draw % 3 == 0 for row in rows}) < 2:
         raise ValueError("There are too few labelled texts with candidates.")
@@ -95,7 +93,8 @@ def redact(text: Column, spans: Column) -> Column:
         return F.concat(F.array_join(F.transform(runs, up_to_tag), ""), kept_before(F.size(runs), F.size(characters)))
 
     def if_any(runs: Column) -> Column:
-        return F.when(F.size(runs) > 0, let(F.split(text, ""), lambda characters: rebuild(characters, runs))).otherwise(text)
+        rebuilt = let(F.split(text, ""), lambda characters: rebuild(characters, runs))
+        return F.when(F.size(runs) > 0, rebuilt).otherwise(text)
 
     return let(clusters(spans), if_any)
 

@@ -47,7 +47,7 @@ _LOOK_ALIKES = [
 
 
 def labelled_examples(spark: SparkSession, count: int = 4000, seed: int = 0) -> DataFrame:
-    """``count`` rows of ``text`` and the ``spans`` of personal data in it, each with ``kind``, ``start`` and ``end``."""
+    """``count`` rows of ``text`` and the ``spans`` of personal data in it, by ``kind``, ``start`` and ``end``."""
     rng = random.Random(seed)
     rows = json.dumps([_sentence(rng) for _ in range(count)])
     schema = "array<struct<text string, spans array<struct<kind string, start int, end int>>>>"

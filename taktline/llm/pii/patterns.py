@@ -75,7 +75,7 @@ def strict_spans(text: Column, has_digit: Column) -> Column:
 
     def passes(span: Column) -> Column:
         digits = _digits(span["value"])
-        small = F.forall(F.split(span["value"], r"\."), lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))
+        small = F.forall(F.split(span["value"], r"\."), lambda part: (part.try_cast("int") <= 255).eqNullSafe(True))
         return (
             F.when(span["kind"] == IP, small)
             .when(span["kind"] == CARD, F.length(digits).between(12, 19) & _passes_luhn(digits))

@@ -50,7 +50,8 @@ WITH RECURSIVE split AS (
 ), sets AS (
     SELECT doc_id, len(shingles) AS n_shingles, shingles FROM (
         SELECT doc_id, list_distinct(
-            [array_to_string(words[n : n + 3], ' ') FOR n IN generate_series(1, greatest(len(words) - 3, 1)) IF words <> []]
+            [array_to_string(words[n : n + 3], ' ')
+             FOR n IN generate_series(1, greatest(len(words) - 3, 1)) IF words <> []]
         ) AS shingles
         FROM split
     )

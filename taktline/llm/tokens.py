@@ -90,7 +90,8 @@ def tokenize(docs: DataFrame, encoding: Encoding, *, end_id: int, piece_length:
                 done += len(ids)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary, part int, part_start long")
+    columns = "doc_id long, piece int, start long, length long, ids binary, part int, part_start long"
+    return texts.mapInArrow(cut, columns)
 
 
 def encode(
@@ -149,7 +150,10 @@ def _opens_word(data: np.ndarray) -> np.ndarray:
 
 
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts where no token crosses, before a word's space and after its last letter; also each text's first word."""
+    """The texts cut into words, and the number of each text's first word.
+
+    No token crosses a cut before a word's space or after its last letter.
+    """
     data, offsets = unpack(texts)
     is_cut = _opens_word(data)
     is_cut[1:-1] |= _among(data[:-1], _LETTERS) & _among(data[1:], _WORD_ENDS)

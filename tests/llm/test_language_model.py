@@ -17,8 +17,8 @@ SMALL = Settings(words=20, endings=8, phases=2, tokens_per_task=8000, common_wor
 
 @pytest.fixture
 def weights():
-    random = np.random.default_rng(0)
-    return {name: values + random.normal(0, 0.5, values.shape) for name, values in gru.initial_weights(np.ones(9), 3, 0).items()}
+    random, start = np.random.default_rng(0), gru.initial_weights(np.ones(9), 3, 0)
+    return {name: values + random.normal(0, 0.5, values.shape) for name, values in start.items()}
 
 
 def step_by_step(weights, symbols) -> float:
@@ -65,10 +65,10 @@ def test_odd_rows_have_exact_counts_and_base_scores(odd_docs):
     tokens = [[*(row.text or "").encode().lower().split(), None] for row in ODD_ROWS]
     counts = Counter(token for row, own in zip(ODD_ROWS, tokens) if row.doc_id in (1, 3, 5, 9, 10) for token in own)
     mass = counts.total() + 0.1 * (len(counts) + 1)
-    expected = [
-        (row.doc_id, len(own), sum(t in counts for t in own), counts.total(), sum(math.log10((counts[t] + 0.1) / mass) for t in own))
-        for row, own in zip(ODD_ROWS, tokens)
-    ]
+    expected = []
+    for row, own in zip(ODD_ROWS, tokens):
+        base = sum(math.log10((counts[token] + 0.1) / mass) for token in own)
+        expected.append((row.doc_id, len(own), sum(token in counts for token in own), counts.total(), base))
     scored = score_documents(odd_docs, F.col("doc_id").isin(1, 3, 5, 9, 10), SMALL)
     assert_same_rows(scored.select("doc_id", "n_tokens", "n_known", "train_tokens", "base_score"), expected)
     assert all(-math.inf < row.score < 0 and row.training == "mine" for row in scored.collect())

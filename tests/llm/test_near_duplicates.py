@@ -66,7 +66,7 @@ def test_similarity_exactly_on_the_threshold_links(session):
 
 def test_large_group_is_verified_by_few_pairs(session, monkeypatch):
     verify, verified = joining._verified, []
-    monkeypatch.setattr(joining, "_verified", lambda pairs, *rest: verified.append(pairs.count()) or verify(pairs, *rest))
+    monkeypatch.setattr(joining, "_verified", lambda *given: verified.append(given[0].count()) or verify(*given))
     rows = [Doc(n, f"{prose(0, 100)} own{n % 600}") for n in range(900)]
     assert near_duplicates(documents(session, rows)).select("component_id").distinct().collect() == [(0,)]
     assert sum(verified) < 20 * 600
@@ -91,7 +91,8 @@ def test_components_of_a_chain_a_hub_and_random_links(session):
     links += [tuple(random.sample(nodes[600:], 2)) for _ in range(250)]
     with Scratch(session) as scratch:
         found = connected_components(session.createDataFrame(links, "a long, b long"), scratch).collect()
-    assert_same_rows(found, [(node, min(group)) for node, group in components(nodes, links).items() if node != min(group)])
+    roots = {node: min(group) for node, group in components(nodes, links).items()}
+    assert_same_rows(found, [(node, root) for node, root in roots.items() if node != root])
 
 
 def test_empty_table(no_docs):

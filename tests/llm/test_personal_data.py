@@ -106,4 +106,5 @@ def test_forest_is_calibrated_and_the_same_in_sql(session):
     forest = Forest.fit(features[:3000], labels[:3000], 10).calibrated(features[3000:], labels[3000:])
     assert abs(forest.probabilities(features) - chances).mean() < 0.04
     rows = session.createDataFrame([(row,) for row in features[:50].tolist()], "f array<int>")
-    assert [p for (p,) in rows.selectExpr(forest.sql("f")).collect()] == pytest.approx(forest.probabilities(features[:50]))
+    in_sql = [probability for (probability,) in rows.selectExpr(forest.sql("f")).collect()]
+    assert in_sql == pytest.approx(forest.probabilities(features[:50]))

@@ -16,7 +16,8 @@ from tests.llm.corpus import Doc, documents, edited, prose
 
 
 @pytest.mark.parametrize(
-    ("query", "sql"), [(queries.exact_copies, queries.EXACT_COPIES_SQL), (queries.near_copies, queries.NEAR_COPIES_SQL)],
+    ("query", "sql"),
+    [(queries.exact_copies, queries.EXACT_COPIES_SQL), (queries.near_copies, queries.NEAR_COPIES_SQL)],
     ids=["exact", "near"],
 )
 def test_copies_agree_with_their_definition(session, sample_dir, query, sql):
@@ -45,13 +46,15 @@ def test_languages_of_held_out_documents(session, sample_dir):
 
 
 def test_model_beats_the_counts_on_held_out_documents(session, sample_dir):
-    score, base = queries.document_scores(session, sample_dir).where("held_out").groupBy().sum("score", "base_score").first()
+    held_out = queries.document_scores(session, sample_dir).where("held_out")
+    score, base = held_out.groupBy().sum("score", "base_score").first()
     assert base < score < 0
 
 
 def test_digests_of_personal_data(session, tmp_path):
     # The address is made up.
-    documents(session, [Doc(1, "é a@b.org or (212) 555-0147"), Doc(2, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = documents(session, [Doc(1, "é a@b.org or (212) 555-0147"), Doc(2, None)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
     found = queries.personal_data(session, str(tmp_path))
     checked = found.selectExpr("* EXCEPT (base_sha256)", "base_sha256 = sha2(if(doc_id = 1, 'email:2:9', ''), 256)")
     assert_same_rows(checked, [(1, 1, 0, 0, 0, "email:2:9,phone:13:27", True), (2, 0, 0, 0, 0, "", True)])
