@@ -69,8 +69,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` in a data folder."""
-    scratch = Scratch(spark)
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = scratch.stage(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with Scratch(spark) as scratch:
+        for stage in earlier:
+            docs = scratch.stage(stage(spark, docs, sf_dir))
+        return Scratch(spark).stage(last(spark, docs, sf_dir))
