@@ -4,6 +4,8 @@ from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+_made_here: set[str] = set()
+
 
 def join(folder: str, *names: str) -> str:
     """A path below a folder, which may be a URI."""
@@ -45,11 +47,14 @@ def make_temporary(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(folder)
     file_system.mkdirs(hadoop_path)
     file_system.deleteOnExit(hadoop_path)
+    _made_here.add(folder)
 
 
 def remove_temporary(spark: SparkSession, folder: str) -> None:
     """Remove a folder early that :func:`make_temporary` made in this application. Any other path is refused."""
+    if folder not in _made_here:
+        raise ValueError(f"{folder} is not a temporary folder of this application")
+    _made_here.remove(folder)
     file_system, hadoop_path = _resolve(spark, folder)
-    if not file_system.cancelDeleteOnExit(hadoop_path):
-        raise ValueError(f"{folder} is not a temporary folder of this application.")
+    file_system.cancelDeleteOnExit(hadoop_path)
     file_system.delete(hadoop_path, True)

@@ -83,7 +83,7 @@ def whole_history(warehouse: Warehouse) -> DataFrame:
     # After a stop one of the two may be ahead.
     version = -1 if None in versions else min(versions)
     last_archived = summaries.read(version).agg(F.max("day")).first()[0]
-    kept = warehouse.readings.read(scope=lambda rows: rows.where(F.col("day") > last_archived) if last_archived else rows)
+    kept = warehouse.readings.read().where(F.col("day") > last_archived if last_archived else F.lit(True))
 
     days = summaries.read(version).withColumn("tier", F.lit("ARCHIVED"))
     days = days.unionByName(_summarise(kept).withColumn("tier", F.lit("KEPT")))

@@ -172,7 +172,8 @@ def sliced_panels(selections: DataFrame, daily: DataFrame) -> DataFrame:
 def _members(selections: DataFrame, machines: DataFrame) -> DataFrame:
     """Each answered selection beside each of its machines. Those of all machines meet them lane by lane."""
     listed = selections.select("slice_id", "from_day", "to_day", F.explode(_listed_machines()).alias("machine_id"))
-    whole_plant = selections.where(_selects_all()).groupBy("from_day", "to_day").agg(F.min("slice_id").alias("slice_id"))
+    ranges = selections.where(_selects_all()).groupBy("from_day", "to_day")
+    whole_plant = ranges.agg(F.min("slice_id").alias("slice_id"))
     lanes = useful_pieces(selections.sparkSession)
     every_lane = whole_plant.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     everyone = every_lane.join(machines.withColumn("lane", F.pmod(F.hash("machine_id"), lanes)), "lane").drop("lane")

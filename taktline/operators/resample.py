@@ -46,7 +46,8 @@ def resample(readings: DataFrame, reach_min: int = 10) -> DataFrame:
     def filled(sensor: str) -> Column:
         before, after = F.col(f"{sensor}_before"), F.col(f"{sensor}_after")
         gap = after["minute"] - before["minute"]
-        bridged = gap.between(1, reach_min) & (before["status"] == F.col("status")) & (after["status"] == F.col("status"))
+        same_status = (before["status"] == F.col("status")) & (after["status"] == F.col("status"))
+        bridged = gap.between(1, reach_min) & same_status
         return F.when(bridged, before["value"] + (after["value"] - before["value"]) * (minute - before["minute"]) / gap)
 
     sides = {"before": minute.asc(), "after": minute.desc()}

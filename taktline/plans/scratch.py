@@ -58,7 +58,9 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        # Of blocks that overlap, the one that switched it on switches it off.
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 class Scratch:
@@ -80,7 +82,7 @@ class Scratch:
     def stage(self, df: DataFrame) -> DataFrame:
         """Write a table and read it back, which computes it once and cuts its lineage."""
         path = folders.join(self._folder, uuid.uuid4().hex)
-        with releasing_shuffles(self._spark):
+        with releasing_shuffles(df.sparkSession):
             df.write.parquet(path, compression="zstd")
         return self._spark.read.schema(df.schema).parquet(path)
 

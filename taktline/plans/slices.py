@@ -55,7 +55,7 @@ class Slices:
 
     @classmethod
     def of(cls, df: DataFrame, sort_key: Sequence[str], rows: int | None = None) -> "Slices":
-        """Choose the cuts from a bounded sample of ``df``, which should be cheap to scan, and its number of ``rows``."""
+        """Choose the cuts from the number of ``rows`` and a bounded sample of ``df``, a cheap table to scan."""
         spark = df.sparkSession
         rows = df.count() if rows is None else rows
         wanted = min(useful_pieces(spark), rows // min_slice_rows(spark))

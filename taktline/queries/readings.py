@@ -219,8 +219,8 @@ WITH minutes AS (
     FROM (
         SELECT *, unnest(range(if(gap <= 10, gap, 1))) AS step
         FROM (
-            SELECT *, date_diff('minute', measured, lead(measured) OVER (PARTITION BY machine_id ORDER BY measured)) AS gap
-            FROM minutes
+            SELECT *, date_diff('minute', measured, lead(measured) OVER along) AS gap
+            FROM minutes WINDOW along AS (PARTITION BY machine_id ORDER BY measured)
         )
     )
 ), filled AS (

@@ -197,7 +197,8 @@ class StoredTable:
 
     def _ending_at(self, number: int) -> list[_Folder]:
         """The complete folders of one version, by rising tier."""
-        names = folders.children(self.spark, folders.join(self.path, _shelf(number)), f"version={number:012d}-*/_SUCCESS")
+        shelf = folders.join(self.path, _shelf(number))
+        names = folders.children(self.spark, shelf, f"version={number:012d}-*/_SUCCESS")
         return sorted(map(_Folder.named, names), key=lambda folder: folder.tier)
 
     def _live(self, up_to: int | None = None) -> list[_Folder]:
@@ -278,7 +279,8 @@ class StoredTable:
     def _merge(self, chosen: Sequence[_Folder]) -> None:
         kind, rows = _APPEND, self._scan_plain(chosen)
         if any(folder.kind == _EDITS for folder in chosen):
-            hiding = self._scan_edits(chosen).where("_hides").groupBy(*self.keys).agg(F.max("_made_in").alias("_made_in"))
+            edited = self._scan_edits(chosen).where("_hides").groupBy(*self.keys)
+            hiding = edited.agg(F.max("_made_in").alias("_made_in"))
             kept = self._as_edits(self._current(chosen), hides=False, adds=True)
             kind, rows = _EDITS, kept.unionByName(self._as_edits(hiding, hides=True, adds=False))
         self._write(rows.hint("rebalance"), _Folder(chosen[-1].number, chosen[0].first, kind, chosen[-1].tier + 1))

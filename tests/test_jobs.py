@@ -146,7 +146,7 @@ def test_load_correct_and_append_double_nothing(spark, tmp_path, stopped):
     change = {"change_id": 1, "batch_no": 1, "id": 3, **reading("FIXED", 0, units_produced=7)}
     corrections.apply_changes(warehouse, frame(spark, [change], "sensor_changes"))
     append.append_new_files(warehouse, files)
-    assert dict(warehouse.current_readings().select("id", "machine_id").collect()) == {1: "A", 2: "A", 3: "FIXED", 4: "C"}
+    assert_same_rows(warehouse.current_readings().select("id", "machine_id"), enumerate(["A", "A", "FIXED", "C"], 1))
     loaded = [(file_id, "LOADED", 1, 0, first_id, 7) for file_id, first_id in ((1, 1), (2, 2), (3, 3), (5, 4))]
     assert_same_rows(warehouse.file_ledger.read().select(*FILE_OUTCOMES), [*loaded, (4, "REPEAT", 0, 0, None, 0)])
 

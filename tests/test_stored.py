@@ -134,7 +134,8 @@ def test_follower_starts_again_if_the_changes_it_missed_are_gone(table, rows):
 def test_edit_of_a_daily_table_notes_where_the_row_was(spark, tmp_path):
     table = Warehouse(spark, str(tmp_path), frame(spark, [reading("A", 0), reading("C", 0)])).readings
     table.upsert(frame(spark, [reading("B", 24 * 60)]))
-    assert_same_rows(touched_groups(table, 0, ["machine_id", "day"]), [("A", date(2024, 1, 1)), ("B", date(2024, 1, 2))])
+    touched = touched_groups(table, 0, ["machine_id", "day"])
+    assert_same_rows(touched, [("A", date(2024, 1, 1)), ("B", date(2024, 1, 2))])
 
 
 def test_compacting_keeps_the_rows_and_the_version(table, rows):

@@ -113,7 +113,7 @@ def test_late_readings_withdraw_a_drift_warning(spark, deliver):
 
 def test_streamed_files_give_the_same_stoppages_in_any_order_and_when_replayed(warehouse, deliver):
     body = "timestamp,machine_id,status\n2024-01-01 06:00:00,A,{}"
-    files = {n: {"file_id": n, "file_name": "f", "body": body.format(s)} for n, s in enumerate(["DOWN", "IDLE", "DOWN"])}
+    files = [{"file_id": n, "file_name": "f", "body": body.format(s)} for n, s in enumerate(["DOWN", "IDLE", "DOWN"])]
     for arriving in ([2, 0], [1, 2]):
         deliver(ingest.live_readings, [files[n] for n in arriving], "sensor_files")
     for _ in ("from the readings", "from the stored stoppages"):

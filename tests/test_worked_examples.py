@@ -74,8 +74,10 @@ def test_selections_follow_the_links_of_the_model(spark, plant):
     choices = [(["A", "A", None], TUESDAY, None), (None, None, TUESDAY), ([], WEDNESDAY, MONDAY), (["?"], None, None)]
     columns = ("slice_id", "machine_ids", "from_day", "to_day")
     run = plant(PRODUCTION, report_slices=[dict(zip(columns, (n, *choice))) for n, choice in enumerate(choices)])
-    measures = run("sliced_measures").selectExpr("slice_id", "avg_oee", "total_units", "readings", "downtime_hours * 60")
-    assert_same_rows(measures, [(0, 0.5, 10, 1, 1.0), (1, 0.3, 8, 4, 2.0), (2, None, 0, 0, 2.0), (3, None, 0, 0, 0.0)])
+    assert_same_rows(
+        run("sliced_measures").selectExpr("slice_id", "avg_oee", "total_units", "readings", "downtime_hours * 60"),
+        [(0, 0.5, 10, 1, 1.0), (1, 0.3, 8, 4, 2.0), (2, None, 0, 0, 2.0), (3, None, 0, 0, 0.0)],
+    )
     panels = run("sliced_panels", selection(spark, from_day=TUESDAY))
     assert_same_rows(
         panels.selectExpr("panel", "machine_id", "coalesce(oee_pct, quality_pct, cumulative_pct)"),
@@ -225,8 +227,9 @@ def test_wear_needs_thirty_values_over_a_whole_day(plant):
     def rising(machine: str, count: int, minutes: int, by: float) -> list[dict]:
         return [reading(machine, minutes * (n % 2), temperature=60 + by * (n % 2)) for n in range(count)]
 
-    run = plant(rising("A", 30, DAY, 2) + rising("B", 30, DAY, 0) + rising("C", 29, DAY, 2) + rising("D", 30, DAY - 1, 2))
-    assert_same_rows(run("sensor_wear_trend").drop("sensor", "n"), [("A", 2.0, 62.0, 76.0, 1), ("B", 0.0, 60.0, 60.0, 0)])
+    too_little = rising("C", 29, DAY, 2) + rising("D", 30, DAY - 1, 2)
+    trends = plant(rising("A", 30, DAY, 2) + rising("B", 30, DAY, 0) + too_little)("sensor_wear_trend")
+    assert_same_rows(trends.drop("sensor", "n"), [("A", 2.0, 62.0, 76.0, 1), ("B", 0.0, 60.0, 60.0, 0)])
 
 
 def test_numbering_and_storing(plant):
@@ -250,8 +253,8 @@ def test_audits(plant):
     machines = [{"machine_id": "A", "ideal_cycle_time_sec": 6.0}, {"machine_id": "S", "ideal_cycle_time_sec": math.nan}]
     run = plant(rows, machines=machines)
     assert_same_rows(run("readings_audit"), [("A", 4, 1, 1, 0, 1, 1, 1, 1, 1), ("a", 1, 0, 1, 1, 0, 0, 0, 0, 0)])
-    states = [("A", "REPORTING", 4, at(2), 6.0, 1), ("S", "SILENT", 0, None, None, 0), ("a", "UNLISTED", 1, at(0), None, 0)]
-    assert_same_rows(run("machine_config_audit"), states)
+    listed = [("A", "REPORTING", 4, at(2), 6.0, 1), ("S", "SILENT", 0, None, None, 0)]
+    assert_same_rows(run("machine_config_audit"), [*listed, ("a", "UNLISTED", 1, at(0), None, 0)])
 
 
 def test_resampling_bridges_gaps_up_to_its_reach_also_over_midnight(plant):
