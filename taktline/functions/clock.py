@@ -40,6 +40,11 @@ def period_start(number: Column | str, seconds: int) -> Column:
     return _origin() + (_column(number) * seconds).cast("interval second")
 
 
+def microseconds(ts: Column | str) -> Column:
+    """A time as a non-negative whole number of microseconds."""
+    return ((_column(ts) - _origin()).cast("decimal(18, 6)") * 10**6).cast("bigint")
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Wall-clock seconds from one time to another, with fractions."""
     return (_column(end) - _column(start)).cast("decimal(18, 6)").cast("double")

@@ -17,6 +17,7 @@ from taktline.functions.readings import per_sensor
 from taktline.operators.readings import running_slices, running_values
 from taktline.operators.sensors import nominal_levels
 from taktline.plans.lookup import Lookup
+from taktline.plans.running import merge_earlier_slices
 from taktline.plans.slices import SLICE, join_across_cuts
 from taktline.rules import CONTROL_SIGMAS
 from taktline.schema import SENSORS
@@ -38,7 +39,7 @@ def ewma_signals(
     slices = running_slices(readings)
     rows = Lookup(nominal_levels(profiles), "machine_id").join(running_values(readings))
     offsets = {offset: F.col(sensor) - F.col(f"{sensor}_mean") for sensor, offset in zip(SENSORS, _OFFSETS)}
-    starts = _starts(slices.near_cuts(rows, ["machine_id"]).withColumns(offsets), weight)
+    starts = _starts(slices.near_cuts(rows, ["machine_id"]).withColumns(offsets), weight, len(slices.cuts))
     sliced = slices.label(rows).repartition(SLICE, "machine_id").withColumns(offsets)
     started = join_across_cuts(sliced, starts, ["machine_id"])
     smoothed = _smooth(started.sortWithinPartitions(SLICE, "machine_id", "ts", "id"), weight)
@@ -59,7 +60,7 @@ def ewma_signals(
     )
 
 
-def _starts(rows: DataFrame, weight: float) -> DataFrame:
+def _starts(rows: DataFrame, weight: float, cuts: int) -> DataFrame:
     """The smoothed offsets with which a machine enters each slice after its first."""
     later = Window.partitionBy(SLICE, "machine_id").orderBy(F.desc("ts"), F.desc("id"))
     later = later.rowsBetween(Window.unboundedPreceding, -1)
@@ -69,23 +70,14 @@ def _starts(rows: DataFrame, weight: float) -> DataFrame:
         kept = F.pow(1 - weight, F.count(offset))
         return F.struct(kept.alias("kept"), or_zero(F.sum(offset)).alias("added")).alias(offset)
 
-    effects = rows.withColumns(faded).groupBy(SLICE, "machine_id").agg(*map(effect, _OFFSETS))
-    earlier = Window.partitionBy("machine_id").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-
-    def start(offset: str) -> Column:
-        steps = F.collect_list(offset).over(earlier)
-        return F.reduce(steps, F.lit(0.0), lambda level, step: level * step["kept"] + step["added"])
+    def then(first: Column, second: Column) -> Column:
+        added = first["added"] * second["kept"] + second["added"]
+        return F.struct((first["kept"] * second["kept"]).alias("kept"), added.alias("added"))
 
-    return (
-        effects.select(
-            SLICE,
-            "machine_id",
-            *(start(offset).alias(name) for offset, name in zip(_OFFSETS, _STARTS)),
-            F.count("*").over(earlier).alias("_earlier"),
-        )
-        .where(F.col("_earlier") > 0)
-        .drop("_earlier")
-    )
+    effects = rows.withColumns(faded).groupBy(SLICE, "machine_id").agg(*map(effect, _OFFSETS))
+    so_far = merge_earlier_slices(effects, Window.partitionBy("machine_id").orderBy(SLICE), _OFFSETS, then, cuts)
+    starts = (F.col(offset)["added"].alias(name) for offset, name in zip(_OFFSETS, _STARTS))
+    return so_far.select(SLICE, "machine_id", *starts).dropna(how="all", subset=_STARTS)
 
 
 def _smooth(rows: DataFrame, weight: float) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taktline.functions.clock import MINUTE, period_no, span
+from taktline.functions.clock import MINUTE, microseconds, span
 from taktline.functions.numeric import or_zero
 from taktline.plans.lookup import Lookup
 from taktline.plans.running import running_max, running_sum, with_running
@@ -94,24 +94,30 @@ def _best_two(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     return df.withColumn("rank", rank).where(F.col("rank") <= 2)
 
 
+def _block(time: Column) -> Column:
+    return F.call_function("div", time, F.col("size"))
+
+
 def _suspects(stops: DataFrame, reach_sec: int) -> DataFrame:
     """For each line and instant at which stoppages start, the two likeliest causes, the likelier first.
 
-    Two are enough because at most one stoppage under way can belong to the affected machine itself. Both
-    sides are reduced to distinct times before they meet, so a cause is compared with the clock ticks of a few
-    minutes and not with every stoppage in them.
+    Two are enough because at most one stoppage under way can belong to the affected machine itself. The time in
+    which a stoppage can be a cause is tiled with aligned blocks of 1, 2, 4, ... microseconds, and each block keeps its
+    best two causes. An instant lies in one block of each size, so it meets a few dozen causes however many there are.
     """
     until = F.least("end_time", F.col("start_time") + span(reach_sec))
+    size = F.explode(F.lit([2**level for level in range((reach_sec * 10**6).bit_length())]).cast("array<bigint>"))
     lasting = stops.where(F.col("end_time") > F.col("start_time")).select(
-        "line_id", "stop_id", "machine_id", F.col("start_time").alias("since"), until.alias("until")
-    )
-    causes = _best_two(lasting, ["line_id", "since", "until"], [F.asc("stop_id")]).withColumn(
-        "minute", F.explode(F.sequence(period_no("since", MINUTE), period_no("until", MINUTE)))
-    )
-    instants = stops.select("line_id", "start_time", period_no("start_time", MINUTE).alias("minute")).distinct()
-    under_way = instants.join(causes, ["line_id", "minute"]).where(
-        (F.col("since") < F.col("start_time")) & (F.col("start_time") <= F.col("until"))
+        "line_id", "stop_id", "machine_id", F.col("start_time").alias("since"), until.alias("until"), size.alias("size")
     )
+    # Blocks from ``first`` to ``last`` lie wholly inside. Only one at either end can fail to pair up to a larger one.
+    first, last = _block(microseconds("since")) + 1, _block(microseconds("until") + 1) - 1
+    ends = F.array_compact(F.array(F.when(first % 2 == 1, first), F.when(last % 2 == 0, last)))
+    tiles = lasting.where(first <= last).withColumn("block", F.explode(ends))
+    causes = _best_two(tiles, ["line_id", "size", "block"], [F.desc("since"), F.asc("stop_id")])
+    instants = stops.select("line_id", "start_time").distinct().withColumn("size", size)
+    instants = instants.withColumn("block", _block(microseconds("start_time")))
+    under_way = instants.join(causes, ["line_id", "size", "block"])
     return (
         _best_two(under_way, ["line_id", "start_time"], [F.desc("since"), F.asc("stop_id")])
         .groupBy("line_id", "start_time")

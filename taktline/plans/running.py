@@ -6,7 +6,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from taktline.functions.columns import named
 from taktline.plans.slices import SLICE, Slices, join_across_cuts
 
 Aggregate = Callable[[Column], Column]
@@ -90,12 +89,28 @@ def _within_slice(total: Running, keys: Sequence[str], order: Sequence[str]) ->
     return total.summarise(lambda aggregate: aggregate.over(window))
 
 
-def _before_slice(total: Running, summary: Column, keys: Sequence[str]) -> Column:
-    window = _up_to(keys, [SLICE], total, -1)
+def merge_earlier_slices(
+    summaries: DataFrame, along: WindowSpec, names: Sequence[str], merge: Callable[[Column, Column], Column], cuts: int
+) -> DataFrame:
+    """Replace a slice's summaries by those of all slices before it, merged in order; null if there are none.
+
+    Each step merges a summary with the one 1, 2, 4, ... slices back, so no slice lists all of its predecessors.
+    """
+    summaries = summaries.withColumns({name: F.lag(name).over(along) for name in names})
+    for level in range(max(cuts - 1, 0).bit_length()):
+        summaries = summaries.withColumn("_back", F.lag(F.struct(*names), 2**level).over(along))
+        earlier = {name: F.col("_back")[name] for name in names}
+        summaries = summaries.withColumns(
+            {n: F.when(back.isNull(), F.col(n)).otherwise(merge(back, F.col(n))) for n, back in earlier.items()}
+        )
+    return summaries.drop("_back")
+
+
+def _before_slice(summaries: DataFrame, name: str, total: Running, keys: Sequence[str], cuts: int) -> DataFrame:
     if total.merge_many:
-        return total.merge_many(summary).over(window)
-    earlier = F.collect_list(summary).over(window)
-    return F.reduce(F.slice(earlier, 2, F.size(earlier)), F.get(earlier, 0), total.merge)
+        return summaries.withColumn(name, total.merge_many(F.col(name)).over(_up_to(keys, [SLICE], total, -1)))
+    along = Window.partitionBy(*keys).orderBy(F.desc(SLICE) if total.from_end else SLICE)
+    return merge_earlier_slices(summaries, along, [name], total.merge, cuts)
 
 
 def with_running(
@@ -119,12 +134,13 @@ def with_running(
     summaries = slices.near_cuts(df, keys).groupBy(SLICE, *keys).agg(
         *(total.summarise(lambda aggregate: aggregate).alias(name) for name, total in totals.items())
     )
-    before = {name: _before_slice(total, F.col(name), keys) for name, total in totals.items()}
+    for name, total in totals.items():
+        summaries = _before_slice(summaries, name, total, keys, len(slices.cuts))
     carried = (
         summaries.select(
             SLICE,
             *keys,
-            F.struct(*named(before)).alias("_before"),
+            F.struct(*totals).alias("_before"),
             F.count("*").over(Window.partitionBy(*keys)).alias("_slices"),
         )
         .where(F.col("_slices") > 1)
