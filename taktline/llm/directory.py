@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taktline.plans.scratch import Scratch
+from taktline.plans.slices import useful_pieces
 
 HASH_BITS = 63
 
@@ -28,7 +29,7 @@ def key_hash(*columns: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class Directory:
-    """For each ``slot`` in use, its bucket's ``local_depth`` and ``prefix``."""
+    """For each ``slot`` in use, its bucket's ``local_depth`` and ``prefix``. So many ``owners`` share the buckets."""
 
     slots: DataFrame
     n_slots: int
@@ -55,7 +56,7 @@ class Directory:
             slots, measured = scratch.stage_measured(doubled, fullest=F.max("load"), n_slots=F.count("*"))
             fullest, n_slots = measured["fullest"], measured["n_slots"]
         prefix = F.expr(f"shiftright(slot, {depth} - local_depth)")
-        owners = 2 ** min(depth, (total // capacity).bit_length())
+        owners = min(2 ** min(depth, (total // capacity).bit_length()), useful_pieces(loads.sparkSession))
         return cls(slots.select("slot", "local_depth", prefix.alias("prefix")), n_slots, depth, owners)
 
     def locate(self, rows: DataFrame) -> DataFrame:

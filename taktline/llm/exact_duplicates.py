@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from taktline import folders
 from taktline.llm.directory import Directory, key_hash
 from taktline.llm.documents import keep_listed, text_or_empty, text_sha256
 from taktline.llm.skew import flag_one
@@ -24,13 +25,19 @@ _ENTRY_BYTES = 48
 
 
 def exact_duplicates(
-    docs: DataFrame, *, bucket_bytes: int = BUCKET_BYTES, hash_of: Callable[[Column], Column] = key_hash
+    docs: DataFrame,
+    *,
+    bucket_bytes: int = BUCKET_BYTES,
+    hash_of: Callable[[Column], Column] = key_hash,
+    index_path: str | None = None,
 ) -> DataFrame:
     """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Texts are equal when their bytes are, however long; null counts as empty. Of equal texts the row with the largest
     id stays, and a null id is the smallest. Repeated rows each count, and only one of them is ``kept``. Other columns
     are ignored. ``hash_of`` maps a text to a non-negative long; like ``bucket_bytes``, it never affects the result.
+
+    The index is removed afterwards. Give a new ``index_path`` to keep its ``directory`` and ``entries`` there.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", text_or_empty().alias("text"), hash_of(text_or_empty()).alias("hash"))
@@ -41,6 +48,9 @@ def exact_duplicates(
         directory = Directory.build(_loads(prints, bucket_bytes), bucket_bytes, scratch)
         entries = _index_entries(_merge_hot_copies(texts, hot_keys(prints, "hash")), directory)
         index, measured = scratch.stage_measured(entries, chained=F.count("text"))
+        if index_path:
+            directory.slots.write.parquet(folders.join(index_path, "directory"))
+            index.write.parquet(folders.join(index_path, "entries"))
 
         # Every text was compared on insertion, so a hash with one entry needs no second look at the bytes.
         found = join_salted(prints, index.where(F.col("text").isNull()), "hash").select(verdict)
@@ -76,8 +86,12 @@ def _merge_equal(rows: DataFrame, *place: str) -> DataFrame:
 
 
 def _index_entries(rows: DataFrame, directory: Directory) -> DataFrame:
-    """One entry per distinct text, in hash order. Only entries in a chain keep their text, to be told apart."""
+    """One entry per distinct text, as a numbered ``link`` in the chain of its hash.
+
+    Only entries of a longer chain keep their text, to be told apart by.
+    """
     owned = directory.locate(rows).repartitionById(directory.owners, "owner")
-    chain_length = F.count("*").over(Window.partitionBy("owner", "hash"))
+    chain = Window.partitionBy("owner", "hash").orderBy("text")
+    length = F.count("*").over(chain.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     entries = _merge_equal(owned, "owner", "local_depth", "prefix")
-    return entries.withColumn("text", F.when(chain_length > 1, F.col("text"))).drop("owner")
+    return entries.withColumns({"link": F.row_number().over(chain), "text": F.when(length > 1, F.col("text"))})

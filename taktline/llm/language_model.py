@@ -22,13 +22,17 @@ from taktline.llm.arrays import offsets_of, pack, portions, unpack
 from taktline.llm.documents import from_row, row_columns, text_or_empty, with_row
 from taktline.plans.salted import join_salted
 from taktline.plans.scratch import Scratch
+from taktline.plans.slices import useful_pieces
 
 # Added to every count, also to that of an unseen word.
 SMOOTHING = 0.1
 
 _PORTION_BYTES = 8 * 2**20
 _COMMON_WORD_BYTES = 64
+
+# Weights are averaged in this many blocks, and one more for so many copies, which bounds what a task sums.
 _WEIGHT_BLOCKS = 16
+_COPIES_PER_BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -207,7 +211,8 @@ def _train_phase(share: DataFrame, tasks: int, weights: gru.Weights, window: int
     def improve(documents: pa.Table) -> pa.Table:
         symbols, _ = unpack(documents.sort_by("draw")["symbols"], np.uint16)
         flat = gru.flatten(gru.train(weights, symbols, window, rate))
-        blocks = pack(flat, np.linspace(0, len(flat), _WEIGHT_BLOCKS + 1).astype(np.int64))
+        cuts = np.linspace(0, len(flat), _WEIGHT_BLOCKS + tasks // _COPIES_PER_BLOCK + 1, dtype=np.int64)
+        blocks = pack(flat, np.unique(cuts))
         return pa.table({"block": range(len(blocks)), "tokens": [len(symbols)] * len(blocks), "weights": blocks})
 
     def average(key: tuple[pa.Scalar, ...], copies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,7 +223,8 @@ def _train_phase(share: DataFrame, tasks: int, weights: gru.Weights, window: int
         mean = (total / tokens).astype(np.float32)
         yield pa.record_batch({"block": [key[0]], "weights": pack(mean, [0, len(mean)])})
 
-    dealt = share.withColumn("task", F.pmod(F.xxhash64("draw"), tasks).cast("int")).repartitionById(tasks, "task")
+    dealt = share.withColumn("task", F.pmod(F.xxhash64("draw"), tasks).cast("int"))
+    dealt = dealt.repartitionById(min(tasks, useful_pieces(share.sparkSession)), "task")
     copies = dealt.groupBy("task").applyInArrow(improve, "block long, tokens long, weights binary")
     mean = copies.groupBy("block").applyInArrow(average, "block long, weights binary").toArrow()
     return gru.unflatten(unpack(mean.sort_by("block")["weights"], np.float32)[0], weights) if len(mean) else weights

@@ -74,14 +74,22 @@ class Index:
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int, *, recall: float = 0.97, significance: float = 1e-3, seed: int = 0
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int,
+    *,
+    recall: float = 0.97,
+    significance: float = 1e-3,
+    max_lists: int = MAX_LISTS,
+    seed: int = 0,
 ) -> DataFrame:
     """The ``k`` vectors found with the largest inner product for each query; all others if there are fewer.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. Returns ``query_id``, ``rank`` (from 1,
     ties to the smaller id), ``vec_id`` and ``score``, the inner product of the original vectors in double precision.
     A query never finds its own id. Enough lists are probed to hold a share ``recall`` of the true neighbours, and each
-    test abandons a true neighbour with a probability of at most ``significance``.
+    test abandons a true neighbour with a probability of at most ``significance``. Every vector is indexed; only the
+    centres of the lists are fitted on a sample, of at most ``SAMPLE_PER_LIST * max_lists`` vectors.
 
     Rows take no part if their id is null, or their vector is null, empty, zero or holds a null or non-finite number.
     Of rows that repeat an id, the one with the lowest vector counts. Shorter vectors are taken to end in zeros.
@@ -100,7 +108,7 @@ def nearest_neighbours(
         vectors, queries = vectors.select("id", padded), queries.select("id", padded)
 
         rotation, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((width + 1, width + 1)))
-        index = _build(vectors, indexed["rows"], Space(indexed["longest"], rotation), scratch)
+        index = _build(vectors, indexed["rows"], Space(indexed["longest"], rotation), max_lists, scratch)
         probes = _probes_for(recall, index, _sample(queries, asked["rows"], CALIBRATION_QUERIES), k)
         routed = scratch.stage(_route(queries, index, probes, k))
 
@@ -169,9 +177,9 @@ def _sample(rows: DataFrame, n_rows: int, size: int) -> pa.Table:
     return rows.where(draw <= 1.5 * size / n_rows).orderBy(draw, "id").limit(size).toArrow()
 
 
-def _build(vectors: DataFrame, n_rows: int, space: Space, scratch: Scratch) -> Index:
+def _build(vectors: DataFrame, n_rows: int, space: Space, max_lists: int, scratch: Scratch) -> Index:
     """Fit the lists on a bounded sample, then put every vector into the list of its nearest centre."""
-    n_lists = min(math.isqrt(n_rows), MAX_LISTS)
+    n_lists = min(math.isqrt(n_rows), max_lists)
     sample = space.place(_matrix(_sample(vectors, n_rows, n_lists * SAMPLE_PER_LIST)))
     space = replace(space, centres=_cluster(sample, n_lists))
     block_width = max(16, len(space.rotation) // 16)

@@ -11,12 +11,12 @@ import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
-from itertools import chain
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +25,7 @@ from taktline.llm.arrays import offsets_of, pack, unpack
 from taktline.llm.documents import quoted
 from taktline.llm.tokens import Encoding, tokenize
 from taktline.plans.scratch import Scratch, releasing_shuffles
+from taktline.plans.slices import useful_pieces
 
 _FEISTEL_STEPS = 8
 _SEQUENCES_PER_READ = 512
@@ -218,7 +219,7 @@ def _fragments(pieces: DataFrame, shards: TokenShards) -> DataFrame:
 
 
 def _write_wave(fragments: DataFrame, shards: TokenShards, wave: range) -> None:
-    """Have one task write each shard of the wave, as its fragments stream by in order."""
+    """Have each task write the shards of one range of slots, as their fragments stream by in order."""
     last_slot = permute(shards.n_sequences - 1, shards.n_sequences, shards.key)[0]
     padding = np.full(-shards.n_tokens % shards.sequence_length, shards.end_id, shards.dtype)
 
@@ -232,11 +233,13 @@ def _write_wave(fragments: DataFrame, shards: TokenShards, wave: range) -> None:
             yield ids
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name = _shard_file(wave[TaskContext.get().partitionId()])
-        yield pa.record_batch({"bytes": [_publish(shards.path, name, contents(batches))]})
+        parts = (batch.filter(pc.equal(batch["shard"], n)) for batch in batches for n in pc.unique(batch["shard"]))
+        for shard, own in groupby(parts, lambda part: part["shard"][0].as_py()):
+            yield pa.record_batch({"bytes": [_publish(shards.path, _shard_file(shard), contents(own))]})
 
+    tasks = min(len(wave), useful_pieces(fragments.sparkSession))
     chosen = fragments.where(F.col("shard").between(wave[0], wave[-1]))
-    dealt = chosen.repartitionById(len(wave), (F.col("shard") - wave[0]).cast("int"))
+    dealt = chosen.repartitionById(tasks, ((F.col("shard") - wave[0]) * tasks / len(wave)).cast("int"))
     sizes = dealt.sortWithinPartitions("slot", "position").mapInArrow(write, "bytes long")
     slots = range(shards.n_sequences)[wave.start * shards.sequences_per_shard : wave.stop * shards.sequences_per_shard]
     if (written := sizes.agg(F.sum("bytes")).first()[0]) != len(slots) * shards.stride:

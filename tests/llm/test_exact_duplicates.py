@@ -36,6 +36,13 @@ def test_hot_group_among_many_texts(session, options):
     assert_same_rows(exact_duplicates(documents(session, rows), **options), expected(rows))
 
 
+def test_index_chains_different_texts_of_one_hash(session, tmp_path):
+    docs = documents(session, map(Doc, range(4), ["ab", "cd", "ab", "e"]))
+    exact_duplicates(docs, hash_of=lambda text: F.length(text).cast("long"), index_path=str(tmp_path))
+    entries = session.read.parquet(str(tmp_path / "entries")).select("hash", "link", "text", "keep_id", "group_size")
+    assert_same_rows(entries, [(1, 1, None, 3, 1), (2, 1, "ab", 2, 2), (2, 2, "cd", 1, 1)])
+
+
 def test_dropping_keeps_one_whole_row_of_each_text(odd_docs):
     kept = drop_exact_duplicates(odd_docs)
     assert kept.dtypes == odd_docs.dtypes

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from taktline.llm import token_shards
 from taktline.llm.token_shards import TokenShards, permute, write_token_shards
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, Doc, documents, prose
@@ -23,7 +24,8 @@ def test_permutation_scatters_and_follows_the_key():
     assert abs(correlations - np.eye(4)).max() < 0.05
 
 
-def test_odd_documents_survive_the_round_trip(session, odd_docs, tokenizer_path, ids_of, tmp_path):
+def test_odd_documents_survive_the_round_trip(session, odd_docs, tokenizer_path, ids_of, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_shards, "useful_pieces", lambda _: 3)
     path = str(tmp_path / "shards")
     write_token_shards(odd_docs, path, tokenizer_path, end_id=END, key="k", sequence_length=97, sequences_per_shard=100)
     shards = TokenShards.open(path)
