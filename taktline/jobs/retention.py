@@ -11,7 +11,7 @@ from taktline.functions.numeric import or_zero, real
 from taktline.functions.readings import is_running
 from taktline.jobs import incremental
 from taktline.jobs.incremental import MACHINE_DAY
-from taktline.jobs.warehouse import STORED_READINGS, Warehouse
+from taktline.jobs.warehouse import Warehouse
 from taktline.operators import downtime, oee
 from taktline.plans.scratch import checkpointed, side_by_side
 from taktline.schema import Schema
@@ -30,11 +30,6 @@ _SUMMARY: Schema = {
 }
 
 
-def archive_table(warehouse: Warehouse) -> StoredTable:
-    """The readings that have left the fact table, unchanged."""
-    return warehouse.table("archived_readings", STORED_READINGS, ["id"], daily_by="ts")
-
-
 def _summary_tables(warehouse: Warehouse) -> tuple[StoredTable, StoredTable]:
     return (
         warehouse.table("archived_days", _SUMMARY, MACHINE_DAY),
@@ -50,18 +45,20 @@ def archive_old_days(warehouse: Warehouse, keep_days: int = KEEP_DAYS) -> None:
     """
     if keep_days < 1:
         raise ValueError("At least one day must be kept")
-    readings, archive = warehouse.readings, archive_table(warehouse)
+    readings, archive = warehouse.readings, warehouse.archive
     days = sorted(row.day for row in readings.read().select("day").distinct().collect())
     old_days = [day for day in days if (days[-1] - day).days >= keep_days]
     if not old_days:
         return
 
     is_old = F.col("day").isin(old_days)
-    expired, archived = (table.read(scope=lambda rows: rows.where(is_old)) for table in (readings, archive))
-    again = expired.join(archived.select("id", F.struct(*MACHINE_DAY).alias("former")), "id")
-    archive.append(expired.join(archived, "id", "anti"))
-    if not again.isEmpty():
-        archive.upsert(again)
+    # Only a correction can bring an id that the archive holds on another day, or take it back into the kept days.
+    corrected = readings.read().where(F.col("change_id").isNotNull())
+    if not corrected.isEmpty():
+        moves = archive.with_former(corrected).where(is_old | F.col("former").isNotNull())
+        archive.upsert(moves, delete_if=~is_old)
+    expired = readings.read().where(is_old & F.col("change_id").isNull())
+    archive.append(expired.join(archive.read().where(is_old), "id", "anti"))
 
     summaries, stretches = _summary_tables(warehouse)
     side_by_side(
@@ -69,7 +66,7 @@ def archive_old_days(warehouse: Warehouse, keep_days: int = KEEP_DAYS) -> None:
         lambda: incremental.catch_up(summaries, archive, _summarise),
         lambda: incremental.keep_stretches(stretches, archive),
     )
-    readings.replace(readings.read(scope=lambda rows: rows.where(~is_old)))
+    readings.replace(readings.read().where(~is_old))
 
 
 def whole_history(warehouse: Warehouse) -> DataFrame:

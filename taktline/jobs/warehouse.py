@@ -52,6 +52,11 @@ class Warehouse:
         """The fact table."""
         return self.table("sensor_data", STORED_READINGS, ["id"], daily_by="ts", initial=self.initial_readings)
 
+    @property
+    def archive(self) -> StoredTable:
+        """The readings that have left the fact table, unchanged."""
+        return self.table("archived_readings", STORED_READINGS, ["id"], daily_by="ts")
+
     @property
     def rejected_lines(self) -> StoredTable:
         """The quarantine for CSV lines that couldn't be loaded."""
@@ -71,4 +76,5 @@ class Warehouse:
     def superseded(self) -> list[str]:
         """The folders of old versions of all tables. The library never removes them itself."""
         names = folders.children(self.spark, self.path("tables"))
-        return [folder for name in names for folder in self.table(name, schema={}).superseded()]
+        tables = (self.readings if name == "sensor_data" else self.table(name, schema={}) for name in names)
+        return [folder for table in tables for folder in table.superseded()]

@@ -129,6 +129,12 @@ class StoredTable:
         batches = self._batches(version)
         return self.read().exceptAll(self.read(version)) if batches is None else self._current(batches).drop("_made_in")
 
+    def with_former(self, rows: DataFrame) -> DataFrame:
+        """Add the ``former`` machine and day that each row's key has in this daily table; null for a new key."""
+        stored = self.read(scope=lambda every: every.join(rows.select(*self.keys), list(self.keys), "semi"))
+        places = stored.select(*self.keys, F.struct("machine_id", "day").alias("former"))
+        return rows.join(places, list(self.keys), "left")
+
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make the rows the whole contents of the table."""
         self._add(self._fit(rows), _FULL, version)
@@ -143,9 +149,7 @@ class StoredTable:
         A daily table looks up the ``former`` machine and day of each key, unless the rows bring that column along.
         """
         if self.daily_by and "former" not in rows.columns:
-            replaced = self.read(scope=lambda stored: stored.join(rows, list(self.keys), "semi"))
-            places = replaced.select(*self.keys, F.struct("machine_id", "day").alias("former"))
-            rows = rows.join(places, list(self.keys), "left")
+            rows = self.with_former(rows)
         adds = True if delete_if is None else ~delete_if.eqNullSafe(True)
         self._add(self._as_edits(rows, hides=True, adds=adds), _EDITS, version)
 

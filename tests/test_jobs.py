@@ -196,7 +196,7 @@ def test_archiving_day_by_day_through_a_stop_keeps_each_reading_once(warehouse,
     assert retention.whole_history(warehouse).agg(F.sum("readings")).first()[0] == everything.count()
     for _ in range(2):
         retention.archive_old_days(warehouse)
-    archived = retention.archive_table(warehouse).read().select(*READINGS)
+    archived = warehouse.archive.read().select(*READINGS)
     assert_same_rows(warehouse.current_readings().unionByName(archived), everything)
 
     for part in tmp_path.glob("tables/archived_readings/**/*.parquet"):
@@ -204,12 +204,12 @@ def test_archiving_day_by_day_through_a_stop_keeps_each_reading_once(warehouse,
     assert_matches_sql(retention.whole_history(warehouse), odd_dir, READINGS_RETENTION_SQL)
 
 
-def test_correction_of_an_archived_reading_reaches_the_history(spark, tmp_path):
+def test_corrections_of_archived_readings_reach_the_history(spark, tmp_path):
     stored = timeline("A", "RDDD") + timeline("A", "DR", start=24 * 60)
     warehouse = Warehouse(spark, str(tmp_path), frame(spark, stored))
     retention.archive_old_days(warehouse, keep_days=1)
-    change = {"change_id": 1, "batch_no": 1, "id": 3, **reading("A", 2)}
-    corrections.apply_changes(warehouse, frame(spark, [change], "sensor_changes"))
+    changes = [{"change_id": n, "batch_no": 1, "id": n, **reading("A", to)} for n, to in ((3, 2), (1, 25 * 60))]
+    corrections.apply_changes(warehouse, frame(spark, changes, "sensor_changes"))
     retention.archive_old_days(warehouse, keep_days=1)
     history = retention.whole_history(warehouse).select("tier", "readings", "stoppages", "downtime_min")
-    assert_same_rows(history, [("ARCHIVED", 4, 2, 3), ("KEPT", 2, 0, 0)])
+    assert_same_rows(history, [("ARCHIVED", 3, 2, 3), ("KEPT", 3, 0, 0)])
