@@ -47,16 +47,15 @@ WITH RECURSIVE split AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
     ) AS words
     FROM documents
-), sets AS (
-    SELECT doc_id, len(shingles) AS n_shingles, shingles FROM (
-        SELECT doc_id, list_distinct(
-            [array_to_string(words[n : n + 3], ' ')
-             FOR n IN generate_series(1, greatest(len(words) - 3, 1)) IF words <> []]
-        ) AS shingles
-        FROM split
-    )
+), shingled AS (
+    SELECT DISTINCT doc_id,
+        concat_ws(' ', word, lead(word, 1) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w) AS shingle
+    FROM (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
+    WINDOW w AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(n - 3, 1)
 ), postings AS (
-    SELECT doc_id, n_shingles, unnest(shingles) AS shingle FROM sets
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS n_shingles FROM shingled
+), sets AS (
+    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingled USING (doc_id) GROUP BY doc_id
 ), links AS (
     SELECT a.doc_id AS a, b.doc_id AS b FROM postings a JOIN postings b USING (shingle)
     GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
