@@ -42,7 +42,7 @@ def exact_duplicates(
     spark = docs.sparkSession
     texts = docs.select("doc_id", text_or_empty().alias("text"), hash_of(text_or_empty()).alias("hash"))
     texts = texts.withColumn("text_sha256", text_sha256())
-    verdict = ["doc_id", "keep_id", "group_size", "text_sha256"]
+    columns = ["doc_id", "keep_id", "group_size", "text_sha256"]
     with Scratch(spark) as scratch:
         prints = scratch.stage(texts.withColumn("bytes", F.octet_length("text") + _ENTRY_BYTES).drop("text"))
         directory = Directory.build(_loads(prints, bucket_bytes), bucket_bytes, scratch)
@@ -53,14 +53,14 @@ def exact_duplicates(
             index.write.parquet(folders.join(index_path, "entries"))
 
         # Every text was compared on insertion, so a hash with one entry needs no second look at the bytes.
-        found = join_salted(prints, index.where(F.col("text").isNull()), "hash").select(verdict)
+        found = join_salted(prints, index.where(F.col("text").isNull()), "hash").select(columns)
         if measured["chained"]:
             chains = Lookup(index.where(F.col("text").isNotNull()), "hash", "text")
-            found = found.unionByName(chains.join(texts).select(verdict))
+            found = found.unionByName(chains.join(texts).select(columns))
 
         kept = F.col("first") & F.col("doc_id").eqNullSafe(F.col("keep_id"))
         flagged = flag_one(found, ["doc_id", "text_sha256"], "first")
-        return Scratch(spark).stage(flagged.select(*verdict[:3], kept.alias("kept"), "text_sha256"))
+        return Scratch(spark).stage(flagged.select(*columns[:3], kept.alias("kept"), "text_sha256"))
 
 
 def drop_exact_duplicates(docs: DataFrame, **options) -> DataFrame:
