@@ -1,6 +1,7 @@
 """The command line, from a CSV file on disk to feeds and SQL."""
 
 import pytest
+from pyspark.sql import SparkSession
 
 from taktline.cli import main
 from taktline.jobs.warehouse import Warehouse
@@ -18,6 +19,12 @@ CSV = f"""{HEADER}
 """
 
 
+@pytest.fixture(autouse=True)
+def main_session(spark, monkeypatch):
+    """Commands use the active session, and other tests leave sessions with unusual settings active."""
+    monkeypatch.setattr(SparkSession, "getActiveSession", lambda: spark)
+
+
 def test_each_stage_runs_alone_on_a_lasting_warehouse(spark, tmp_path, capsys):
     (tmp_path / "raw.csv").write_text(CSV)
     warehouse = ["--warehouse", str(tmp_path / "warehouse")]
