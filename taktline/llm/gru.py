@@ -1,14 +1,18 @@
 """The network that each task trains or applies: a gated recurrent unit with a class-factored softmax.
 
-A symbol's probability is that of its class times its own within the class, so a step costs about twice the square
-root of the number of symbols. Many stretches of text advance side by side in lanes, a window of steps at a time. The
-state is carried from window to window and cleared only after an ``END``; gradients stop at the window's edge.
+A symbol's probability is that of its class times its own within the class. Frequent symbols are in small classes
+(Mikolov et al., "Extensions of Recurrent Neural Network Language Model", 2011), so the average step costs at most about
+twice the square root of the number of symbols.
+
+Many stretches of text advance side by side in lanes, a window of steps at a time. The state is carried from window to
+window and cleared only after an ``END``; gradients stop at the window's edge.
 
 Arrays of steps are laid out as (step, feature, lane).
 """
 
 import heapq
 import math
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -30,21 +34,37 @@ _MOMENT_DECAYS = 0.9, 0.99
 _LOGIT_REACH = 64
 
 
-def initial_weights(masses: np.ndarray, hidden: int, seed: int) -> Weights:
+@dataclass(frozen=True)
+class Classes:
+    """The ``ranks`` of the symbols by falling mass, and the ``bounds`` between which a class has its ranks."""
+
+    ranks: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def by_frequency(cls, masses: np.ndarray) -> "Classes":
+        """Classes in which the roots of the probabilities add up to one, which makes the average step cheapest."""
+        order = np.argsort(-masses, kind="stable")
+        roots = np.sqrt(masses[order] / masses.sum())
+        _, begins = np.unique(np.floor(np.cumsum(roots) - roots / 2), return_index=True)
+        return cls(np.argsort(order).astype(np.uint16), np.append(begins, len(masses)))
+
+
+def initial_weights(masses: np.ndarray, classes: Classes, hidden: int, seed: int) -> Weights:
     """Random recurrent weights, under an output layer that starts by predicting symbols in proportion to their mass."""
-    width = math.isqrt(len(masses) - 1) + 1
-    mass = np.pad(masses / masses.sum(), (0, width**2 - len(masses)), constant_values=1e-12).reshape(width, width)
+    ranked = masses[np.argsort(classes.ranks)]
+    class_masses = np.add.reduceat(ranked, classes.bounds[:-1])
     uniform = np.random.default_rng(seed).uniform
     # The last column of each layer is its bias.
     weights = {
         "embedding": uniform(-0.3, 0.3, (len(masses), hidden)),
         "input": uniform(-1, 1, (3 * hidden, hidden + 1)) / math.sqrt(hidden),
         "recurrent": uniform(-1, 1, (3 * hidden, hidden)) / math.sqrt(hidden),
-        "classes": np.zeros((width, hidden + 1)),
-        "members": np.zeros((width, width, hidden + 1)),
+        "classes": np.zeros((len(class_masses), hidden + 1)),
+        "members": np.zeros((len(masses), hidden + 1)),
     }
-    weights["classes"][:, -1] = np.log(mass.sum(axis=1))
-    weights["members"][:, :, -1] = np.log(mass / mass.sum(axis=1, keepdims=True))
+    weights["classes"][:, -1] = np.log(class_masses / masses.sum())
+    weights["members"][:, -1] = np.log(ranked / class_masses.repeat(np.diff(classes.bounds)))
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
@@ -97,50 +117,65 @@ class Steps:
         }
 
 
-class Predictions:
-    """The class-factored softmax at a number of states, each with the symbol that came next.
+class _Softmax:
+    """For each state, a softmax over those rows of a layer that lie between the same ``bounds`` as its target.
 
-    There are as many classes as members of one, so a state's two softmaxes are two rows of one array.
+    The targets rise, so the states that need the same rows are neighbours and take one product together.
     """
 
-    def __init__(self, weights: Weights, states: np.ndarray, targets: np.ndarray):
-        width = len(weights["classes"])
-        both = np.broadcast_to(weights["classes"], weights["members"].shape), weights["members"]
-        self.layers = np.concatenate(both, axis=1)
-        # In the order of their targets, the states that need one class's weights are neighbours.
-        order = np.argsort(targets, kind="stable")
+    def __init__(self, layer: np.ndarray, bounds: np.ndarray, states: np.ndarray, targets: np.ndarray):
+        self.layer, self.states = layer, states
+        cuts = np.searchsorted(targets, bounds)
+        starts = offsets_of(np.diff(bounds).repeat(np.diff(cuts)))
+        self.chosen = starts[:-1] + targets - bounds[:-1].repeat(np.diff(cuts))
+        logits = np.empty(starts[-1], states.dtype)
+        self.blocks = [
+            (slice(begin, end), slice(*units), logits[starts[begin] : starts[end]].reshape(end - begin, -1))
+            for (begin, end), units in zip(pairwise(cuts.tolist()), pairwise(bounds.tolist()))
+            if begin < end
+        ]
+        for rows, units, block in self.blocks:
+            np.matmul(states[rows], layer[units].T, out=block)
+        own = logits.take(self.chosen)
+        self.exponentials = np.exp(logits, out=logits)
+        self.totals = np.add.reduceat(self.exponentials, starts[:-1])
+        self.log_probabilities = own - np.log(self.totals)
+
+    def gradients(self) -> tuple[np.ndarray, np.ndarray]:
+        """The gradients by the layer and by the states. The totals divide the states, which are the smaller array."""
+        self.exponentials[self.chosen] -= self.totals
+        scale = 1 / self.totals[:, None]
+        scaled = self.states * scale
+        d_layer, d_states = np.zeros_like(self.layer), np.empty_like(self.states[:, :-1])
+        for rows, units, block in self.blocks:
+            d_layer[units] = (scaled[rows].T @ block).T
+            np.matmul(block, self.layer[units, :-1], out=d_states[rows])
+        return d_layer, d_states * scale
+
+
+class Predictions:
+    """The class-factored softmax at a number of states, each with the symbol that came next."""
+
+    def __init__(self, weights: Weights, classes: Classes, states: np.ndarray, targets: np.ndarray):
+        ranks = classes.ranks.take(targets)
+        order = np.argsort(ranks, kind="stable")
         self.places = np.empty_like(order)
         self.places[order] = np.arange(len(order))
-        classes, members = np.divmod(targets.take(order), width)
-        self.chosen = np.column_stack([classes, members]).ravel() + np.arange(0, 2 * width * len(order), width)
-        self.states = np.ones((len(order), states.shape[1] + 1), states.dtype)
-        self.states[:, :-1] = states.take(order, axis=0)
-        bounds = np.searchsorted(classes, np.arange(width + 1)).tolist()
-        self.groups = [(n, slice(begin, end)) for n, (begin, end) in enumerate(pairwise(bounds)) if begin < end]
-
-        logits, columns = np.empty((len(order), 2 * width), states.dtype), self.layers.transpose(0, 2, 1).copy()
-        for number, rows in self.groups:
-            np.matmul(self.states[rows], columns[number], out=logits[rows])
-        own = logits.take(self.chosen)
-        self.shares = np.exp(logits, out=logits).reshape(-1, width)
-        self.totals = self.shares @ np.ones(width, states.dtype)
-        logs = own - np.log(self.totals)
-        self.log_probabilities = (logs[::2] + logs[1::2]).take(self.places)
+        biased = np.ones((len(order), states.shape[1] + 1), states.dtype)
+        biased[:, :-1] = states.take(order, axis=0)
+        ranks, n_classes = ranks.take(order), len(weights["classes"])
+        numbers = np.arange(n_classes).repeat(np.diff(np.searchsorted(ranks, classes.bounds)))
+        self.of_class = _Softmax(weights["classes"], np.array([0, n_classes]), biased, numbers)
+        self.in_class = _Softmax(weights["members"], classes.bounds, biased, ranks)
+        self.log_probabilities = (self.of_class.log_probabilities + self.in_class.log_probabilities).take(self.places)
 
     def gradients(self) -> tuple[Weights, np.ndarray]:
         """The gradient of the negative log-likelihood by the output weights, and by the states. Call it once."""
-        self.shares *= 1 / self.totals[:, None]
-        self.shares.ravel()[self.chosen] -= 1
-        d_logits, from_states = self.shares.reshape(len(self.states), -1), self.layers[:, :, :-1].copy()
-        d_layers, d_states = np.zeros_like(self.layers), np.empty_like(self.states[:, :-1])
-        for number, rows in self.groups:
-            np.matmul(d_logits[rows].T, self.states[rows], out=d_layers[number])
-            np.matmul(d_logits[rows], from_states[number], out=d_states[rows])
-        d_classes, d_members = np.split(d_layers, 2, axis=1)
-        return {"classes": d_classes.sum(axis=0), "members": d_members}, d_states.take(self.places, axis=0)
-
-
-def train(weights: Weights, symbols: np.ndarray, window: int, rate: float) -> Weights:
+        (d_classes, by_class), (d_members, by_member) = self.of_class.gradients(), self.in_class.gradients()
+        return {"classes": d_classes, "members": d_members}, (by_class + by_member).take(self.places, axis=0)
+
+
+def train(weights: Weights, classes: Classes, symbols: np.ndarray, window: int, rate: float) -> Weights:
     """The weights after one pass of Adam over consecutive documents, with an update for each window."""
     weights = {name: values.copy() for name, values in weights.items()}
     moments = {name: np.zeros((2, *values.shape), values.dtype) for name, values in weights.items()}
@@ -152,7 +187,8 @@ def train(weights: Weights, symbols: np.ndarray, window: int, rate: float) -> We
     first_decay, second_decay = _MOMENT_DECAYS
     for update, begin in enumerate(range(0, len(targets), window), 1):
         steps = Steps(weights, inputs[begin : begin + window], state)
-        gradients, d_outputs = Predictions(weights, steps.outputs, targets[begin : begin + window].ravel()).gradients()
+        predictions = Predictions(weights, classes, steps.outputs, targets[begin : begin + window].ravel())
+        gradients, d_outputs = predictions.gradients()
         step_size = rate * math.sqrt(1 - second_decay**update) / (1 - first_decay**update)
         for name, gradient in (gradients | steps.gradients(d_outputs)).items():
             mean, square = moments[name]
@@ -161,13 +197,13 @@ def train(weights: Weights, symbols: np.ndarray, window: int, rate: float) -> We
             square *= second_decay
             square += (1 - second_decay) * gradient**2
             weights[name] -= step_size * mean / (np.sqrt(square) + 0.1)
-        for layer in (weights["classes"][:, :-1], weights["members"][:, :, :-1]):
+        for layer in (weights["classes"][:, :-1], weights["members"][:, :-1]):
             layer.clip(-_LOGIT_REACH / len(state), _LOGIT_REACH / len(state), out=layer)
         state = steps.last
     return weights
 
 
-def log_likelihoods(weights: Weights, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def log_likelihoods(weights: Weights, classes: Classes, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The natural log probability of each whole document, given as its symbols up to and including ``END``."""
     lengths = np.diff(offsets)
     lanes = int(np.clip(len(symbols) // lengths.max(), 1, _SCORING_LANES))
@@ -183,7 +219,7 @@ def log_likelihoods(weights: Weights, symbols: np.ndarray, offsets: np.ndarray)
     window = _SCORING_TOKENS // lanes
     for begin in range(0, depth, window):
         steps = Steps(weights, grid[:-1][begin : begin + window], state)
-        predictions = Predictions(weights, steps.outputs, grid[1:][begin : begin + window].ravel())
+        predictions = Predictions(weights, classes, steps.outputs, grid[1:][begin : begin + window].ravel())
         scores[begin : begin + window] = predictions.log_probabilities.reshape(-1, lanes)
         state = steps.last
     return np.array([scores[b : b + n, lane].sum(dtype=np.float64) for lane, b, n in zip(lane_of, begins, lengths)])

@@ -66,6 +66,10 @@ class _Vocabulary:
     n_tokens: int
     n_distinct: int
 
+    @property
+    def classes(self) -> gru.Classes:
+        return gru.Classes.by_frequency(self.masses)
+
 
 def score_documents(docs: DataFrame, training: Column, settings: Settings = Settings()) -> DataFrame:
     """Score every row by a model of the rows for which ``training`` is true; null counts as false.
@@ -194,23 +198,25 @@ def _encode(rows: DataFrame, vocabulary: _Vocabulary, settings: Settings) -> Dat
 
 def _train(encoded: DataFrame, vocabulary: _Vocabulary, settings: Settings) -> gru.Weights:
     """Deal the documents to phases and tasks by a hash of the row, so that partitioning doesn't affect the model."""
-    weights = gru.initial_weights(vocabulary.masses, settings.hidden, settings.seed)
+    weights = gru.initial_weights(vocabulary.masses, vocabulary.classes, settings.hidden, settings.seed)
     tasks = 1 + vocabulary.n_tokens // (settings.phases * settings.tokens_per_task)
     others = (F.col(name).cast("string") for name in row_columns(encoded))
     drawn = encoded.select("symbols", F.xxhash64("n_tokens", "common_logs", *others).alias("draw"))
     for phase in range(settings.phases):
         rate = settings.learning_rate * (1 - phase / settings.phases)
         share = drawn.where(F.pmod("draw", settings.phases) == phase)
-        weights = _train_phase(share, tasks, weights, settings.window, rate)
+        weights = _train_phase(share, tasks, weights, vocabulary.classes, settings.window, rate)
     return weights
 
 
-def _train_phase(share: DataFrame, tasks: int, weights: gru.Weights, window: int, rate: float) -> gru.Weights:
+def _train_phase(
+    share: DataFrame, tasks: int, weights: gru.Weights, classes: gru.Classes, window: int, rate: float
+) -> gru.Weights:
     """The mean of the tasks' weights by their tokens. Blocks of weights are summed side by side, as they arrive."""
 
     def improve(documents: pa.Table) -> pa.Table:
         symbols, _ = unpack(documents.sort_by("draw")["symbols"], np.uint16)
-        flat = gru.flatten(gru.train(weights, symbols, window, rate))
+        flat = gru.flatten(gru.train(weights, classes, symbols, window, rate))
         cuts = np.linspace(0, len(flat), _WEIGHT_BLOCKS + tasks // _COPIES_PER_BLOCK + 1, dtype=np.int64)
         blocks = pack(flat, np.unique(cuts))
         return pa.table({"block": range(len(blocks)), "tokens": [len(symbols)] * len(blocks), "weights": blocks})
@@ -232,16 +238,16 @@ def _train_phase(share: DataFrame, tasks: int, weights: gru.Weights, window: int
 
 def _network_score(docs: DataFrame, weights: gru.Weights, vocabulary: _Vocabulary):
     """A function for the log10 of each symbol's probability over its mass, summed over a document."""
-    shared = docs.sparkSession.sparkContext.broadcast((weights, np.log10(vocabulary.masses)))
+    shared = docs.sparkSession.sparkContext.broadcast((weights, vocabulary.classes, np.log10(vocabulary.masses)))
 
     @F.arrow_udf("double")
     def score(documents: pa.Array) -> pa.Array:
-        weights, log_masses = shared.value
+        weights, classes, log_masses = shared.value
         scores = []
         for rows in portions(pc.binary_length(documents), 2 * _PORTION_BYTES):
             symbols, offsets = unpack(documents[rows], np.uint16)
             masses = np.add.reduceat(log_masses[symbols], offsets[:-1])
-            scores.append(gru.log_likelihoods(weights, symbols, offsets) / np.log(10) - masses)
+            scores.append(gru.log_likelihoods(weights, classes, symbols, offsets) / np.log(10) - masses)
         return pa.array(np.concatenate(scores))
 
     return score

@@ -14,10 +14,14 @@ from tests.llm.corpus import ODD_ROWS, Doc, documents
 
 SMALL = Settings(words=20, endings=8, phases=2, tokens_per_task=8000, common_words=100)
 
+MASSES = np.array([10.0, 2, 50, 1, 20, 5, 3, 8, 1])
+CLASSES = gru.Classes.by_frequency(MASSES)
+MEMBERS = [[2, 4], [0, 7, 5], [6, 1, 3, 8]]
+
 
 @pytest.fixture
 def weights():
-    random, start = np.random.default_rng(0), gru.initial_weights(np.ones(9), 3, 0)
+    random, start = np.random.default_rng(0), gru.initial_weights(MASSES, CLASSES, 3, 0)
     return {name: values + random.normal(0, 0.5, values.shape) for name, values in start.items()}
 
 
@@ -30,18 +34,29 @@ def step_by_step(weights, symbols) -> float:
         given, echo = weights["input"] @ [*weights["embedding"][previous], 1], weights["recurrent"] @ state
         reset, update = np.split(1 / (1 + np.exp(-given[:6] - echo[:6])), 2)
         state = update * state + (1 - update) * np.tanh(given[6:] + reset * echo[6:])
-        group, member = divmod(symbol, 3)
+        group, members = next((group, members) for group, members in enumerate(MEMBERS) if symbol in members)
         total += math.log(softmax(weights["classes"] @ [*state, 1])[group])
-        total += math.log(softmax(weights["members"][group] @ [*state, 1])[member])
+        total += math.log(softmax(weights["members"][CLASSES.ranks[members]] @ [*state, 1])[members.index(symbol)])
     return total
 
 
+def test_frequent_symbols_get_small_classes():
+    assert [members.tolist() for members in np.split(np.argsort(CLASSES.ranks), CLASSES.bounds[1:-1])] == MEMBERS
+
+
+def test_probabilities_start_at_the_masses_and_always_add_up_to_one(weights):
+    states, symbols = np.tile([0.3, -0.9, 0.5], (9, 1)), np.arange(9)
+    untrained = gru.Predictions(gru.initial_weights(MASSES, CLASSES, 3, 0), CLASSES, states, symbols)
+    assert np.exp(untrained.log_probabilities) == pytest.approx(MASSES / 100, rel=1e-5)
+    assert np.exp(gru.Predictions(weights, CLASSES, states, symbols).log_probabilities).sum() == pytest.approx(1)
+
+
 def test_state_is_carried_across_windows_and_cleared_between_documents(weights, monkeypatch):
     monkeypatch.setattr(gru, "_SCORING_TOKENS", 12)
     random = np.random.default_rng(1)
     texts = [[*random.integers(1, 9, size), gru.END] for size in (40, 0, 3, 25, 31, 7, 30)]
     offsets = np.cumsum([0, *map(len, texts)])
-    found = gru.log_likelihoods(weights, np.concatenate(texts).astype(np.uint16), offsets)
+    found = gru.log_likelihoods(weights, CLASSES, np.concatenate(texts).astype(np.uint16), offsets)
     assert found == pytest.approx([step_by_step(weights, text) for text in texts], rel=1e-5)
 
 
@@ -51,10 +66,11 @@ def test_gradients_match_finite_differences(weights):
 
     def loss(flat) -> float:
         tried = gru.unflatten(flat, weights)
-        return -gru.Predictions(tried, gru.Steps(tried, inputs, state).outputs, targets.ravel()).log_probabilities.sum()
+        outputs = gru.Steps(tried, inputs, state).outputs
+        return -gru.Predictions(tried, CLASSES, outputs, targets.ravel()).log_probabilities.sum()
 
     steps = gru.Steps(weights, inputs, state)
-    gradients, d_outputs = gru.Predictions(weights, steps.outputs, targets.ravel()).gradients()
+    gradients, d_outputs = gru.Predictions(weights, CLASSES, steps.outputs, targets.ravel()).gradients()
     gradients |= steps.gradients(d_outputs)
     flat = gru.flatten(weights)
     numerical = [(loss(flat + nudge) - loss(flat - nudge)) / 2e-6 for nudge in np.eye(len(flat)) * 1e-6]
