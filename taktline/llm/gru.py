@@ -76,17 +76,31 @@ class Steps:
         self.weights, self.inputs = weights, inputs
         self.embedded = weights["embedding"].take(inputs, axis=0)
         self.carries = (inputs != END).astype(state.dtype)
+        # The logistic function of x is (1 + tanh(x / 2)) / 2, and the weights of the two gates do the first halving.
+        half = np.array(0.5, state.dtype)
+        halving = np.repeat(np.array([half, half, 1], state.dtype), size)[:, None]
+        given, recurrent = weights["input"] * halving, weights["recurrent"] * halving
         # Holds the input's part first, and then the reset gate, the update gate and the proposed state.
-        self.gates = weights["input"][:, :-1] @ self.embedded.transpose(0, 2, 1)
-        self.gates += weights["input"][:, -1:]
+        self.gates = given[:, :-1] @ self.embedded.transpose(0, 2, 1)
+        self.gates += given[:, -1:]
         self.before, self.echoes, states = np.empty((3, len(inputs), *state.shape), state.dtype)
-        for step, gates in enumerate(self.gates):
-            state = np.multiply(state, self.carries[step], out=self.before[step])
-            echo = weights["recurrent"] @ state
-            self.echoes[step] = echo[2 * size :]
-            gates[: 2 * size] = 0.5 + 0.5 * np.tanh(0.5 * (gates[: 2 * size] + echo[: 2 * size]))
-            proposed = np.tanh(gates[2 * size :] + gates[:size] * echo[2 * size :], out=gates[2 * size :])
-            state = np.add(proposed, gates[size : 2 * size] * (state - proposed), out=states[step])
+
+        # A very long text leaves few lanes, so that a step costs little but its calls. It works in place, on views.
+        echo = np.empty_like(self.gates[0])
+        gate_echo, state_echo = np.split(echo, [2 * size])
+        parts = self.gates[:, : 2 * size], *np.split(self.gates, 3, axis=1)
+        for carry, before, let_through, after, both, reset, update, proposed in zip(
+            self.carries, self.before, self.echoes, states, *parts
+        ):
+            np.dot(recurrent, np.multiply(state, carry, out=before), out=echo)
+            both += gate_echo
+            np.tanh(both, out=both)
+            both *= half
+            both += half
+            proposed += np.multiply(reset, state_echo, out=let_through)
+            state = np.subtract(before, np.tanh(proposed, out=proposed), out=after)
+            state *= update
+            state += proposed
         self.last = state
         self.outputs = states.transpose(0, 2, 1).reshape(-1, size)
 
@@ -104,7 +118,7 @@ class Steps:
             np.multiply(d_state - d_kept, 1 - proposed**2, out=d_proposed)
             np.multiply(d_kept * (1 - update), self.before[step] - proposed, out=d_update)
             d_echo = np.multiply(d_proposed, reset, out=d_echoes[step, 2 * size :])
-            np.multiply(d_echo * (1 - reset), self.echoes[step], out=d_reset)
+            np.multiply(d_proposed - d_echo, self.echoes[step], out=d_reset)
             d_echoes[step, : 2 * size] = d_gates[step, : 2 * size]
             carried = (d_kept + self.weights["recurrent"].T @ d_echoes[step]) * self.carries[step]
         d_embedded = (self.weights["input"][:, :-1].T @ d_gates).transpose(1, 0, 2)
