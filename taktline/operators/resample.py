@@ -29,34 +29,40 @@ def resample(readings: DataFrame, reach_min: int = 10) -> DataFrame:
         return F.floor(minute / max(DAY // MINUTE, reach_min))
 
     measured, minute = F.col("measured"), F.col("minute")
-    in_block = Window.partitionBy("machine_id", "block")
-    blocks = F.sequence(block_of(measured - reach_min), block_of(measured + reach_min))
-    following = F.lead(measured).over(in_block.orderBy(measured))
-    grid = (
-        minutes.withColumn("block", F.explode(blocks))
-        .withColumn("until", F.when(following - measured <= reach_min, following - 1).otherwise(measured))
-        .withColumn("minute", F.explode(F.sequence(measured, "until")))
-        .withColumns({sensor: F.when(minute == measured, F.col(sensor)) for sensor in SENSORS})
-    )
+    along = Window.partitionBy("machine_id", "block").orderBy(measured)
+    so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    following = F.lead(measured).over(along)
+    until = F.when(following - measured <= reach_min, following - 1).otherwise(measured)
 
-    def anchor(sensor: str, order: Column) -> Column:
-        known = F.when(F.col(sensor).isNotNull(), F.struct("minute", "status", F.col(sensor).alias("value")))
-        return F.last(known, ignorenulls=True).over(in_block.orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+    def anchors(sensor: str) -> Column:
+        """The means on either side of the minutes from this one to the next, if any of those needs filling."""
+        known = f"IF({sensor} IS NULL, NULL, struct(measured AS minute, status, {sensor} AS value))"
+        before = F.last(F.expr(known), ignorenulls=True).over(so_far)
+        after = F.expr(f"lead({known}) IGNORE NULLS").over(along)
+        lacking = F.col(sensor).isNull() | (until > measured)
+        return F.when(lacking, F.struct(before.alias("before"), after.alias("after")))
 
     def filled(sensor: str) -> Column:
-        before, after = F.col(f"{sensor}_before"), F.col(f"{sensor}_after")
+        before, after = F.col(f"{sensor}_anchors.before"), F.col(f"{sensor}_anchors.after")
         gap = after["minute"] - before["minute"]
         same_status = (before["status"] == F.col("status")) & (after["status"] == F.col("status"))
-        bridged = gap.between(1, reach_min) & same_status
+        bridged = (before["minute"] < minute) & (gap <= reach_min) & same_status
         return F.when(bridged, before["value"] + (after["value"] - before["value"]) * (minute - before["minute"]) / gap)
 
-    sides = {"before": minute.asc(), "after": minute.desc()}
-    anchored = grid.withColumns({f"{s}_{side}": anchor(s, order) for side, order in sides.items() for s in SENSORS})
-    return anchored.where(block_of(minute) == F.col("block")).select(
+    blocks = F.sequence(block_of(measured - reach_min), block_of(measured + reach_min))
+    grid = (
+        minutes.withColumn("block", F.explode(blocks))
+        .withColumns({"until": until, **{f"{sensor}_anchors": anchors(sensor) for sensor in SENSORS}})
+        .withColumn("minute", F.explode(F.sequence(measured, "until")))
+        .where(block_of(minute) == F.col("block"))
+        .withColumns({f"{sensor}_filled": filled(sensor) for sensor in SENSORS})
+    )
+    own = minute == measured
+    return grid.select(
         "machine_id",
         period_start(minute, MINUTE).alias("minute_start"),
-        F.when(minute == measured, F.col("readings")).otherwise(0).alias("readings"),
+        F.when(own, F.col("readings")).otherwise(0).alias("readings"),
         "status",
-        *named({sensor: F.coalesce(sensor, filled(sensor)) for sensor in SENSORS}),
-        sum(flag(filled(sensor).isNotNull()) for sensor in SENSORS).alias("interpolated"),
+        *named({sensor: F.coalesce(F.when(own, F.col(sensor)), f"{sensor}_filled") for sensor in SENSORS}),
+        sum(flag(F.col(f"{sensor}_filled").isNotNull()) for sensor in SENSORS).alias("interpolated"),
     )
