@@ -2,12 +2,20 @@
 
 Each stage takes a session, the documents that the stage before kept, and the data folder. All but the last return
 rows with the columns of ``documents``. :func:`run` writes each result as Parquet to the shared folder and reads it
-back, so a lost executor never costs more than part of one stage.
+back, so a lost executor never costs more than part of one stage. :func:`write_stages` keeps the results instead, so a
+lost application costs no more than one stage either:
+
+    spark-submit corpus_pipeline.py --data tables/ --output corpus/
 """
 
+import argparse
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taktline import folders
 from taktline.llm.documents import from_row, with_row
 from taktline.llm.exact_duplicates import drop_exact_duplicates
 from taktline.llm.language_id import keep_identified, learn_profiles
@@ -16,7 +24,8 @@ from taktline.llm.near_duplicates import drop_near_duplicates
 from taktline.llm.packing import cut_documents, pack_pieces
 from taktline.llm.queries import PACKING_END_ID, read_documents
 from taktline.llm.tokens import tokenizer_file
-from taktline.plans.scratch import Scratch
+from taktline.plans.scratch import Scratch, releasing_shuffles
+from taktline.session import build_session
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,3 +84,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in earlier:
             docs = scratch.stage(stage(spark, docs, sf_dir))
         return Scratch(spark).stage(last(spark, docs, sf_dir))
+
+
+def write_stages(spark: SparkSession, data_dir: str, output: str) -> dict[str, DataFrame]:
+    """Write each stage's result into a folder of its name in ``output``, and return the results by name.
+
+    Called again with the same ``output``, it goes on with the first stage that is not complete, so changed documents
+    need a new one. Each attempt has a folder of its own, named after the attempt whose result it read. Nothing is
+    removed or overwritten, and a result is never used with any predecessor but its own.
+    """
+    docs, origin, results = read_documents(spark, data_dir), "documents", {}
+    for name, stage in STAGES:
+        folder = folders.join(output, name)
+        attempt = next(folders.children(spark, folder, f"{origin}-*/_SUCCESS"), None)
+        if attempt is None:
+            attempt = f"{origin}-{uuid.uuid4().hex}"
+            with releasing_shuffles(spark):
+                stage(spark, docs, data_dir).write.parquet(folders.join(folder, attempt), compression="zstd")
+        docs = results[name] = spark.read.parquet(folders.join(folder, attempt))
+        origin = attempt.removeprefix(f"{origin}-")
+    return results
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage returned."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="the folder for all stages; give it again to resume")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    for name, result in write_stages(spark, options.data, options.output).items():
+        print(f"{name}: {result.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
