@@ -70,6 +70,30 @@ def test_pipeline_packs_what_its_filters_keep(session, tokenizer_path, ids_of, t
     assert Counter((piece.doc_id, piece.ids_crc32) for piece in pieces) == Counter(checksums)
 
 
+def test_stopped_pipeline_goes_on_with_the_unfinished_stage(session, tmp_path, monkeypatch, capsys):
+    started = []
+
+    def keeping(condition: str):
+        def stage(spark, docs, data_dir):
+            started.append(condition)
+            return docs.where(condition)
+
+        return stage
+
+    documents(session, [Doc(n, "text") for n in range(5)]).write.parquet(f"{tmp_path}/documents.parquet")
+    arguments = ["--data", str(tmp_path), "--output", f"{tmp_path}/corpus"]
+    first, failing = ("first", keeping("doc_id > 0")), "assert_true(doc_id < 4, 'stopped halfway') IS NULL"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, ("second", keeping(failing))])
+    with pytest.raises(Exception, match="stopped halfway"):
+        corpus_pipeline.main(arguments)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, ("second", keeping("doc_id < 4"))])
+    for _ in range(2):
+        corpus_pipeline.main(arguments)
+        assert capsys.readouterr().out.endswith("first: 4 rows\nsecond: 3 rows\n")
+    assert started == ["doc_id > 0", failing, "doc_id < 4"]
+
+
 @pytest.mark.parametrize("table", ["odd_docs", "no_docs"])
 def test_each_stage_takes_odd_rows_and_none(request, session, tokenizer_path, table):
     docs = request.getfixturevalue(table)
