@@ -41,6 +41,11 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     return pointers
 
 
+def with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add each ``node``'s ``root`` from :func:`connected_components`; itself, if it has no smaller one."""
+    return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
 def _merge(pointers: pa.Table) -> pa.Table:
     """Point each node at the smallest that these pointers connect it to; ``owned`` if its own pointers are here."""
     ends = np.stack([pointers["node"].to_numpy(), pointers["root"].to_numpy()])

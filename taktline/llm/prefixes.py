@@ -55,7 +55,7 @@ class Shingling:
 
     words: int
     threshold: Fraction
-    max_matches: int
+    max_matches: int = 1
 
     def shingles(self, text: bytes) -> np.ndarray:
         """The distinct shingles of a text as sorted 64-bit hashes; one for all its words if it has too few."""

@@ -1,4 +1,4 @@
-"""Ready-made corpus queries over a data folder with the tables ``documents`` and ``embeddings``."""
+"""Ready-made corpus queries over a data folder with the tables ``documents``, ``embeddings`` and ``benchmark``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,8 @@ from taktline.llm.documents import held_out
 from taktline.llm.exact_duplicates import exact_duplicates
 from taktline.llm.language_id import identify_language, learn_profiles
 from taktline.llm.language_model import score_documents
+from taktline.llm.lexical_search import rank_documents
+from taktline.llm.minhash.dedup import minhash_duplicates
 from taktline.llm.mixing import mix_sources
 from taktline.llm.near_duplicates import near_duplicates
 from taktline.llm.neighbours import nearest_neighbours
@@ -130,3 +132,65 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     digest = F.sha2(listed("strict"), 256).alias("base_sha256")
     return found.select("doc_id", *map(count, KINDS), digest, listed("spans").alias("spans"))
+
+
+MINHASH_COPIES_SQL = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+), shingled AS (
+    SELECT DISTINCT doc_id,
+        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+    FROM (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
+    QUALIFY place <= greatest(n - 4, 1)
+), sets AS (
+    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingled USING (doc_id) GROUP BY doc_id
+), links AS (
+    SELECT a, b
+    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS shared FROM shingled x JOIN shingled y USING (shingle)
+        GROUP BY ALL)
+    JOIN sets x ON x.doc_id = a JOIN sets y ON y.doc_id = b
+    WHERE 100 * shared >= 85 * (x.n_shingles + y.n_shingles - shared)
+), reached AS (
+    SELECT doc_id, doc_id AS other FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON a = other
+)
+SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+FROM sets JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
+"""
+
+
+def minhash_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group by an LSH forest, linked at a Jaccard similarity of 0.85 on five-word shingles."""
+    return minhash_duplicates(read_documents(spark, data_dir), words=5, threshold=0.85).drop("text_sha256")
+
+
+BENCHMARK_MATCHES_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM benchmark UNION ALL SELECT false, doc_id, text FROM documents
+), terms AS (
+    SELECT is_item, id, term, count(*) AS tf FROM (
+        SELECT is_item, id, unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+        )) AS term FROM texts
+    ) GROUP BY ALL
+), postings AS (
+    SELECT id AS doc_id, term, tf, count(*) OVER (PARTITION BY term) AS df, sum(tf) OVER (PARTITION BY id) AS n,
+        count(DISTINCT id) OVER () AS n_documents, sum(tf) OVER () AS n_terms
+    FROM terms WHERE NOT is_item
+), scored AS (
+    SELECT id AS item_id, doc_id, sum(floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * p.tf // (1000 * p.tf + 20 * (50 + 50 * n * n_documents // n_terms))))::BIGINT AS score
+    FROM terms JOIN postings p USING (term) WHERE is_item GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scored WHERE score > 0 QUALIFY rank <= 50
+"""
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by BM25, as leads for finding leaked test data."""
+    items = spark.read.parquet(folders.join(data_dir, "benchmark.parquet"))
+    return rank_documents(read_documents(spark, data_dir), items, k=50)

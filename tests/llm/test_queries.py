@@ -17,12 +17,18 @@ from tests.llm.corpus import Doc, documents, edited, prose
 
 @pytest.mark.parametrize(
     ("query", "sql"),
-    [(queries.exact_copies, queries.EXACT_COPIES_SQL), (queries.near_copies, queries.NEAR_COPIES_SQL)],
-    ids=["exact", "near"],
+    [
+        (queries.exact_copies, queries.EXACT_COPIES_SQL),
+        (queries.near_copies, queries.NEAR_COPIES_SQL),
+        (queries.minhash_copies, queries.MINHASH_COPIES_SQL),
+        (queries.benchmark_matches, queries.BENCHMARK_MATCHES_SQL),
+    ],
+    ids=["exact", "near", "minhash", "search"],
 )
-def test_copies_agree_with_their_definition(session, sample_dir, query, sql):
+def test_queries_agree_with_their_definition(session, sample_dir, query, sql):
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+        for table in ("documents", "benchmark"):
+            connection.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
         assert_same_rows(query(session, sample_dir), connection.sql(sql).to_arrow_table())
 
 
