@@ -26,10 +26,12 @@ READING_FIELDS: Schema = {
 }
 REQUIRED_FIELDS = ("ts", "machine_id", "status")
 READINGS: Schema = {"id": "bigint", **READING_FIELDS}
+MACHINE_DAY = ("machine_id", "day")
 
 INPUT_TABLES: Mapping[str, Schema] = {
     "sensor_data": READINGS,
     "sensor_files": {"file_id": "bigint", "file_name": "string", "body": "string"},
+    "sensor_file_blocks": {"block_id": "bigint", "file_name": "string", "content": "string"},
     "sensor_changes": {"change_id": "bigint", "batch_no": "int", **READINGS},
     "spec_limits": {"sensor": "string", "limit_low": "double", "limit_high": "double"},
     "machines": {"machine_id": "string", "line_id": "string", "ideal_cycle_time_sec": "double"},
@@ -65,8 +67,25 @@ FILE_OUTCOMES: Schema = {
     "state": "string",
     **dict.fromkeys(("rows_loaded", "rows_rejected", "first_id", "units"), "bigint"),
 }
-# An entry also notes the version and the largest id that the readings had reached when it was made.
-FILE_LEDGER: Schema = {**FILE_OUTCOMES, "digest": "string", "readings_version": "bigint", "last_id": "bigint"}
+# An entry also notes the version and the largest ids that the readings had reached when it was made.
+FILE_LEDGER: Schema = {
+    **FILE_OUTCOMES,
+    **dict.fromkeys(("file_name", "digest"), "string"),
+    **dict.fromkeys(("readings_version", "last_id", "last_streamed_id"), "bigint"),
+}
+
+# The count, mean, population variance and range of one sensor's values on a day, from which limits can be pooled.
+DAILY_MOMENTS: Schema = {
+    "machine_id": "string",
+    "day": "date",
+    "n": "bigint",
+    **dict.fromkeys(("mean", "variance", "low", "high"), "double"),
+}
+CONTROL_LIMITS: Schema = {
+    "machine_id": "string",
+    "n": "bigint",
+    **dict.fromkeys(("center_line", "sigma", "ucl", "lcl"), "double"),
+}
 
 OEE_DAILY: Schema = {
     "machine_id": "string",

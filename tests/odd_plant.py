@@ -23,9 +23,10 @@ def odd_plant(seed: int = 1) -> dict[str, list[dict]]:
     """The rows of all input tables."""
     random = Random(seed)
     readings = _readings(random)
+    files = _files(random, readings)
     return {
         "sensor_data": readings,
-        "sensor_files": _files(random, readings),
+        "sensor_files": files,
         "sensor_changes": _changes(random, readings),
         "spec_limits": [
             {"sensor": "temperature", "limit_low": 45.0, "limit_high": 76.0},
@@ -45,9 +46,25 @@ def odd_plant(seed: int = 1) -> dict[str, list[dict]]:
         "sensor_profiles": _profiles(random),
         "drift_labels": _labels(random, readings),
         "report_slices": _selections(random),
+        "sensor_file_blocks": cut_into_blocks(random, {f"{n % 7}-{n}.csv": f["body"] for n, f in enumerate(files)}),
     }
 
 
+def cut_into_blocks(random: Random, bodies: dict[str, str | None], sizes=(0, 1, 7, 90, 400, 1500)) -> list[dict]:
+    """Rows of ``sensor_file_blocks`` in no order, with ids that interleave the files and have gaps."""
+    contents = {}
+    for name, body in bodies.items():
+        rest, contents[name] = body or "", [random.choice([None, ""])] * random.randint(not body, 1)
+        while rest:
+            size = random.choice([*sizes, rest.find("\r") + 1])
+            contents[name].append(rest[:size] or random.choice([None, ""]))
+            rest = rest[size:]
+    turns = [name for name, blocks in contents.items() for _ in blocks]
+    random.shuffle(turns)
+    rows = [{"block_id": 3 * n - 40, "file_name": f, "content": contents[f].pop(0)} for n, f in enumerate(turns)]
+    return random.sample(rows, len(rows))
+
+
 def _reading(random: Random, machine: str, ts: datetime, status: str) -> dict:
     units = random.randint(10, 15) if status == "RUNNING" or random.random() < 0.03 else 0
     defective = sum(random.random() < 0.05 for _ in range(units))
