@@ -4,7 +4,9 @@
 move the readings of a daylight-saving night. These helpers only subtract and add intervals, which doesn't.
 """
 
-from pyspark.sql import Column
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MINUTE = 60
@@ -30,7 +32,17 @@ def day_of(ts: Column | str = "ts") -> Column:
     return _column(ts).cast("date")
 
 
-def period_no(ts: Column | str, seconds: int) -> Column:
+def day_in(readings: DataFrame) -> Column:
+    """Each reading's ``day``. The stored one is preferred, as only a filter on that skips other days' files."""
+    return F.col("day") if "day" in readings.columns else day_of().alias("day")
+
+
+def wall_clock(time: datetime) -> Column:
+    """A given time as it reads, whatever the zone of the session."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
+def period_no(ts: Column | str, seconds: Column | int) -> Column:
     """The number of the clock period, such as the minute or hour, that holds a time."""
     return F.call_function("div", (_column(ts) - _origin()).cast("bigint"), F.lit(seconds))
 

@@ -7,7 +7,7 @@ skipped, and a signal that never varies is never out of control.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from taktline.functions.clock import HOUR, period_no, period_start, span
+from taktline.functions.clock import HOUR, day_in, period_no, period_start, span
 from taktline.functions.columns import any_of, computed_once, named
 from taktline.functions.numeric import ROUNDING_NOISE, clamp, flag, real, rounded, steady_mean, steady_sigma
 from taktline.functions.readings import has_defect_count, is_running, out_of_control, per_sensor
@@ -19,7 +19,7 @@ from taktline.plans.slices import Slices
 from taktline.rules import CHART_STEP, CONTROL_SIGMAS
 from taktline.schema import SENSORS
 
-_LINES = ("center_line", "ucl", "lcl")
+LINES = ("center_line", "ucl", "lcl")
 
 # The run rules: of the last so many points, so many lie on one side by more than so many sigmas.
 _RUN_RULES = {"rule1": (1, 1, 3), "rule2": (3, 2, 2), "rule3": (5, 4, 1), "rule4": (8, 8, 0)}
@@ -47,6 +47,50 @@ def control_limits(readings: DataFrame, sensor: str = "temperature", sigmas: flo
     )
 
 
+def moment_aggregates(value: Column) -> list[Column]:
+    """Aggregates for the ``n``, ``mean``, population ``variance``, ``low`` and ``high`` of a group's values."""
+    parts = {"n": F.count, "mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
+    return [part(value).alias(name) for name, part in parts.items()]
+
+
+def daily_moments(readings: DataFrame, sensor: str = "temperature") -> DataFrame:
+    """:func:`moment_aggregates` of a sensor for each day on which a machine ran, even without a value."""
+    return readings.where(is_running()).groupBy("machine_id", day_in(readings)).agg(*moment_aggregates(real(sensor)))
+
+
+def pooled_limits(days: DataFrame, sigmas: float = CONTROL_SIGMAS) -> DataFrame:
+    """:func:`control_limits` from :func:`daily_moments`. A constant signal has exactly its value and no spread."""
+    machine, n = Window.partitionBy("machine_id"), F.col("n")
+    centered = days.where(n > 0).withColumn("_mean", F.sum(n * F.col("mean")).over(machine) / F.sum(n).over(machine))
+    squares = F.sum(n * (F.col("variance") + (F.col("mean") - F.col("_mean")) ** 2))
+    varies = F.min("low") < F.max("high")
+    pooled = centered.groupBy("machine_id").agg(
+        F.sum(n).alias("n"),
+        F.when(varies, F.min("_mean")).otherwise(F.min("low")).alias("center_line"),
+        F.when(varies, F.sqrt(squares / F.sum(n))).otherwise(0.0).alias("sigma"),
+    )
+    center, band = F.col("center_line"), sigmas * F.col("sigma")
+    return pooled.withColumns({"ucl": center + band, "lcl": center - band})
+
+
+def chart_lines(limits: DataFrame, *also: str) -> DataFrame:
+    """Each machine's ``LINES`` to three decimals, with the unrounded limits that :func:`flag_points` needs."""
+    exact = F.col("lcl").alias("_low"), F.col("ucl").alias("_high")
+    return limits.select("machine_id", *also, *exact, *(rounded(F.col(line), 3).alias(line) for line in LINES))
+
+
+def flag_points(points: DataFrame, sensor: str = "temperature") -> DataFrame:
+    """Add ``out_of_control`` to readings that have been joined to their :func:`chart_lines`."""
+    beyond = out_of_control(real(sensor), F.col("_low"), F.col("_high"))
+    return points.withColumns({sensor: real(sensor), "out_of_control": flag(beyond)}).drop("_low", "_high")
+
+
+def join_stored_limits(rows: DataFrame, limits: DataFrame) -> DataFrame:
+    """Rows of readings with the :func:`chart_lines` of known limits. Only the rows that are asked for get read."""
+    dealt_by, sizes = rows.select("machine_id", "id"), limits.select("machine_id", "n")
+    return join_salted(rows, chart_lines(limits), "machine_id", "left", dealt_by, sizes)
+
+
 def with_control_limits(
     readings: DataFrame, sensor: str = "temperature", sigmas: float = CONTROL_SIGMAS, deferred: bool = False
 ) -> DataFrame:
@@ -55,24 +99,17 @@ def with_control_limits(
     The flag is judged against the unrounded limits. The limits are computed at once so that they can be broadcast,
     unless they are ``deferred`` until the result is used, as a view needs; the readings are then shuffled.
     """
-    limits = control_limits(readings, sensor, sigmas).select(
-        "machine_id",
-        F.col("lcl").alias("_low"),
-        F.col("ucl").alias("_high"),
-        *(rounded(F.col(line), 3).alias(line) for line in _LINES),
-    )
-    running = readings.where(is_running())
+    lines, running = chart_lines(control_limits(readings, sensor, sigmas)), readings.where(is_running())
     if deferred:
-        points = join_salted(running, limits, "machine_id", "left", counted=running.select("machine_id", "id"))
+        points = join_salted(running, lines, "machine_id", "left", counted=running.select("machine_id", "id"))
     else:
-        points = Lookup(limits, "machine_id").join(running, "left")
-    beyond = out_of_control(real(sensor), F.col("_low"), F.col("_high"))
-    return points.withColumns({sensor: real(sensor), "out_of_control": flag(beyond)}).drop("_low", "_high")
+        points = Lookup(lines, "machine_id").join(running, "left")
+    return flag_points(points, sensor)
 
 
 def control_chart(points: DataFrame, sensor: str = "temperature") -> DataFrame:
     """The columns of :func:`with_control_limits` that make up a control chart."""
-    return points.select("machine_id", "ts", sensor, *_LINES, "out_of_control")
+    return points.select("machine_id", "ts", sensor, *LINES, "out_of_control")
 
 
 def violation_count(points: DataFrame) -> DataFrame:
@@ -87,7 +124,7 @@ def chart_series(readings: DataFrame, sensor: str = "temperature", step: int = C
     return (
         numbered.withColumn("position", F.col("_n") - 1)
         .where(F.col("position") % step == 0)
-        .select("machine_id", "position", "ts", sensor, *_LINES, "out_of_control")
+        .select("machine_id", "position", "ts", sensor, *LINES, "out_of_control")
     )
 
 

@@ -9,27 +9,34 @@ from taktline.plans.slices import useful_pieces
 LANE_ROWS = 256
 
 
-def hot_keys(rows: DataFrame, key: str) -> DataFrame:
+def hot_keys(rows: DataFrame, key: str, sizes: DataFrame | None = None) -> DataFrame:
     """The most frequent keys, each with the number of ``_lanes`` that its rows should be dealt over.
 
     There are at most ``useful_pieces`` of them, so they are safe to broadcast, and no other key can hold more than
-    one such piece of the rows.
+    one such piece of the rows. The rows aren't read if ``sizes`` has each key with about its number of them.
     """
     pieces = useful_pieces(rows.sparkSession)
-    counted = rows.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > LANE_ROWS)
+    sizes = rows.groupBy(key).count() if sizes is None else sizes
+    counted = sizes.toDF(key, "_rows").where(F.col("_rows") > LANE_ROWS)
     lanes = F.least(F.ceil(F.col("_rows") / LANE_ROWS), F.lit(pieces)).cast("int")
     return F.broadcast(counted.orderBy(F.desc("_rows"), key).limit(pieces).select(key, lanes.alias("_lanes")))
 
 
 def join_salted(
-    facts: DataFrame, table: DataFrame, key: str, how: str = "inner", counted: DataFrame | None = None
+    facts: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    counted: DataFrame | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join to a table with one row per key.
 
-    The facts are read twice. If they are costly, ``counted`` can be the same rows with fewer columns.
+    The facts are read twice. If they are costly, ``counted`` can be the same rows with fewer columns. They are read
+    only once if the ``sizes`` of their keys are known.
     """
     counted = facts if counted is None else counted
-    hot = hot_keys(counted, key)
+    hot = hot_keys(counted, key, sizes)
     lanes = F.coalesce("_lanes", F.lit(1))
     dealt = facts.join(hot, key, "left").withColumn("_lane", F.pmod(F.hash(*counted.columns), lanes))
     copied = table.join(hot, key, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))

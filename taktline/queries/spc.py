@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taktline.operators import spc
+from taktline.operators import downsampling, spc
 from taktline.queries.sensors import RUNNING_VALUES_SQL
+from taktline.rules import CHART_POINTS
 from taktline.sources.tables import read_readings
 
 CONTROL_LIMITS_SQL = f"""
@@ -66,6 +67,38 @@ def spc_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return spc.chart_series(read_readings(spark, data_dir))
 
 
+SPC_CHART_DOWNSAMPLED_SQL = f"""
+WITH RECURSIVE series AS MATERIALIZED (
+    SELECT *, row_number() OVER (PARTITION BY machine_id ORDER BY ts, id) - 1 AS position,
+        count(*) OVER (PARTITION BY machine_id) AS n,
+        CASE WHEN n <= 500 THEN position WHEN position = n - 1 THEN 499 ELSE ceil(498 * position / (n - 2)) END::INT
+            AS bucket
+    FROM ({CHART_POINTS_SQL}) WHERE temperature IS NOT NULL
+), buckets AS MATERIALIZED (
+    SELECT machine_id, bucket, list({{x: position, y: temperature}} ORDER BY position) AS points,
+        sum(out_of_control)::BIGINT AS violations,
+        lead({{x: avg(position), y: avg(temperature)}}) OVER (PARTITION BY machine_id ORDER BY bucket) AS c
+    FROM series GROUP BY machine_id, bucket
+), walk AS (
+    SELECT machine_id, bucket, violations, points[1] AS a FROM buckets WHERE bucket = 0
+    UNION ALL
+    SELECT machine_id, bucket, violations, points[list_position([s >= list_max(areas) - 1e-6 FOR s IN areas], true)]
+    FROM (
+        SELECT b.*,
+            [coalesce(abs((a.x - c.x) * (p.y - a.y) - (a.x - p.x) * (c.y - a.y)) / 2, 0) FOR p IN points] AS areas
+        FROM walk w JOIN buckets b ON b.machine_id = w.machine_id AND b.bucket = w.bucket + 1
+    )
+)
+SELECT machine_id, bucket, position, id, ts, temperature, center_line, ucl, lcl, out_of_control, violations
+FROM walk JOIN series USING (machine_id, bucket) WHERE position = a.x
+"""
+
+
+def spc_chart_downsampled(spark: SparkSession, data_dir: str, points: int = CHART_POINTS) -> DataFrame:
+    """Each machine's temperature chart in 500 points that keep its shape and count all of its violations."""
+    return downsampling.downsampled_chart(read_readings(spark, data_dir), points=points)
+
+
 SPC_RUN_RULES_SQL = f"""
 WITH scored AS (
     SELECT t.*, (temperature - center_line) / sigma AS z

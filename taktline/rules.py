@@ -27,5 +27,9 @@ OEE_TARGET_PCT = 85.0
 # Control limits lie this many standard deviations from the centre line.
 CONTROL_SIGMAS = 3.0
 
-# A plotted control chart shows one point in this many.
+# Readings beyond this many are kept on a watch list, in case a control limit moves past them.
+WATCH_SIGMAS = 2.5
+
+# A thinned control chart shows one point in this many, and a downsampled one at most this many points.
 CHART_STEP = 15
+CHART_POINTS = 500
