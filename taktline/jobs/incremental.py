@@ -1,26 +1,20 @@
-"""Keep stored results current as the readings change, recomputing only what the changes touch.
+"""Keep the stored OEE, stoppages and alerts current as the readings change (see :mod:`deltas` for how)."""
 
-A result table's version number is that of the readings from which it was made. Updating means catching up
-from that version to the newest, so it doesn't matter when a job stopped or how many batches it missed.
-"""
-
-from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taktline.functions.numeric import or_zero
+from taktline.jobs.deltas import Outdated, catch_up, needs_rebuild, revised_days, touched_groups, within
+from taktline.jobs.stored_alerts import update_alerts
 from taktline.jobs.warehouse import Warehouse
-from taktline.operators import alerts, downtime, oee
-from taktline.plans.lookup import Lookup
+from taktline.operators import downtime, oee
 from taktline.plans.scratch import Scratch, side_by_side
 from taktline.rules import SPEC_LIMITS, SpecLimits
-from taktline.schema import ALERTS, DOWNTIME_EVENTS, DOWNTIME_SUMMARY, INPUT_TABLES, OEE_DAILY, Schema
+from taktline.schema import DOWNTIME_EVENTS, DOWNTIME_SUMMARY, MACHINE_DAY, OEE_DAILY, Schema
 from taktline.sources.stored import Scope, StoredTable
-from taktline.sources.tables import small_table
 
-MACHINE_DAY = ("machine_id", "day")
 STOPPAGE_KEYS = (*MACHINE_DAY, "at_edge")
 
 # What orders stored readings of one instant: their id, except that streamed lines come last, by file and line.
@@ -29,8 +23,6 @@ _PLACE = "struct<file_id: bigint, position: bigint>"
 # A machine's stoppages at the edges of its days may span several, and are filed together under this day.
 _EDGES = date(1970, 1, 1)
 
-Outdated = Callable[[StoredTable, int, Sequence[str]], DataFrame]
-
 
 def stretch_columns(id_type: str = _PLACE) -> Schema:
     """The columns of a table of :func:`stretches_of`."""
@@ -49,35 +41,14 @@ def oee_table(warehouse: Warehouse) -> StoredTable:
 
 
 def stoppages_table(warehouse: Warehouse) -> StoredTable:
-    """The stored stoppages."""
-    return warehouse.table("downtime_events", stoppage_columns(), STOPPAGE_KEYS, grouped=True)
+    """The stored stoppages, in a folder for each day."""
+    return warehouse.table("stoppages", stoppage_columns(), STOPPAGE_KEYS, grouped=True, daily_by="day")
 
 
 def downtime_summary_table(warehouse: Warehouse) -> StoredTable:
-    """The stored downtime summary."""
-    return warehouse.table("downtime_summary", DOWNTIME_SUMMARY, ["machine_id"])
-
-
-def alerts_table(warehouse: Warehouse) -> StoredTable:
-    """The stored alert log, with the ``id`` of each alert's reading. Each set of spec limits starts a new one."""
-    edition = _alert_limits(warehouse).version()
-    name = f"alerts_{edition}" if edition else "alerts"
-    return warehouse.table(name, {"id": "bigint", **ALERTS}, ["machine_id"], grouped=True)
-
-
-def _alert_limits(warehouse: Warehouse) -> StoredTable:
-    return warehouse.table("alert_limits", INPUT_TABLES["spec_limits"])
-
-
-def _limit_rows(limits: SpecLimits) -> list[tuple]:
-    return sorted((sensor, float(low), float(high)) for sensor, (low, high) in limits.items())
-
-
-def alerts_follow(warehouse: Warehouse, limits: SpecLimits) -> bool:
-    """Whether the stored alert log is the one of these spec limits."""
-    table = _alert_limits(warehouse)
-    # Compared as text, so that a limit of NaN equals itself.
-    return table.version() is not None and repr(sorted(map(tuple, table.read().collect()))) == repr(_limit_rows(limits))
+    """The stored :func:`downtime.retractable_summary`."""
+    lengths = "array<struct<duration_min: bigint, times: bigint>>"
+    return warehouse.table("stoppage_summary", {**DOWNTIME_SUMMARY, "lengths": lengths}, ["machine_id"])
 
 
 def in_reading_order(stored: DataFrame) -> DataFrame:
@@ -87,50 +58,6 @@ def in_reading_order(stored: DataFrame) -> DataFrame:
     return stored.select("machine_id", "ts", place.cast(_PLACE).alias("id"), "status", "planned")
 
 
-def touched_groups(source: StoredTable, since: int, group: Sequence[str]) -> DataFrame:
-    """The groups that the writes after a version have left or entered, from those writes alone."""
-    changes = source.changes_since(since)
-    touched = changes.select(*group)
-    if "former" in changes.columns:
-        touched = touched.unionByName(changes.select("former.*").select(*group).dropna())
-    return touched.distinct()
-
-
-def altered_groups(source: StoredTable, since: int, group: Sequence[str]) -> DataFrame:
-    """:func:`touched_groups` without those whose rows were written again just as they were."""
-    left, entered = source.gone_since(since), source.written_since(since)
-    moves = left.withColumn("_move", F.lit(-1)).unionByName(entered.withColumn("_move", F.lit(1)))
-    net = moves.groupBy(*left.columns).agg(F.sum("_move").alias("_move"))
-    return net.where(F.col("_move") != 0).select(*group).distinct()
-
-
-def _within(groups: DataFrame) -> tuple[DataFrame, Scope]:
-    """The groups, computed once, and a scope that keeps their rows."""
-    if "day" not in groups.columns:
-        lookup = Lookup(groups, *groups.columns)
-        return lookup.rows, lambda rows: lookup.join(rows, "semi")
-    # Naming the days lets the scan skip the partitions of all others.
-    seen = Observation()
-    lookup = Lookup(groups.observe(seen, F.collect_set("day").alias("days")), *groups.columns)
-    return lookup.rows, lambda rows: lookup.join(rows.where(F.col("day").isin(list(seen.get["days"]))), "semi")
-
-
-def _needs_rebuild(result: StoredTable, source: StoredTable) -> bool:
-    return result.version() is None or source.replaced_since(result.version())
-
-
-def catch_up(result: StoredTable, source: StoredTable, compute: Callable[[DataFrame], DataFrame]) -> None:
-    """Bring ``result`` up to ``compute(source)``, which must treat each of the result's keys separately."""
-    done, newest = result.version(), source.version()
-    if done == newest:
-        return
-    if _needs_rebuild(result, source):
-        result.replace(compute(source.read(newest)), newest)
-        return
-    touched, scope = _within(touched_groups(source, done, result.keys))
-    result.replace_groups(touched, compute(source.read(newest, scope)), newest)
-
-
 def stretches_of(timeline: DataFrame) -> DataFrame:
     """What a machine-day contributes to stoppages: its stretches that are down, or ``at_edge`` of the day.
 
@@ -163,11 +90,11 @@ def keep_stoppages(stoppages: StoredTable, stretches: StoredTable, outdated: Out
     done, newest = stoppages.version(), stretches.version()
     if done == newest:
         return
-    if _needs_rebuild(stoppages, stretches):
+    if needs_rebuild(stoppages, stretches):
         stoppages.replace(stoppages_of(stretches.read(newest)), newest)
         return
-    days, on_days = _within(outdated(stretches, done, MACHINE_DAY))
-    machines, of_machines = _within(days.select("machine_id").distinct())
+    days, on_days = within(outdated(stretches, done, MACHINE_DAY))
+    machines, of_machines = within(days.select("machine_id").distinct())
     groups = days.withColumn("at_edge", F.lit(False)).unionByName(
         machines.withColumns({"day": F.lit(_EDGES), "at_edge": F.lit(True)})
     )
@@ -175,6 +102,28 @@ def keep_stoppages(stoppages: StoredTable, stretches: StoredTable, outdated: Out
     stoppages.replace_groups(groups, stoppages_of(on_days(stretches.written_since(done)), edges), newest)
 
 
+def keep_summary(summary: StoredTable, stoppages: StoredTable) -> None:
+    """Withdraw the stoppages that were replaced from their machines' summaries, and add the new ones.
+
+    The stoppages inside other days aren't read, not even when a machine's longest is withdrawn.
+    """
+
+    def counted(events: DataFrame, times: int) -> DataFrame:
+        return events.select("machine_id", "duration_min", F.lit(times).cast("bigint").alias("times"))
+
+    done, newest = summary.version(), stoppages.version()
+    if done == newest:
+        return
+    if needs_rebuild(summary, stoppages):
+        summary.replace(downtime.retractable_summary(counted(stoppages.read(newest), 1)), newest)
+        return
+    groups, replaced = within(stoppages.keys_changed_since(done))
+    machines = groups.select("machine_id").distinct()
+    held = summary.read(done).join(machines, "machine_id", "semi").select("machine_id", F.inline("lengths"))
+    changes = counted(stoppages.read(done, replaced), -1).unionByName(counted(stoppages.written_since(done), 1))
+    summary.replace_groups(machines, downtime.retractable_summary(held.unionByName(changes)), newest)
+
+
 def update_oee(warehouse: Warehouse) -> None:
     """Recompute the machine-days that changed, and drop those left without readings."""
     catch_up(oee_table(warehouse), warehouse.readings, oee.oee_daily)
@@ -185,18 +134,7 @@ def update_downtime(warehouse: Warehouse) -> None:
     stretches = warehouse.table("downtime_stretches", stretch_columns(), MACHINE_DAY, grouped=True)
     keep_stretches(stretches, warehouse.readings)
     keep_stoppages(stoppages_table(warehouse), stretches)
-    catch_up(downtime_summary_table(warehouse), stoppages_table(warehouse), downtime.downtime_summary)
-
-
-def update_alerts(warehouse: Warehouse, limits: SpecLimits = SPEC_LIMITS) -> None:
-    """Recompute the control limits and all alerts of the machines that changed; of all, if the spec limits did.
-
-    Limits that move can raise or withdraw alerts on readings that nobody touched.
-    """
-    if not alerts_follow(warehouse, limits):
-        table = _alert_limits(warehouse)
-        table.replace(small_table(warehouse.spark, table.schema, _limit_rows(limits)))
-    catch_up(alerts_table(warehouse), warehouse.readings, lambda rows: alerts.alert_log(rows, limits))
+    keep_summary(downtime_summary_table(warehouse), stoppages_table(warehouse))
 
 
 def update_all(warehouse: Warehouse, limits: SpecLimits = SPEC_LIMITS) -> None:
@@ -211,23 +149,6 @@ def update_all(warehouse: Warehouse, limits: SpecLimits = SPEC_LIMITS) -> None:
 
 def revised_oee(warehouse: Warehouse, since: int) -> DataFrame:
     """The stored daily OEE, with ``revised`` 1 where a reading written after that version is now, or was then."""
-    changes = warehouse.readings.changes_since(since).fillna({"_made_in": since})
-    ends = F.array(F.min_by("former", "_made_in"), F.max_by(F.struct(*MACHINE_DAY), "_made_in"))
-    revised = changes.groupBy("id").agg(ends.alias("ends")).select(F.inline("ends"), F.lit(1).alias("revised"))
-    marked = oee_table(warehouse).read().join(revised.distinct(), list(MACHINE_DAY), "left")
+    revised = revised_days(warehouse.readings, since).withColumn("revised", F.lit(1))
+    marked = oee_table(warehouse).read().join(revised, list(MACHINE_DAY), "left")
     return marked.withColumn("revised", or_zero("revised"))
-
-
-def alert_changes(warehouse: Warehouse, since: int) -> DataFrame:
-    """The alerts ``RAISED`` or ``WITHDRAWN`` since that version of the log of the current spec limits.
-
-    An alert is identified by its reading, type and sensor; one whose value or limits moved isn't listed.
-    """
-    table, identity = alerts_table(warehouse), ["id", "type", "sensor"]
-    then, now = table.gone_since(since), table.written_since(since)
-
-    def only_in(these: DataFrame, others: DataFrame, change: str) -> DataFrame:
-        rows = these.join(others.select(*identity), identity, "anti")
-        return rows.select(*identity, F.lit(change).alias("change"), "machine_id", "ts", "value")
-
-    return only_in(now, then, "RAISED").unionByName(only_in(then, now, "WITHDRAWN"))

@@ -4,30 +4,35 @@ Readings are archived first, summarised next and removed last, and each step ski
 stopped anywhere is completed by the next one.
 """
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taktline.functions.numeric import or_zero, real
 from taktline.functions.readings import is_running
 from taktline.jobs import incremental
-from taktline.jobs.incremental import MACHINE_DAY
+from taktline.jobs.deltas import catch_up, touched_groups
 from taktline.jobs.warehouse import Warehouse
-from taktline.operators import downtime, oee
+from taktline.operators import downtime, oee, spc
 from taktline.plans.scratch import checkpointed, side_by_side
-from taktline.schema import Schema
+from taktline.schema import DAILY_MOMENTS, MACHINE_DAY, Schema
 from taktline.sources.stored import StoredTable
+from taktline.sources.tables import small_table
 
 KEEP_DAYS = 3
 
-# Beside a day's figures, the moments of its running temperatures.
-_SUMMARY: Schema = {
-    "machine_id": "string",
-    "day": "date",
-    "readings": "bigint",
-    "oee": "double",
-    "n": "bigint",
-    **dict.fromkeys(("mean", "variance", "low", "high"), "double"),
-}
+# The moments of a day's running temperatures, and its figures.
+_SUMMARY: Schema = {**DAILY_MOMENTS, "readings": "bigint", "oee": "double"}
+
+
+class ArchiveOutdated(RuntimeError):
+    """Late readings or corrections concern archived days, whose summaries don't show them yet."""
+
+
+def _runs(warehouse: Warehouse) -> StoredTable:
+    """The version of this table is the last one of the readings that the summaries account for."""
+    return warehouse.table("archive_runs", {"keep_days": "int"})
 
 
 def _summary_tables(warehouse: Warehouse) -> tuple[StoredTable, StoredTable]:
@@ -45,12 +50,17 @@ def archive_old_days(warehouse: Warehouse, keep_days: int = KEEP_DAYS) -> None:
     """
     if keep_days < 1:
         raise ValueError("At least one day must be kept")
-    readings, archive = warehouse.readings, warehouse.archive
+    readings, archive, runs = warehouse.readings, warehouse.archive, _runs(warehouse)
+    summaries, stretches = _summary_tables(warehouse)
+    last_archived = summaries.read().agg(F.max("day")).first()[0]
     days = sorted(row.day for row in readings.read().select("day").distinct().collect())
-    old_days = [day for day in days if (days[-1] - day).days >= keep_days]
-    if not old_days:
+    old_days = [day for day in days if (days[-1] - day).days >= keep_days or (last_archived and day <= last_archived)]
+    if not old_days and (archive.version() is None or runs.version() == readings.version()):
         return
 
+    def note_progress() -> None:
+        runs.replace(small_table(warehouse.spark, runs.schema, [(keep_days,)]), readings.version())
+
     is_old = F.col("day").isin(old_days)
     # Only a correction can bring an id that the archive holds on another day, or take it back into the kept days.
     corrected = readings.read().where(F.col("change_id").isNotNull())
@@ -60,13 +70,15 @@ def archive_old_days(warehouse: Warehouse, keep_days: int = KEEP_DAYS) -> None:
     expired = readings.read().where(is_old & F.col("change_id").isNull())
     archive.append(expired.join(archive.read().where(is_old), "id", "anti"))
 
-    summaries, stretches = _summary_tables(warehouse)
     side_by_side(
         warehouse.spark,
-        lambda: incremental.catch_up(summaries, archive, _summarise),
+        lambda: catch_up(summaries, archive, _summarise),
         lambda: incremental.keep_stretches(stretches, archive),
     )
-    readings.replace(readings.read().where(~is_old))
+    note_progress()
+    if old_days:
+        readings.replace(readings.read().where(~is_old))
+        note_progress()
 
 
 def whole_history(warehouse: Warehouse) -> DataFrame:
@@ -74,19 +86,23 @@ def whole_history(warehouse: Warehouse) -> DataFrame:
 
     Days up to the last archived one come from their summaries and later ones from the fact table; the archive isn't
     read. A stoppage counts for the day on which it starts, even if it lasts into the kept days.
+
+    Raises :class:`ArchiveOutdated` rather than miscount if archived days have changed since :func:`archive_old_days`.
     """
     summaries, stretches = _summary_tables(warehouse)
     versions = [table.version() for table in (summaries, stretches)]
     # After a stop one of the two may be ahead.
     version = -1 if None in versions else min(versions)
     last_archived = summaries.read(version).agg(F.max("day")).first()[0]
+    if last_archived and (waiting := _changed_days(warehouse, last_archived)):
+        raise ArchiveOutdated(f"Archive again first: readings of {', '.join(map(str, waiting))} have changed")
     kept = warehouse.readings.read().where(F.col("day") > last_archived if last_archived else F.lit(True))
 
     days = summaries.read(version).withColumn("tier", F.lit("ARCHIVED"))
-    days = days.unionByName(_summarise(kept).withColumn("tier", F.lit("KEPT")))
+    days = checkpointed(days.unionByName(_summarise(kept).withColumn("tier", F.lit("KEPT"))))
     all_stretches = stretches.read(version).unionByName(incremental.stretches_of(incremental.in_reading_order(kept)))
     started = downtime.stoppages_by_start_day(incremental.stoppages_of(checkpointed(all_stretches)))
-    return _with_machine_moments(days.join(started, list(MACHINE_DAY), "left")).select(
+    return days.join(started, list(MACHINE_DAY), "left").join(spc.pooled_limits(days), "machine_id", "left").select(
         *MACHINE_DAY,
         "tier",
         "readings",
@@ -98,18 +114,14 @@ def whole_history(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _changed_days(warehouse: Warehouse, up_to: date) -> list[date]:
+    """The days up to a given one that readings have entered or left since the last run."""
+    readings, since = warehouse.readings, _runs(warehouse).version()
+    unknown = since is None or readings.replaced_since(since)
+    days = readings.read().select("day").distinct() if unknown else touched_groups(readings, since, ["day"])
+    return sorted(row.day for row in days.where(F.col("day") <= up_to).collect())
+
+
 def _summarise(readings: DataFrame) -> DataFrame:
-    value = F.when(is_running(), real("temperature"))
-    parts = {"n": F.count, "mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
-    return oee.daily_figures(readings, *(part(value).alias(name) for name, part in parts.items())).select(*_SUMMARY)
-
-
-def _with_machine_moments(days: DataFrame) -> DataFrame:
-    """Pool the days' moments per machine. A constant temperature has exactly its value and no spread."""
-    machine, n = Window.partitionBy("machine_id"), F.col("n")
-    lowest, count = F.min("low").over(machine), F.sum(n).over(machine)
-    varies = lowest < F.max("high").over(machine)
-    center = F.when(varies, F.sum(n * F.col("mean")).over(machine) / count).otherwise(lowest)
-    squares = F.sum(n * (F.col("variance") + (F.col("mean") - F.col("center_line")) ** 2)).over(machine)
-    sigma = F.when(varies, F.sqrt(squares / count)).when(count > 0, 0.0)
-    return days.withColumn("center_line", center).withColumn("sigma", sigma)
+    moments = spc.moment_aggregates(F.when(is_running(), real("temperature")))
+    return oee.daily_figures(readings, *moments).select(*_SUMMARY)

@@ -14,6 +14,17 @@ from taktline.sources.stored import StoredTable
 ORIGIN: Schema = {"file_id": "bigint", "line_no": "bigint", "streamed": "boolean"}
 STORED_READINGS: Schema = {**READINGS, **ORIGIN, "change_id": "bigint"}
 
+# Readings are sorted by machine and time, so the statistics of a row group say little about its ids. Each gets a Bloom
+# filter of them instead, in a size that suits its rows, which lets a search for one id pass over nearly all groups.
+FINDABLE_BY_ID = {
+    "parquet.block.row.count.limit": "1000000",
+    "parquet.bloom.filter.enabled#id": "true",
+    "parquet.bloom.filter.fpp#id": "0.001",
+    "parquet.bloom.filter.max.bytes": str(2 * 2**20),
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.candidates.number#id": "8",
+}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -47,15 +58,23 @@ class Warehouse:
         """The folder of the CSV feeds."""
         return self.path("feeds")
 
+    @property
+    def daily_feeds_dir(self) -> str:
+        """The folder of the CSV feeds that are split by day."""
+        return self.path("daily_feeds")
+
     @property
     def readings(self) -> StoredTable:
         """The fact table."""
-        return self.table("sensor_data", STORED_READINGS, ["id"], daily_by="ts", initial=self.initial_readings)
+        return self._of_readings("sensor_data", self.initial_readings)
 
     @property
     def archive(self) -> StoredTable:
         """The readings that have left the fact table, unchanged."""
-        return self.table("archived_readings", STORED_READINGS, ["id"], daily_by="ts")
+        return self._of_readings("archived_readings")
+
+    def _of_readings(self, name: str, initial: DataFrame | None = None) -> StoredTable:
+        return self.table(name, STORED_READINGS, ["id"], daily_by="ts", initial=initial, parquet_options=FINDABLE_BY_ID)
 
     @property
     def rejected_lines(self) -> StoredTable:
@@ -67,11 +86,11 @@ class Warehouse:
         """One row for each file of the last load, and for each appended or passed over as a repeat since."""
         return self.table("file_ledger", FILE_LEDGER, ["file_id"])
 
-    def current_readings(self) -> DataFrame:
-        """The readings as they are now. Later writes don't change the returned DataFrame."""
+    def current_readings(self, *also: str) -> DataFrame:
+        """The readings as they are now, ``also`` with some stored columns. Later writes don't change the result."""
         if self.readings.version() is None:
             raise FileNotFoundError(f"No readings have been loaded into {self.root}")
-        return self.readings.read().select(*READINGS)
+        return self.readings.read().select(*READINGS, *also)
 
     def superseded(self) -> list[str]:
         """The folders of old versions of all tables. The library never removes them itself."""

@@ -3,14 +3,23 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taktline.functions.clock import MINUTE, period_no, seconds_between, span
+from taktline.functions.clock import MINUTE, day_in, period_no, seconds_between, span
 from taktline.functions.columns import named
-from taktline.functions.readings import breaches_any_spec, breaches_spec, has_defect_count, is_running
+from taktline.functions.numeric import flag
+from taktline.functions.readings import (
+    breaches_any_spec,
+    breaches_spec,
+    has_defect_count,
+    is_running,
+    out_of_control,
+    sensor_values,
+)
 from taktline.operators.spc import with_control_limits
 from taktline.plans.intervals import count_events_between
+from taktline.plans.lookup import Lookup
 from taktline.plans.scratch import checkpointed
-from taktline.rules import SPEC_LIMITS, SpecLimits
-from taktline.schema import ALERTS, SENSORS
+from taktline.rules import SPEC_LIMITS, WATCH_SIGMAS, SpecLimits
+from taktline.schema import ALERTS, MACHINE_DAY, SENSORS
 
 SPEC_BREACH = "SPEC_BREACH"
 SPC_OUT_OF_CONTROL = "SPC_OUT_OF_CONTROL"
@@ -75,6 +84,31 @@ def alert_log(readings: DataFrame, limits: SpecLimits = SPEC_LIMITS) -> DataFram
     return alerts_of_points(with_control_limits(readings), limits)
 
 
+def watch_list(
+    readings: DataFrame, control: Lookup, limits: SpecLimits = SPEC_LIMITS, sigmas: float = WATCH_SIGMAS
+) -> DataFrame:
+    """The running readings that breach a spec limit, or whose temperature is over ``sigmas`` from its centre line.
+
+    Two rows without an ``id`` give the lowest and the highest of each machine-day's other temperatures. As long as the
+    ``control`` limits stay outside those, the list holds every reading of that day that raises an alert.
+    """
+    running = readings.where(is_running()).select("id", "ts", "machine_id", day_in(readings), *sensor_values())
+    far_out = F.abs(F.col("temperature") - F.col("center_line")) > sigmas * F.col("sigma")
+    points, watched = control.join(running, "left"), (far_out | breaches_any_spec(limits)).eqNullSafe(True)
+    quiet = points.where(~watched & F.col("temperature").isNotNull()).groupBy(*MACHINE_DAY)
+    ranges = quiet.agg(F.array(F.min("temperature"), F.max("temperature")).alias("ends"))
+    ends = ranges.select(*MACHINE_DAY, F.explode("ends").alias("temperature"))
+    return points.where(watched).select(*running.columns).unionByName(ends, allowMissingColumns=True)
+
+
+def alerts_of_watch_list(watched: DataFrame, control: Lookup, limits: SpecLimits = SPEC_LIMITS) -> DataFrame:
+    """:func:`alert_log` from a :func:`watch_list`. Control alerts are left without their limits, which keep moving."""
+    points = control.join(watched.where(F.col("id").isNotNull()), "left")
+    beyond = flag(out_of_control(F.col("temperature"), F.col("lcl"), F.col("ucl")))
+    blank = F.lit(None).cast("double")
+    return alerts_of_points(points.withColumns({"out_of_control": beyond, "lcl": blank, "ucl": blank}), limits)
+
+
 def of_type(alerts: DataFrame, kind: str) -> DataFrame:
     """The alerts of one type."""
     if kind not in SEVERITY:

@@ -68,13 +68,29 @@ def stoppages_from_edges(edges: DataFrame) -> DataFrame:
 
 def downtime_summary(events: DataFrame) -> DataFrame:
     """The number of stoppages and the total, mean and longest downtime of each machine that stopped."""
-    count, total = F.count("*"), F.sum("duration_min")
-    return events.groupBy("machine_id").agg(
+    return events.groupBy("machine_id").agg(*_summary_figures(F.count("*"), F.sum("duration_min")))
+
+
+def retractable_summary(counts: DataFrame) -> DataFrame:
+    """:func:`downtime_summary` from how many ``times`` each machine had a stoppage of each ``duration_min``.
+
+    A row keeps its counts as ``lengths``. Adding counts to those, or negative ones to withdraw stoppages, gives the
+    next summary without the stoppages themselves; when the longest goes, the next longest is known. A machine with
+    ``m`` minutes of downtime has fewer than ``sqrt(2 m)`` lengths.
+    """
+    times = F.col("times")
+    lengths = counts.groupBy("machine_id", "duration_min").agg(F.sum(times).alias("times")).where(times > 0)
+    figures = _summary_figures(F.sum(times), F.sum(times * F.col("duration_min")))
+    return lengths.groupBy("machine_id").agg(*figures, F.collect_list(F.struct("duration_min", times)).alias("lengths"))
+
+
+def _summary_figures(count: Column, total: Column) -> list[Column]:
+    return [
         count.alias("stoppages"),
         total.alias("total_downtime_min"),
         (rounded(total * 10 / count, 0) / 10).alias("avg_stoppage_min"),
         F.max("duration_min").alias("longest_stoppage_min"),
-    )
+    ]
 
 
 def stoppages_by_start_day(events: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taktline.functions.clock import HOUR, day_of, period_no, period_start
+from taktline.functions.clock import HOUR, day_in, day_of, period_no, period_start
 from taktline.functions.columns import named
 from taktline.functions.numeric import (
     BASIS_POINTS,
@@ -44,7 +44,7 @@ def production(readings: DataFrame, *periods: Column, also: Sequence[Column] = (
 
 def production_daily(readings: DataFrame) -> DataFrame:
     """:func:`production` per calendar day."""
-    return production(readings, day_of().alias("day"))
+    return production(readings, day_in(readings))
 
 
 def production_hourly(readings: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def _ratios() -> dict[str, Column]:
 
 def daily_figures(readings: DataFrame, *also: Column) -> DataFrame:
     """:func:`production_daily` with the four ratios to four decimals: all that the reports need of a day."""
-    return _with_ratios(production(readings, day_of().alias("day"), also=also))
+    return _with_ratios(production(readings, day_in(readings), also=also))
 
 
 def daily_figures_of_hours(hours: DataFrame) -> DataFrame:

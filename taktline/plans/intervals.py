@@ -1,16 +1,20 @@
-"""Count timed events inside intervals without pairing each interval with its events."""
+"""Count or fetch the timed events inside intervals without trying each interval on each event."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taktline.functions.clock import HOUR, period_no, seconds_between
 from taktline.functions.numeric import or_zero
 from taktline.plans.running import running_min, running_sum, with_running
 from taktline.plans.scratch import checkpointed
 
 _BEFORE_EVENTS, _EVENTS, _AFTER_EVENTS = 0, 1, 2
 
+# Intervals are filed under periods of an hour, or of this many times the next shorter length.
+_PERIOD_RATIO = 16.0
+
 
 def count_events_between(
     intervals: DataFrame,
@@ -56,3 +60,20 @@ def count_events_between(
         )
         .select("_interval.*", *counts, "first_event")
     )
+
+
+def join_within(events: DataFrame, intervals: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    """Each event, timed by ``ts``, beside each interval with its ``keys`` that holds it, both ends included.
+
+    An interval is filed under the one or two periods that it touches, in the shortest length of period that is at least
+    its own. An event looks in its period of each length in use. So a busy key is spread over its hours, and neither an
+    interval of centuries nor a crowd of short ones makes pairs that are far apart.
+    """
+    hours = F.greatest(seconds_between(start, end) / HOUR, F.lit(1.0))
+    length = (HOUR * F.pow(_PERIOD_RATIO, F.ceil(F.log(_PERIOD_RATIO, hours)))).cast("bigint")
+    sized = intervals.where(F.col(start) <= F.col(end)).withColumn("_length", length)
+    touched = F.sequence(*(period_no(edge, F.col("_length")) for edge in (start, end)))
+    in_use = F.lit(sized.agg(F.collect_set("_length")).first()[0]).cast("array<bigint>")
+    looking = events.withColumn("_length", F.explode(in_use)).withColumn("_period", period_no("ts", F.col("_length")))
+    met = looking.join(sized.withColumn("_period", F.explode(touched)), [*keys, "_length", "_period"])
+    return met.where(F.col("ts").between(F.col(start), F.col(end))).drop("_length", "_period")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taktline.jobs import incremental
+from taktline.jobs import incremental, stored_alerts
 from taktline.jobs.corrections import apply_changes
 from taktline.jobs.warehouse import Warehouse
 from taktline.queries.alerts import ALERT_LOG_SQL
@@ -74,7 +74,7 @@ def alerts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the stored alert log after corrections, and list the alerts raised or withdrawn by them."""
     warehouse = Warehouse.temporary(spark, read_readings(spark, data_dir))
     limits = read_spec_limits(spark, data_dir)
-    incremental.update_alerts(warehouse, limits)
+    stored_alerts.update_alerts(warehouse, limits)
     apply_changes(warehouse, read_table(spark, data_dir, "sensor_changes"))
-    incremental.update_alerts(warehouse, limits)
-    return incremental.alert_changes(warehouse, since=0)
+    stored_alerts.update_alerts(warehouse, limits)
+    return stored_alerts.alert_changes(warehouse, since=0)

@@ -8,7 +8,7 @@ version. No folder is ever overwritten or removed. A table has one writer at a t
 
 import logging
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -86,6 +86,7 @@ class StoredTable:
     daily_by: str | None = None
     initial: DataFrame | None = None
     merge_after: int = 8
+    parquet_options: Mapping[str, str] = field(default_factory=dict)
 
     def version(self) -> int | None:
         """The number of the newest complete version; ``None`` before the first."""
@@ -293,7 +294,8 @@ class StoredTable:
         if self.daily_by and (folder.kind != _EDITS or folder.tier):
             layout = list(dict.fromkeys(["day", "machine_id", self.daily_by, *self.keys]))
             rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
+        writer = rows.write.options(**self.parquet_options)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
             self._path(folder), partitionBy=["day"] if self.daily_by and folder.kind != _EDITS else []
         )
         _log.info("Wrote %s", self._path(folder))

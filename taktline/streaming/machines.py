@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from taktline.functions.clock import MINUTE, day_of, span
 from taktline.functions.numeric import flag, or_zero, real
 from taktline.jobs import incremental
+from taktline.jobs.deltas import altered_groups
 from taktline.jobs.warehouse import Warehouse
 from taktline.plans.scratch import checkpointed
-from taktline.schema import DOWNTIME_EVENTS, READINGS, Schema
+from taktline.schema import DOWNTIME_EVENTS, MACHINE_DAY, READINGS, Schema
 from taktline.streaming.live import LiveTable
 
 STATUS_BOARD: Schema = {
@@ -75,12 +76,12 @@ def live_stoppages(warehouse: Warehouse, readings: DataFrame) -> LiveTable:
     """
     timeline = warehouse.table("live_timeline", _TIMELINE, ["id"], daily_by="ts")
     stretch_columns, stoppage_columns = incremental.stretch_columns("bigint"), incremental.stoppage_columns("bigint")
-    stretches = warehouse.table("live_stretches", stretch_columns, incremental.MACHINE_DAY, grouped=True)
+    stretches = warehouse.table("live_stretches", stretch_columns, MACHINE_DAY, grouped=True)
     stoppages = warehouse.table("live_stoppages", stoppage_columns, incremental.STOPPAGE_KEYS, grouped=True)
 
     def repair(batch: DataFrame, number: int) -> None:
         timeline.append(batch, number)
         incremental.keep_stretches(stretches, timeline, lambda rows: rows)
-        incremental.keep_stoppages(stoppages, stretches, incremental.altered_groups)
+        incremental.keep_stoppages(stoppages, stretches, altered_groups)
 
     return LiveTable(stoppages, readings.select(*_TIMELINE), repair, shown=("stop_id", *DOWNTIME_EVENTS, "is_open"))

@@ -5,7 +5,7 @@ from contextlib import nullcontext
 import pytest
 from pyspark.sql import functions as F
 
-from taktline.jobs import append, corrections, incremental, load, refresh, retention
+from taktline.jobs import append, corrections, deltas, incremental, load, refresh, retention, stored_alerts
 from taktline.jobs.analysis import Analysis
 from taktline.jobs.warehouse import Warehouse
 from taktline.operators import alerts, downtime, oee
@@ -13,7 +13,7 @@ from taktline.queries.corrections import DOWNTIME_INCREMENTAL_SQL, MERGE_CHANGES
 from taktline.queries.exports import FULL_REFRESH_SQL
 from taktline.queries.loading import APPEND_NEW_FILES_SQL, LOAD_READINGS_SQL, LOAD_REJECTS_SQL
 from taktline.queries.warehouse import READINGS_RETENTION_SQL
-from taktline.schema import DOWNTIME_EVENTS, FILE_OUTCOMES, READINGS, REQUIRED_FIELDS
+from taktline.schema import DOWNTIME_EVENTS, DOWNTIME_SUMMARY, FILE_OUTCOMES, READINGS, REQUIRED_FIELDS
 from taktline.sources.raw_csv import lines_of_bodies
 from taktline.sources.tables import read_readings, read_spec_limits, read_table
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -99,12 +99,13 @@ def test_oee_catches_up_after_a_stop(warehouse, changes, odd_dir):
 
 def test_downtime_summary_stays_in_step_through_a_stop(warehouse, changes, odd_dir):
     incremental.update_downtime(warehouse)
-    with stopping_at("downtime_summary"):
+    with stopping_at("stoppage_summary"):
         corrections.apply_changes(warehouse, changes, incremental.update_downtime)
     corrections.apply_changes(warehouse, changes.where("batch_no > 1"), incremental.update_downtime)
     events = incremental.stoppages_table(warehouse).read().select(*DOWNTIME_EVENTS)
     assert_matches_sql(events, odd_dir, DOWNTIME_INCREMENTAL_SQL)
-    assert_same_rows(incremental.downtime_summary_table(warehouse).read(), downtime.downtime_summary(events))
+    summary = incremental.downtime_summary_table(warehouse).read().select(*DOWNTIME_SUMMARY)
+    assert_same_rows(summary, downtime.downtime_summary(events))
 
 
 def test_only_touched_machine_days_are_recomputed(spark, tmp_path):
@@ -119,17 +120,17 @@ def test_only_touched_machine_days_are_recomputed(spark, tmp_path):
         seen.extend(row.id for row in readings.collect())
         return oee.oee_daily(readings)
 
-    incremental.catch_up(incremental.oee_table(warehouse), warehouse.readings, watched)
+    deltas.catch_up(incremental.oee_table(warehouse), warehouse.readings, watched)
     assert sorted(seen) == [1, 5]
     assert incremental.oee_table(warehouse).read().count() == 5
 
 
 def test_stored_alerts_follow_appended_files_and_corrections(warehouse, files, changes):
-    incremental.update_alerts(warehouse)
+    stored_alerts.update_alerts(warehouse)
     append.append_new_files(warehouse, files)
     corrections.apply_changes(warehouse, changes)
-    incremental.update_alerts(warehouse)
-    assert_same_rows(incremental.alerts_table(warehouse).read(), alerts.alert_log(warehouse.current_readings()))
+    stored_alerts.update_alerts(warehouse)
+    assert_same_rows(stored_alerts.read_alerts(warehouse).drop("day"), alerts.alert_log(warehouse.current_readings()))
 
 
 def one_line_files(spark, machines: str):
@@ -165,8 +166,8 @@ def test_new_spec_limits_reach_the_stored_alerts_and_the_view(spark, tmp_path):
     for high, expected in ((78, 0), (65, 3), (78, 0)):
         limits = {"temperature": (45, high)}
         assert Analysis.of(warehouse, limits).answer("SELECT * FROM alerts").count() == expected
-        incremental.update_alerts(warehouse, limits)
-        assert incremental.alerts_table(warehouse).read().count() == expected
+        stored_alerts.update_alerts(warehouse, limits)
+        assert stored_alerts.read_alerts(warehouse).count() == expected
 
 
 def test_one_correction_sorts_only_its_day_again(spark, tmp_path, monkeypatch):
