@@ -3,19 +3,33 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from taktline import folders
-from taktline.jobs import analysis, append, corrections, incremental, load, refresh, reporting, retention
+from taktline.jobs import (
+    analysis,
+    append,
+    corrections,
+    daily_feeds,
+    fetch,
+    incremental,
+    load,
+    refresh,
+    reporting,
+    retention,
+)
 from taktline.jobs.warehouse import Warehouse
 from taktline.operators import report
 from taktline.queries.catalog import QUERIES
 from taktline.rules import SPEC_LIMITS, SpecLimits
+from taktline.schema import READINGS
 from taktline.session import build_session
 from taktline.sources import raw_csv
+from taktline.sources.file_blocks import lines_of_blocks
+from taktline.sources.quoted_breaks import join_quoted_lines
 from taktline.sources.tables import FILES_PER_BATCH, read_spec_limits, read_table, selection, stream_table
 from taktline.streaming import ingest, machines, metrics
 from taktline.streaming.live import LiveTable
@@ -36,8 +50,12 @@ class Command:
 
     def _lines(self) -> DataFrame:
         if self.args.csv:
-            return raw_csv.read_lines(self.spark, self.args.csv)
-        return raw_csv.lines_of_bodies(self._input("sensor_files"))
+            lines = raw_csv.read_lines(self.spark, self.args.csv)
+        elif self.args.blocks:
+            lines = lines_of_blocks(self._input("sensor_file_blocks"))
+        else:
+            lines = raw_csv.lines_of_bodies(self._input("sensor_files"))
+        return join_quoted_lines(lines) if self.args.quoted_line_breaks else lines
 
     def _limits(self) -> SpecLimits:
         data = self.args.data
@@ -67,7 +85,7 @@ class Command:
         """Replace the stored readings with those of raw CSV files."""
         lines = self._lines()
         if self.args.strict:
-            files = lines if self.args.csv else self._input("sensor_files")
+            files = lines if self.args.csv or self.args.blocks else self._input("sensor_files")
             self._show(load.load_strict(self._warehouse, lines, files).orderBy("passed", "file_id"))
         else:
             self._show(load.load(self._warehouse, lines))
@@ -95,8 +113,24 @@ class Command:
         """Bring the stored OEE, stoppages and alerts up to date, recomputing only what has changed."""
         incremental.update_all(self._warehouse, self._limits())
 
+    def feeds(self) -> None:
+        """Update the stored results, and rewrite those days of the daily CSV feeds that have changed."""
+        self._show(daily_feeds.update_feeds(self._warehouse, self._limits()).orderBy("feed", "day"))
+
+    def fetch(self) -> None:
+        """Fetch stored readings by id, by day, or by machine and time, without reading the whole table."""
+        args = self.args
+        table = self._warehouse.archive if args.archived else self._warehouse.readings
+        if args.id:
+            found = fetch.with_ids(table, args.id)
+        elif args.day:
+            found = fetch.on_day(table, args.day)
+        else:
+            found = fetch.in_span(table, args.machine, args.start, args.end)
+        self._deliver(found.select(*READINGS))
+
     def sql(self) -> None:
-        """Answer a SQL query over the readings, the five views and the alert log."""
+        """Answer a SQL query over the readings, the five views, the alert log and the Date and Machine tables."""
         self._deliver(self._analysis().answer(self.args.text))
 
     def panels(self) -> None:
@@ -169,9 +203,12 @@ def _parser() -> argparse.ArgumentParser:
 
     loading = [add("refresh"), add("load")]
     for command in loading:
-        command.add_argument("--csv", help="raw CSV file or folder to load instead of sensor_files")
+        source = command.add_mutually_exclusive_group()
+        source.add_argument("--csv", help="raw CSV file or folder to load instead of sensor_files")
+        source.add_argument("--blocks", action="store_true", help="load sensor_file_blocks instead of sensor_files")
+        command.add_argument("--quoted-line-breaks", action="store_true", help="let quoted fields span lines")
     loading[1].add_argument("--strict", action="store_true", help="refuse a whole file for one bad line")
-    for name in ("analyse", "dashboard", "update", "compact", "superseded"):
+    for name in ("analyse", "dashboard", "update", "feeds", "compact", "superseded"):
         add(name)
     add("append", data=True).add_argument("--runs", type=int, default=1, help="split the backlog into runs")
     add("correct", data=True)
@@ -184,7 +221,15 @@ def _parser() -> argparse.ArgumentParser:
     for bound in ("--from-day", "--to-day"):
         panels.add_argument(bound, type=date.fromisoformat, help="inclusive, as YYYY-MM-DD")
     add("archive").add_argument("--keep-days", type=int, default=retention.KEEP_DAYS, help="calendar days to keep")
-    for command in (sql, query, panels, add("history")):
+    fetching = add("fetch")
+    request = fetching.add_mutually_exclusive_group(required=True)
+    request.add_argument("--id", type=int, action="append", help="a reading's id; may be repeated")
+    request.add_argument("--day", type=date.fromisoformat, help="as YYYY-MM-DD")
+    request.add_argument("--machine", help="a machine, with --start and --end")
+    for bound in ("--start", "--end"):
+        fetching.add_argument(bound, type=datetime.fromisoformat, help='inclusive, as "YYYY-MM-DD HH:MM"')
+    fetching.add_argument("--archived", action="store_true", help="look in the archive instead")
+    for command in (sql, query, panels, fetching, add("history")):
         command.add_argument("--out", help="new folder for the result as Parquet, instead of printing it")
 
     live = add("live", data=True)
@@ -205,6 +250,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if args.command in ("refresh", "load") and not (args.csv or args.data):
         parser.error("give --csv or --data")
+    if args.command == "fetch" and args.machine is not None and not (args.start and args.end):
+        parser.error("--machine needs --start and --end")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("taktline").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(args.master)

@@ -94,6 +94,21 @@ def test_strict_load_then_append(spark, tmp_path, capsys):
     assert_same_rows(Warehouse(spark, warehouse[1]).current_readings().select("id"), [(1,), (2,)])
 
 
+def test_blocks_are_loaded_fetched_and_exported_by_day(spark, tmp_path, capsys):
+    blocks = [{"block_id": at, "file_name": "raw.csv", "content": CSV[at : at + 50]} for at in range(0, len(CSV), 50)]
+    options = ["--warehouse", str(tmp_path / "warehouse")]
+    main(["load", "--blocks", "--data", write_tables(tmp_path / "in", {"sensor_file_blocks": blocks}), *options])
+    span = ["--machine", "A", "--start", "2024-01-01 06:01", "--end", "2024-01-01 07:00"]
+    for request, rows in ((["--id", "2"], 1), (["--day", "2024-01-01"], 2), (span, 1)):
+        capsys.readouterr()
+        main(["fetch", *request, *options])
+        printed = capsys.readouterr().out
+        assert "DOWN" in printed and printed.count("2024-01-01") == rows
+    main(["feeds", *options])
+    (part,) = tmp_path.glob("warehouse/daily_feeds/oee_daily/feed_day=2024-01-01/*.csv")
+    assert part.read_text().splitlines()[1:] == ["A,2024-01-01,1,2,12,9,0.5,0.8,0.75,0.3"]
+
+
 def test_list_describes_the_queries(capsys):
     main(["list"])
     assert "Machines ranked by downtime" in capsys.readouterr().out
