@@ -40,12 +40,19 @@ def size(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(hadoop_path).getLength()
 
 
-def make_temporary(spark: SparkSession, folder: str) -> None:
-    """Create a new folder that goes away with the application. An existing one is refused."""
+def make(spark: SparkSession, folder: str) -> str:
+    """Create a new folder and return its full URI, past the default file system and any mount table."""
     file_system, hadoop_path = _resolve(spark, folder)
     if file_system.exists(hadoop_path):
         raise FileExistsError(folder)
     file_system.mkdirs(hadoop_path)
+    return file_system.resolvePath(hadoop_path).toString()
+
+
+def make_temporary(spark: SparkSession, folder: str) -> None:
+    """Create a new folder that goes away with the application. An existing one is refused."""
+    make(spark, folder)
+    file_system, hadoop_path = _resolve(spark, folder)
     file_system.deleteOnExit(hadoop_path)
     _made_here.add(folder)
 

@@ -79,11 +79,11 @@ class Scratch:
     def __exit__(self, *_error) -> None:
         folders.remove_temporary(self._spark, self._folder)
 
-    def stage(self, df: DataFrame) -> DataFrame:
+    def stage(self, df: DataFrame, *partition_by: str) -> DataFrame:
         """Write a table and read it back, which computes it once and cuts its lineage."""
         path = folders.join(self._folder, uuid.uuid4().hex)
         with releasing_shuffles(df.sparkSession):
-            df.write.parquet(path, compression="zstd")
+            df.write.parquet(path, partitionBy=list(partition_by), compression="zstd")
         return self._spark.read.schema(df.schema).parquet(path)
 
     def stage_measured(self, df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
