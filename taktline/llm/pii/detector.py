@@ -59,8 +59,9 @@ def find_personal_data(docs: DataFrame, detector: Detector | None = None) -> Dat
 
     A span has ``kind``, ``start``, ``end`` (in code points, exclusive), ``strict`` and a ``probability``, which is 1
     for strict ones. They are ordered by start, then by kind as in ``KINDS``. Strict spans of different kinds may
-    overlap; any other span is left out if it overlaps a strict or a likelier one. Only ``text`` is read, all of it,
-    and a null or empty one has no spans. The default detector is trained on :mod:`examples`.
+    overlap; any other span is left out if it overlaps a strict or a likelier one. Of equally likely spans the longer
+    wins, and then the later. Only ``text`` is read, all of it, and a null or empty one has no spans. The default
+    detector is trained on :mod:`examples`.
     """
     detector = detector or train_detector(labelled_examples(docs.sparkSession))
     text, has_digit = F.col("text"), F.col("has_digit")

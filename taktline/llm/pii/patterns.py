@@ -1,8 +1,5 @@
 """What personal data looks like: strict patterns that are always taken, and loose ones that propose candidates."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,21 +19,21 @@ _STRICT = {
 _AT = r"(?: ?[\[({](?i:at)[\])}] ?| (?i:at) |@)"
 _DOT = r"(?: ?[\[({](?i:dot)[\])}] ?| (?i:dot) |\.)"
 
-# Each generator's kind, its pattern, and strings one of which a text must hold to be worth it; none means a digit.
+# Each generator's kind, its pattern, and a simpler pattern that all of its matches contain; none means a digit.
 _GENERATORS = (
-    (EMAIL, r"(?<![\pL\d._%+-])[\pL\d._%+-]{1,64}+ ?@ ?[\pL\d-]{1,63}+(?:\.[\pL\d-]{1,63}+){0,8}", ["@"]),
+    (EMAIL, r"(?<![\pL\d._%+-])[\pL\d._%+-]{1,64}+ ?@ ?[\pL\d-]{1,63}+(?:\.[\pL\d-]{1,63}+){0,8}", "@"),
     (
         EMAIL,
         rf"(?<![\pL\d._+-])[\pL\d._+-]{{1,64}}+{_AT}[\pL\d-]{{1,63}}+(?:{_DOT}[\pL\d-]{{1,63}}+){{1,4}}",
-        [" dot ", "[dot", "(dot", "DOT", "[at]", "(at)", "{at}", "[AT]", "(AT)"],
+        rf"{_AT}[\pL\d-]{{1,63}}+{_DOT}[\pL\d-]",
     ),
-    (IP, r"(?<!\d)\d{1,3}(?:(?:\.|\[\.\])\d{1,3}){3}(?!\d)", []),
-    (IP, r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}\p{XDigit}{1,4}(?![\w:])", [":"]),
-    (CARD, r"(?<!\w)\d{13,19}(?!\w)", []),
-    (CARD, r"(?<!\d)\d{4}([ ./_-]{1,3})\d{4,6}\1\d{4,5}(?:\1\d{3,4})?(?!\d)", []),
-    (PHONE, r"(?<![\w+])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)", []),
-    (PHONE, r"(?<![\w+])[+(]?\d{1,5}\)?(?:[ ./-]\(?\d{1,8}\)?){0,5}[ ./-]\d{2,8}(?!\d)", []),
-    (PHONE, r"(?<![\w+])\+?\d{7,15}(?!\w)", []),
+    (IP, r"(?<!\d)\d{1,3}(?:(?:\.|\[\.\])\d{1,3}){3}(?!\d)", None),
+    (IP, r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}\p{XDigit}{1,4}(?![\w:])", ":"),
+    (CARD, r"(?<!\w)\d{13,19}(?!\w)", None),
+    (CARD, r"(?<!\d)\d{4}([ ./_-]{1,3})\d{4,6}\1\d{4,5}(?:\1\d{3,4})?(?!\d)", None),
+    (PHONE, r"(?<![\w+])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)", None),
+    (PHONE, r"(?<![\w+])[+(]?\d{1,5}\)?(?:[ ./-]\(?\d{1,8}\)?){0,5}[ ./-]\d{2,8}(?!\d)", None),
+    (PHONE, r"(?<![\w+])\+?\d{7,15}(?!\w)", None),
 )
 
 # Words before a number that speak for each kind, and against all, in English, German, French and Spanish.
@@ -91,8 +88,8 @@ def strict_spans(text: Column, has_digit: Column) -> Column:
 def candidates(text: Column, has_digit: Column) -> Column:
     """All that the generators propose, overlaps included: ``kind``, ``start``, ``end`` and integer ``features``."""
     proposed = [
-        F.when(reduce(or_, map(text.contains, hints)) if hints else has_digit, matches(text, pattern, kind))
-        for kind, pattern, hints in _GENERATORS
+        F.when(text.rlike(core) if core else has_digit, matches(text, pattern, kind))
+        for kind, pattern, core in _GENERATORS
     ]
     return F.transform(
         gathered(proposed),

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from taktline.llm.pii.boosting import Forest
-from taktline.llm.pii.detector import find_personal_data, redact, train_detector
+from taktline.llm.pii.detector import _settle_overlaps, find_personal_data, redact, train_detector
 from taktline.llm.pii.examples import labelled_examples
 from tests.llm.corpus import ODD_ROWS, Doc, documents
 
@@ -108,3 +108,18 @@ def test_forest_is_calibrated_and_the_same_in_sql(session):
     rows = session.createDataFrame([(row,) for row in features[:50].tolist()], "f array<int>")
     in_sql = [probability for (probability,) in rows.selectExpr(forest.sql("f")).collect()]
     assert in_sql == pytest.approx(forest.probabilities(features[:50]))
+
+
+def test_spans_do_not_depend_on_unrelated_text(session, detector):
+    # The addresses are made up.
+    texts = ["write to ann [At] example [Dot] org", "mail bob (aT) example {Dot} com now", "see it at example.org"]
+    rows = [Doc(n, text + ending) for n, text in enumerate(texts) for ending in ("", " and so on. A polka dot dress.")]
+    spans = [row.spans for row in find_personal_data(documents(session, rows), detector).collect()]
+    assert spans[0::2] == spans[1::2] and [span.kind for span in spans[0] + spans[2]] == ["email"] * 2
+
+
+def test_equally_likely_spans_go_to_the_longer_and_then_the_later(session):
+    fields = "array<struct<start: int, kind: int, end: int, strict: boolean, probability: double>>"
+    clusters = [([(0, 3, 9, False, 0.9), (2, 2, end, False, 0.9)],) for end in (10, 11)]
+    chosen = session.createDataFrame(clusters, f"spans {fields}").select(_settle_overlaps(F.col("spans"))["start"])
+    assert chosen.collect() == [([0],), ([2],)]
