@@ -6,7 +6,8 @@ discard pairs that can't reach the threshold.
 
 A large group of near copies would make a square number of candidates. So the texts in a crowded list first try a few
 likely partners, which connects most of such a group. The join proper then leaves out the pairs that are connected
-already, and no others.
+already, and no others. Pages made from one template share long lists too, but hold too much of their own to link. The
+smaller text of a similar pair matches within a shorter prefix, so only that part is indexed, and such pages never meet.
 """
 
 from fractions import Fraction
@@ -14,8 +15,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taktline.llm.components import connected_components
+from taktline.llm.components import connected_components, with_roots
 from taktline.llm.documents import keep_listed, text_or_empty, text_sha256
+from taktline.llm.jaccard import largest_partner, reaches
 from taktline.llm.prefixes import SIGNATURE_WORDS, Shingling, profile_texts
 from taktline.llm.skew import shuffle_tasks
 from taktline.plans.salted import join_salted
@@ -59,7 +61,7 @@ def near_duplicates(
 
         suspects = profiles.where(F.col("needed").isNotNull())
         roots = _link(suspects, measured["crowded"] > _CROWD, shingling.threshold, scratch)
-        labelled = scratch.stage(_with_roots(profiles, roots).select("text_sha256", "first_id", "size", "root"))
+        labelled = scratch.stage(with_roots(profiles, roots).select("text_sha256", "first_id", "size", "root"))
         return Scratch(spark).stage(_name_components(members.drop("bytes"), labelled))
 
 
@@ -89,15 +91,11 @@ def _link(suspects: DataFrame, crowded: bool, threshold: Fraction, scratch: Scra
     if crowded:
         likely = scratch.stage(_likely_pairs(suspects, threshold))
         roots = connected_components(_verified(likely, suspects, threshold), scratch)
-    candidates = scratch.stage(_candidates(_with_roots(suspects, roots), threshold))
+    candidates = scratch.stage(_candidates(with_roots(suspects, roots), threshold))
     known = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
     return connected_components(_verified(candidates, suspects, threshold).unionByName(known), scratch)
 
 
-def _with_roots(texts: DataFrame, roots: DataFrame) -> DataFrame:
-    return texts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-
-
 def _postings(suspects: DataFrame, listed: Column, *carried: str) -> DataFrame:
     """A row for each listed shingle of each text, dealt over as many lanes as its frequency calls for."""
     entries = suspects.select("node", "size", "unique", "needed", "signature", *carried, F.inline(listed))
@@ -133,20 +131,35 @@ def _likely_pairs(suspects: DataFrame, threshold: Fraction) -> DataFrame:
     return paired.select(F.explode(plausible["node"]).alias("a"), F.col("b.node").alias("b")).where("a != b").distinct()
 
 
-def _candidates(suspects: DataFrame, threshold: Fraction) -> DataFrame:
-    """All pairs from different components whose prefixes match as often as they need.
+def meetings(suspects: DataFrame, threshold: Fraction) -> DataFrame:
+    """The entries ``a`` and ``b`` of each list that have to be compared, with their ``root`` and ``b_root``.
 
-    In each list only the texts outside its largest component look for partners, so a connected crowd costs nothing.
+    Only the texts outside a list's largest component look for partners, so a connected crowd costs nothing. An entry is
+    ``indexed`` if its position still allows a partner of its own size, and one of two entries must be. A lane is passed
+    over if all its texts are too large for the entry, or the entry for them.
     """
+    entry = F.col("entry")
+    overlap = entry["size"] - F.greatest(entry["unique"], entry["position"] - entry["needed"] + 1)
+    reach = largest_partner(overlap, entry["size"], threshold)
     postings = _postings(suspects, _prefix_items(), "root")
+    postings = postings.withColumns({"reach": reach, "indexed": entry["size"] <= reach})
+
     counted = postings.groupBy("shingle", "root").count().groupBy("shingle")
     mixed = counted.agg(F.max(F.struct("count", "root"))["root"].alias("main"), F.count("*").alias("components"))
-    lanes = postings.select("shingle", "lane").distinct()
-    lists = mixed.where("components > 1").select("shingle", "main").join(lanes, "shingle")
+    lane = ["shingle", "indexed", "lane"]
+    lanes = postings.groupBy(*lane).agg(F.min("entry.size").alias("smallest"), F.max("reach").alias("farthest"))
+    lists = mixed.where("components > 1").select("shingle", "main").join(lanes.select(*lane), "shingle")
+
+    listed = postings.join(lists, lane)
+    probed = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("indexed")))).alias("indexed")
+    outsiders = listed.where("root != main").select("shingle", probed, "reach", entry.alias("b"), "root")
+    visits = outsiders.join(lanes, ["shingle", "indexed"]).where("smallest <= reach AND b.size <= farthest")
+    return listed.withColumnRenamed("entry", "a").join(visits.select(*lane, "b", F.col("root").alias("b_root")), lane)
 
-    listed = postings.join(lists, ["shingle", "lane"])
-    outsiders = listed.where("root != main").select("shingle", F.col("entry").alias("b"), F.col("root").alias("b_root"))
-    met = listed.withColumnRenamed("entry", "a").join(outsiders.join(lanes, "shingle"), ["shingle", "lane"])
+
+def _candidates(suspects: DataFrame, threshold: Fraction) -> DataFrame:
+    """All pairs from different components whose prefixes match as often as they need."""
+    met = meetings(suspects, threshold)
     once = (F.col("root") == F.col("main")) | (F.col("root") < F.col("b_root"))
     matches = met.where(once & _may_match(F.col("a"), F.col("b"), threshold))
     pairs = matches.groupBy(
@@ -157,11 +170,6 @@ def _candidates(suspects: DataFrame, threshold: Fraction) -> DataFrame:
     return pairs.count().where("count >= needed").select("a", "b")
 
 
-def _reaches(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
-    """Whether sets with this overlap and these sizes together reach the threshold, in whole numbers."""
-    return overlap * (threshold.denominator + threshold.numerator) >= sizes * threshold.numerator
-
-
 def _may_match(a: Column, b: Column, threshold: Fraction) -> Column:
     """Whether two entries of a list can be among the first matches of a similar pair, by bounds on its overlap."""
     earlier_matches = F.least(a["needed"], b["needed"]) - 1
@@ -169,7 +177,7 @@ def _may_match(a: Column, b: Column, threshold: Fraction) -> Column:
     # Each bit in which the signatures differ needs a shingle that only one of the texts has.
     differing = sum(F.bit_count(a["signature"][n].bitwiseXOR(b["signature"][n])) for n in range(SIGNATURE_WORDS))
     sizes = a["size"] + b["size"]
-    return _reaches(by_position, sizes, threshold) & _reaches(F.shiftright(sizes - differing, 1), sizes, threshold)
+    return reaches(by_position, sizes, threshold) & reaches(F.shiftright(sizes - differing, 1), sizes, threshold)
 
 
 def _verified(pairs: DataFrame, suspects: DataFrame, threshold: Fraction) -> DataFrame:
@@ -179,4 +187,4 @@ def _verified(pairs: DataFrame, suspects: DataFrame, threshold: Fraction) -> Dat
         sets = suspects.select(F.col("node").alias(side), F.struct("size", "shared").alias(f"{side}_set"))
         loaded = join_salted(loaded, sets, side, counted=pairs)
     overlap = F.size(F.array_intersect("a_set.shared", "b_set.shared")).cast("long")
-    return loaded.where(_reaches(overlap, F.col("a_set.size") + F.col("b_set.size"), threshold)).select("a", "b")
+    return loaded.where(reaches(overlap, F.col("a_set.size") + F.col("b_set.size"), threshold)).select("a", "b")

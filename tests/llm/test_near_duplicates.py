@@ -97,3 +97,13 @@ def test_components_of_a_chain_a_hub_and_random_links(session):
 
 def test_empty_table(no_docs):
     assert near_duplicates(no_docs).collect() == []
+
+
+def test_templated_pages_never_meet(session, monkeypatch):
+    met, meet = [], joining.meetings
+    monkeypatch.setattr(joining, "meetings", lambda *args: met.append(meet(*args).count()) or meet(*args))
+    own_words = [12] * 30 + [*range(22, 30)] * 30
+    rows = [Doc(n, prose(1, 178) + "".join(f" own{n}x{i}" for i in range(own))) for n, own in enumerate(own_words)]
+    found = near_duplicates(documents(session, rows), words=4, threshold=0.85).select(*RESULT)
+    assert_same_rows(found, all_pairs(rows, 4, 85))
+    assert met == [0]
