@@ -5,11 +5,12 @@ Each other word shares a symbol with the words that end like it, and gets the pa
 its count gives it. So the model covers the whole vocabulary, which stays a table, while the network stays small.
 
 Training is one pass over all training documents, in phases. In each, tasks improve copies of the weights on their own
-documents, and the copies are averaged.
+documents, and the copies are averaged. Phases and copies both grow with the root of the corpus.
 """
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from taktline.llm import gru
 from taktline.llm.arrays import offsets_of, pack, portions, unpack
 from taktline.llm.documents import from_row, row_columns, text_or_empty, with_row
+from taktline.llm.words import split_words
 from taktline.plans.salted import join_salted
 from taktline.plans.scratch import Scratch
 from taktline.plans.slices import useful_pieces
@@ -40,8 +42,9 @@ class Settings:
     """The size of the network and the course of its training.
 
     The network has symbols for ``words`` words and ``endings`` groups of others, and a state of ``hidden`` numbers.
-    Gradients reach back ``window`` steps. Weights are averaged ``phases`` times, each copy having seen about
-    ``tokens_per_task``. The counts of up to ``common_words`` short words are broadcast, and all others are joined.
+    Gradients reach back ``window`` steps. Weights are averaged at least ``phases`` times, each copy having seen about
+    ``tokens_per_task``. The counts of up to ``common_words`` words are broadcast, and all others are joined; a very
+    long word counts as several there.
     """
 
     words: int = 3071
@@ -94,7 +97,7 @@ def score_documents(docs: DataFrame, training: Column, settings: Settings = Sett
         vocabulary = _vocabulary(counts, settings)
         encoded = _encode(rows, vocabulary, settings).withColumn("number", F.monotonically_increasing_id())
         encoded = scratch.stage(encoded)
-        weights = _train(encoded.where("training"), vocabulary, settings)
+        weights = _train(encoded.where("training"), vocabulary, settings, scratch)
 
         rare = encoded.select("number", F.explode("rare").alias("word"))
         looked_up = join_salted(rare, counts, "word", "left").groupBy("number")
@@ -116,11 +119,9 @@ def score_documents(docs: DataFrame, training: Column, settings: Settings = Sett
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts, and the number of the text that each is in."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    words = split.flatten().view(pa.binary())
-    real = pc.greater(pc.binary_length(words), 0)
-    return words.filter(real), pc.list_parent_indices(split).filter(real).to_numpy()
+    """The words of all texts in lower case, and the number of the text that each is in."""
+    words, text = split_words(pc.ascii_lower(texts))
+    return words.view(pa.binary()), text
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,11 +146,11 @@ def _vocabulary(counts: DataFrame, settings: Settings) -> _Vocabulary:
         return pa.array(_endings(words, settings.endings))
 
     # A corpus of N tokens has fewer than sqrt(2 N) different counts.
-    is_end, is_short = F.length("word") == 0, F.length("word").between(1, _COMMON_WORD_BYTES)
-    by_count = counts.groupBy("n").agg(F.count("*"), F.count_if(is_short), F.count_if(is_end)).toArrow()
-    n, n_words, n_short, n_ends = (column.to_numpy() for column in by_count.sort_by([("n", "descending")]).columns)
-    too_rare = int(n[np.cumsum(n_short) > settings.common_words].max(initial=0))
-    common = counts.where(is_short & (F.col("n") > too_rare)).toArrow()
+    is_end, weight = F.length("word") == 0, F.ceil(F.length("word") / _COMMON_WORD_BYTES)
+    by_count = counts.groupBy("n").agg(F.count("*"), F.sum(weight), F.count_if(is_end)).toArrow()
+    n, n_words, weights, n_ends = (column.to_numpy() for column in by_count.sort_by([("n", "descending")]).columns)
+    too_rare = int(n[np.cumsum(weights) > settings.common_words].max(initial=0))
+    common = counts.where(~is_end & (F.col("n") > too_rare)).toArrow()
     common = common.sort_by([("n", "descending"), ("word", "ascending")])
     words, word_counts = common["word"].combine_chunks().cast(pa.binary()), common["n"].to_numpy()
 
@@ -196,15 +197,22 @@ def _encode(rows: DataFrame, vocabulary: _Vocabulary, settings: Settings) -> Dat
     return rows.withColumn("encoded", encode("text")).select(*row_columns(rows), "training", "encoded.*")
 
 
-def _train(encoded: DataFrame, vocabulary: _Vocabulary, settings: Settings) -> gru.Weights:
+def training_plan(n_tokens: int, settings: Settings) -> tuple[int, int]:
+    """Into how many phases, of how many tasks each, one pass over this many tokens is divided."""
+    phases = max(settings.phases, math.isqrt(n_tokens // settings.tokens_per_task))
+    return phases, 1 + n_tokens // (phases * settings.tokens_per_task)
+
+
+def _train(encoded: DataFrame, vocabulary: _Vocabulary, settings: Settings, scratch: Scratch) -> gru.Weights:
     """Deal the documents to phases and tasks by a hash of the row, so that partitioning doesn't affect the model."""
     weights = gru.initial_weights(vocabulary.masses, vocabulary.classes, settings.hidden, settings.seed)
-    tasks = 1 + vocabulary.n_tokens // (settings.phases * settings.tokens_per_task)
+    phases, tasks = training_plan(vocabulary.n_tokens, settings)
     others = (F.col(name).cast("string") for name in row_columns(encoded))
     drawn = encoded.select("symbols", F.xxhash64("n_tokens", "common_logs", *others).alias("draw"))
-    for phase in range(settings.phases):
-        rate = settings.learning_rate * (1 - phase / settings.phases)
-        share = drawn.where(F.pmod("draw", settings.phases) == phase)
+    dealt = scratch.stage(drawn.withColumn("phase", F.pmod("draw", phases)).hint("rebalance", "phase"), "phase")
+    for phase in range(phases):
+        rate = settings.learning_rate * (1 - phase / phases)
+        share = dealt.where(F.col("phase") == phase)
         weights = _train_phase(share, tasks, weights, vocabulary.classes, settings.window, rate)
     return weights
 
@@ -238,12 +246,14 @@ def _train_phase(
 
 def _network_score(docs: DataFrame, weights: gru.Weights, vocabulary: _Vocabulary):
     """A function for the log10 of each symbol's probability over its mass, summed over a document."""
-    shared = docs.sparkSession.sparkContext.broadcast((weights, vocabulary.classes, np.log10(vocabulary.masses)))
+    # A broadcast doesn't bring the code of its classes along, so it holds only arrays.
+    model = weights, astuple(vocabulary.classes), np.log10(vocabulary.masses)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def score(documents: pa.Array) -> pa.Array:
-        weights, classes, log_masses = shared.value
-        scores = []
+        weights, class_arrays, log_masses = shared.value
+        classes, scores = gru.Classes(*class_arrays), []
         for rows in portions(pc.binary_length(documents), 2 * _PORTION_BYTES):
             symbols, offsets = unpack(documents[rows], np.uint16)
             masses = np.add.reduceat(log_masses[symbols], offsets[:-1])

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from taktline.llm import gru
-from taktline.llm.language_model import Settings, score_documents
+from taktline.llm.language_model import Settings, score_documents, training_plan
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, Doc, documents
 
@@ -106,3 +106,8 @@ def test_nothing_to_learn_from_or_to_score(session, no_docs):
     (row,) = score_documents(documents(session, [Doc(1, "a b")]), F.lit(False), SMALL).collect()
     assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0)
     assert (row.base_score, row.score) == pytest.approx((0, 3 * math.log10(1 / 9)))
+
+
+def test_training_gets_deeper_as_the_corpus_grows():
+    plans = [training_plan(tokens, Settings()) for tokens in (10**6, 2 * 10**8, 2 * 10**12)]
+    assert plans == [(4, 1), (10, 11), (1000, 1001)]
