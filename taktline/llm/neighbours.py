@@ -5,6 +5,9 @@ distance. They are rotated at random, clustered into lists and stored in blocks
 coordinates are a fair sample of a distance, so a search adds up one block at a time and abandons a candidate as soon as
 its partial distance is implausible for a neighbour (Gao and Long, "High-Dimensional Approximate Nearest Neighbor
 Search: with Reliable and Efficient Distance Comparison Operations", 2023). Survivors are scored exactly.
+
+Vectors that are far shorter than the longest would all land on one spot of the sphere. So each band of similar lengths
+has a sphere of its own. Bands are searched from the longest down, each by the queries whose results it could improve.
 """
 
 import math
@@ -30,6 +33,9 @@ CALIBRATION_QUERIES = 200
 # A list, and the queries that probe it, are cut into parts of about this many; a task joins one part of each.
 PART_ROWS = 4096
 
+# The longest vector of a band is less than this many times as long as the shortest.
+_BAND_RATIO = 4
+
 _TILE_NUMBERS = 2**21
 _CLUSTERING_STEPS = 10
 
@@ -88,8 +94,9 @@ def nearest_neighbours(
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. Returns ``query_id``, ``rank`` (from 1,
     ties to the smaller id), ``vec_id`` and ``score``, the inner product of the original vectors in double precision.
     A query never finds its own id. Enough lists are probed to hold a share ``recall`` of the true neighbours, and each
-    test abandons a true neighbour with a probability of at most ``significance``. Every vector is indexed; only the
-    centres of the lists are fitted on a sample, of at most ``SAMPLE_PER_LIST * max_lists`` vectors.
+    test abandons a true neighbour with a probability of at most ``significance``. Every vector is indexed, unless it
+    is too short to be any query's neighbour. Only the centres of the lists are fitted on a sample, of at most
+    ``SAMPLE_PER_LIST * max_lists`` vectors per band.
 
     Rows take no part if their id is null, or their vector is null, empty, zero or holds a null or non-finite number.
     Of rows that repeat an id, the one with the lowest vector counts. Shorter vectors are taken to end in zeros.
@@ -105,19 +112,31 @@ def nearest_neighbours(
             return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
         width = max(indexed["width"], asked["width"])
         padded = F.concat("vector", F.array_repeat(F.lit(0.0), width - F.size("vector"))).alias("vector")
-        vectors, queries = vectors.select("id", padded), queries.select("id", padded)
-
+        vectors, queries = vectors.select("id", padded, "norm"), queries.select("id", padded, "norm")
         rotation, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((width + 1, width + 1)))
-        index = _build(vectors, indexed["rows"], Space(indexed["longest"], rotation), max_lists, scratch)
-        probes = _probes_for(recall, index, _sample(queries, asked["rows"], CALIBRATION_QUERIES), k)
-        routed = scratch.stage(_route(queries, index, probes, k))
 
-        # The nearest lists give each query a score to beat, against which the scan of the others can give up early.
-        unbounded = routed.withColumn("bound", F.lit(-math.inf))
-        near = scratch.stage(_best(_search(index, unbounded, "near", k, significance), k))
-        bounds = near.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("bound"))
-        far = _search(index, routed.join(bounds, "id"), "far", k, significance)
-        return Scratch(spark).stage(_best(near.drop("rank").unionByName(far), k))
+        band_of = F.floor(F.log(float(_BAND_RATIO), indexed["longest"] / F.col("norm"))).alias("band")
+        bands = sorted(vectors.groupBy(band_of).agg(F.count("*"), F.max("norm")).collect())
+        found, hopeful = None, queries
+        for band, n_rows, longest in bands:
+            if found is not None:
+                found = scratch.stage(found)
+                beaten = F.col("bound") > F.col("norm") * longest * (1 + _ROUNDING)
+                hopeful = hopeful.join(_bounds(found, k), "id", "left").where(~beaten.eqNullSafe(True)).drop("bound")
+                hopeful, asked = scratch.stage_measured(hopeful, rows=F.count("*"))
+                if not asked["rows"]:
+                    break
+            members = vectors.where(band_of == band).drop("norm")
+            index = _build(members, n_rows, Space(longest, rotation), max_lists, scratch)
+            probes = _probes_for(recall, index, _sample(hopeful, asked["rows"], CALIBRATION_QUERIES), k)
+            routed = scratch.stage(_route(hopeful.drop("norm"), index, probes, k))
+
+            # The nearest lists give each query a score to beat, so that the scan of the others can give up early.
+            near = _search(index, routed.withColumn("bound", F.lit(-math.inf)), "near", k, significance)
+            near = scratch.stage(_best(near if found is None else near.unionByName(found.drop("rank")), k))
+            far = _search(index, routed.join(_bounds(near, k), "id"), "far", k, significance)
+            found = _best(near.drop("rank").unionByName(far), k)
+        return Scratch(spark).stage(found)
 
 
 def scan_list(points: np.ndarray, radii: np.ndarray, blocks: list[np.ndarray], limits: np.ndarray):
@@ -241,6 +260,11 @@ def _best(scored: DataFrame, k: int) -> DataFrame:
     return scored.select("query_id", rank.alias("rank"), *others).where(F.col("rank") <= k)
 
 
+def _bounds(best: DataFrame, k: int) -> DataFrame:
+    """The score to beat, as ``bound``, for each query ``id`` that has ``k`` neighbours."""
+    return best.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("bound"))
+
+
 def _probes_for(recall: float, index: Index, sample: pa.Table, k: int) -> int:
     """How many of their nearest lists hold the wanted share of the true neighbours of some queries."""
     queries, query_ids = _matrix(sample), sample["id"].to_numpy()

@@ -56,3 +56,21 @@ def test_scan_abandons_far_points_early_and_near_ones_rarely():
 
     assert surviving(1.0, blocks=4) > 1 - 4e-3
     assert surviving(1.5, blocks=2) < 0.05
+
+
+def test_one_very_long_vector_leaves_the_lists_of_the_others_alone(session, monkeypatch):
+    random = np.random.default_rng(0)
+    vectors = random.standard_normal((30, 32)).repeat(50, axis=0) + 0.2 * random.standard_normal((1500, 32))
+    probes, choose = [], neighbours._probes_for
+    monkeypatch.setattr(neighbours, "_probes_for", lambda *args: probes.append(choose(*args)) or probes[-1])
+    nearest_neighbours(table(session, range(1500), vectors), table(session, range(0, 1500, 20), vectors[::20]), 10)
+    usual = probes.pop()
+
+    vectors[1] *= 10_000
+    vectors[2] /= 10_000
+    rows = table(session, range(1500), vectors)
+    found = nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), 10)
+    scores = vectors @ vectors.T - np.diag([np.inf] * 1500)
+    truth = {(query, other) for query in range(0, 1500, 20) for other in np.argsort(-scores[query])[:10]}
+    assert len(truth & set(found.select("query_id", "vec_id").collect())) >= 0.9 * len(truth)
+    assert len(probes) == 2 and sum(probes) <= 2 * usual
