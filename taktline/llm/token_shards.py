@@ -31,6 +31,9 @@ _FEISTEL_STEPS = 8
 _SEQUENCES_PER_READ = 512
 _LAYOUT_FILE = "layout.json"
 
+# Hadoop's names for stores that PyArrow knows under another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def permute(numbers, size: int, key: str, inverse: bool = False) -> np.ndarray:
     """Map numbers below ``size`` one to one onto the same range, in an order that only the key determines.
@@ -61,7 +64,7 @@ def _scramble(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class TokenShards:
-    """A folder of written shards. ``path`` is a local path or any URI that ``pyarrow.fs`` opens.
+    """A folder of written shards. ``path`` is a local path, or the URI of a store that ``pyarrow.fs`` opens.
 
     Slot ``s`` is sequence ``s % sequences_per_shard`` of file ``s // sequences_per_shard``. The files have no header.
     """
@@ -162,12 +165,14 @@ def write_token_shards(
     unless a further identity column tells them apart. Other columns are ignored.
 
     Shards are written in ``waves``. Each wave reads the ids again but shuffles only its share, which saves disk.
+    ``path`` means what it means to Spark. Tasks write through PyArrow, and a folder that they can't reach that way is
+    refused before any text is read.
     """
     spark = docs.sparkSession
     if min(sequence_length, sequences_per_shard, waves) < 1:
         raise ValueError("sequence_length, sequences_per_shard and waves must be positive.")
-    if folders.exists(spark, path):
-        raise FileExistsError(path)
+    path = folders.make(spark, path)
+    _check_reachable(spark, path)
     encoding = Encoding.load(tokenizer_path)
     dtype = "<u2" if max(encoding.n_ids - 1, end_id) < 2**16 else "<u4"
     with Scratch(spark) as scratch, releasing_shuffles(spark):
@@ -259,6 +264,25 @@ def _shard_file(shard: int) -> str:
     return f"tokens-{shard:07d}.bin"
 
 
+def _check_reachable(spark: SparkSession, path: str) -> None:
+    """Raise unless a folder that Spark has just made is seen through PyArrow, here and by a task on every core."""
+
+    def sees_folder() -> bool:
+        file_system, name = _locate(path, "")
+        return file_system.get_file_info(name).type == fs.FileType.Directory
+
+    try:
+        seen_here = sees_folder()
+    except (pa.ArrowException, OSError) as error:
+        raise ValueError(f"PyArrow can't open {path}: {error}") from error
+    cores = spark.sparkContext.defaultParallelism
+    seen = F.arrow_udf(lambda ids: pa.repeat(sees_folder(), len(ids)), "boolean")
+    if not seen_here or spark.range(cores, numPartitions=cores).where(~seen("id")).count():
+        raise ValueError(f"{path} is not a folder that all executors share.")
+
+
 def _locate(path: str, name: str) -> tuple[fs.FileSystem, str]:
-    location = posixpath.join(path, name)
-    return fs.FileSystem.from_uri(location) if ":/" in location else (fs.LocalFileSystem(), location)
+    scheme, separator, rest = posixpath.join(path, name).partition(":/")
+    if not separator or scheme == "file":
+        return fs.LocalFileSystem(), f"/{rest.lstrip('/')}" if separator else scheme
+    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:/{rest}")

@@ -58,3 +58,25 @@ def test_empty_table_and_existing_folder(session, no_docs, tokenizer_path, tmp_p
     assert shards.sequences(session).collect() == list(shards.read()) == []
     with pytest.raises(FileExistsError):
         write_token_shards(no_docs, shards.path, tokenizer_path, end_id=END)
+
+
+@pytest.fixture
+def mounted(session, tmp_path):
+    """The test's folder under a name that only Hadoop's mount table knows."""
+    table = tmp_path.name.replace("_", "-")
+    session.sparkContext._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./out", tmp_path.as_uri())
+    return f"viewfs://{table}/out"
+
+
+def test_path_is_resolved_as_spark_would(session, tokenizer_path, ids_of, mounted, tmp_path):
+    docs = documents(session, [Doc(1, "some words")])
+    write_token_shards(docs, f"{mounted}/shards", tokenizer_path, end_id=END, sequence_length=8)
+    written = np.fromfile(tmp_path / "shards" / "tokens-0000000.bin", "<u2").tolist()
+    assert written == (ids_of("some words") + [END] * 8)[:8]
+
+
+@pytest.mark.parametrize("resolved", ["unknown://store/shards", "file:/only/on/another/machine"])
+def test_unreachable_folder_is_refused_before_any_work(no_docs, monkeypatch, resolved):
+    monkeypatch.setattr(token_shards.folders, "make", lambda *_: resolved)
+    with pytest.raises(ValueError, match=resolved):
+        write_token_shards(no_docs, "shards", "no tokenizer is read", end_id=END)
