@@ -1,9 +1,11 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before kept, and the data folder. All but the last return
-rows with the columns of ``documents``. :func:`run` writes each result as Parquet to the shared folder and reads it
-back, so a lost executor never costs more than part of one stage. :func:`write_stages` keeps the results instead, so a
-lost application costs no more than one stage either:
+rows with the columns of ``documents``.
+
+:func:`run` writes each result as Parquet to the shared folder and reads it back, so a lost executor never costs more
+than part of one stage. :func:`write_stages` keeps the results instead, so a lost application costs no more than one
+stage either:
 
     spark-submit corpus_pipeline.py --data tables/ --output corpus/
 """
@@ -31,20 +33,25 @@ from taktline.session import build_session
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that read like one of the labelled languages, whether or not they have a label themselves.
 
-    Null, empty and letterless texts go. Repeated rows share one fate.
+    Texts of any length are judged whole. Null, empty and nearly letterless ones go, and so do those that score far
+    below their language's usual. Repeated rows share one fate, all other columns are kept, and no rows give none.
     """
-    return keep_identified(docs, learn_profiles(docs))
+    return keep_identified(docs, learn_profiles(docs), label=F.col("lang"))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, with the largest id. Null counts as the empty text."""
+    """Keep one row of each text, with the largest id, even if that row is repeated.
+
+    Texts of any length are compared whole, null as empty. All other columns are kept, and no rows give none.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group linked by a Jaccard similarity of 0.8 on five-word shingles.
 
-    Null and wordless texts are in no group; one row stays for each of their ids.
+    Texts of any length are compared whole. Null and wordless ones are in no group; one row stays for each of their ids.
+    All other columns are kept, and no rows give none.
     """
     return drop_near_duplicates(docs, words=5, threshold=0.8)
 
@@ -52,19 +59,23 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw one shuffled epoch in which each source, null included, weighs by the square root of its size.
 
-    Copies keep their id, and repeated rows are each drawn from.
+    Texts of any length are copied whole, null ones too. Copies keep their id and all other columns, repeated rows are
+    each drawn from, and no rows give none.
     """
     return from_row(mix_sources(with_row(docs, doc_id=F.col("doc_id"), text=F.col("text"), source=F.col("source"))))
 
 
-def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Scratch | None = None) -> DataFrame:
     """The token ``ids`` of each piece of each row, and its place in a sequence of at most 1,024 tokens.
 
-    Every copy of a document gets places of its own. A null or empty text is the end id alone.
+    Sequences are numbered in a shuffled order, in which a trainer can take them. Every copy of a document gets places
+    of its own. A longer text is cut into pieces, and a null or empty one is the end id alone. Other columns are
+    ignored, and no rows give none.
     """
-    pieces = pack_pieces(cut_documents(docs, tokenizer_file(), end_id=PACKING_END_ID))
+    pieces = cut_documents(docs, tokenizer_file(), end_id=PACKING_END_ID)
+    placed = pack_pieces(pieces, shuffle_key="epoch", scratch=scratch)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
+    return placed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
 
 
 STAGES = [
@@ -83,7 +94,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with Scratch(spark) as scratch:
         for stage in earlier:
             docs = scratch.stage(stage(spark, docs, sf_dir))
-        return Scratch(spark).stage(last(spark, docs, sf_dir))
+        return Scratch(spark).stage(last(spark, docs, sf_dir, scratch))
 
 
 def write_stages(spark: SparkSession, data_dir: str, output: str) -> dict[str, DataFrame]:

@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taktline.llm.arrays import portions
-from taktline.llm.documents import text_or_empty
+from taktline.llm.documents import from_row, text_or_empty, text_sha256, with_row
+from taktline.plans.lookup import Lookup
+from taktline.plans.scratch import Scratch
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1024
@@ -41,8 +43,9 @@ class Profiles:
 def learn_profiles(labelled: DataFrame, *, size: int = 1000, longest_gram: int = 4) -> Profiles:
     """Count the n-grams of all whole texts by ``lang``, and keep the ``size`` most frequent of each language.
 
-    Rows with a null ``lang`` or without a letter teach nothing; repeated rows count again. Equal counts are ranked in
-    a fixed order, shorter n-grams first. More than ``MAX_LANGUAGES`` labels are refused, which bounds the model.
+    Rows whose ``lang`` is null or ``und``, or that have no letter, teach nothing; repeated rows count again. Equal
+    counts are ranked in a fixed order, shorter n-grams first. More than ``MAX_LANGUAGES`` labels are refused, which
+    bounds the model.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,7 +57,8 @@ def learn_profiles(labelled: DataFrame, *, size: int = 1000, longest_gram: int =
                 grams, counts = _add_up([count_grams(text, longest_gram, letters) for text in joined])
                 yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams.view(np.int64), "n": counts})
 
-    texts = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), _valid_text().alias("text"))
+    texts = labelled.select(F.col("lang").cast("string"), _valid_text().alias("text"))
+    texts = texts.where(F.col("lang") != UNDETERMINED)
     counted = texts.mapInArrow(count, "lang string, gram long, n long")
     totals = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), F.col("gram") < 0, "gram"))
@@ -78,16 +82,36 @@ def identify_language(docs: DataFrame, profiles: Profiles, *, document_size: int
 
 
 def keep_identified(
-    docs: DataFrame, profiles: Profiles, *, min_score: float = 0.2, document_size: int = 300
+    docs: DataFrame,
+    profiles: Profiles,
+    *,
+    label: Column | None = None,
+    typical_share: float = 0.55,
+    min_score: float = 0.2,
+    min_letter_share: float = 0.1,
+    document_size: int = 300,
 ) -> DataFrame:
-    """The unchanged rows that :func:`identify_language` puts in a language with at least ``min_score``.
+    """The unchanged rows whose text reads like the language that :func:`identify_language` puts it in.
+
+    A text needs ``min_score``, and ``min_letter_share`` of its characters must be letters. If rows have a ``label``,
+    the bar is also calibrated for each language: it is ``typical_share`` of the median score of all rows that are
+    rightly put in it. A short text has few n-grams to show, so it may miss that bar by the standard error of its score.
 
     If no language was learned, there are no grounds to reject more than the texts without a letter.
     """
     if not profiles.ranked:
         return docs.where(text_or_empty().rlike(r"\p{L}"))
-    guess = _guess(docs, profiles, document_size)
-    return docs.where((guess["lang"] != UNDETERMINED) & (guess["score"] >= min_score))
+    guess, score = _guess(docs, profiles, document_size).alias("guess"), F.col("score")
+    with Scratch(docs.sparkSession) as scratch:
+        judged = docs.select(text_sha256().alias("digest"), F.lit(label).cast("string").alias("label"), guess)
+        judged = scratch.stage(judged).select("digest", "label", "guess.*")
+        histogram = judged.where("label = lang").groupBy("lang", F.round(score, 3).alias("score")).count()
+        typical = histogram.groupBy("lang").agg(F.percentile(score, 0.5, F.col("count")).alias("median"))
+        bar = F.greatest(typical_share * F.col("median") - F.try_divide(F.lit(0.5), F.sqrt("grams")), F.lit(min_score))
+        fails = (F.col("lang") == UNDETERMINED) | (score < bar) | (F.col("letter_share") < min_letter_share)
+        failing = judged.join(F.broadcast(typical), "lang", "left").where(fails)
+        rejected = Lookup(failing.select("digest").distinct(), "digest")
+    return from_row(rejected.join(with_row(docs, digest=text_sha256()), "anti"))
 
 
 def count_grams(text: str, longest: int, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -146,11 +170,13 @@ def _guess(docs: DataFrame, profiles: Profiles, document_size: int) -> Column:
         places = ranks[np.where(known[rows] == profile, rows, 0)].T
         distances = np.minimum(np.abs(places - np.arange(len(profile))), size).sum(axis=1)
         best = distances.argmin()
-        return {"lang": languages[best], "score": 1 - distances[best] / (size * len(profile))}
+        evidence = {"grams": len(profile), "letter_share": counts[: grams.searchsorted(_BASE)].sum() / len(text)}
+        return {"lang": languages[best], "score": 1 - distances[best] / (size * len(profile)), **evidence}
 
-    @F.arrow_udf("lang string, score double")
+    @F.arrow_udf("lang string, score double, grams long, letter_share double")
     def guess(texts: pa.Array) -> pa.Array:
         guesses = [nearest(text.as_py()) for text in texts]
-        return pa.array(guesses, pa.struct({"lang": pa.string(), "score": pa.float64()}))
+        fields = {"lang": pa.string(), "score": pa.float64(), "grams": pa.int64(), "letter_share": pa.float64()}
+        return pa.array(guesses, pa.struct(fields))
 
     return guess(_valid_text())

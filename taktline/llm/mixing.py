@@ -51,7 +51,8 @@ def mix_sources(
 
     Rows gain ``target_weight``, ``rate``, their number of ``copies``, ``copy`` (from 0) and the ``shuffle_key`` that
     the result is sorted by; these replace any columns of the same names. A draw depends on seed, id and text alone,
-    nulls included, so repeated rows each get the same number of copies.
+    nulls included, so repeated rows each get the same number of copies. Their equally numbered copies tie on the key,
+    and lie side by side in no fixed order.
     """
     rates = source_rates(docs, weights, **targets)
     distribution = F.pandas_udf(_poisson_tables, "fewest long, cumulative array<double>")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taktline.llm.documents import from_row, with_row
+from taktline.llm.token_shards import permute
 from taktline.llm.tokens import Encoding, tokenize
 from taktline.plans.scratch import Scratch
 from taktline.plans.slices import useful_pieces
@@ -43,15 +44,20 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, *, end_id: int, capacity
     return pieces.drop("part", "part_start")
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int = CAPACITY, *, shuffle_key: str | None = None, scratch: Scratch | None = None
+) -> DataFrame:
     """Give each row with a ``length`` its ``sequence_id`` and ``offset``, replacing any columns of those names.
 
-    Sequences are numbered from 0 and filled without gaps. Every row gets a slot of its own, repeated rows too; among
-    equal lengths the choice is pseudo-random. A length that is null or outside 1 to ``capacity`` is refused.
+    Sequences are numbered from 0 and filled without gaps. Those with the longest pieces come first, unless a
+    ``shuffle_key`` puts them in a pseudo-random order. Every row gets a slot of its own, repeated rows too; among equal
+    lengths the choice is pseudo-random. A length that is null or outside 1 to ``capacity`` is refused.
+
+    The result reads a copy of the pieces, which lasts as long as ``scratch``, or else as the application.
     """
     spark = pieces.sparkSession
     rows = with_row(pieces, length=F.col("length"), draw=F.xxhash64(F.monotonically_increasing_id()))
-    rows = Scratch(spark).stage(rows)
+    rows = (scratch or Scratch(spark)).stage(rows)
     histogram = dict(rows.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}.")
@@ -66,6 +72,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             "offset": F.col("first_offset") + index % F.col("per_sequence") * F.col("length"),
         }
     )
+    if shuffle_key is not None:
+        sequences = max((row["first_sequence"] + row["n_pieces"] // row["per_sequence"] for row in plan), default=0)
+        shuffled = F.arrow_udf(lambda ids: pa.array(permute(ids.to_numpy(), sequences, shuffle_key)), "long")
+        placed = placed.withColumn("sequence_id", shuffled("sequence_id"))
     return from_row(placed, "sequence_id", "offset")
 
 

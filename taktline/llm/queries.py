@@ -16,7 +16,7 @@ from taktline.llm.near_duplicates import near_duplicates
 from taktline.llm.neighbours import nearest_neighbours
 from taktline.llm.pii.detector import find_personal_data
 from taktline.llm.pii.patterns import KINDS
-from taktline.llm.sharding import write_shards
+from taktline.llm.sharding import SHARD_BYTES, write_shards
 from taktline.llm.token_shards import write_token_shards
 from taktline.llm.tokens import tokenizer_file
 from taktline.plans.scratch import new_folder
@@ -93,9 +93,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_language(docs, profiles).select("doc_id", "held_out", "lang_pred", "score")
 
 
-def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_shards(spark: SparkSession, data_dir: str, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Write the documents as shards of at most 32 MiB, and read back where each one lies."""
-    written = write_shards(read_documents(spark, data_dir), new_folder(spark, "shards"))
+    written = write_shards(read_documents(spark, data_dir), new_folder(spark, "shards"), shard_bytes=shard_bytes)
     return written.select("doc_id", "shard", "local_depth", "prefix", "hash", "n_bytes")
 
 
@@ -141,9 +141,9 @@ WITH RECURSIVE split AS (
     ) AS words
     FROM documents
 ), shingled AS (
-    SELECT DISTINCT doc_id,
-        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER w AS shingle
     FROM (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
+    WINDOW w AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
     QUALIFY place <= greatest(n - 4, 1)
 ), sets AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingled USING (doc_id) GROUP BY doc_id

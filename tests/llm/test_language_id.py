@@ -67,3 +67,7 @@ def test_nothing_learned(odd_docs, no_docs):
     assert identify_language(no_docs, nothing).collect() == []
     assert identify_language(odd_docs, nothing).select("lang_pred", "score").distinct().collect() == [("und", 0.0)]
     assert keep_identified(odd_docs, nothing).count() == sum(any(map(str.isalpha, row.text or "")) for row in ODD_ROWS)
+
+
+def test_label_und_teaches_nothing(session):
+    assert list(learn_profiles(documents(session, [Doc(1, "some text", "und"), Doc(2, "more", "en")])).ranked) == ["en"]

@@ -1,12 +1,21 @@
 """The ready-made queries and the pipeline on the sample corpus."""
 
+import base64
+import hashlib
+import math
+import string
+import subprocess
+import sys
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from pathlib import Path
+from random import Random
 
 import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from taktline.llm import queries
@@ -15,6 +24,11 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import Doc, documents, edited, prose
 
 
+@pytest.fixture(scope="module")
+def sample(sample_dir) -> list[Doc]:
+    return [Doc(**row) for row in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()]
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
@@ -51,12 +65,133 @@ def test_languages_of_held_out_documents(session, sample_dir):
     assert np.mean([row.lang_pred == row.lang for row in rows if row.held_out]) >= 0.95
 
 
-def test_model_beats_the_counts_on_held_out_documents(session, sample_dir):
-    held_out = queries.document_scores(session, sample_dir).where("held_out")
-    score, base = held_out.groupBy().sum("score", "base_score").first()
+def test_model_beats_the_counts_on_held_out_documents(session, sample_dir, sample):
+    tokens = {doc.doc_id: [*(doc.text or "").encode().lower().split(), b""] for doc in sample}
+    held_out = {doc_id for doc_id in tokens if zlib.crc32(str(doc_id).encode()) % 10 == 0}
+    counts = Counter(token for doc_id, own in tokens.items() if doc_id not in held_out for token in own)
+    mass = counts.total() + 0.1 * (len(counts) + 1)
+    expected = [
+        (doc_id, doc_id in held_out, len(own), sum(map(counts.__contains__, own)), counts.total())
+        + (sum(math.log10((counts[token] + 0.1) / mass) for token in own),)
+        for doc_id, own in tokens.items()
+    ]
+    found = queries.document_scores(session, sample_dir)
+    assert_same_rows(found.drop("score"), expected)
+    score, base = found.where("held_out").groupBy().sum("score", "base_score").first()
     assert base < score < 0
 
 
+def test_packed_pieces_hold_every_id_in_nearly_the_fewest_sequences(session, sample_dir, sample, ids_of):
+    expected = []
+    for doc in sample:
+        ids = np.array([*ids_of(doc.text), 2], "<u4")
+        cuts = [0, *range((len(ids) - 1) % 1024 + 1, len(ids) + 1, 1024)]
+        expected += [(doc.doc_id, n, a, b - a, zlib.crc32(ids[a:b])) for n, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+    pieces = queries.packed_pieces(session, sample_dir).orderBy("sequence_id", "offset").collect()
+    assert_same_rows([(p.doc_id, p.piece, p.start, p.length, p.ids_crc32) for p in pieces], expected)
+    filled = Counter()
+    for piece in pieces:
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+    assert max(filled.values()) <= 1024 and len(filled) <= 1.01 * math.ceil(filled.total() / 1024)
+
+
+def test_mix_repeats_each_source_at_its_rate(session, sample_dir, sample):
+    sizes = Counter()
+    for doc in sample:
+        sizes[doc.source] += len((doc.text or "").encode()) + 1
+    roots = sum(map(math.sqrt, sizes.values()))
+    rates = {source: sizes.total() / roots / math.sqrt(size) for source, size in sizes.items()}
+    rows = queries.source_mix(session, sample_dir).collect()
+    assert {row.source: row.rate for row in rows} == pytest.approx(rates)
+    assert [row.shuffle_key for row in rows] == sorted(row.shuffle_key for row in rows)
+    assert {Doc(*row[:5]) for row in rows} <= set(sample)
+    drawn = Counter(row.source for row in rows)
+    for source, count in Counter(doc.source for doc in sample).items():
+        assert abs(drawn[source] - count * rates[source]) < 4 * math.sqrt(count * rates[source])
+
+
+def test_copies_of_a_repeated_row_lie_side_by_side(session):
+    rows = [Doc(n, prose(n, 5)) for n in range(40)] * 2
+    drawn = corpus_pipeline.mix(session, documents(session, rows), "unused").collect()
+    assert drawn and drawn[0::2] == drawn[1::2]
+
+
+def test_shards_split_until_they_fit_and_no_further(session, sample_dir, sample):
+    rows, below = queries.document_shards(session, sample_dir, shard_bytes=200_000).collect(), defaultdict(int)
+    sizes = [(doc.doc_id, len((doc.text or "").encode()) + 8) for doc in sample]
+    assert_same_rows([(row.doc_id, row.n_bytes) for row in rows], sizes)
+    for row in rows:
+        assert f"b{row.hash:063b}".startswith(row.shard)
+        for depth in range(len(row.shard)):
+            below[row.shard[: depth + 1]] += row.n_bytes
+    assert all(below[row.shard] <= 200_000 < below[row.shard[:-1]] for row in rows)
+
+
+def feistel_slot(number: int, size: int) -> int:
+    """The permutation with the empty key, in Python's own integers."""
+    half, secrets = max(1, ((size - 1).bit_length() + 1) // 2), hashlib.shake_256(b"").digest(64)
+    while True:
+        left, right = divmod(number, 2**half)
+        for step in range(8):
+            mixed = right ^ int.from_bytes(secrets[8 * step : 8 * step + 8], "little")
+            for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+                mixed = (mixed ^ mixed >> shift) * factor % 2**64
+            left, right = right, left ^ mixed >> 64 - half
+        if (number := right * 2**half + left) < size:
+            return number
+
+
+def test_training_sequences_are_the_permuted_stream_of_all_ids(session, sample_dir, ids_of):
+    in_order = queries.read_documents(session, sample_dir).orderBy(F.xxhash64("doc_id", "text")).collect()
+    stream = [token for doc in in_order for token in (*ids_of(doc.text), queries.END_OF_TEXT_ID)]
+    sequences = np.array(stream + [queries.END_OF_TEXT_ID] * (-len(stream) % 2048), "<u2").reshape(-1, 2048)
+    expected = [(feistel_slot(n, len(sequences)), n, zlib.crc32(ids)) for n, ids in enumerate(sequences)]
+    found = queries.training_sequences(session, sample_dir)
+    assert_same_rows(found.select("slot", "sequence_id", "ids_crc32"), expected)
+
+
+def test_language_stage_drops_junk_and_keeps_the_corpus(session, sample):
+    # The junk is made up: random letters, base64, a language without labels, and digits.
+    random = Random(0)
+    junk = [
+        "".join(random.choices(string.ascii_lowercase + "    ", k=2000)),
+        base64.b64encode(random.randbytes(1500)).decode(),
+        "Kylän järvellä kävi yöllä kova myrsky, ja aamulla kaikki kalastajat korjasivat hiljaa verkkojaan.",
+        "".join(random.choices(string.digits + " ", k=3000)) + "e",
+    ]
+    docs = documents(session, [*sample, *(Doc(-n, text) for n, text in enumerate(junk, 1))])
+    kept = [row.doc_id for row in corpus_pipeline.filter_languages(session, docs, "unused").collect()]
+    assert min(kept) >= 0 and len(kept) >= 0.99 * len(sample)
+
+
+WITHOUT_PACKAGE_ON_WORKERS = """
+import inspect, os, sys
+from concurrent.futures import ThreadPoolExecutor
+
+os.environ.pop("PYTHONPATH", None)
+sys.path.insert(0, sys.argv[1])
+import corpus_pipeline
+from taktline.llm import periodic_runs, queries
+from taktline.session import build_session
+
+spark = build_session("local[4]", {"spark.sql.shuffle.partitions": "2", "spark.driver.memory": "3g"})
+ready_made = [f for _, f in inspect.getmembers(queries, inspect.isfunction) if f.__module__ == queries.__name__]
+work = [lambda query=query: query(spark, sys.argv[2]).collect() for query in ready_made]
+work.append(lambda: periodic_runs.find_periodic_runs(queries.read_documents(spark, sys.argv[2])).collect())
+work.insert(0, lambda: corpus_pipeline.main(["--data", sys.argv[2], "--output", os.path.abspath("corpus")]))
+with ThreadPoolExecutor(4) as pool:
+    print("finished", len(list(pool.map(lambda job: job(), work))))
+"""
+
+
+def test_queries_and_pipeline_command_run_on_workers_without_the_package(data_root, tokenizer_path, tmp_path):
+    arguments = [Path(corpus_pipeline.__file__).resolve().parent, (data_root / "sf0.001").resolve()]
+    command = [sys.executable, "-c", WITHOUT_PACKAGE_ON_WORKERS, *arguments]
+    done = subprocess.run(command, cwd=tmp_path, capture_output=True, text=True, timeout=900)
+    assert "finished 15" in done.stdout and "packing: " in done.stdout, done.stderr[-3000:]
+
+
 def test_digests_of_personal_data(session, tmp_path):
     # The address is made up.
     docs = documents(session, [Doc(1, "é a@b.org or (212) 555-0147"), Doc(2, None)])
