@@ -88,7 +88,7 @@ def rank_documents(
         bm25 = _Bm25(index.n_documents, index.n_terms, k1_tenths, b_percent)
         routes = scratch.stage(_routes(asked, index, bm25, owners))
 
-        finalists = _through_pipeline(index, routes, bm25, owners, bundles, k)
+        finalists = _finalists(index, routes, bm25, owners, bundles, k)
         best_first = Window.partitionBy("bundle", "slot").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
         best = finalists.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
         named = best.join(asked.select("bundle", "slot", "item_id").distinct(), ["bundle", "slot"])
@@ -111,7 +111,7 @@ def _routes(asked: DataFrame, index: BlockIndex, bm25: _Bm25, owners: int) -> Da
     return askers.join(terms.where("weight > 0"), "term")
 
 
-def _through_pipeline(index: BlockIndex, routes: DataFrame, bm25: _Bm25, owners: int, bundles: int, k: int) -> DataFrame:
+def _finalists(index: BlockIndex, routes: DataFrame, bm25: _Bm25, owners: int, bundles: int, k: int) -> DataFrame:
     """The ``k`` best documents of each block for each ``bundle`` and ``slot``, after a visit to every owner."""
 
     def pass_on(bundle: pa.Table, postings: pa.Table) -> pa.Table:
@@ -119,7 +119,8 @@ def _through_pipeline(index: BlockIndex, routes: DataFrame, bm25: _Bm25, owners:
         cells = np.flatnonzero(totals)
         whole = [0, len(cells)]
         # Gaps between cells compress much better than their numbers.
-        sparse = {"cells": pack(np.diff(cells, prepend=0).astype(np.uint32), whole), "scores": pack(totals[cells], whole)}
+        gaps = np.diff(cells, prepend=0).astype(np.uint32)
+        sparse = {"cells": pack(gaps, whole), "scores": pack(totals[cells], whole)}
         return pa.table({name: sparse.get(name, bundle[name]) for name in bundle.column_names})
 
     def select(bundle: pa.Table, postings: pa.Table) -> pa.Table:

@@ -115,7 +115,8 @@ def _sets(rows: DataFrame, wanted: DataFrame, shingling: Shingling) -> DataFrame
 def _candidates(trees: DataFrame, threshold: Fraction) -> DataFrame:
     """The neighbours whose sizes allow a link: all of sparse regions, and in crowds each text's deepest."""
     fitting = reaches(F.least("a_size", "b_size"), F.col("a_size") + F.col("b_size"), threshold)
-    pairs = forest.neighbours(trees).where(fitting).groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    pairs = forest.neighbours(trees).where(fitting).groupBy(*ends)
     pairs = pairs.agg(F.min("crowded").alias("crowded"), F.sum("depth").alias("depth"))
     turn = F.row_number().over(Window.partitionBy("b", "crowded").orderBy(F.desc("depth"), F.xxhash64("a", "b")))
     return pairs.withColumn("turn", turn).where(~F.col("crowded") | (F.col("turn") <= _TRIED_FIRST)).select("a", "b")

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from taktline.llm.arrays import pack, portions, unpack
 from taktline.llm.documents import text_or_empty
@@ -38,7 +39,6 @@ _ROW = pa.schema(
         "lengths": pa.list_(pa.int64()),
     }
 )
-_ROW_DDL = "block long, term string, df long, places binary, frequencies binary, doc_ids array<long>, lengths array<long>"
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,7 @@ def distinct_terms() -> Column:
 def build_index(
     docs: DataFrame, scratch: Scratch, wanted: pa.Array | None = None, block_bytes: int = BLOCK_BYTES
 ) -> BlockIndex:
-    """Index all whole texts. If only some terms are ``wanted``, the others count towards lengths but get no postings."""
+    """Index all whole texts. Terms other than the ``wanted`` ones, if any are named, count only towards lengths."""
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,8 +77,9 @@ def build_index(
                 yield from _index_block(batch[rows].sort_by("doc_id"), shared.value)
 
     serial = F.monotonically_increasing_id().alias("serial")
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"), serial)
     rows, totals = scratch.stage_measured(
-        docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"), serial).mapInArrow(index, _ROW_DDL),
+        texts.mapInArrow(index, from_arrow_schema(_ROW)),
         documents=F.sum(F.array_size(F.array_remove("lengths", 0))),
         terms=F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda total, n: total + n)),
     )

@@ -4,9 +4,9 @@ A state stands for the stretches that end at the same places, and is coloured by
 one colour form a path of suffix links, which is kept as one splay tree. Appending an item recolours the way from its
 new state to the root, and meets a logarithmic number of such paths on average (Sleator and Tarjan, 1983).
 
-Where it meets a path of colour ``e`` at a state of length ``n``, the last ``n`` items and no more also end at ``e``, and
-nowhere since. If ``e`` is at most ``n`` items back, the two occurrences touch: they make a square whose smallest period
-is that distance. Every square with a primitive root shows up so, as the root can't occur inside its own square.
+Where it meets a path of colour ``e`` at a state of length ``n``, the last ``n`` items and no more also end at ``e``,
+and nowhere since. If ``e`` is at most ``n`` items back, the two occurrences touch: they make a square whose smallest
+period is that distance. Every square with a primitive root shows up so, as the root can't occur inside its own square.
 """
 
 from collections.abc import Hashable, Iterator, Sequence

@@ -26,7 +26,7 @@ def brute_force(docs: list[Doc], items: list[Doc], k: int) -> list[tuple]:
     def score(wanted: set, counts: Counter) -> int:
         m = 50 + 50 * counts.total() * n // total
         weights = {term: math.floor(1000 * math.log((2 * n + 2) / (2 * df[term] + 1))) for term in wanted}
-        return sum(weight * (10**9 * counts[term] // (1000 * counts[term] + 20 * m)) for term, weight in weights.items())
+        return sum(w * (10**9 * counts[term] // (1000 * counts[term] + 20 * m)) for term, w in weights.items())
 
     for item_id, wanted in asked.items():
         scored = sorted((-score(wanted, counts), doc_id is None, doc_id) for doc_id, counts in counted)

@@ -75,8 +75,8 @@ def test_regions_are_shared_as_often_as_similarity_predicts(session):
 def test_depth_grows_where_a_region_is_crowded(session):
     tails = [n << 48 for n in range(1, 8)] + [(1 << 56) + n for n in range(3)]
     rows = [(node, 9, [0], [tail]) for node, tail in enumerate(tails)]
-    trees = forest.sort_trees(session.createDataFrame(rows, "node long, size long, regions array<long>, tails array<long>"))
-    found = forest.neighbours(trees).where("b IN (2, 7, 9)").select("b", "a", "depth")
+    sketches = session.createDataFrame(rows, "node long, size long, regions array<long>, tails array<long>")
+    found = forest.neighbours(forest.sort_trees(sketches)).where("b IN (2, 7, 9)").select("b", "a", "depth")
     assert_same_rows(found, [(2, 1, 6), (2, 0, 6), (7, 6, 5), (9, 8, 12), (9, 7, 12)])
 
 
