@@ -88,7 +88,7 @@ def _link(rows: DataFrame, texts: DataFrame, shingling: Shingling, tile_shingles
     if not found["crowded"]:
         return connected_components(_confirmed(scratch.stage(candidates), sets, threshold), scratch)
 
-    members = scratch.stage(crowds.describe_crowds(scratch.stage(forest.crowded_regions(trees)), sets))
+    members = scratch.stage(crowds.describe_crowds(forest.crowded_regions(trees), sets))
     candidates = scratch.stage(candidates.unionByName(crowds.typical_pairs(members, threshold)))
     roots = connected_components(_confirmed(candidates, sets, threshold), scratch)
     open_nodes, left = scratch.stage_measured(

@@ -75,28 +75,30 @@ def _labels(digits: np.ndarray) -> list[pa.Array]:
 def sort_trees(sketches: DataFrame) -> DataFrame:
     """Each ``node`` that isn't the first of its ``region``, with the texts ``before`` it in that tree, nearest first.
 
-    These are at most ``LEAF_TEXTS``, each with the ``depth`` to which its label agrees. The trees are sorted in slices
-    of equal size, however many texts a region holds.
+    These are at most ``LEAF_TEXTS``, each with the ``depth`` to which its label agrees, and ``more_before`` says
+    whether there are others. The trees are sorted in slices of equal size, however many texts a region holds.
     """
     labels = F.inline(F.arrays_zip("regions", "tails")).alias("region", "tail")
     # Equal labels take another order in each tree, so that each tree offers them other neighbours.
     leaves = sketches.select("node", "size", labels).withColumn("draw", F.hash("node", "region").cast("long") % 2**15)
 
     def predecessors(along: WindowSpec) -> dict[str, Column]:
-        return {f"back{n}": F.lag(F.struct("node", "size", "tail"), n + 1).over(along) for n in range(LEAF_TEXTS)}
+        nearest = {f"back{n}": F.lag(F.struct("node", "size", "tail"), n + 1).over(along) for n in range(LEAF_TEXTS)}
+        return {**nearest, "more_before": F.lag("node", LEAF_TEXTS + 1).over(along).isNotNull()}
 
     def with_depth(other: Column) -> Column:
         differing = other["tail"].bitwiseXOR(F.col("tail"))
         agreeing = sum((F.shiftrightunsigned(differing, 8 * n) == 0).cast("int") for n in range(_TAIL_DIGITS))
         return other.withField("depth", REGION_DIGITS + agreeing).dropFields("tail")
 
-    ordered = with_trailing(leaves, ["region"], ["tail", "draw", "node"], LEAF_TEXTS, predecessors)
+    ordered = with_trailing(leaves, ["region"], ["tail", "draw", "node"], LEAF_TEXTS + 1, predecessors)
     before = F.transform(F.array_compact(F.array(*(f"back{n}" for n in range(LEAF_TEXTS)))), with_depth)
-    return ordered.where(F.col("back0").isNotNull()).select("region", "node", "size", before.alias("before"))
+    followers = ordered.where(F.col("back0").isNotNull())
+    return followers.select("region", "node", "size", before.alias("before"), "more_before")
 
 
 def is_crowded() -> Column:
-    """Whether a row of :func:`sort_trees` has more texts before it than a leaf has room for."""
+    """Whether the texts before a row of :func:`sort_trees` already fill a leaf."""
     return F.size("before") == LEAF_TEXTS
 
 
@@ -113,6 +115,7 @@ def neighbours(trees: DataFrame) -> DataFrame:
 
 
 def crowded_regions(trees: DataFrame) -> DataFrame:
-    """Every ``node`` of every crowded ``region``."""
-    nodes = F.explode(F.array_append("before.node", F.col("node"))).alias("node")
-    return trees.where(is_crowded()).select("region", nodes).distinct()
+    """Every ``node`` of every crowded ``region``, once. The text that overfills the leaf also names those before it."""
+    own = F.array("node")
+    named = F.when(F.col("more_before"), own).otherwise(F.concat(own, "before.node"))
+    return trees.where(is_crowded()).select("region", F.explode(named).alias("node"))
