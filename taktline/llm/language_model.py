@@ -47,7 +47,7 @@ class Settings:
     long word counts as several there.
     """
 
-    words: int = 3071
+    words: int = 15_359
     endings: int = 1024
     hidden: int = 16
     window: int = 24
