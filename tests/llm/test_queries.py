@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import json
 import math
 import string
 import subprocess
@@ -166,7 +167,7 @@ def test_language_stage_drops_junk_and_keeps_the_corpus(session, sample):
 
 
 WITHOUT_PACKAGE_ON_WORKERS = """
-import inspect, os, sys
+import inspect, json, os, sys
 from concurrent.futures import ThreadPoolExecutor
 
 os.environ.pop("PYTHONPATH", None)
@@ -175,7 +176,7 @@ import corpus_pipeline
 from taktline.llm import periodic_runs, queries
 from taktline.session import build_session
 
-spark = build_session("local[4]", {"spark.sql.shuffle.partitions": "2", "spark.driver.memory": "3g"})
+spark = build_session("local[4]", json.loads(sys.argv[3]))
 ready_made = [f for _, f in inspect.getmembers(queries, inspect.isfunction) if f.__module__ == queries.__name__]
 work = [lambda query=query: query(spark, sys.argv[2]).collect() for query in ready_made]
 work.append(lambda: periodic_runs.find_periodic_runs(queries.read_documents(spark, sys.argv[2])).collect())
@@ -185,9 +186,11 @@ with ThreadPoolExecutor(4) as pool:
 """
 
 
-def test_queries_and_pipeline_command_run_on_workers_without_the_package(data_root, tokenizer_path, tmp_path):
+def test_queries_and_pipeline_command_run_on_workers_without_the_package(session, data_root, tokenizer_path, tmp_path):
     arguments = [Path(corpus_pipeline.__file__).resolve().parent, (data_root / "sf0.001").resolve()]
-    command = [sys.executable, "-c", WITHOUT_PACKAGE_ON_WORKERS, *arguments]
+    sizes = ("sql.shuffle.partitions", "buffer.pageSize", "driver.memory", "driver.extraJavaOptions")
+    settings = {f"spark.{name}": session.conf.get(f"spark.{name}") for name in sizes}
+    command = [sys.executable, "-c", WITHOUT_PACKAGE_ON_WORKERS, *arguments, json.dumps(settings)]
     done = subprocess.run(command, cwd=tmp_path, capture_output=True, text=True, timeout=900)
     assert "finished 15" in done.stdout and "packing: " in done.stdout, done.stderr[-3000:]
 
