@@ -14,7 +14,7 @@ def join(folder: str, *names: str) -> str:
 
 def _resolve(spark: SparkSession, path: str):
     context = spark.sparkContext
-    hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()), hadoop_path
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taktline import folders
 from taktline.plans.scratch import new_folder
-from taktline.schema import FILE_LEDGER, READINGS, REJECTED_LINES, Schema
+from taktline.schema import DATE_DIM, FILE_LEDGER, MACHINE_DIM, READINGS, REJECTED_LINES, Schema
 from taktline.sources.stored import StoredTable
 
 # A stored reading also says which CSV line it came from and whether by a stream, and which correction last replaced it.
@@ -86,6 +86,16 @@ class Warehouse:
         """One row for each file of the last load, and for each appended or passed over as a repeat since."""
         return self.table("file_ledger", FILE_LEDGER, ["file_id"])
 
+    @property
+    def dates(self) -> StoredTable:
+        """The report's Date table. Its version is that of the readings which it covers."""
+        return self.table("dim_date", DATE_DIM)
+
+    @property
+    def machines(self) -> StoredTable:
+        """The report's Machine table, with versions like those of the Date table."""
+        return self.table("dim_machine", MACHINE_DIM)
+
     def current_readings(self, *also: str) -> DataFrame:
         """The readings as they are now, ``also`` with some stored columns. Later writes don't change the result."""
         if self.readings.version() is None:

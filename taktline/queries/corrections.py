@@ -1,14 +1,17 @@
 """Corrections and late readings, and the stored results that follow them."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from taktline.jobs import incremental, stored_alerts
 from taktline.jobs.corrections import apply_changes
 from taktline.jobs.warehouse import Warehouse
 from taktline.queries.alerts import ALERT_LOG_SQL
-from taktline.queries.downtime import DOWNTIME_EVENTS_SQL
+from taktline.queries.downtime import DOWNTIME_EVENTS_SQL, DOWNTIME_SUMMARY_SQL
 from taktline.queries.oee import OEE_DAILY_SQL
-from taktline.schema import DOWNTIME_EVENTS, READINGS
+from taktline.schema import DOWNTIME_EVENTS, DOWNTIME_SUMMARY, READINGS
 from taktline.sources.tables import read_readings, read_spec_limits, read_table
 
 MERGE_CHANGES_SQL = """
@@ -28,6 +31,14 @@ def merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.readings.read().select(*READINGS, "change_id")
 
 
+def _kept_current(spark: SparkSession, data_dir: str, update: Callable[[Warehouse], None]) -> Warehouse:
+    """A warehouse of the corrected readings, which was updated at the start and after each batch."""
+    warehouse = Warehouse.temporary(spark, read_readings(spark, data_dir))
+    update(warehouse)
+    apply_changes(warehouse, read_table(spark, data_dir, "sensor_changes"), update)
+    return warehouse
+
+
 OEE_INCREMENTAL_SQL = f"""
 WITH merged AS ({MERGE_CHANGES_SQL}), touched AS (
     SELECT machine_id, ts::DATE AS day, 1 AS revised FROM merged WHERE change_id IS NOT NULL
@@ -41,10 +52,7 @@ FROM (WITH sensor_data AS (FROM merged) {OEE_DAILY_SQL}) LEFT JOIN touched USING
 
 def oee_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the stored daily OEE current through each batch of corrections, and mark the revised days."""
-    warehouse = Warehouse.temporary(spark, read_readings(spark, data_dir))
-    incremental.update_oee(warehouse)
-    apply_changes(warehouse, read_table(spark, data_dir, "sensor_changes"), incremental.update_oee)
-    return incremental.revised_oee(warehouse, since=0)
+    return incremental.revised_oee(_kept_current(spark, data_dir, incremental.update_oee), since=0)
 
 
 DOWNTIME_INCREMENTAL_SQL = f"""
@@ -54,12 +62,32 @@ WITH merged AS ({MERGE_CHANGES_SQL}) SELECT * FROM (WITH sensor_data AS (FROM me
 
 def downtime_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the stored stoppages and their summary current through each batch of corrections."""
-    warehouse = Warehouse.temporary(spark, read_readings(spark, data_dir))
-    incremental.update_downtime(warehouse)
-    apply_changes(warehouse, read_table(spark, data_dir, "sensor_changes"), incremental.update_downtime)
+    warehouse = _kept_current(spark, data_dir, incremental.update_downtime)
     return incremental.stoppages_table(warehouse).read().select(*DOWNTIME_EVENTS)
 
 
+DOWNTIME_SUMMARY_INCREMENTAL_SQL = f"""
+WITH merged AS ({MERGE_CHANGES_SQL}) SELECT * FROM (WITH sensor_data AS (FROM merged) {DOWNTIME_SUMMARY_SQL})
+"""
+
+
+def downtime_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The downtime summary once each batch of corrections has withdrawn and added stoppages, the longest included."""
+    warehouse = _kept_current(spark, data_dir, incremental.update_downtime)
+    return incremental.downtime_summary_table(warehouse).read().select(*DOWNTIME_SUMMARY)
+
+
+ALERT_LOG_INCREMENTAL_SQL = f"""
+WITH merged AS ({MERGE_CHANGES_SQL}) SELECT * FROM (WITH sensor_data AS (FROM merged) {ALERT_LOG_SQL})
+"""
+
+
+def alert_log_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole stored alert log with its current limits, kept up to date while each batch moves those limits."""
+    update = partial(stored_alerts.update_alerts, limits=read_spec_limits(spark, data_dir))
+    return stored_alerts.read_alerts(_kept_current(spark, data_dir, update)).drop("day")
+
+
 ALERTS_INCREMENTAL_SQL = f"""
 WITH merged AS ({MERGE_CHANGES_SQL})
 SELECT id, type, sensor, change, machine_id, ts, value FROM (

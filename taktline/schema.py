@@ -118,6 +118,8 @@ SPC_TEMPERATURE: Schema = {
     **dict.fromkeys(("temperature", "center_line", "ucl", "lcl"), "double"),
     "out_of_control": "int",
 }
+DATE_DIM: Schema = {"date": "date", "day_label": "string", "weekday": "string"}
+MACHINE_DIM: Schema = {"machine": "string", "is_default": "int"}
 ALERTS: Schema = {
     "ts": "timestamp_ntz",
     "machine_id": "string",

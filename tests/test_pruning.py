@@ -5,10 +5,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from taktline.jobs import corrections, fetch, incremental
+from taktline.jobs import corrections, fetch, incremental, reporting
 from taktline.jobs.analysis import Analysis
 from taktline.jobs.warehouse import FINDABLE_BY_ID, Warehouse
 from taktline.operators import dimensions
+from taktline.queries.warehouse import ON_WEEKDAY
 from taktline.schema import DOWNTIME_SUMMARY
 from tests.compare import assert_same_rows
 from tests.rows import at, frame, reading, timeline
@@ -64,6 +65,15 @@ def test_join_to_one_date_opens_only_that_day(updated):
             assert found.first()[0] == rows
 
 
+def test_stored_calendar_prunes_through_aggregating_views(loaded):
+    reporting.store_dimensions(loaded)
+    with only_days_readable(loaded.readings, "2024-01-02"):
+        Analysis.of(loaded).register_views()
+        report = loaded.spark.sql(ON_WEEKDAY, args={"weekday": "Tue"})
+        expected = [(machine, "Jan 02", 500, 9) for machine in "ABCD"]
+        assert_same_rows(report.select("machine_id", "day_label", "readings", "producing_hours"), expected)
+
+
 def test_dimension_views_are_the_reports_tables(updated):
     Analysis.of(updated).register_views()
     assert_same_rows(updated.spark.table("dim_date"), dimensions.date_dim(updated.current_readings()))
