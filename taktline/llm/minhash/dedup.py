@@ -39,7 +39,8 @@ def minhash_duplicates(
     shorter text has one shingle of all its words. Texts link when their sets reach the Jaccard ``threshold``, equality
     included. Every link is confirmed on whole sets of 64-bit shingle hashes, however long the texts, and a true link is
     overlooked with a probability of at most ``miss``. ``component_id`` is the smallest id that a row reaches by links,
-    and the rows with that id are ``kept``.
+    and the rows with that id are ``kept``. A threshold of 0.85 takes 24 trees and one of 0.7 takes 76; for much lower
+    ones the exact join of :mod:`near_duplicates` is cheaper.
 
     A null or wordless text has an empty set and links to nothing. Rows with repeated or null ids take part by their
     texts alone; a component without any id has a null one and keeps its rows. Other columns are ignored.
