@@ -97,6 +97,14 @@ def test_packed_pieces_hold_every_id_in_nearly_the_fewest_sequences(session, sam
     assert max(filled.values()) <= 1024 and len(filled) <= 1.01 * math.ceil(filled.total() / 1024)
 
 
+def test_pipeline_numbers_its_sequences_regardless_of_length(session, sample, tokenizer_path):
+    with Scratch(session) as scratch:
+        pieces = corpus_pipeline.pack(session, documents(session, sample), "unused", scratch)
+        ids, lengths = np.array(pieces.select("sequence_id", "length").collect()).T
+    filled = np.bincount(ids, lengths)
+    assert 0 < filled.min() and filled.max() <= 1024 and abs(np.corrcoef(ids, lengths)[0, 1]) < 0.1
+
+
 def test_mix_repeats_each_source_at_its_rate(session, sample_dir, sample):
     sizes = Counter()
     for doc in sample:
