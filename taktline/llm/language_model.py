@@ -36,6 +36,9 @@ _COMMON_WORD_BYTES = 64
 _WEIGHT_BLOCKS = 16
 _COPIES_PER_BLOCK = 256
 
+# Up to this many phases, each scans all documents for its own. Beyond that it is cheaper to file them by phase first.
+_PHASES_BY_SCAN = 8
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -209,7 +212,9 @@ def _train(encoded: DataFrame, vocabulary: _Vocabulary, settings: Settings, scra
     phases, tasks = training_plan(vocabulary.n_tokens, settings)
     others = (F.col(name).cast("string") for name in row_columns(encoded))
     drawn = encoded.select("symbols", F.xxhash64("n_tokens", "common_logs", *others).alias("draw"))
-    dealt = scratch.stage(drawn.withColumn("phase", F.pmod("draw", phases)).hint("rebalance", "phase"), "phase")
+    dealt = drawn.withColumn("phase", F.pmod("draw", phases))
+    if phases > _PHASES_BY_SCAN:
+        dealt = scratch.stage(dealt.repartitionByRange("phase", "draw"), "phase")
     for phase in range(phases):
         rate = settings.learning_rate * (1 - phase / phases)
         share = dealt.where(F.col("phase") == phase)

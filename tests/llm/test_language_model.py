@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from taktline.llm import gru
+from taktline.llm import gru, language_model
 from taktline.llm.language_model import Settings, score_documents, training_plan
 from tests.compare import assert_same_rows
-from tests.llm.corpus import ODD_ROWS, Doc, documents
+from tests.llm.corpus import ODD_ROWS, Doc, documents, prose
 
 SMALL = Settings(words=20, endings=8, phases=2, tokens_per_task=8000, common_words=100)
 
@@ -111,3 +111,10 @@ def test_nothing_to_learn_from_or_to_score(session, no_docs):
 def test_training_gets_deeper_as_the_corpus_grows():
     plans = [training_plan(tokens, Settings()) for tokens in (10**6, 2 * 10**8, 2 * 10**12)]
     assert plans == [(4, 1), (10, 11), (1000, 1001)]
+
+
+def test_filing_documents_by_phase_changes_no_score(session, monkeypatch):
+    docs, settings = documents(session, [Doc(n, prose(n, 30)) for n in range(40)]), Settings(words=50, phases=2)
+    scanned = score_documents(docs, F.lit(True), settings)
+    monkeypatch.setattr(language_model, "_PHASES_BY_SCAN", 0)
+    assert_same_rows(score_documents(docs, F.lit(True), settings), scanned, 1e-5)
