@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from taktline.functions.numeric import or_zero, real
 from taktline.functions.readings import is_running
 from taktline.jobs import incremental
-from taktline.jobs.deltas import catch_up, touched_groups
+from taktline.jobs.deltas import catch_up, expire_days, touched_groups
 from taktline.jobs.warehouse import Warehouse
 from taktline.operators import downtime, oee, spc
 from taktline.plans.scratch import checkpointed, side_by_side
@@ -46,7 +46,8 @@ def archive_old_days(warehouse: Warehouse, keep_days: int = KEEP_DAYS) -> None:
     """Keep the readings of ``keep_days`` calendar days up to the latest reading, and archive all earlier ones.
 
     A late reading or a correction for an archived day joins the archive with the next run, which summarises its
-    machine-day again.
+    machine-day again. Stored results and daily feeds that are current now will only withdraw the archived days at their
+    next update; those that lag behind are made anew from the kept days.
     """
     if keep_days < 1:
         raise ValueError("At least one day must be kept")
@@ -77,7 +78,7 @@ def archive_old_days(warehouse: Warehouse, keep_days: int = KEEP_DAYS) -> None:
     )
     note_progress()
     if old_days:
-        readings.replace(readings.read().where(~is_old))
+        expire_days(readings, old_days)
         note_progress()
 
 
