@@ -1,12 +1,15 @@
 """Find sensor drifts without labels or nominal levels, by comparing each machine with itself."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from taktline.functions.clock import MINUTE, period_no, period_start
 from taktline.functions.numeric import clamp, varies
 from taktline.functions.readings import per_sensor
 from taktline.operators.readings import running_values
+from taktline.plans.running import running_sum, with_running, with_trailing
+from taktline.plans.scratch import Scratch
+from taktline.plans.slices import Slices, min_slice_rows
 from taktline.schema import SENSORS
 
 # The level is smoothed over this many running minutes on each side.
@@ -18,6 +21,9 @@ _MAX_SIGMAS = 4.0
 # An hour needs this many minutes to say anything about the noise.
 _MIN_MINUTES = 5
 
+_MACHINE_HOUR = ["machine_id", "hour_no"]
+_SERIES = ["machine_id", "sensor", "side"]
+
 
 def drift_episodes(
     readings: DataFrame,
@@ -35,47 +41,43 @@ def drift_episodes(
     A drift is a stretch of at least ``min_minutes`` running minutes whose smoothed level stays ``edge_sigmas``
     to one side of normal and reaches ``peak_sigmas``. It carries on through a stop of up to ``max_pause_min``.
 
-    Readings are first averaged per minute, so every window is bounded by the calendar and not by the number
-    of stations that report under an id.
+    Readings are first averaged per minute, so it doesn't matter how many stations report under an id. Minutes are then
+    worked on in blocks and slices, so a long history is shared among tasks; only hourly summaries meet by machine.
     """
-    minutes = (
-        running_values(readings)
-        .groupBy("machine_id", period_no("ts", MINUTE).alias("minute_no"))
-        .agg(*(F.avg(s).alias(s) for s in SENSORS))
-        .withColumn("hour_no", F.floor(F.col("minute_no") / 60))
-        .repartition("machine_id")
-    )
-    departures = _departures(minutes.join(_normal_behaviour(minutes, context_hours), ["machine_id", "hour_no"]))
-    away = departures.where(F.abs("smoothed") > edge_sigmas).withColumn("side", F.signum("smoothed"))
-
-    keys = ["machine_id", "sensor", "side"]
-    along = Window.partitionBy(*keys).orderBy("minute_no")
-    interrupted = F.col("row_no") - F.lag("row_no").over(along) > _SMOOTHING
-    paused = F.col("minute_no") - F.lag("minute_no").over(along) > max_pause_min
-    return (
-        away.withColumn("breaks", interrupted | paused)
-        .withColumn("episode", F.count_if("breaks").over(along))
-        # Smoothing blurs the edges, so they are set by the minutes that are away from normal on their own.
-        .where(F.col("sigmas") * F.col("side") > edge_sigmas)
-        .groupBy(*keys, "episode")
-        .agg(
-            period_start(F.min("minute_no"), MINUTE).alias("start_time"),
-            period_start(F.max("minute_no"), MINUTE).alias("end_time"),
-            F.count("*").alias("minutes"),
-            F.when(F.col("side") > 0, "UP").otherwise("DOWN").alias("direction"),
-            F.avg("normal").alias("normal_level"),
-            F.median("value").alias("drift_level"),
-            F.median("sigmas").alias("shift_sigmas"),
-            F.max(F.abs("smoothed")).alias("peak"),
+    spark = readings.sparkSession
+    with Scratch(spark) as scratch:
+        minutes = scratch.stage(
+            running_values(readings)
+            .groupBy("machine_id", period_no("ts", MINUTE).alias("minute_no"))
+            .agg(*(F.avg(s).alias(s) for s in SENSORS))
+            .withColumn("hour_no", F.floor(F.col("minute_no") / 60))
         )
-        .where((F.col("minutes") >= min_minutes) & (F.col("peak") >= peak_sigmas))
-        .drop("side", "episode", "peak")
-    )
+        departures = _departures(minutes.join(_normal_behaviour(minutes, context_hours), _MACHINE_HOUR))
+        away = departures.where(F.abs("smoothed") > edge_sigmas).withColumn("side", F.signum("smoothed").cast("int"))
+        episodes = (
+            _with_episode(scratch.stage(away), max_pause_min, scratch)
+            # Smoothing blurs the edges, so they are set by the minutes that are away from normal on their own.
+            .where(F.col("sigmas") * F.col("side") > edge_sigmas)
+            .groupBy(*_SERIES, "episode")
+            .agg(
+                period_start(F.min("minute_no"), MINUTE).alias("start_time"),
+                period_start(F.max("minute_no"), MINUTE).alias("end_time"),
+                F.count("*").alias("minutes"),
+                F.when(F.col("side") > 0, "UP").otherwise("DOWN").alias("direction"),
+                F.avg("normal").alias("normal_level"),
+                F.median("value").alias("drift_level"),
+                F.median("sigmas").alias("shift_sigmas"),
+                F.max(F.abs("smoothed")).alias("peak"),
+            )
+            .where((F.col("minutes") >= min_minutes) & (F.col("peak") >= peak_sigmas))
+        )
+        return Scratch(spark).stage(episodes.drop("side", "episode", "peak"))
 
 
 def _normal_behaviour(minutes: DataFrame, context_hours: int) -> DataFrame:
-    """``<sensor>_normal`` and ``<sensor>_noise`` for each hour of each machine."""
-    hourly = minutes.groupBy("machine_id", "hour_no").agg(
+    """``<sensor>_normal`` and ``<sensor>_noise`` for each hour of each machine, and its running ``minutes_before``."""
+    hourly = minutes.groupBy(*_MACHINE_HOUR).agg(
+        F.count("*").alias("minutes"),
         *(F.median(s).alias(f"{s}_normal") for s in SENSORS),
         *(F.when(varies(s) & (F.count(s) >= _MIN_MINUTES), F.stddev(s)).alias(f"{s}_noise") for s in SENSORS),
     )
@@ -84,19 +86,26 @@ def _normal_behaviour(minutes: DataFrame, context_hours: int) -> DataFrame:
         "normal": along.rowsBetween(-context_hours, context_hours),
         "noise": along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
     }
-    return hourly.withColumns(
-        {
-            f"{sensor}_{part}": F.percentile(f"{sensor}_{part}", 0.5).over(frame)
-            for sensor in SENSORS
-            for part, frame in frames.items()
-        }
-    )
+    medians = {
+        f"{sensor}_{part}": F.percentile(f"{sensor}_{part}", 0.5).over(frame)
+        for sensor in SENSORS
+        for part, frame in frames.items()
+    }
+    minutes_before = F.sum("minutes").over(along) - F.col("minutes")
+    return hourly.withColumns({**medians, "minutes_before": minutes_before}).drop("minutes")
 
 
 def _departures(minutes: DataFrame) -> DataFrame:
-    """One row per minute and sensor with its distance from normal in ``sigmas``, alone and ``smoothed``."""
-    along = Window.partitionBy("machine_id").orderBy("minute_no")
-    nearby = along.rowsBetween(-_SMOOTHING, _SMOOTHING)
+    """One row per minute and sensor with its distance from normal in ``sigmas``, alone and ``smoothed``.
+
+    Smoothing runs in blocks of a machine's running minutes. A minute near the edge of one is also lent to the next.
+    """
+    block_rows = max(min_slice_rows(minutes.sparkSession), 2 * _SMOOTHING)
+    row_no = F.col("minutes_before") + F.row_number().over(Window.partitionBy(*_MACHINE_HOUR).orderBy("minute_no"))
+    nearby = Window.partitionBy("machine_id", "block").orderBy("row_no").rowsBetween(-_SMOOTHING, _SMOOTHING)
+
+    def block_at(offset: int) -> Column:
+        return F.floor((F.col("row_no") + offset) / block_rows)
 
     def figures(sensor: str) -> dict[str, Column]:
         sigmas = F.try_divide(F.col(sensor) - F.col(f"{sensor}_normal"), f"{sensor}_noise")
@@ -107,5 +116,19 @@ def _departures(minutes: DataFrame) -> DataFrame:
             "smoothed": F.avg(clamp(sigmas, -_MAX_SIGMAS, _MAX_SIGMAS)).over(nearby),
         }
 
-    marked = minutes.withColumns({"row_no": F.row_number().over(along), "sensors": per_sensor(figures)})
-    return marked.select("machine_id", "minute_no", "row_no", F.inline("sensors"))
+    blocks = F.explode(F.sequence(block_at(-_SMOOTHING), block_at(_SMOOTHING)))
+    marked = minutes.withColumn("row_no", row_no).withColumn("block", blocks).withColumn("sensors", per_sensor(figures))
+    return marked.where(F.col("block") == block_at(0)).select("machine_id", "minute_no", "row_no", F.inline("sensors"))
+
+
+def _with_episode(away: DataFrame, max_pause_min: int, scratch: Scratch) -> DataFrame:
+    """Number the stretches in which a sensor stays to one side of normal."""
+
+    def breaks(along: WindowSpec) -> dict[str, Column]:
+        interrupted = F.col("row_no") - F.lag("row_no").over(along) > _SMOOTHING
+        paused = F.col("minute_no") - F.lag("minute_no").over(along) > max_pause_min
+        return {"breaks": F.when(interrupted | paused, 1).otherwise(0)}
+
+    slices = Slices.of(away, [*_SERIES, "minute_no"])
+    marked = scratch.stage(with_trailing(away, _SERIES, ["minute_no"], 1, breaks, slices))
+    return with_running(marked, _SERIES, ["minute_no"], {"episode": running_sum(F.col("breaks"))}, slices)
