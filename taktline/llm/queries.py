@@ -94,9 +94,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str, shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Write the documents as shards of at most 32 MiB, and read back where each one lies."""
-    written = write_shards(read_documents(spark, data_dir), new_folder(spark, "shards"), shard_bytes=shard_bytes)
-    return written.select("doc_id", "shard", "local_depth", "prefix", "hash", "n_bytes")
+    """Write the documents as shards of at most 32 MiB, and return the manifest of where each one lies."""
+    return write_shards(read_documents(spark, data_dir), new_folder(spark, "shards"), shard_bytes=shard_bytes)
 
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,9 @@ from collections import defaultdict
 import pytest
 from pyspark.errors import AnalysisException
 
-from taktline.llm import directory
+from taktline.llm import directory, sharding
 from taktline.llm.directory import HASH_BITS, Directory
-from taktline.llm.sharding import ID_BYTES, read_directory, write_shards
+from taktline.llm.sharding import ID_BYTES, read_directory, read_shards, write_shards
 from taktline.plans.scratch import Scratch
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, Doc, documents, prose, with_clashing_columns
@@ -23,13 +23,26 @@ def buckets(loads: dict[int, int], capacity: int, bits: str = "") -> dict[int, s
 
 def test_only_oversized_buckets_split(session, tmp_path):
     rows = [Doc(n, prose(n % 40, 1 + n % 30)) for n in range(300)]
-    written = write_shards(documents(session, rows), str(tmp_path), shard_bytes=4000).collect()
+    write_shards(documents(session, rows), str(tmp_path), shard_bytes=4000)
+    written = read_shards(session, str(tmp_path)).collect()
     names = buckets({row.hash: len(row.text) + ID_BYTES for row in written}, 4000)
     assert len(set(map(len, names.values()))) > 1
     for row in written:
         assert (row.shard, row.local_depth, row.prefix) == ("b" + (bits := names[row.hash]), len(bits), int(bits, 2))
     assert_same_rows([row[:5] for row in written], rows)
-    assert len(list(tmp_path.glob("documents/*/*.parquet"))) == read_directory(session, str(tmp_path)).count()
+    assert len(list(tmp_path.glob("documents/*/*/*.parquet"))) == read_directory(session, str(tmp_path)).count()
+
+
+def test_one_shard_is_read_from_its_shelf_alone(session, tmp_path, monkeypatch):
+    monkeypatch.setattr(sharding, "SHELF_BITS", 1)
+    docs = documents(session, [Doc(n, prose(n, 10)) for n in range(60)])
+    manifest = write_shards(docs, str(tmp_path), shard_bytes=1000).collect()
+    assert sorted(shelf.name for shelf in tmp_path.glob("documents/shelf=*")) == ["shelf=b0", "shelf=b1"]
+    name = manifest[0].shard
+    shard = read_shards(session, str(tmp_path), [name, name])
+    assert len(shard.inputFiles()) == 1
+    assert_same_rows(shard.select(*manifest[0].asDict()), [row for row in manifest if row.shard == name])
+    assert read_shards(session, str(tmp_path), []).columns == shard.columns
 
 
 def test_deep_directory_that_is_too_large_to_broadcast(session, monkeypatch):
@@ -44,15 +57,21 @@ def test_deep_directory_that_is_too_large_to_broadcast(session, monkeypatch):
 
 def test_odd_and_repeated_rows_overflow_within_the_limit(session, tmp_path):
     rows = ODD_ROWS + [Doc(99, "again")] * 500
-    written = write_shards(with_clashing_columns(documents(session, rows)), str(tmp_path), shard_bytes=1500)
+    manifest = write_shards(with_clashing_columns(documents(session, rows)), str(tmp_path), shard_bytes=1500)
+    listed = read_directory(session, str(tmp_path)).select("shard", "n_documents", "n_bytes").collect()
+    written = read_shards(session, str(tmp_path), [row.shard for row in listed])
+    assert_same_rows(manifest, written.select(*manifest.columns))
     assert_same_rows(written.select(*Doc._fields, "`a.b`", "owner"), [(*row, "mine", "mine") for row in rows])
     shards = defaultdict(list)
     for row in written.collect():
         shards[row.shard].append(len((row.text or "").encode()) + ID_BYTES)
     assert all(sum(sizes) <= 1500 or len(sizes) == 1 for sizes in shards.values())
+    assert_same_rows(listed, [(name, len(sizes), sum(sizes)) for name, sizes in shards.items()])
+    assert len(list(tmp_path.glob("documents/*/*/*.parquet"))) == len(listed)
 
 
 def test_empty_table_and_existing_folder(no_docs, tmp_path):
     assert write_shards(no_docs, str(tmp_path)).collect() == []
+    assert read_shards(no_docs.sparkSession, str(tmp_path)).collect() == []
     with pytest.raises(AnalysisException, match="already exists"):
         write_shards(no_docs, str(tmp_path))
