@@ -12,14 +12,19 @@ from tests.llm.corpus import ODD_ROWS, Doc, documents, prose
 LANGUAGES = ("de", "en", "fr")
 
 
-def profile(text: str, size: int) -> list[str]:
+def tie_order(gram: str) -> int:
+    """An n-gram read as a number of 64 bits. Up to three characters, that orders by length and then by alphabet."""
+    return sum(ord(letter) * 0x110017**place for place, letter in enumerate(reversed(gram))) % 2**64
+
+
+def profile(text: str, size: int, longest: int) -> list[str]:
     counts = Counter()
     for word, times in Counter("".join(c if c.isalpha() else " " for c in text.lower()).split()).items():
-        for n in (1, 2, 3):
+        for n in range(1, longest + 1):
             for at in range(len(word) + 3 - n):
                 counts[f" {word} "[at : at + n]] += times
     del counts[" "]
-    return sorted(counts, key=lambda gram: (-counts[gram], len(gram), gram))[:size]
+    return sorted(counts, key=lambda gram: (-counts[gram], tie_order(gram)))[:size]
 
 
 @pytest.fixture(scope="module")
@@ -27,21 +32,22 @@ def profiles(session):
     return learn_profiles(documents(session, [Doc(0, prose(0, 2000, lang), lang) for lang in LANGUAGES]))
 
 
-def test_odd_rows_match_plain_python(odd_docs, monkeypatch):
+@pytest.mark.parametrize("longest", [3, 4])
+def test_odd_rows_match_plain_python(odd_docs, monkeypatch, longest):
     monkeypatch.setattr(language_id, "_WINDOW", 5000)
     by_language = defaultdict(str)
     for row in ODD_ROWS:
         by_language[row.lang] += f" {row.text or ''}"
-    ranks = {lang: {gram: n for n, gram in enumerate(profile(by_language[lang], 80))} for lang in LANGUAGES}
+    ranks = {lang: {gram: n for n, gram in enumerate(profile(by_language[lang], 80, longest))} for lang in LANGUAGES}
     expected = []
     for row in ODD_ROWS:
-        own = profile(row.text or "", 40)
+        own = profile(row.text or "", 40, longest)
         distance, lang = min(
             (sum(abs(known[gram] - n) if gram in known else 80 for n, gram in enumerate(own)), lang)
             for lang, known in ranks.items()
         )
         expected.append((row.doc_id, lang, 1 - distance / (80 * len(own))) if own else (row.doc_id, "und", 0.0))
-    found = identify_language(odd_docs, learn_profiles(odd_docs, size=80, longest_gram=3), document_size=40)
+    found = identify_language(odd_docs, learn_profiles(odd_docs, size=80, longest_gram=longest), document_size=40)
     assert_same_rows(found.select("doc_id", "lang_pred", "score"), expected)
 
 
