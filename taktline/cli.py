@@ -20,6 +20,7 @@ from taktline.jobs import (
     refresh,
     reporting,
     retention,
+    stored_alerts,
 )
 from taktline.jobs.warehouse import Warehouse
 from taktline.operators import report
@@ -170,7 +171,7 @@ class Command:
 
     def superseded(self) -> None:
         """List the folders of old table versions, which can be removed once nobody reads them."""
-        for folder in self._warehouse.superseded():
+        for folder in self._warehouse.superseded() + stored_alerts.retired_tables(self._warehouse):
             print(folder)
 
 

@@ -90,6 +90,13 @@ def test_update_resumes_while_the_limits_move_back(warehouse, stop):
     assert_equals_recompute(warehouse)
 
 
+def test_tables_of_earlier_spec_limits_are_retired(warehouse):
+    earlier = [table(warehouse).path for table in (stored_alerts.watch_table, stored_alerts.log_table)]
+    assert stored_alerts.retired_tables(warehouse) == []
+    stored_alerts.update_alerts(warehouse, {"temperature": (45.0, 62.0)})
+    assert stored_alerts.retired_tables(warehouse) == earlier
+
+
 def test_random_corrections_of_awkward_machines(spark, odd_dir, tmp_path):
     random, warehouse = Random(0), Warehouse(spark, str(tmp_path), read_readings(spark, odd_dir))
     stored_alerts.update_alerts(warehouse)
