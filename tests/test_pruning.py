@@ -56,6 +56,27 @@ def test_one_day_of_a_view_opens_only_that_day(loaded):
             assert loaded.spark.sql(f"SELECT sum({column}) FROM {view} WHERE day = '2024-01-02'").first()[0] == 4000
 
 
+def test_span_of_time_opens_only_its_days(loaded):
+    span = "'2024-01-02 06:50', '2024-01-02 07:00'"
+    with only_days_readable(loaded.readings, "2024-01-02"):
+        found = Analysis.of(loaded).answer(f"SELECT ts FROM sensor_data_between({span}) WHERE machine_id = 'B'")
+        assert sorted(row.ts for row in found.collect()) == [at(DAY + minute) for minute in range(50, 61)]
+        hours = loaded.spark.sql(f"SELECT hour, sum(units) FROM v_cycle_time_hourly_between({span}) GROUP BY hour")
+        assert sorted(hours.collect()) == [("2024-01-02 06:00", 480), ("2024-01-02 07:00", 480)]
+        for empty in ("'2024-01-02 07:00', '2024-01-02 06:50'", "NULL, '2024-01-03'"):
+            assert loaded.spark.sql(f"SELECT * FROM sensor_data_between({empty})").collect() == []
+
+
+def test_span_over_midnight_keeps_the_limits_of_the_whole_history(loaded):
+    analysis, first, last = Analysis.of(loaded), "TIMESTAMP_NTZ '2024-01-01 14:00'", "TIMESTAMP_NTZ '2024-01-02 06:00'"
+    analysis.register_views()
+    analysis.register_span_functions()
+    for view in ("v_spc_temperature", "alerts"):
+        expected = loaded.spark.table(view).where(f"ts BETWEEN {first} AND {last}").collect()
+        assert expected
+        assert_same_rows(loaded.spark.sql(f"SELECT * FROM {view}_between({first}, {last})"), expected)
+
+
 def test_join_to_one_date_opens_only_that_day(updated):
     with only_days_readable(updated.readings, "2024-01-02"):
         Analysis.of(updated).register_views()
