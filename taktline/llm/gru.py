@@ -12,6 +12,7 @@ Arrays of steps are laid out as (step, feature, lane).
 
 import heapq
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -25,9 +26,16 @@ Weights = dict[str, np.ndarray]
 
 _TRAINING_LANES = 256
 _MIN_UPDATES = 64
-_SCORING_LANES = 512
-_SCORING_TOKENS = 8000
 _MOMENT_DECAYS = 0.9, 0.99
+_DAMPING = 0.1
+
+# In scoring, the recurrent layer is fastest in small windows, and the softmax with many states for each class.
+_SCORING_LANES = 256
+_SCORING_TOKENS = 2048
+_WINDOWS_PER_SOFTMAX = 16
+
+# Work on large arrays is done in tiles of this many values, a few of which fit the processor's cache.
+_TILE_VALUES = 2**15
 
 # States lie between -1 and 1, and output weights are held so that they add at most this much to a logit. Its
 # exponential is then safe in single precision without first subtracting the largest.
@@ -69,35 +77,40 @@ def initial_weights(masses: np.ndarray, classes: Classes, hidden: int, seed: int
 
 
 class Steps:
-    """One window of the recurrent layer, with what its gradient needs."""
+    """One window of the recurrent layer, with what its gradient needs.
+
+    A step is ``given`` the state before it, the embedded input and a one. A single product with the ``joint`` weights
+    turns those into its four ``gates``: reset, update, the state's echo, and the proposed state without that echo.
+    """
 
     def __init__(self, weights: Weights, inputs: np.ndarray, state: np.ndarray):
-        size = len(state)
-        self.weights, self.inputs = weights, inputs
-        self.embedded = weights["embedding"].take(inputs, axis=0)
+        size, (steps, lanes) = len(state), inputs.shape
+        self.embedding, self.inputs = weights["embedding"], inputs
         self.carries = (inputs != END).astype(state.dtype)
+        self.joint = np.zeros((4 * size, 2 * size + 1), state.dtype)
+        self.joint[: 3 * size, :size] = weights["recurrent"]
+        self.joint[_input_rows(size), size:] = weights["input"]
+        self.given = np.empty((steps, 2 * size + 1, lanes), state.dtype)
+        self.given[:, size:-1], self.given[:, -1] = self.embedding.take(inputs, axis=0).transpose(0, 2, 1), 1
+        self.gates = np.empty((steps, 4 * size, lanes), state.dtype)
+        states = np.empty((steps, size, lanes), state.dtype)
+
         # The logistic function of x is (1 + tanh(x / 2)) / 2, and the weights of the two gates do the first halving.
-        half = np.array(0.5, state.dtype)
-        halving = np.repeat(np.array([half, half, 1], state.dtype), size)[:, None]
-        given, recurrent = weights["input"] * halving, weights["recurrent"] * halving
-        # Holds the input's part first, and then the reset gate, the update gate and the proposed state.
-        self.gates = given[:, :-1] @ self.embedded.transpose(0, 2, 1)
-        self.gates += given[:, -1:]
-        self.before, self.echoes, states = np.empty((3, len(inputs), *state.shape), state.dtype)
+        half, halved = np.array(0.5, state.dtype), self.joint.copy()
+        halved[: 2 * size] *= half
 
         # A very long text leaves few lanes, so that a step costs little but its calls. It works in place, on views.
-        echo = np.empty_like(self.gates[0])
-        gate_echo, state_echo = np.split(echo, [2 * size])
-        parts = self.gates[:, : 2 * size], *np.split(self.gates, 3, axis=1)
-        for carry, before, let_through, after, both, reset, update, proposed in zip(
-            self.carries, self.before, self.echoes, states, *parts
+        parts = self.given[:, :size], self.gates[:, : 2 * size], *np.split(self.gates, 4, axis=1)
+        for carry, given, gates, after, before, both, reset, update, echo, proposed in zip(
+            self.carries, self.given, self.gates, states, *parts
         ):
-            np.dot(recurrent, np.multiply(state, carry, out=before), out=echo)
-            both += gate_echo
+            np.multiply(state, carry, out=before)
+            np.dot(halved, given, out=gates)
             np.tanh(both, out=both)
             both *= half
             both += half
-            proposed += np.multiply(reset, state_echo, out=let_through)
+            echo *= reset
+            proposed += echo
             state = np.subtract(before, np.tanh(proposed, out=proposed), out=after)
             state *= update
             state += proposed
@@ -106,65 +119,83 @@ class Steps:
 
     def gradients(self, d_outputs: np.ndarray) -> Weights:
         """Propagate the gradient of the ``outputs`` back through the steps of the window."""
-        steps, size, lanes = self.before.shape
+        (steps, lanes), size = self.inputs.shape, len(self.last)
         d_states = np.ascontiguousarray(d_outputs.reshape(steps, lanes, size).transpose(0, 2, 1))
-        d_gates, d_echoes = np.empty((2, *self.gates.shape), self.gates.dtype)
-        carried = 0
+        d_gates, d_joint, d_embedded = np.empty_like(self.gates[0]), np.zeros_like(self.joint), np.empty_like(d_states)
+        d_reset, d_update, d_echo, d_proposed = np.split(d_gates, 4)
+        backward, one, carried = self.joint[:, :-1].T.copy(), np.array(1, d_gates.dtype), 0
         for step in reversed(range(steps)):
-            reset, update, proposed = self.gates[step].reshape(3, size, lanes)
-            d_reset, d_update, d_proposed = d_gates[step].reshape(3, size, lanes)
+            (reset, update, echo, proposed), given = self.gates[step].reshape(4, size, lanes), self.given[step]
             d_state = d_states[step] + carried
             d_kept = d_state * update
-            np.multiply(d_state - d_kept, 1 - proposed**2, out=d_proposed)
-            np.multiply(d_kept * (1 - update), self.before[step] - proposed, out=d_update)
-            d_echo = np.multiply(d_proposed, reset, out=d_echoes[step, 2 * size :])
-            np.multiply(d_proposed - d_echo, self.echoes[step], out=d_reset)
-            d_echoes[step, : 2 * size] = d_gates[step, : 2 * size]
-            carried = (d_kept + self.weights["recurrent"].T @ d_echoes[step]) * self.carries[step]
-        d_embedded = (self.weights["input"][:, :-1].T @ d_gates).transpose(1, 0, 2)
-        inputs, symbols = self.inputs.ravel().astype(np.intp), len(self.weights["embedding"])
-        d_features = [np.bincount(inputs, d_feature.ravel(), symbols) for d_feature in d_embedded]
+            d_state -= d_kept
+            np.subtract(one, np.square(proposed, out=d_proposed), out=d_proposed)
+            d_proposed *= d_state
+            np.subtract(given[:size], proposed, out=d_update)
+            d_update *= update
+            d_update *= d_state
+            np.subtract(d_proposed, np.multiply(d_proposed, reset, out=d_echo), out=d_reset)
+            d_reset *= echo
+            d_joint += np.dot(d_gates, given.T)
+            d_before, d_embedded[step] = np.dot(backward, d_gates).reshape(2, size, lanes)
+            carried = (d_kept + d_before) * self.carries[step]
+        cells = self.inputs[:, None, :].astype(np.intp) * size + np.arange(size)[:, None]
+        d_embedding = np.zeros_like(self.embedding)
+        np.add.at(d_embedding.reshape(-1), cells.ravel(), d_embedded.ravel())
         return {
-            "embedding": np.stack(d_features, axis=1, dtype=d_gates.dtype),
-            "input": np.column_stack([(d_gates @ self.embedded).sum(axis=0), d_gates.sum(axis=0).sum(axis=1)]),
-            "recurrent": (d_echoes @ self.before.transpose(0, 2, 1)).sum(axis=0),
+            "embedding": d_embedding,
+            "input": d_joint[_input_rows(size), size:],
+            "recurrent": d_joint[: 3 * size, :size],
         }
 
 
+def _input_rows(size: int) -> np.ndarray:
+    """The gates that the input reaches: all but the echo."""
+    return np.r_[: 2 * size, 3 * size : 4 * size]
+
+
 class _Softmax:
     """For each state, a softmax over those rows of a layer that lie between the same ``bounds`` as its target.
 
-    The targets rise, so the states that need the same rows are neighbours and take one product together.
+    The targets rise, so the states that need the same rows are neighbours and take one product together. Logits exist
+    only a tile at a time, and all that is needed of a tile is taken while it is in the processor's cache.
     """
 
     def __init__(self, layer: np.ndarray, bounds: np.ndarray, states: np.ndarray, targets: np.ndarray):
-        self.layer, self.states = layer, states
-        cuts = np.searchsorted(targets, bounds)
-        starts = offsets_of(np.diff(bounds).repeat(np.diff(cuts)))
-        self.chosen = starts[:-1] + targets - bounds[:-1].repeat(np.diff(cuts))
-        logits = np.empty(starts[-1], states.dtype)
-        self.blocks = [
-            (slice(begin, end), slice(*units), logits[starts[begin] : starts[end]].reshape(end - begin, -1))
-            for (begin, end), units in zip(pairwise(cuts.tolist()), pairwise(bounds.tolist()))
-            if begin < end
-        ]
-        for rows, units, block in self.blocks:
-            np.matmul(states[rows], layer[units].T, out=block)
-        own = logits.take(self.chosen)
-        self.exponentials = np.exp(logits, out=logits)
-        self.totals = np.add.reduceat(self.exponentials, starts[:-1])
-        self.log_probabilities = own - np.log(self.totals)
+        self.layer, self.bounds, self.states = layer, bounds, states
+        self.cuts = np.searchsorted(targets, bounds)
+        # Where each state's logits would start if all lay in a row, and where its target's would be.
+        self.starts = offsets_of(np.diff(bounds).repeat(np.diff(self.cuts)))
+        self.chosen = self.starts[:-1] + targets - bounds[:-1].repeat(np.diff(self.cuts))
+        self.ones = np.ones(len(layer), states.dtype)
+
+    def _tiles(self) -> Iterator[tuple[slice, slice, np.ndarray, np.ndarray]]:
+        """Some states, their rows of the layer, their logits, and the places of the targets among those."""
+        for (begin, end), (first, last) in zip(pairwise(self.cuts.tolist()), pairwise(self.bounds.tolist())):
+            columns, height = self.layer[first:last].T.copy(), 1 + _TILE_VALUES // (last - first)
+            for top in range(begin, end, height):
+                rows = slice(top, min(top + height, end))
+                yield rows, slice(first, last), self.states[rows].dot(columns), self.chosen[rows] - self.starts[top]
+
+    def log_probabilities(self) -> np.ndarray:
+        """The natural log probability of each state's target."""
+        own, totals = np.empty((2, len(self.states)), self.states.dtype)
+        for rows, units, tile, chosen in self._tiles():
+            own[rows] = tile.take(chosen)
+            np.exp(tile, out=tile).dot(self.ones[units], out=totals[rows])
+        return own - np.log(totals)
 
     def gradients(self) -> tuple[np.ndarray, np.ndarray]:
         """The gradients by the layer and by the states. The totals divide the states, which are the smaller array."""
-        self.exponentials[self.chosen] -= self.totals
-        scale = 1 / self.totals[:, None]
-        scaled = self.states * scale
+        totals, unbiased = np.empty(len(self.states), self.states.dtype), self.layer[:, :-1].copy()
         d_layer, d_states = np.zeros_like(self.layer), np.empty_like(self.states[:, :-1])
-        for rows, units, block in self.blocks:
-            d_layer[units] = (scaled[rows].T @ block).T
-            np.matmul(block, self.layer[units, :-1], out=d_states[rows])
-        return d_layer, d_states * scale
+        for rows, units, tile, chosen in self._tiles():
+            total = np.exp(tile, out=tile).dot(self.ones[units], out=totals[rows])
+            tile.ravel()[chosen] -= total
+            d_layer[units] += tile.T.dot(self.states[rows] / total[:, None])
+            tile.dot(unbiased[units], out=d_states[rows])
+        d_states /= totals[:, None]
+        return d_layer, d_states
 
 
 class Predictions:
@@ -177,42 +208,72 @@ class Predictions:
         self.places[order] = np.arange(len(order))
         biased = np.ones((len(order), states.shape[1] + 1), states.dtype)
         biased[:, :-1] = states.take(order, axis=0)
-        ranks, n_classes = ranks.take(order), len(weights["classes"])
+        ranks, n_classes = ranks.take(order).astype(np.intp), len(weights["classes"])
         numbers = np.arange(n_classes).repeat(np.diff(np.searchsorted(ranks, classes.bounds)))
         self.of_class = _Softmax(weights["classes"], np.array([0, n_classes]), biased, numbers)
         self.in_class = _Softmax(weights["members"], classes.bounds, biased, ranks)
-        self.log_probabilities = (self.of_class.log_probabilities + self.in_class.log_probabilities).take(self.places)
+
+    @property
+    def log_probabilities(self) -> np.ndarray:
+        """The natural log probability of each symbol."""
+        return (self.of_class.log_probabilities() + self.in_class.log_probabilities()).take(self.places)
 
     def gradients(self) -> tuple[Weights, np.ndarray]:
-        """The gradient of the negative log-likelihood by the output weights, and by the states. Call it once."""
+        """The gradient of the negative log-likelihood by the output weights, and by the states."""
         (d_classes, by_class), (d_members, by_member) = self.of_class.gradients(), self.in_class.gradients()
         return {"classes": d_classes, "members": d_members}, (by_class + by_member).take(self.places, axis=0)
 
 
+class Adam:
+    """Updates of some weights in place, by Adam (Kingma and Ba, 2015), a tile at a time.
+
+    The moments are kept as decaying sums. The factors that would make them means go into the step size instead.
+    """
+
+    def __init__(self, weights: Weights, rate: float):
+        self.weights, self.rate, self.updates = weights, rate, 0
+        self.sums = {name: np.zeros((2, values.size), values.dtype) for name, values in weights.items()}
+
+    def descend(self, gradients: Weights) -> None:
+        """Take one step. The gradients serve as working space and are lost."""
+        self.updates += 1
+        first_decay, second_decay = _MOMENT_DECAYS
+        unbiased = math.sqrt(1 - second_decay**self.updates) / (1 - first_decay**self.updates)
+        step_size = self.rate * unbiased * (1 - first_decay) / math.sqrt(1 - second_decay)
+        damping = _DAMPING / math.sqrt(1 - second_decay)
+        for name, whole in gradients.items():
+            arrays = self.weights[name].reshape(-1), whole.reshape(-1), *self.sums[name]
+            for begin in range(0, whole.size, _TILE_VALUES):
+                values, gradient, first, second = (array[begin : begin + _TILE_VALUES] for array in arrays)
+                first *= first_decay
+                first += gradient
+                second *= second_decay
+                second += np.square(gradient, out=gradient)
+                step = np.sqrt(second, out=gradient)
+                step += damping
+                np.divide(first, step, out=step)
+                step *= step_size
+                values -= step
+
+
 def train(weights: Weights, classes: Classes, symbols: np.ndarray, window: int, rate: float) -> Weights:
     """The weights after one pass of Adam over consecutive documents, with an update for each window."""
     weights = {name: values.copy() for name, values in weights.items()}
-    moments = {name: np.zeros((2, *values.shape), values.dtype) for name, values in weights.items()}
+    adam = Adam(weights, rate)
     lanes = int(np.clip(len(symbols) // (window * _MIN_UPDATES), 1, _TRAINING_LANES))
     # The last lane is filled up with the start of the text.
     shape = lanes, -(-len(symbols) // lanes)
     targets, inputs = np.resize(symbols, shape).T.copy(), np.resize(np.roll(symbols, 1), shape).T.copy()
     state = np.zeros((weights["recurrent"].shape[1], lanes), np.float32)
-    first_decay, second_decay = _MOMENT_DECAYS
-    for update, begin in enumerate(range(0, len(targets), window), 1):
+    for begin in range(0, len(targets), window):
         steps = Steps(weights, inputs[begin : begin + window], state)
         predictions = Predictions(weights, classes, steps.outputs, targets[begin : begin + window].ravel())
         gradients, d_outputs = predictions.gradients()
-        step_size = rate * math.sqrt(1 - second_decay**update) / (1 - first_decay**update)
-        for name, gradient in (gradients | steps.gradients(d_outputs)).items():
-            mean, square = moments[name]
-            mean *= first_decay
-            mean += (1 - first_decay) * gradient
-            square *= second_decay
-            square += (1 - second_decay) * gradient**2
-            weights[name] -= step_size * mean / (np.sqrt(square) + 0.1)
-        for layer in (weights["classes"][:, :-1], weights["members"][:, :-1]):
+        adam.descend(gradients | steps.gradients(d_outputs))
+        for layer in (weights["classes"], weights["members"]):
+            biases = layer[:, -1].copy()
             layer.clip(-_LOGIT_REACH / len(state), _LOGIT_REACH / len(state), out=layer)
+            layer[:, -1] = biases
         state = steps.last
     return weights
 
@@ -231,11 +292,14 @@ def log_likelihoods(weights: Weights, classes: Classes, symbols: np.ndarray, off
     state = np.zeros_like(weights["recurrent"], shape=(weights["recurrent"].shape[1], lanes))
     scores = np.empty((depth, lanes), np.float32)
     window = _SCORING_TOKENS // lanes
-    for begin in range(0, depth, window):
-        steps = Steps(weights, grid[:-1][begin : begin + window], state)
-        predictions = Predictions(weights, classes, steps.outputs, grid[1:][begin : begin + window].ravel())
-        scores[begin : begin + window] = predictions.log_probabilities.reshape(-1, lanes)
-        state = steps.last
+    for begin in range(0, depth, window * _WINDOWS_PER_SOFTMAX):
+        end, outputs = min(begin + window * _WINDOWS_PER_SOFTMAX, depth), []
+        for first in range(begin, end, window):
+            steps = Steps(weights, grid[first : min(first + window, end)], state)
+            outputs.append(steps.outputs)
+            state = steps.last
+        predictions = Predictions(weights, classes, np.concatenate(outputs), grid[begin + 1 : end + 1].ravel())
+        scores[begin:end] = predictions.log_probabilities.reshape(-1, lanes)
     return np.array([scores[b : b + n, lane].sum(dtype=np.float64) for lane, b, n in zip(lane_of, begins, lengths)])
 
 

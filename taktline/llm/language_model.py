@@ -179,8 +179,9 @@ def _encode(rows: DataFrame, vocabulary: _Vocabulary, settings: Settings) -> Dat
         common, counts = shared.value
         words, text = _words(texts)
         rank = pc.index_in(words, common).fill_null(len(common)).to_numpy()
-        is_rare = rank == len(common)
-        symbols = np.where(rank + 1 < first_ending, rank + 1, first_ending + _endings(words, settings.endings))
+        is_rare, symbols = rank == len(common), rank + 1
+        by_ending = symbols >= first_ending
+        symbols[by_ending] = first_ending + _endings(words.filter(by_ending), settings.endings)
         n_words, n_rare = np.bincount(text, minlength=len(texts)), np.bincount(text[is_rare], minlength=len(texts))
         logs = np.bincount(text, np.log10(np.append(counts + SMOOTHING, 1))[rank], len(texts))
         columns = {

@@ -53,6 +53,8 @@ def test_probabilities_start_at_the_masses_and_always_add_up_to_one(weights):
 
 def test_state_is_carried_across_windows_and_cleared_between_documents(weights, monkeypatch):
     monkeypatch.setattr(gru, "_SCORING_TOKENS", 12)
+    monkeypatch.setattr(gru, "_WINDOWS_PER_SOFTMAX", 5)
+    monkeypatch.setattr(gru, "_TILE_VALUES", 20)
     random = np.random.default_rng(1)
     texts = [[*random.integers(1, 9, size), gru.END] for size in (40, 0, 3, 25, 31, 7, 30)]
     offsets = np.cumsum([0, *map(len, texts)])
@@ -60,7 +62,9 @@ def test_state_is_carried_across_windows_and_cleared_between_documents(weights,
     assert found == pytest.approx([step_by_step(weights, text) for text in texts], rel=1e-5)
 
 
-def test_gradients_match_finite_differences(weights):
+@pytest.mark.parametrize("tile_values", [2, 1000])
+def test_gradients_match_finite_differences(weights, monkeypatch, tile_values):
+    monkeypatch.setattr(gru, "_TILE_VALUES", tile_values)
     random = np.random.default_rng(2)
     (inputs, targets), state = random.integers(0, 9, (2, 6, 4)), random.normal(size=(3, 4))
 
@@ -77,6 +81,16 @@ def test_gradients_match_finite_differences(weights):
     assert gru.flatten({name: gradients[name] for name in weights}) == pytest.approx(numerical, abs=1e-6)
 
 
+def test_tiled_adam_takes_the_textbook_steps(monkeypatch):
+    monkeypatch.setattr(gru, "_TILE_VALUES", 4)
+    adam, (expected, mean, square) = gru.Adam({"layer": np.zeros((5, 3))}, 0.02), np.zeros((3, 5, 3))
+    for update, gradient in enumerate(np.random.default_rng(3).normal(size=(6, 5, 3)), 1):
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
+        expected -= 0.02 * math.sqrt(1 - 0.99**update) / (1 - 0.9**update) * mean / (np.sqrt(square) + 0.1)
+        adam.descend({"layer": gradient})
+    assert adam.weights["layer"] == pytest.approx(expected)
+
+
 def test_odd_rows_have_exact_counts_and_base_scores(odd_docs):
     tokens = [[*(row.text or "").encode().lower().split(), None] for row in ODD_ROWS]
     counts = Counter(token for row, own in zip(ODD_ROWS, tokens) if row.doc_id in (1, 3, 5, 9, 10) for token in own)
