@@ -10,7 +10,7 @@ they never leave. A bundle makes the journey once for each block of documents, s
 is spread over as many tasks as there are blocks.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from taktline.llm.arrays import pack, unpack
 from taktline.llm.postings import BLOCK_BYTES, FREQUENCY, PLACE, BlockIndex, build_index, distinct_terms
 from taktline.llm.skew import shuffle_tasks
+from taktline.plans.lookup import Lookup
 from taktline.plans.scratch import Scratch
 
 # The items' terms are broadcast to the indexing tasks up to this size. Beyond it, all terms are indexed and joined.
@@ -53,7 +54,7 @@ class _Bm25:
 
 
 def rank_documents(
-    docs: DataFrame,
+    docs: DataFrame | BlockIndex,
     items: DataFrame,
     *,
     k: int = 50,
@@ -74,17 +75,23 @@ def rank_documents(
     ``docs`` is a document, even if it repeats another or its id. Rows of ``items`` with one ``item_id``, or with none,
     are one item with the terms of all their texts. Other columns are ignored. The last four parameters affect only the
     cost.
+
+    ``docs`` may also be their index from :func:`postings.read_index`, which gives the same result without any text.
     """
     if min(k, owners, bundle_items) < 1 or k1_tenths < 0 or not 0 <= b_percent <= 100:
         raise ValueError("k, owners and bundle_items must be positive, k1_tenths not negative, b_percent 0 to 100.")
-    spark = docs.sparkSession
+    spark = items.sparkSession
     with Scratch(spark) as scratch:
         bundles = 1 + items.count() // bundle_items
         asked, size = scratch.stage_measured(_bundled_terms(items, bundles), bytes=F.sum(F.octet_length("term") + 4))
-        wanted = None
-        if (size["bytes"] or 0) <= vocabulary_bytes:
+        if isinstance(docs, BlockIndex):
+            of_items = Lookup(asked.select("term").distinct(), "term").join(docs.postings, "semi")
+            index = replace(docs, postings=scratch.stage(of_items))
+        elif (size["bytes"] or 0) <= vocabulary_bytes:
             wanted = asked.select("term").distinct().toArrow()["term"].combine_chunks().cast(pa.string())
-        index = build_index(docs, scratch, wanted, block_bytes)
+            index = build_index(docs, scratch, wanted, block_bytes)
+        else:
+            index = build_index(docs, scratch, None, block_bytes)
         bm25 = _Bm25(index.n_documents, index.n_terms, k1_tenths, b_percent)
         routes = scratch.stage(_routes(asked, index, bm25, owners))
 

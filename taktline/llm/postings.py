@@ -6,14 +6,17 @@ every document thus makes one row per block, and no text is ever shuffled.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from taktline import folders
+from taktline.functions.columns import named
 from taktline.llm.arrays import pack, portions, unpack
 from taktline.llm.documents import text_or_empty
 from taktline.llm.words import split_words
@@ -68,6 +71,34 @@ def build_index(
     docs: DataFrame, scratch: Scratch, wanted: pa.Array | None = None, block_bytes: int = BLOCK_BYTES
 ) -> BlockIndex:
     """Index all whole texts. Terms other than the ``wanted`` ones, if any are named, count only towards lengths."""
+    return _index_of(*scratch.stage_measured(_index_rows(docs, wanted, block_bytes), **_totals()))
+
+
+def write_index(docs: DataFrame, path: str, block_bytes: int = BLOCK_BYTES) -> None:
+    """Index all terms of all whole texts into a new folder, so that later searches need no text.
+
+    An existing index is refused. The totals are written last, so an index that was left unfinished can't be read.
+    """
+    rows = _index_rows(docs, None, block_bytes)
+    rows.write.parquet(folders.join(path, "rows"), compression="zstd")
+    written = docs.sparkSession.read.schema(rows.schema).parquet(folders.join(path, "rows"))
+    written.agg(*named(_totals())).write.parquet(folders.join(path, "totals"))
+
+
+def read_index(spark: SparkSession, path: str, *more_paths: str) -> BlockIndex:
+    """One or more written indexes as that of all their documents, so that a new crawl needs only its own."""
+    paths = [path, *more_paths]
+
+    def part(number: int) -> DataFrame:
+        rows = spark.read.schema(from_arrow_schema(_ROW)).parquet(folders.join(paths[number], "rows"))
+        return rows.withColumn("block", F.col("block") * len(paths) + number)
+
+    each = [spark.read.parquet(folders.join(folder, "totals")).first() for folder in paths]
+    totals = {name: sum(row[name] or 0 for row in each) for name in _totals()}
+    return _index_of(reduce(DataFrame.unionByName, map(part, range(len(paths)))), totals)
+
+
+def _index_rows(docs: DataFrame, wanted: pa.Array | None, block_bytes: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,11 +109,17 @@ def build_index(
 
     serial = F.monotonically_increasing_id().alias("serial")
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"), serial)
-    rows, totals = scratch.stage_measured(
-        texts.mapInArrow(index, from_arrow_schema(_ROW)),
-        documents=F.sum(F.array_size(F.array_remove("lengths", 0))),
-        terms=F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda total, n: total + n)),
-    )
+    return texts.mapInArrow(index, from_arrow_schema(_ROW))
+
+
+def _totals() -> dict[str, Column]:
+    return {
+        "documents": F.sum(F.array_size(F.array_remove("lengths", 0))),
+        "terms": F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda total, n: total + n)),
+    }
+
+
+def _index_of(rows: DataFrame, totals: dict[str, int | None]) -> BlockIndex:
     return BlockIndex(
         rows.where(F.col("term").isNull()).select("block", "doc_ids", "lengths"),
         rows.where(F.col("term").isNotNull()).drop("doc_ids", "lengths"),

@@ -5,8 +5,10 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from taktline.llm.lexical_search import rank_documents
+from taktline.llm.postings import read_index, write_index
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, Doc, documents, prose, with_clashing_columns
 
@@ -62,6 +64,17 @@ def test_odd_documents_and_odd_items(session, odd_docs):
     assert_same_rows(rank_documents(odd_docs, items_of(session, ODD_ROWS)), brute_force(ODD_ROWS, ODD_ROWS, 50))
 
 
+def test_written_indexes_are_searched_as_one_corpus(session, tmp_path):
+    crawls = {"odd": ODD_ROWS, "later": [Doc(n, prose(n, 20)) for n in range(60)], "empty": []}
+    for name, rows in crawls.items():
+        write_index(documents(session, rows).coalesce(2), str(tmp_path / name), block_bytes=2000)
+    index, items = read_index(session, *(str(tmp_path / name) for name in crawls)), ODD_ROWS[:6]
+    found = rank_documents(index, items_of(session, items), k=9)
+    assert_same_rows(found, brute_force([*ODD_ROWS, *crawls["later"]], items, 9))
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_index(documents(session, []), str(tmp_path / "odd"))
+
+
 def test_nothing_to_search_or_to_search_for(session, odd_docs, no_docs):
     items = items_of(session, ODD_ROWS[:3])
     assert rank_documents(no_docs, items).collect() == []
