@@ -15,6 +15,7 @@ from taktline.jobs import (
     corrections,
     daily_feeds,
     fetch,
+    growing_files,
     incremental,
     load,
     refresh,
@@ -102,8 +103,15 @@ class Command:
         self._show(reporting.run_dashboard(self._warehouse).where("panel = 'cards'").select("series", "value"))
 
     def append(self) -> None:
-        """Add the files of sensor_files that haven't been loaded yet."""
-        append.append_backlog(self._warehouse, self._input("sensor_files"), self.args.runs)
+        """Add the files of sensor_files, or the lines of large files, that haven't been loaded yet."""
+        args = self.args
+        if args.blocks and args.runs > 1:
+            blocks = self._input("sensor_file_blocks")
+            growing_files.append_block_backlog(self._warehouse, blocks, args.runs, args.still_growing)
+        elif args.blocks or args.csv:
+            growing_files.append_new_lines(self._warehouse, self._lines(), args.still_growing)
+        else:
+            append.append_backlog(self._warehouse, self._input("sensor_files"), args.runs)
         self._show(self._warehouse.file_ledger.read().groupBy("state").sum("rows_loaded", "rows_rejected"))
 
     def correct(self) -> None:
@@ -202,16 +210,17 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--rows", type=int, default=40, help="rows of a result to print")
         return command
 
-    loading = [add("refresh"), add("load")]
+    loading = [add("refresh"), add("load"), add("append")]
     for command in loading:
         source = command.add_mutually_exclusive_group()
         source.add_argument("--csv", help="raw CSV file or folder to load instead of sensor_files")
         source.add_argument("--blocks", action="store_true", help="load sensor_file_blocks instead of sensor_files")
         command.add_argument("--quoted-line-breaks", action="store_true", help="let quoted fields span lines")
     loading[1].add_argument("--strict", action="store_true", help="refuse a whole file for one bad line")
+    loading[2].add_argument("--runs", type=int, default=1, help="split the backlog of --data into runs")
+    loading[2].add_argument("--still-growing", action="store_true", help="leave each file's last line for later")
     for name in ("analyse", "dashboard", "update", "feeds", "compact", "superseded"):
         add(name)
-    add("append", data=True).add_argument("--runs", type=int, default=1, help="split the backlog into runs")
     add("correct", data=True)
 
     sql, query = add("sql"), add("query", warehouse=False, data=True)
@@ -249,8 +258,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in QUERIES.items():
             print(f"{name:31}{query.__doc__}")
         return
-    if args.command in ("refresh", "load") and not (args.csv or args.data):
+    if args.command in ("refresh", "load", "append") and not (args.csv or args.data):
         parser.error("give --csv or --data")
+    if args.command == "append" and (args.quoted_line_breaks or args.still_growing) and not (args.csv or args.blocks):
+        parser.error("--quoted-line-breaks and --still-growing need --csv or --blocks")
+    if args.command == "append" and args.quoted_line_breaks and (args.still_growing or args.runs > 1):
+        parser.error("--quoted-line-breaks needs complete files in one run")
     if args.command == "fetch" and args.machine is not None and not (args.start and args.end):
         parser.error("--machine needs --start and --end")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")

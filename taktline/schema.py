@@ -71,7 +71,7 @@ FILE_OUTCOMES: Schema = {
 FILE_LEDGER: Schema = {
     **FILE_OUTCOMES,
     **dict.fromkeys(("file_name", "digest"), "string"),
-    **dict.fromkeys(("readings_version", "last_id", "last_streamed_id"), "bigint"),
+    **dict.fromkeys(("readings_version", "last_id", "last_streamed_id", "last_line", "lines_version"), "bigint"),
 }
 
 # The count, mean, population variance and range of one sensor's values on a day, from which limits can be pooled.
