@@ -13,12 +13,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taktline.llm.arrays import offsets_of, portions
+from taktline.llm.arrays import offsets_of, pack, portions, unpack
 from taktline.llm.documents import text_or_empty
 from taktline.llm.suffix_automaton import runs_of
 from taktline.llm.words import split_words
 
 _PORTION_BYTES = 2 * 2**20
+_WHITE_SPACE = list(b" \t\n\v\f\r")
 
 _RUN_FIELDS = ("start", "length", "period")
 _FOUND = "runs array<struct<start: long, length: long, period: long>>, collapsed string"
@@ -41,15 +42,18 @@ class _Rule:
         return 1 + min(max(self.min_words, self.min_periods * period) - 2 * period for period in periods)
 
 
-def find_periodic_runs(docs: DataFrame, *, min_words: int = 24, min_periods: int = 3) -> DataFrame:
+def find_periodic_runs(
+    docs: DataFrame, *, min_words: int = 24, min_periods: int = 3, keep_spacing: bool = False
+) -> DataFrame:
     """Add ``runs`` and the ``collapsed`` text to every row, replacing any columns of those names.
 
     Words are split at ASCII white space, numbered from 0 and compared exactly. A run is a stretch with a smallest
     ``period`` that no neighbouring word extends, of at least ``min_words`` words and ``min_periods`` periods. Runs may
     overlap or lie in each other, and are listed with ``start`` and ``length``, by start and then period. ``collapsed``
-    has, joined by spaces, the words that no run holds after its first period.
+    has, joined by spaces, the words that no run holds after its first period. With ``keep_spacing`` it is instead the
+    text as written, less the other words and the white space before each; a text without runs is then unchanged.
 
-    A null or wordless text has no runs and collapses to the empty text. Texts of any length are used whole. Each row is
+    A null text counts as empty, and a wordless one has no runs. Texts of any length are used whole. Each row is
     treated alone, so null and repeated ids don't matter, and other columns are kept.
     """
     if min_words < 2 or min_periods < 2:
@@ -59,7 +63,7 @@ def find_periodic_runs(docs: DataFrame, *, min_words: int = 24, min_periods: int
     @F.arrow_udf(_FOUND)
     def examine(texts: pa.Array) -> pa.Array:
         cuts = portions(pc.binary_length(texts), _PORTION_BYTES)
-        return pa.concat_arrays([_examine(texts[rows], rule) for rows in cuts])
+        return pa.concat_arrays([_examine(texts[rows], rule, keep_spacing) for rows in cuts])
 
     found = examine(text_or_empty())
     return docs.withColumns({"runs": found["runs"], "collapsed": found["collapsed"]})
@@ -74,7 +78,7 @@ def strongest_run(runs: Column | str) -> Column:
     return F.aggregate(runs, F.get(runs, 0), stronger)
 
 
-def _examine(texts: pa.Array, rule: _Rule) -> pa.StructArray:
+def _examine(texts: pa.Array, rule: _Rule, keep_spacing: bool) -> pa.StructArray:
     words, text_of = split_words(texts)
     symbols = pc.dictionary_encode(words).indices.to_numpy()
     found = sorted(
@@ -92,10 +96,27 @@ def _examine(texts: pa.Array, rule: _Rule) -> pa.StructArray:
 
     in_text = starts - np.searchsorted(text_of, text_of[starts])
     runs = by_text(pa.StructArray.from_arrays([in_text, lengths, periods], _RUN_FIELDS), text_of[starts])
-    collapsed = pc.binary_join(by_text(words.filter(kept), text_of[kept]), pa.scalar(" ", words.type))
+    if keep_spacing:
+        collapsed = _as_written(texts, kept)
+    else:
+        collapsed = pc.binary_join(by_text(words.filter(kept), text_of[kept]), pa.scalar(" ", words.type))
     return pa.StructArray.from_arrays([runs, collapsed], ["runs", "collapsed"])
 
 
+def _as_written(texts: pa.Array, kept: np.ndarray) -> pa.Array:
+    """The texts with only the ``kept`` words. Each byte shares the fate of the next word to end.
+
+    So the white space that closes a text goes with the first word of a later one, which is always kept.
+    """
+    data, offsets = unpack(texts)
+    in_word = ~np.isin(data, _WHITE_SPACE)
+    continues = np.append(in_word, False)
+    continues[offsets] = False
+    ends_word = in_word & ~continues[1:]
+    stays = np.append(kept, True)[offsets_of(ends_word)[:-1]]
+    return pack(data[stays], offsets_of(stays)[offsets]).view(pa.string())
+
+
 def _echoing_stretches(symbols: np.ndarray, text_of: np.ndarray, rule: _Rule) -> list[list[int]]:
     """Where each stretch begins and ends that is long enough for a run and whose phrases all come twice in its text.
 
