@@ -61,7 +61,8 @@ def in_reading_order(stored: DataFrame) -> DataFrame:
 def stretches_of(timeline: DataFrame) -> DataFrame:
     """What a machine-day contributes to stoppages: its stretches that are down, or ``at_edge`` of the day.
 
-    One that isn't down keeps only its start, so that running on changes nothing.
+    One that isn't down keeps only its start, so that running on changes nothing. The readings
+    :func:`downtime.near_stoppages` therefore give the same stretches as all.
     """
     while_down = {name: F.when(F.col("down"), F.col(name)) for name in ("end_time", "duration_min")}
     stretches = downtime.daily_stretches(timeline).withColumn("at_edge", F.col("is_first") | F.col("is_last"))
@@ -82,7 +83,15 @@ def stoppages_of(stretches: DataFrame, edges: DataFrame | None = None) -> DataFr
 def keep_stretches(stretches: StoredTable, source: StoredTable, timeline_of: Scope = in_reading_order) -> None:
     """Sort the readings of the machine-days that changed, and only those, into :func:`stretches_of`."""
     with Scratch(source.spark) as scratch:
-        catch_up(stretches, source, lambda rows: stretches_of(scratch.stage(timeline_of(rows))))
+
+        def compute(rows: DataFrame) -> DataFrame:
+            timeline = timeline_of(rows)
+            # Narrowing costs a second scan of the source, which only pays when all of it would be sorted.
+            if needs_rebuild(stretches, source):
+                timeline = downtime.near_stoppages(timeline)
+            return stretches_of(scratch.stage(timeline))
+
+        catch_up(stretches, source, compute)
 
 
 def keep_stoppages(stoppages: StoredTable, stretches: StoredTable, outdated: Outdated = touched_groups) -> None:

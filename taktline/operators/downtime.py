@@ -9,15 +9,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taktline.functions.clock import day_of
+from taktline.functions.clock import DAY, day_of, period_no
 from taktline.functions.numeric import flag, or_zero, rounded
 from taktline.functions.readings import is_down, is_planned, is_running
+from taktline.plans.lookup import Lookup
 from taktline.plans.running import running_count, running_sum, with_running
 from taktline.plans.runs import collapse_runs
 from taktline.plans.scratch import checkpointed
 from taktline.plans.slices import DeferredSlices, Slices
 from taktline.schema import DOWNTIME_EVENTS
 
+# A day is divided into so many periods that each has a bit in one whole number.
+_PERIODS = 60
+
 
 def stoppages(readings: DataFrame, slices: Slices | DeferredSlices | None = None) -> DataFrame:
     """One row per stoppage, named by its first reading's id. It ``is_open`` if no reading follows it."""
@@ -37,6 +41,25 @@ def downtime_events(readings: DataFrame) -> DataFrame:
     return stoppages(readings).select(*DOWNTIME_EVENTS)
 
 
+def near_stoppages(readings: DataFrame) -> DataFrame:
+    """The readings that decide the :func:`stoppages`, found without sorting or shuffling the others.
+
+    These are the readings of a machine-day's first period, of each period in which it is down, and of the next one with
+    readings after that. They include every DOWN reading, and the first of every stretch in between.
+    """
+    place = {"_machine": F.col("machine_id"), "_day": day_of()}
+    number = F.pmod(period_no("ts", DAY // _PERIODS), F.lit(_PERIODS)).cast("int")
+    placed = readings.withColumns({**place, "_period": F.call_function("shiftleft", F.lit(1).cast("bigint"), number)})
+    period, seen, down = F.col("_period"), F.col("_seen"), F.col("_down")
+    days = placed.groupBy(*place).agg(
+        F.bit_or(period).alias("_seen"), F.bit_or(F.when(~is_down(), 0).otherwise(period)).alias("_down")
+    )
+    # Of two disjoint sets of earlier periods, the one that holds the latest is the larger number.
+    follows = down.bitwiseAND(period - 1) >= (seen - down).bitwiseAND(period - 1)
+    near = F.coalesce((down.bitwiseAND(period) != 0) | follows, F.lit(True))
+    return Lookup(days, *place).join(placed, "left").where(near).select(*readings.columns)
+
+
 def daily_stretches(readings: DataFrame) -> DataFrame:
     """Each machine-day as alternating stretches of being ``down`` and not, cut at midnight."""
     timeline = readings.select(
