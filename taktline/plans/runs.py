@@ -29,7 +29,7 @@ def collapse_runs(
     """
     slices = slices or Slices.of(df, [*keys, "ts", "id"])
     wanted = F.lit(states) & F.lit(having)
-    pieces = _runs_within_slices(slices.label(df), keys, state, F.lit(states), sums, end)
+    pieces = _runs_within_slices(slices.dealt(df, keys), keys, state, F.lit(states), sums, end)
     if slices.divides:
         pieces = _join_up(pieces.where(wanted | F.col("is_first") | F.col("is_last")), keys, state, list(sums))
     return pieces.where(wanted).select(*keys, state, "first_id", "start_time", "end_time", *sums, "is_first", "is_last")
