@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from taktline.functions.numeric import real
 from taktline.operators.oee import daily_figures
 from taktline.plans.lookup import Lookup
+from taktline.plans.slices import shuffled_by
 from taktline.rules import BROKEN_PROBE
 from taktline.schema import READINGS, READING_FIELDS, SENSORS, STATUSES
 
@@ -49,7 +50,9 @@ def repair_readings(readings: DataFrame, machines: DataFrame) -> DataFrame:
         "ideal_cycle_time_sec": real("ideal_cycle_time_sec"),
     }
     repaired = Lookup(aliases, "machine_id").join(readings, "left").withColumns(repairs)
-    return repaired.groupBy(*READING_FIELDS).agg(F.min("id").alias("id")).select(*READINGS)
+    # Nearly all readings are distinct, so grouping them before the shuffle would only hold a whole split in memory.
+    alike = shuffled_by(repaired.withColumn("_digest", F.hash(*READING_FIELDS)), ["_digest"], readings.count())
+    return alike.groupBy("_digest", *READING_FIELDS).agg(F.min("id").alias("id")).select(*READINGS)
 
 
 def repair_impact(readings: DataFrame, repaired: DataFrame) -> DataFrame:

@@ -31,3 +31,7 @@ def assert_small_tasks(spark, tmp_path):
 
 def test_stoppages_are_sorted_in_small_tasks(assert_small_tasks):
     assert_small_tasks("downtime_summary_incremental")
+
+
+def test_copies_are_removed_in_small_tasks(assert_small_tasks):
+    assert_small_tasks("readings_repaired")
