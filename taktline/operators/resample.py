@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from taktline.functions.clock import DAY, MINUTE, period_no, period_start
 from taktline.functions.columns import named
 from taktline.functions.numeric import flag, real
+from taktline.plans.lookup import Lookup
+from taktline.plans.slices import min_slice_rows, shuffled_by
 from taktline.schema import SENSORS
 
 
@@ -19,15 +21,6 @@ def resample(readings: DataFrame, reach_min: int = 10) -> DataFrame:
     """
     if reach_min < 1:
         raise ValueError("The reach must be at least one minute")
-    minutes = readings.groupBy("machine_id", period_no("ts", MINUTE).alias("measured")).agg(
-        F.count("*").alias("readings"),
-        F.max_by("status", F.struct("ts", "id")).alias("status"),
-        *(F.avg(real(sensor)).alias(sensor) for sensor in SENSORS),
-    )
-
-    def block_of(minute: Column) -> Column:
-        return F.floor(minute / max(DAY // MINUTE, reach_min))
-
     measured, minute = F.col("measured"), F.col("minute")
     along = Window.partitionBy("machine_id", "block").orderBy(measured)
     so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -49,12 +42,11 @@ def resample(readings: DataFrame, reach_min: int = 10) -> DataFrame:
         bridged = (before["minute"] < minute) & (gap <= reach_min) & same_status
         return F.when(bridged, before["value"] + (after["value"] - before["value"]) * (minute - before["minute"]) / gap)
 
-    blocks = F.sequence(block_of(measured - reach_min), block_of(measured + reach_min))
     grid = (
-        minutes.withColumn("block", F.explode(blocks))
+        _minutes_in_blocks(readings, reach_min)
         .withColumns({"until": until, **{f"{sensor}_anchors": anchors(sensor) for sensor in SENSORS}})
         .withColumn("minute", F.explode(F.sequence(measured, "until")))
-        .where(block_of(minute) == F.col("block"))
+        .where(_block_of(minute, reach_min) == F.col("block"))
         .withColumns({f"{sensor}_filled": filled(sensor) for sensor in SENSORS})
     )
     own = minute == measured
@@ -66,3 +58,31 @@ def resample(readings: DataFrame, reach_min: int = 10) -> DataFrame:
         *named({sensor: F.coalesce(F.when(own, F.col(sensor)), f"{sensor}_filled") for sensor in SENSORS}),
         sum(flag(F.col(f"{sensor}_filled").isNotNull()) for sensor in SENSORS).alias("interpolated"),
     )
+
+
+def _block_of(minute: Column, reach_min: int) -> Column:
+    return F.floor(minute / max(DAY // MINUTE, reach_min))
+
+
+def _minutes_in_blocks(readings: DataFrame, reach_min: int) -> DataFrame:
+    """Each ``measured`` minute's figures, in every ``block`` that can reach it, partitioned by machine and block.
+
+    Most minutes have one reading, so merging saves nothing before the shuffle and is done after it. Only blocks that
+    have been counted and found crowded are merged first, which leaves them a row per minute too.
+    """
+    measured = period_no("ts", MINUTE)
+    rows = readings.select("machine_id", "ts", "id", "status", *SENSORS, F.lit(1).alias("readings"))
+    rows = rows.withColumn("place", F.xxhash64("machine_id", _block_of(measured, reach_min)))
+    figures = (
+        F.sum("readings").alias("readings"),
+        F.max_by("status", F.struct("ts", "id")).alias("status"),
+        *(F.avg(real(sensor)).alias(sensor) for sensor in SENSORS),
+    )
+    too_many = F.col("count") > min_slice_rows(readings.sparkSession)
+    crowded = Lookup(rows.groupBy("place").count().where(too_many).select("place"), "place")
+    if not crowded.is_empty():
+        merged = crowded.join(rows, "semi").groupBy("machine_id", period_start(measured, MINUTE).alias("ts"))
+        rows = crowded.join(rows, "anti").unionByName(merged.agg(*figures), allowMissingColumns=True)
+    blocks = F.sequence(_block_of(measured - reach_min, reach_min), _block_of(measured + reach_min, reach_min))
+    together = shuffled_by(rows.withColumn("block", F.explode(blocks)), ["machine_id", "block"], readings.count())
+    return together.groupBy("machine_id", "block", measured.alias("measured")).agg(*figures)
