@@ -9,7 +9,7 @@ from taktline.functions.readings import per_sensor
 from taktline.operators.readings import running_values
 from taktline.plans.running import running_sum, with_running, with_trailing
 from taktline.plans.scratch import Scratch
-from taktline.plans.slices import Slices, min_slice_rows
+from taktline.plans.slices import Slices, min_slice_rows, shuffled_by
 from taktline.schema import SENSORS
 
 # The level is smoothed over this many running minutes on each side.
@@ -44,15 +44,12 @@ def drift_episodes(
     Readings are first averaged per minute, so it doesn't matter how many stations report under an id. Minutes are then
     worked on in blocks and slices, so a long history is shared among tasks; only hourly summaries meet by machine.
     """
-    spark = readings.sparkSession
+    spark, running = readings.sparkSession, running_values(readings)
+    rows = running.count()
     with Scratch(spark) as scratch:
-        minutes = scratch.stage(
-            running_values(readings)
-            .groupBy("machine_id", period_no("ts", MINUTE).alias("minute_no"))
-            .agg(*(F.avg(s).alias(s) for s in SENSORS))
-            .withColumn("hour_no", F.floor(F.col("minute_no") / 60))
-        )
-        departures = _departures(minutes.join(_normal_behaviour(minutes, context_hours), _MACHINE_HOUR))
+        hours = scratch.stage(_hours(running, rows))
+        normal = _normal_behaviour(hours.drop("means"), context_hours)
+        departures = _departures(hours.select(*_MACHINE_HOUR, "means"), normal, rows)
         away = departures.where(F.abs("smoothed") > edge_sigmas).withColumn("side", F.signum("smoothed").cast("int"))
         episodes = (
             _with_episode(scratch.stage(away), max_pause_min, scratch)
@@ -74,13 +71,27 @@ def drift_episodes(
         return Scratch(spark).stage(episodes.drop("side", "episode", "peak"))
 
 
-def _normal_behaviour(minutes: DataFrame, context_hours: int) -> DataFrame:
-    """``<sensor>_normal`` and ``<sensor>_noise`` for each hour of each machine, and its running ``minutes_before``."""
-    hourly = minutes.groupBy(*_MACHINE_HOUR).agg(
+def _hours(running: DataFrame, rows: int) -> DataFrame:
+    """Each machine-hour's own level and noise, and the ``means`` of its minutes in order.
+
+    Minutes travel packed by the hour from here on, so that keys and hourly figures aren't repeated for each.
+    """
+    minutes = (
+        running.groupBy("machine_id", period_no("ts", MINUTE).alias("minute_no"))
+        .agg(*(F.avg(s).alias(s) for s in SENSORS))
+        .withColumn("hour_no", F.floor(F.col("minute_no") / 60))
+    )
+    # A partial median is larger than the values that it holds, so the minutes are shuffled as they are.
+    return shuffled_by(minutes, _MACHINE_HOUR, rows).groupBy(*_MACHINE_HOUR).agg(
+        F.sort_array(F.collect_list(F.struct("minute_no", *SENSORS))).alias("means"),
         F.count("*").alias("minutes"),
         *(F.median(s).alias(f"{s}_normal") for s in SENSORS),
         *(F.when(varies(s) & (F.count(s) >= _MIN_MINUTES), F.stddev(s)).alias(f"{s}_noise") for s in SENSORS),
     )
+
+
+def _normal_behaviour(hourly: DataFrame, context_hours: int) -> DataFrame:
+    """``<sensor>_normal`` and ``<sensor>_noise`` for each hour of each machine, and its running ``minutes_before``."""
     along = Window.partitionBy("machine_id").orderBy("hour_no")
     frames = {
         "normal": along.rowsBetween(-context_hours, context_hours),
@@ -95,17 +106,17 @@ def _normal_behaviour(minutes: DataFrame, context_hours: int) -> DataFrame:
     return hourly.withColumns({**medians, "minutes_before": minutes_before}).drop("minutes")
 
 
-def _departures(minutes: DataFrame) -> DataFrame:
+def _departures(hours: DataFrame, normal: DataFrame, rows: int) -> DataFrame:
     """One row per minute and sensor with its distance from normal in ``sigmas``, alone and ``smoothed``.
 
-    Smoothing runs in blocks of a machine's running minutes. A minute near the edge of one is also lent to the next.
+    Smoothing runs in blocks of a machine's running minutes. An hour near the edge of one is also lent to the next.
     """
-    block_rows = max(min_slice_rows(minutes.sparkSession), 2 * _SMOOTHING)
-    row_no = F.col("minutes_before") + F.row_number().over(Window.partitionBy(*_MACHINE_HOUR).orderBy("minute_no"))
+    block_rows = max(min_slice_rows(hours.sparkSession), 2 * _SMOOTHING)
+    before = F.col("minutes_before")
     nearby = Window.partitionBy("machine_id", "block").orderBy("row_no").rowsBetween(-_SMOOTHING, _SMOOTHING)
 
-    def block_at(offset: int) -> Column:
-        return F.floor((F.col("row_no") + offset) / block_rows)
+    def block_of(row_no: Column) -> Column:
+        return F.floor(row_no / block_rows)
 
     def figures(sensor: str) -> dict[str, Column]:
         sigmas = F.try_divide(F.col(sensor) - F.col(f"{sensor}_normal"), f"{sensor}_noise")
@@ -116,9 +127,16 @@ def _departures(minutes: DataFrame) -> DataFrame:
             "smoothed": F.avg(clamp(sigmas, -_MAX_SIGMAS, _MAX_SIGMAS)).over(nearby),
         }
 
-    blocks = F.explode(F.sequence(block_at(-_SMOOTHING), block_at(_SMOOTHING)))
-    marked = minutes.withColumn("row_no", row_no).withColumn("block", blocks).withColumn("sensors", per_sensor(figures))
-    return marked.where(F.col("block") == block_at(0)).select("machine_id", "minute_no", "row_no", F.inline("sensors"))
+    blocks = F.sequence(block_of(before + 1 - _SMOOTHING), block_of(before + F.size("means") + _SMOOTHING))
+    placed = shuffled_by(hours, _MACHINE_HOUR, rows).join(normal, _MACHINE_HOUR).withColumn("block", F.explode(blocks))
+    return (
+        shuffled_by(placed, ["machine_id", "block"], rows)
+        .select("*", F.posexplode("means").alias("index", "minute"))
+        .select(*normal.columns, "block", "minute.*", (before + F.col("index") + 1).alias("row_no"))
+        .withColumn("sensors", per_sensor(figures))
+        .where(F.col("block") == block_of(F.col("row_no")))
+        .select("machine_id", "minute_no", "row_no", F.inline("sensors"))
+    )
 
 
 def _with_episode(away: DataFrame, max_pause_min: int, scratch: Scratch) -> DataFrame:
