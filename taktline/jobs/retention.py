@@ -101,7 +101,8 @@ def whole_history(warehouse: Warehouse) -> DataFrame:
 
     days = summaries.read(version).withColumn("tier", F.lit("ARCHIVED"))
     days = checkpointed(days.unionByName(_summarise(kept).withColumn("tier", F.lit("KEPT"))))
-    all_stretches = stretches.read(version).unionByName(incremental.stretches_of(incremental.in_reading_order(kept)))
+    deciding = downtime.near_stoppages(incremental.in_reading_order(kept))
+    all_stretches = stretches.read(version).unionByName(incremental.stretches_of(deciding))
     started = downtime.stoppages_by_start_day(incremental.stoppages_of(checkpointed(all_stretches)))
     return days.join(started, list(MACHINE_DAY), "left").join(spc.pooled_limits(days), "machine_id", "left").select(
         *MACHINE_DAY,

@@ -35,3 +35,7 @@ def test_stoppages_are_sorted_in_small_tasks(assert_small_tasks):
 
 def test_copies_are_removed_in_small_tasks(assert_small_tasks):
     assert_small_tasks("readings_repaired")
+
+
+def test_readings_are_stored_and_archived_in_small_tasks(assert_small_tasks):
+    assert_small_tasks("readings_retention")
