@@ -39,3 +39,7 @@ def test_copies_are_removed_in_small_tasks(assert_small_tasks):
 
 def test_readings_are_stored_and_archived_in_small_tasks(assert_small_tasks):
     assert_small_tasks("readings_retention")
+
+
+def test_impact_of_repairs_is_found_in_small_tasks(assert_small_tasks):
+    assert_small_tasks("oee_repair_impact")
