@@ -12,6 +12,7 @@ class Stage(NamedTuple):
     rows_sent: int
     rows_received: int
     bytes_written: int
+    bytes_sent: int
 
 
 def session_with(spark: SparkSession, settings: dict[str, object]) -> SparkSession:
@@ -35,7 +36,13 @@ def stages_of(spark: SparkSession, work: Callable[[], object]) -> list[Stage]:
     numbers = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     stages = (store.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number))
     return [
-        Stage(stage.numCompleteTasks(), stage.shuffleWriteRecords(), stage.shuffleReadRecords(), stage.outputBytes())
+        Stage(
+            stage.numCompleteTasks(),
+            stage.shuffleWriteRecords(),
+            stage.shuffleReadRecords(),
+            stage.outputBytes(),
+            stage.shuffleWriteBytes(),
+        )
         for stage in stages
         if stage.numCompleteTasks()
     ]
