@@ -43,3 +43,15 @@ def test_readings_are_stored_and_archived_in_small_tasks(assert_small_tasks):
 
 def test_impact_of_repairs_is_found_in_small_tasks(assert_small_tasks):
     assert_small_tasks("oee_repair_impact")
+
+
+@pytest.mark.parametrize("name", ["readings_repaired", "oee_repair_impact"])
+def test_tasks_of_a_session_with_many_partitions_are_not_merged_into_large_ones(spark, tmp_path, name):
+    session = session_with(spark, {"spark.sql.shuffle.partitions": 20, TASK_ROWS_SETTING: TASK_ROWS})
+    rows = timeline("A", "R" * 3000) + timeline("a", "RR")
+    data_dir = write_tables(tmp_path, {"sensor_data": rows, "machines": [{"machine_id": "A"}]})
+
+    def work() -> None:
+        assert assert_matches_sql(QUERIES[name](session, data_dir), data_dir, definition_of(QUERIES[name]))
+
+    assert rows_per_task(session, work) <= TASK_ROWS
